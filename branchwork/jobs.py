@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from branchwork.models import anomalies, demotion, forecast, lapse, segments
 from branchwork.plans import delivery, intake, maintenance, rebuild, refresh, steps
 from branchwork.reports import (
     activity,
@@ -26,6 +27,7 @@ _MODULES = (
     *(placement, downline, activity, lineage, groups, commissions, estimates),
     *(versions, tree_audits, ledger_audits, postings),
     *(members, ledger, sales),
+    *(lapse, forecast, demotion, segments, anomalies),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -60,7 +60,7 @@ class Forest:
         sizes = ends.groupBy("cycle_id").agg(
             F.expr("count(*) AS cycle_length"), F.expr("sum(count) - count(*) AS trapped")
         )
-        return lookup_join(ends.drop("count"), sizes, ["cycle_id"], "node")
+        return lookup_join(ends, sizes, ["cycle_id"], "node").select("node", *sizes.columns)
 
     def ancestors(self, starts: DataFrame | None = None) -> DataFrame:
         """Each ``node`` of ``starts``, by default all, as ``child`` with every other node that its links reach.
@@ -156,15 +156,17 @@ def _extend(walks: DataFrame) -> DataFrame:
     """Make every open walk twice as long, or four times while that takes no shuffle.
 
     ``lowest`` is the smallest node of a walk. Where two stretches in a row have the same one, the walk has come back
-    to it, so it has gone all the way around a cycle and that node is the cycle's smallest.
+    to it, so it has gone all the way around a cycle and that node is the cycle's smallest. A walk that
+    runs into such a walk shares its cycle.
     """
-    stretches = walks.selectExpr("node AS meeting", "struct(ahead, is_open, last, length, lowest) AS next")
+    stretches = walks.selectExpr("node AS meeting", "struct(ahead, is_open, last, length, lowest, cycle_id) AS next")
     longer = walks.selectExpr(
         "*", "lowest.id AS stretch_lowest", "array(struct(node AS target, 0L AS distance)) AS jumps"
     )
     goes_on = "(is_open AND next IS NOT NULL)"
     next_lowest = "struct(next.lowest.id AS id, length + next.lowest.distance AS distance)"
     next_jump = "array(struct(ahead AS target, length AS distance))"
+    next_cycle = "if(next.lowest.id = stretch_lowest, stretch_lowest, next.cycle_id)"
     for _ in range(3 if is_small(stretches) else 1):
         # Finished walks meet themselves, or they would all share one null key.
         meeting = longer.selectExpr("*", "if(is_open, ahead, node) AS meeting")
@@ -176,7 +178,7 @@ def _extend(walks: DataFrame) -> DataFrame:
             f"if({goes_on}, next.last, last) AS last",
             f"if({goes_on}, length + next.length, length) AS length",
             f"if({goes_on} AND next.lowest.id < lowest.id, {next_lowest}, lowest) AS lowest",
-            f"if({goes_on} AND next.lowest.id = stretch_lowest, stretch_lowest, cycle_id) AS cycle_id",
+            f"if({goes_on} AND cycle_id IS NULL, {next_cycle}, cycle_id) AS cycle_id",
             "next.lowest.id AS stretch_lowest",
             f"if({goes_on} AND cycle_id IS NULL, concat(jumps, {next_jump}), jumps) AS jumps",
         )

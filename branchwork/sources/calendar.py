@@ -12,6 +12,7 @@ from branchwork.sources.tables import CALENDAR
 # The periods that a job works on when its caller names none.
 OPEN_PERIOD = 202207
 CLOSED_PERIOD = 202206
+CUTOFF_PERIOD = 202205
 
 # At twelve periods a year, a table beyond this size is not a calendar.
 MOST_PERIODS = 10_000

@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also return the named aggregates, taken while the rows were written."""
     observation = Observation()
     written = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))

@@ -47,7 +47,7 @@ class PublishedTable:
 
     def __init__(self, spark: SparkSession, output: str, table: Table):
         self._spark = spark
-        self._table = table
+        self.table = table
         self._folder = f"{output}/{table.name}"
 
     def exists(self) -> bool:
@@ -80,8 +80,8 @@ class PublishedTable:
         if self._finished(releases, step):
             return
         release = Release(releases[-1].number + 1 if releases else 1, mode, step)
-        writer = self._table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(release), partitionBy=self._table.split_by)
+        writer = self.table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._path(release), partitionBy=self.table.split_by)
 
     def _releases(self) -> list[Release]:
         matches = map(_RELEASE.fullmatch, StoragePath(self._spark, self._folder).names())
@@ -103,12 +103,12 @@ class PublishedTable:
         folders, replaced = [], set()
         for release in newest_first:
             names = StoragePath(self._spark, self._path(release)).names()
-            slices = [name for name in names if name.startswith(f"{self._table.split_by}=")]
+            slices = [name for name in names if name.startswith(f"{self.table.split_by}=")]
             folders += [f"{self._path(release)}/{name}" for name in slices if name not in replaced]
             if release.mode is Mode.REPLACE_SLICES:
                 replaced.update(slices)
         return folders
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._table.ddl).option("basePath", self._folder)
-        return reader.parquet(*folders).selectExpr(*self._table.columns)
+        reader = self._spark.read.schema(self.table.ddl).option("basePath", self._folder)
+        return reader.parquet(*folders).selectExpr(*self.table.columns)

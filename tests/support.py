@@ -4,11 +4,13 @@ import math
 import os
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from branchwork.sources.releases import PublishedTable
 from branchwork.sources.tables import TABLES
 
 ARROW_TYPES = {
@@ -83,3 +85,34 @@ def _differ_only_in_last_digits(left, right):
         math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
         for a, b in zip(left, right)
     )
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def frame(spark, rows, columns):
+    """Tuples of whole numbers as a DataFrame with the given space-separated columns."""
+    names = columns.split()
+    schema = pa.schema([(name, pa.int64()) for name in names])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema))
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping_at(table_name, step=""):
+    """A context in which publishing the named table fails, in any step or in those with the given ending."""
+    publish = PublishedTable.publish
+
+    def publish_or_stop(self, rows, current_step, *mode):
+        if self.table.name == table_name and current_step.endswith(step):
+            raise Stopped(table_name)
+        publish(self, rows, current_step, *mode)
+
+    return mock.patch.object(PublishedTable, "publish", publish_or_stop)
