@@ -1,4 +1,4 @@
-"""Earners whose commissions are out of line with their rank and with what was sold below them."""
+"""Earners whose commissions are out of line with their rank, their downline and the sales that they were paid on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,87 +7,83 @@ from branchwork.functions.members import IS_PLACED, is_leader
 from branchwork.functions.money import total
 from branchwork.models.fitting import fit_estimate
 from branchwork.operators.ledger import distinct_payments
+from branchwork.operators.members import latest_period
 from branchwork.operators.rebuilds import live_members
-from branchwork.operators.skew import lookup_join, union_all, with_standing
-from branchwork.operators.tree import Tree, sums_below
+from branchwork.operators.skew import lookup_join, with_standing
+from branchwork.operators.tree import Tree, totals_below
 from branchwork.sources.catalog import Source, read_table
 from branchwork.sources.folders import materialize, materialize_and_measure
 from branchwork.sources.tables import HISTORY, LEDGER, PERFORMANCE
 
-# The sales that commissions are paid on: of the whole downline, of the earner's group and of direct recruits.
-VOLUMES = ("downline_points", "group_points", "recruit_points")
-
-_LEADS = f"if({is_leader('nivel_ant')}, 1, 0)"
+_UNBACKED_SHARE = "unbacked_payments / payments"
 
+# The model explains the size of the average payment. Rates fall with distance, hence the downline's size.
+LABEL = "ln(paid / payments)"
 FEATURES = (
-    _LEADS,
+    f"if({is_leader('nivel_ant')}, 1, 0)",
     "log1p(greatest(nivel_ant, 0))",
-    "if(nivel_ant IS NULL, 1, 0)",
-    f"{_LEADS} * log1p(greatest(downline_points, 0))",
-    f"log1p(greatest({_LEADS} * downline_points + group_points + recruit_points, 0))",
-    f"if({_LEADS} * downline_points + group_points + recruit_points > 0, 1, 0)",
-    *(f"log1p(greatest({volume}, 0))" for volume in VOLUMES),
-    *(f"if({volume} > 0, 1, 0)" for volume in VOLUMES),
+    "if(downline_size IS NULL, 1, 0)",
+    "log1p(coalesce(downline_size, 0))",
+    "ln(payments)",
+    "1 / payments",
+    f"(1 - {_UNBACKED_SHARE}) * log1p(backing_points / greatest(payments - unbacked_payments, 1))",
+    _UNBACKED_SHARE,
 )
 
-# The distance between the quartiles of a normal distribution, in standard deviations.
-QUARTILE_SPAN = 1.349
-# Amounts within about 5% of the expected one never count as more than one deviation.
-SMALLEST_DEVIATION = 0.05
+# The span from the 5th to the 95th percentile of a normal distribution, in standard deviations.
+CENTRAL_SPAN = 3.29
+# Amounts within about 10% of the expected one never count as more than one deviation.
+SMALLEST_DEVIATION = 0.1
 
 
 def commission_anomalies(spark: SparkSession, source: Source) -> DataFrame:
-    """Every earner's commission per period with the amount to be expected, ranked by ``place`` for review.
+    """What each earner was paid per period beside what was to be expected, ranked within the period for review.
 
-    The model works on a logarithmic scale that also holds zero and reversals. ``anomaly_score`` is the distance from
-    its estimate in robust standard deviations among earners of the same paid rank, and positive for overpayments.
-    Periods that the sales history doesn't cover yet can't be judged and are left out.
+    ``anomaly_score`` is the distance between the two on a logarithmic scale, in robust standard deviations among
+    similar earners, and positive for overpayments. ``place`` 1 is the most unusual either way. Reversals are left out,
+    so that they can't hide an overpayment, and so are periods that the sales history hasn't reached yet.
     """
-    earnings, known = materialize_and_measure(_earnings_with_volumes(spark, source), rows=F.count("*"))
-    expected = fit_estimate(earnings, FEATURES, "asinh(amount)") if known["rows"] else F.lit(0.0)
-    fitted = earnings.withColumn("expected", expected).selectExpr(
-        "*", "asinh(amount) - expected AS residual", "struct(nivel_ant) AS peers"
+    earnings, known = materialize_and_measure(_earnings(spark, source), rows=F.count("*"))
+    estimate = fit_estimate(earnings, FEATURES, LABEL) if known["rows"] > len(FEATURES) else F.expr(LABEL)
+    fitted = earnings.withColumn("estimate", estimate).selectExpr(
+        "*",
+        f"{LABEL} - estimate AS residual",
+        "struct(least(floor(log2(payments)), 6) AS volume, unbacked_payments > 0 AS has_unbacked) AS peers",
     )
-    quartiles = fitted.groupBy("peers").agg(F.percentile_approx("residual", [0.25, 0.5, 0.75]).alias("quartiles"))
-    deviation = f"greatest((quartiles[2] - quartiles[0]) / {QUARTILE_SPAN}, {SMALLEST_DEVIATION})"
-    scored = lookup_join(fitted, quartiles, ["peers"], "destino").selectExpr(
+    usual = fitted.groupBy("peers").agg(F.percentile_approx("residual", [0.05, 0.5, 0.95]).alias("usual"))
+    deviation = f"greatest((usual[2] - usual[0]) / {CENTRAL_SPAN}, {SMALLEST_DEVIATION})"
+    scored = lookup_join(fitted, usual, ["peers"], ["destino"]).selectExpr(
         *earnings.columns,
-        "sinh(expected + quartiles[1]) AS expected_amount",
-        f"(residual - quartiles[1]) / {deviation} AS anomaly_score",
+        "payments * exp(estimate + usual[1]) AS expected",
+        f"(residual - usual[1]) / {deviation} AS anomaly_score",
         "abs(anomaly_score) AS strangeness",
     )
-    ranked = with_standing(materialize(scored), [], "strangeness", spread_by="destino")
-    return ranked.drop("strangeness")
-
+    ranked = with_standing(materialize(scored), ["periodo"], "strangeness", spread_by=["destino"])
+    return ranked.select(*earnings.columns, "expected", "anomaly_score", "place")
 
-def _earnings_with_volumes(spark: SparkSession, source: Source) -> DataFrame:
-    """Per earner and period: what they were paid, their live paid rank and each of the ``VOLUMES``."""
-    history = read_table(spark, source, HISTORY).where("periodo IS NOT NULL")
-    ledger = read_table(spark, source, LEDGER).where("destino IS NOT NULL")
-    members = live_members(read_table(spark, source, PERFORMANCE))
-    tree = Tree(members.where(IS_PLACED))
 
-    sales = history.distinct()
-    sold = materialize(sales.groupBy(F.expr("clave AS child"), "periodo").agg(total("puntos").alias("points")))
-    facts = union_all(
-        [
-            distinct_payments(ledger).selectExpr("destino", "periodo", "importe", "1 AS payment"),
-            sums_below(tree, tree.owners, sold, by=["periodo"]).toDF("destino", "periodo", "downline_points"),
-            sales.selectExpr("grupo AS destino", "periodo", "puntos AS group_points"),
-            sold.join(members, F.expr("child = clave")).selectExpr(
-                "brk_sponsor AS destino", "periodo", "points AS recruit_points"
-            ),
-        ]
+def _earnings(spark: SparkSession, source: Source) -> DataFrame:
+    """Per earner and period: the payments, the points sold behind them, and the earner's live rank and downline."""
+    history = read_table(spark, source, HISTORY)
+    sold = (
+        history.where("puntos > 0")
+        .distinct()
+        .groupBy(F.expr("clave AS fuente"), "periodo")
+        .agg(total("puntos").alias("points"))
     )
-    covered_periods = history.select("periodo").distinct().agg(F.collect_set("periodo")).scalar()
+    ledger = read_table(spark, source, LEDGER).where("destino IS NOT NULL AND importe > 0")
+    payments = distinct_payments(ledger.where(F.col("periodo") <= latest_period(history).scalar()))
+    members = live_members(read_table(spark, source, PERFORMANCE))
+    earners = members.join(totals_below(Tree(members.where(IS_PLACED))), "clave", "left")
     return (
-        facts.groupBy("destino", "periodo")
+        lookup_join(payments, sold, ["fuente", "periodo"], ["destino", "registrado"], "left", hot_in=ledger)
+        .groupBy("destino", "periodo")
         .agg(
-            F.expr("count(payment) AS payments"),
-            total("importe").alias("amount"),
+            F.expr("count(*) AS payments"),
+            F.expr("count_if(points IS NULL) AS unbacked_payments"),
+            total("importe").alias("paid"),
             F.expr("max(importe) AS largest_payment"),
-            *(total(volume).alias(volume) for volume in VOLUMES),
+            total("points").alias("backing_points"),
         )
-        .where((F.col("payments") > 0) & F.array_contains(covered_periods, F.col("periodo")))
-        .join(members.selectExpr("clave AS destino", "nivel_ant"), "destino", "left")
+        .join(earners.selectExpr("clave AS destino", "nivel_ant", "downline_size"), "destino", "left")
     )

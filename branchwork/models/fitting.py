@@ -27,7 +27,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str,
     if not 0 < positives < count:
         return F.lit((positives + 1) / (count + 2))
     training = examples.select(feature_vector(features), F.expr(f"double({outcome}) AS label"))
-    model = LogisticRegression(regParam=PRIOR_EXAMPLES / count, family="binomial").fit(training)
+    model = LogisticRegression(regParam=PRIOR_EXAMPLES / count, family="binomial", tol=1e-4).fit(training)
     return F.expr(f"1 / (1 + exp(-({_linear_form(model, features)})))")
 
 

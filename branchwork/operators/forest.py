@@ -1,11 +1,12 @@
 """Following parent links to any depth, where the links may also run in circles.
 
 Every node starts a walk along its links. In each pass a walk is extended by the walk of the node that it has come to,
-so lengths multiply and a line of a million members takes 10 to 20 passes. Each pass leaves a table of jumps. Any
+so lengths multiply and a line of a million members takes 20 passes at most. Each pass leaves a table of jumps. Any
 distance is a sum of one jump per table, which turns closures and totals along the links into a short chain of joins.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from branchwork.operators.skew import in_bands, is_small, lookup_join, max_befor
 from branchwork.sources.folders import materialize, materialize_and_measure
 
 NODES_PER_BAND = 1_000_000
+STRETCHES_WITHOUT_SHUFFLE = 8
+
+# A node's targets are itself and the nodes that lie one, two or more strides ahead of it.
+_EACH_JUMP = "posexplode(targets) AS (strides, target)"
 
 
 class Forest:
@@ -32,7 +37,8 @@ class Forest:
             "parent IS NOT NULL AS is_open",
             "node AS last",
             "1L AS length",
-            "struct(node AS id, 0L AS distance) AS lowest",
+            "node AS lowest",
+            "0L AS lowest_at",
             "CAST(NULL AS bigint) AS cycle_id",
         )
         self._jumps = []
@@ -42,8 +48,8 @@ class Forest:
                 unsettled=F.expr("count_if(is_open AND cycle_id IS NULL)"),
                 trapped=F.count("cycle_id"),
             )
-            self._jumps.insert(0, extended.select("node", "jumps"))
-            walks = extended.drop("jumps")
+            self._jumps.insert(0, extended.select("node", "targets", "stride"))
+            walks = extended.drop("targets", "stride")
             if not counts["unsettled"]:
                 break
         self.walks = walks
@@ -60,7 +66,7 @@ class Forest:
         sizes = ends.groupBy("cycle_id").agg(
             F.expr("count(*) AS cycle_length"), F.expr("sum(count) - count(*) AS trapped")
         )
-        return lookup_join(ends, sizes, ["cycle_id"], "node").select("node", *sizes.columns)
+        return lookup_join(ends, sizes, ["cycle_id"], ["node"]).select("node", *sizes.columns)
 
     def ancestors(self, starts: DataFrame | None = None) -> DataFrame:
         """Each ``node`` of ``starts``, by default all, as ``child`` with every other node that its links reach.
@@ -73,9 +79,9 @@ class Forest:
             reached = chosen.selectExpr("node AS child", "node", "0L AS distance")
             for jumps in self._jumps:
                 reached = (
-                    lookup_join(reached, jumps, ["node"], "child")
-                    .selectExpr("child", "distance", "explode(jumps) AS jump")
-                    .selectExpr("child", "jump.target AS node", "distance + jump.distance AS distance")
+                    lookup_join(reached, jumps, ["node"], ["child"])
+                    .selectExpr("*", _EACH_JUMP)
+                    .selectExpr("child", "target AS node", "distance + strides * stride AS distance")
                 )
             return reached.where("node <> child").selectExpr("node AS owner", "child", "CAST(distance AS int)")
 
@@ -112,8 +118,8 @@ class Forest:
         sized = in_bands(nodes.join(sizes, "node"), siblings, "node")
         numbers = sum_before(sized, siblings, "node", "size", "elder").selectExpr("node", "elder + 1 AS number")
         for jumps in reversed(self._jumps):
-            targets = jumps.selectExpr("node AS start", "explode(jumps.target) AS node")
-            along = lookup_join(targets, numbers, ["node"], "start")
+            targets = jumps.selectExpr("node AS start", "explode(targets) AS node")
+            along = lookup_join(targets, numbers, ["node"], ["start"])
             numbers = along.groupBy(F.expr("start AS node")).agg(F.expr("sum(number) AS number"))
         return numbers.join(sized.select("node", "size", "depth", "root"), "node")
 
@@ -121,8 +127,9 @@ class Forest:
         """:meth:`line_sums` for the nodes off any cycle. Sums are combined before each shuffle, also for top nodes."""
         totals = values.selectExpr("*", "0L AS height")
         for jumps in self._jumps:
-            pushed = totals.join(jumps, "node").selectExpr(*sums, "height", "inline(jumps)")
-            totals = _combine(pushed.selectExpr("target AS node", *sums, "height + distance AS height"), "node", sums)
+            pushed = totals.join(jumps, "node").selectExpr("*", _EACH_JUMP)
+            arrived = pushed.selectExpr("target AS node", *sums, "height + strides * stride AS height")
+            totals = _combine(arrived, "node", sums)
         return totals
 
     def _cycle_sums(
@@ -137,13 +144,13 @@ class Forest:
         hanging = branches.selectExpr("parent AS node", *sums, "height + 1 AS height")
         entering = _combine(hanging.unionByName(values.selectExpr("*", "0L AS height")), "node", sums)
         stations = materialize(
-            self._trapped.selectExpr("node", "cycle_id", "lowest.distance AS offset")
+            self._trapped.selectExpr("node", "cycle_id", "lowest_at AS offset")
             .join(on_cycle, "node")
             .join(entering, "node")
             .withColumns({"height": F.expr("height + offset"), "band": F.expr(f"offset div {NODES_PER_BAND}")})
         )
         passed = max_before(stations, ["cycle_id"], "offset", "height", "passed_height").drop("height", *sums)
-        return lookup_join(passed, _combine(stations, "cycle_id", sums), ["cycle_id"], "node").selectExpr(
+        return lookup_join(passed, _combine(stations, "cycle_id", sums), ["cycle_id"], ["node"]).selectExpr(
             "node", *sums, "greatest(height, passed_height + cycle_length) - offset AS height"
         )
 
@@ -153,33 +160,37 @@ def _combine(rows: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
 
 
 def _extend(walks: DataFrame) -> DataFrame:
-    """Make every open walk twice as long, or four times while that takes no shuffle.
+    """Continue every open walk with that of the node ahead of it: once, or several times if that takes no shuffle.
 
     ``lowest`` is the smallest node of a walk. Where two stretches in a row have the same one, the walk has come back
-    to it, so it has gone all the way around a cycle and that node is the cycle's smallest. A walk that
-    runs into such a walk shares its cycle.
+    to it, so it has gone all the way around a cycle and that node is the cycle's smallest. A walk that runs into such
+    a walk shares its cycle. Once a walk is known to be endless it has seen all it can reach, and adds no more jumps.
     """
-    stretches = walks.selectExpr("node AS meeting", "struct(ahead, is_open, last, length, lowest, cycle_id) AS next")
-    longer = walks.selectExpr(
-        "*", "lowest.id AS stretch_lowest", "array(struct(node AS target, 0L AS distance)) AS jumps"
+    stretch = "struct(node, ahead, is_open, last, length, lowest, lowest_at, cycle_id)"
+    stretches = walks.selectExpr("node AS meeting", stretch)
+    names = [f"stretch_{index}" for index in range(STRETCHES_WITHOUT_SHUFFLE if is_small(stretches) else 2)]
+    joined = walks.selectExpr("node", "parent", "length AS stride", f"{stretch} AS {names[0]}")
+    for before, name in pairwise(names):
+        meeting = joined.withColumn("meeting", F.expr(f"if({before}.is_open, {before}.ahead, NULL)"))
+        joined = lookup_join(meeting, stretches.toDF("meeting", name), ["meeting"], ["node"], "left")
+
+    walked = joined.selectExpr(
+        "*",
+        f"array_compact(array({', '.join(names)})) AS parts",
+        "element_at(parts, -1) AS final",
+        "int(array_position(parts.lowest, array_min(parts.lowest))) - 1 AS lowest_part",
+    )
+    comes_back = "final.lowest = try_element_at(parts, -2).lowest"
+    return walked.selectExpr(
+        "node",
+        "parent",
+        "final.ahead",
+        f"{names[-1]}.is_open IS TRUE AS is_open",
+        "final.last",
+        "(size(parts) - 1) * stride + final.length AS length",
+        "parts[lowest_part].lowest AS lowest",
+        "lowest_part * stride + parts[lowest_part].lowest_at AS lowest_at",
+        f"if({comes_back}, final.lowest, array_min(parts.cycle_id)) AS cycle_id",
+        "if(parts[0].cycle_id IS NULL, parts.node, array(node)) AS targets",
+        "stride",
     )
-    goes_on = "(is_open AND next IS NOT NULL)"
-    next_lowest = "struct(next.lowest.id AS id, length + next.lowest.distance AS distance)"
-    next_jump = "array(struct(ahead AS target, length AS distance))"
-    next_cycle = "if(next.lowest.id = stretch_lowest, stretch_lowest, next.cycle_id)"
-    for _ in range(3 if is_small(stretches) else 1):
-        # Finished walks meet themselves, or they would all share one null key.
-        meeting = longer.selectExpr("*", "if(is_open, ahead, node) AS meeting")
-        longer = lookup_join(meeting, stretches, ["meeting"], "node", "left").selectExpr(
-            "node",
-            "parent",
-            f"if({goes_on}, next.ahead, ahead) AS ahead",
-            f"{goes_on} AND next.is_open AS is_open",
-            f"if({goes_on}, next.last, last) AS last",
-            f"if({goes_on}, length + next.length, length) AS length",
-            f"if({goes_on} AND next.lowest.id < lowest.id, {next_lowest}, lowest) AS lowest",
-            f"if({goes_on} AND cycle_id IS NULL, {next_cycle}, cycle_id) AS cycle_id",
-            "next.lowest.id AS stretch_lowest",
-            f"if({goes_on} AND cycle_id IS NULL, concat(jumps, {next_jump}), jumps) AS jumps",
-        )
-    return longer.drop("stretch_lowest")

@@ -24,7 +24,8 @@ def find_rings(arrows: DataFrame, arrows_per_task: int = ARROWS_PER_TASK) -> Dat
     what each node reaches and is reached by, which also settles some rings, however large they are. Once no part has
     more than ``arrows_per_task`` arrows, each is searched on its own.
     """
-    open_arrows = arrows.where("tail <> head").selectExpr("CAST(graph AS bigint)", "0L AS part", "tail", "head")
+    proper = arrows.where("tail <> head").selectExpr("CAST(graph AS bigint)", "tail", "head")
+    open_arrows = materialize(proper.distinct()).selectExpr("*", "0L AS part")
     rings, before = [], float("inf")
     for seed in count():
         open_arrows, left = materialize_and_measure(_trim(open_arrows), arrows=F.count("*"))
@@ -49,8 +50,9 @@ def _trim(arrows: DataFrame) -> DataFrame:
         .where("passes")
         .drop("passes")
     )
-    leaving = lookup_join(arrows, passing.toDF("graph", "tail"), ["graph", "tail"], "head", "left_semi")
-    return lookup_join(leaving, passing.toDF("graph", "head"), ["graph", "head"], "tail", "left_semi").distinct()
+    leaving = lookup_join(arrows, passing.toDF("graph", "tail"), ["graph", "tail"], ["head"], "left_semi")
+    heads = passing.toDF("graph", "head")
+    return lookup_join(leaving, heads, ["graph", "head"], ["tail"], "left_semi", hot_in=arrows)
 
 
 def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -66,11 +68,12 @@ def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     )
     members = marks.where("marks.ahead = marks.behind").selectExpr("graph", "node", "marks.ahead AS pivot")
     sizes = members.groupBy("graph", "pivot").agg(F.expr("min(node) AS ring_id"), F.expr("count(*) AS ring_size"))
-    settled = lookup_join(members, sizes.where("ring_size > 1"), ["graph", "pivot"], "node").drop("pivot")
+    settled = lookup_join(members, sizes.where("ring_size > 1"), ["graph", "pivot"], ["node"]).drop("pivot")
 
     unsettled = marks.where("marks.ahead <> marks.behind")
-    from_tails = lookup_join(arrows, unsettled.toDF("graph", "tail", "marks"), ["graph", "tail"], "head")
-    marked = lookup_join(from_tails, unsettled.toDF("graph", "head", "head_marks"), ["graph", "head"], "tail")
+    from_tails = lookup_join(arrows, unsettled.toDF("graph", "tail", "marks"), ["graph", "tail"], ["head"])
+    heads = unsettled.toDF("graph", "head", "head_marks")
+    marked = lookup_join(from_tails, heads, ["graph", "head"], ["tail"], hot_in=arrows)
     return settled, marked.where("marks = head_marks").selectExpr("graph", "xxhash64(marks) AS part", "tail", "head")
 
 
@@ -85,7 +88,7 @@ def _first_reached(arrows: DataFrame, seed: int) -> DataFrame:
     marks = steps.selectExpr(*graph, "explode(array(node, target)) AS node").distinct().selectExpr("*", "node AS mark")
     while True:
         asking = steps.unionByName(marks.where("mark <> node").withColumnRenamed("mark", "target"))
-        offered = lookup_join(asking, marks.withColumnRenamed("node", "target"), [*graph, "target"], "node")
+        offered = lookup_join(asking, marks.withColumnRenamed("node", "target"), [*graph, "target"], ["node"])
         improved = (
             union_all([offered, marks.selectExpr("*", "mark AS old_mark")])
             .groupBy(*graph, "node")

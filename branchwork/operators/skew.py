@@ -31,23 +31,37 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot_in: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` that has few rows per key.
 
     If either side is small, skew can't hurt and this is a plain join. Otherwise one pass without a shuffle finds the
-    hot keys. Their rows are salted by the column ``spread_by``, and only their partners in ``table`` are replicated.
+    hot keys. Their rows are salted by the columns ``spread_by``, and only their partners in ``table`` are replicated.
+    Where ``rows`` are costly to compute, ``hot_in`` names the scan that they come from, to take that pass instead.
     """
     if is_small(table) or is_small(rows):
         return rows.join(table, list(on), how)
-    key = F.xxhash64(*on)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{hot}L' for hot in hot_keys) or 'NULL'})"
+    key = f"xxhash64({', '.join(on)})"
+    keys = (rows if hot_in is None else hot_in).selectExpr(f"{key} AS key")
+    hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in hot_keys) or 'NULL'})"
     lanes = shuffle_partitions(rows)
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {lanes}), 0) AS lane")
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {lanes}), 0) AS lane")
     replicated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0))) AS lane")
     return salted.join(replicated, [*on, "lane"], how).drop("lane")
 
 
+def in_even_files(rows: DataFrame, split_by: str | None) -> DataFrame:
+    """Shuffle rows for writing, so that a small slice becomes one file and a large one is spread over many tasks."""
+    return rows.hint("rebalance", split_by) if split_by else rows.hint("rebalance")
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep: int) -> DataFrame:
     """The first ``keep`` rows of each group, numbered by ``place``.
 
@@ -78,7 +92,7 @@ def max_before(banded: DataFrame, keys: Sequence[str], order: Column | str, valu
     return parts.selectExpr(*_unbanded(banded), f"greatest(in_band, carried) AS {name}")
 
 
-def with_standing(rows: DataFrame, keys: Sequence[str], score: str, spread_by: str) -> DataFrame:
+def with_standing(rows: DataFrame, keys: Sequence[str], score: str, spread_by: Sequence[str]) -> DataFrame:
     """Add ``place``: 1 plus the number of rows of the group with a greater ``score``. ``rows`` is read twice.
 
     Ties are counted before ranking, so neither a large group nor a common score ends up in one task.

@@ -14,24 +14,12 @@ from branchwork.plans.run import Output, Run
 from branchwork.sources.calendar import CLOSED_PERIOD
 from branchwork.sources.catalog import Source, read_table
 from branchwork.sources.database import Database
-from branchwork.sources.tables import AMOUNT, BRIDGES, LEDGER, PERFORMANCE, TABLES, TOTAL, Table
+from branchwork.sources.products import SCORECARD, table_named
+from branchwork.sources.tables import BRIDGES, LEDGER, PERFORMANCE
 
 # The scorecard column that counts a leader's children in each bridge.
 BRIDGE_SIZES = {"family": "family_size", "groups": "group_size", "recruits": "recruits", "descendants": "descendants"}
 
-SCORECARD = Table(
-    "leader_scorecard",
-    {
-        "clave": "bigint",
-        "nivel_ant": "int",
-        "vta_personal": AMOUNT,
-        **dict.fromkeys(BRIDGE_SIZES.values(), "bigint"),
-        "commission": TOTAL,
-    },
-)
-
-EXPORTABLE = {table.name: table for table in (*TABLES, SCORECARD)}
-
 
 def leader_scorecard(
     spark: SparkSession,
@@ -65,12 +53,10 @@ def export_table(
     An existing table is never touched: export under a new name, and point the application's view at it once this job
     has succeeded. A task that is retried after its commit would double rows, so the copy is counted before that.
     """
-    if table not in EXPORTABLE:
-        raise ValueError(f"Unknown table {table}; choose from {', '.join(EXPORTABLE)}.")
     database = Database(database) if isinstance(database, str) else database
     target = target or table
-    rows = read_table(spark, source, EXPORTABLE[table])
+    rows = read_table(spark, source, table_named(table))
     database.write(rows, target)
     if (written := database.count(spark, target)) != (expected := rows.count()):
         raise RuntimeError(f"{target} has {written} rows instead of {expected}; export again under another name.")
-    return database.read(spark, EXPORTABLE[table], target)
+    return database.read(spark, table_named(table), target)

@@ -3,7 +3,6 @@
 They publish under the source tables' own names, so their output folder can be given to any other job as a source.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from branchwork.functions.money import total
 from branchwork.operators.forest import Forest
 from branchwork.operators.members import member_links
-from branchwork.operators.skew import union_all
+from branchwork.operators.skew import in_even_files, union_all
 from branchwork.operators.validation import with_problems
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.catalog import Source, read_table
+from branchwork.sources.products import COUNTED_LEDGER, QUARANTINE, ROOTED_MEMBERS
 from branchwork.sources.tables import HISTORY, LEDGER, MEMBERS, PERFORMANCE, TOTAL, Table
 
 # The member id and the amount from which each landed table's control totals are taken.
@@ -27,10 +27,6 @@ CONTROL_COLUMNS = {
     LEDGER: ("destino", "importe"),
 }
 
-QUARANTINE = Table("member_quarantine", {**MEMBERS.columns, "problems": "array<string>"})
-COUNTED_LEDGER = replace(LEDGER, columns={**LEDGER.columns, "copies": "bigint"})
-ROOTED_MEMBERS = replace(MEMBERS, columns={**MEMBERS.columns, "root_id": "bigint"})
-
 
 def land_source_tables(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
@@ -83,7 +79,7 @@ def repeated_payments(
     """
     run = Run.start(spark, "deduplicate", source, output, run_id)
     distinct = run.read(LEDGER).groupBy(*LEDGER.columns).agg(F.expr("count(*) AS copies"))
-    repeated = run.publish(COUNTED_LEDGER, distinct.hint("rebalance", "periodo")).where("copies > 1")
+    repeated = run.publish(COUNTED_LEDGER, in_even_files(distinct, LEDGER.split_by)).where("copies > 1")
     return repeated.selectExpr("*", f"CAST(importe * (copies - 1) AS {TOTAL}) AS excess_amount")
 
 

@@ -9,14 +9,13 @@ from branchwork.operators import versions
 from branchwork.operators.bridges import stack_bridges
 from branchwork.operators.ledger import generation_pairs, label_live
 from branchwork.operators.rebuilds import live_family, resumed_performance
-from branchwork.operators.skew import union_all
+from branchwork.operators.skew import in_even_files, union_all
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.calendar import CLOSED_PERIOD
-from branchwork.sources.catalog import Source
-from branchwork.sources.tables import BRIDGES, DESCENDANTS, FAMILY, LEDGER, PERFORMANCE, Table, VersionedTable
-
-FAMILY_DELTA = Table("family_delta", {"owner": "bigint", "child": "bigint", "change_type": "string"})
+from branchwork.sources.catalog import Source, read_table
+from branchwork.sources.products import FAMILY_DELTA, table_named
+from branchwork.sources.tables import BRIDGES, DESCENDANTS, FAMILY, LEDGER, PERFORMANCE, VersionedTable
 
 
 def resume_performance(
@@ -86,3 +85,15 @@ def rollback_bridges(
         return run.publish(bridge, versions.roll_back(run.previous(bridge), bridge.status))
 
     return stack_bridges(dict(zip(BRIDGES, in_parallel(spark, *(partial(roll_back, bridge) for bridge in BRIDGES)))))
+
+
+def compact_table(spark: SparkSession, source: Source, table: str, output: Output, run_id: str | None = None) -> DataFrame:
+    """Publish a table that refreshes or a stream have spread over many small releases as one, with its rows unchanged.
+
+    The table is taken from the source if the output lacks it. Run this while nothing else writes to the table.
+    """
+    run = Run.start(spark, "compact", source, output, run_id)
+    declared = table_named(table)
+    stored = run.previous(declared)
+    rows = read_table(spark, source, declared) if stored is None else stored
+    return run.publish(declared, in_even_files(rows, declared.split_by))

@@ -26,7 +26,7 @@ def earner_statements(spark: SparkSession, source: Source) -> DataFrame:
         )
         .selectExpr("*", f"CAST(sum(total_amount) OVER ({this_year}) AS {TOTAL}) AS year_to_date")
     )
-    ranked = with_standing(materialize(statements), ["periodo"], "total_amount", spread_by="destino")
+    ranked = with_standing(materialize(statements), ["periodo"], "total_amount", spread_by=["destino"])
     return ranked.select(*statements.columns, "place")
 
 

@@ -55,7 +55,7 @@ def approx_income_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     cuts = incomes.groupBy("bracket").agg(sketched.alias("cuts"))
     quantiles = (f"min(if(double(income) >= cuts[{i}], income, NULL)) AS {q}" for i, q in enumerate(INCOME_QUANTILES))
     return (
-        lookup_join(incomes, cuts, ["bracket"], "destino")
+        lookup_join(incomes, cuts, ["bracket"], ["destino"])
         .groupBy("bracket")
         .agg(F.expr("count(*) AS earners"), *map(F.expr, quantiles))
         .select("bracket.*", "earners", *INCOME_QUANTILES)

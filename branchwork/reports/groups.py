@@ -1,6 +1,6 @@
 """Membership and sales of groups and cohorts over time.
 
-Every window here runs over rows that are already reduced to one per period, so the calendar bounds its size.
+Every window and set here holds at most one entry per period, so the calendar bounds its size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from branchwork.sources.tables import HISTORY, MEMBERS, TOTAL
 
 def group_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each unbroken run of periods that a member spent in a group. ``is_open`` marks those that last until now."""
-    calendar, memberships = _memberships(spark, source)
+    _, memberships = _memberships(spark, source)
     spell = "ordinal - row_number() OVER (PARTITION BY clave, grupo ORDER BY ordinal) AS spell"
     return (
         memberships.select("clave", "grupo", "periodo", "ordinal")
@@ -37,23 +37,27 @@ def group_spells(spark: SparkSession, source: Source) -> DataFrame:
 def group_turnover(spark: SparkSession, source: Source) -> DataFrame:
     """Each group's change from one period to the next: who stayed, moved in, entered, moved out or lapsed."""
     calendar, memberships = _memberships(spark, source)
-    seen = memberships.selectExpr("clave", "grupo", "stack(2, ordinal, true, ordinal + 1, false) AS (ordinal, is_now)")
-    in_group = seen.groupBy("clave", "ordinal", "grupo").agg(
-        F.expr("bool_or(is_now) AS is_in"), F.expr("bool_or(NOT is_now) AS was_in")
-    )
-    in_any = in_group.groupBy("clave", "ordinal").agg(
-        F.expr("bool_or(is_in) AS is_in_any"), F.expr("bool_or(was_in) AS was_in_any")
-    )
+    in_group = memberships.groupBy("clave", "grupo").agg(F.collect_set("ordinal").alias("in_group"))
+    in_any = memberships.groupBy("clave").agg(F.collect_set("ordinal").alias("in_any"))
     flows = {
         "members": "is_in",
         "stayed": "is_in AND was_in",
-        "moved_in": "is_in AND NOT was_in AND was_in_any",
-        "entered": "is_in AND NOT was_in_any",
+        "moved_in": "NOT was_in AND was_in_any",
+        "entered": "NOT was_in_any",
         "moved_out": "NOT is_in AND is_in_any",
         "lapsed": "NOT is_in_any",
     }
     return (
-        lookup_join(in_group, in_any, ["clave", "ordinal"], "grupo")
+        lookup_join(in_group, in_any, ["clave"], ["grupo"], hot_in=memberships)
+        .selectExpr("*", "explode(array_union(in_group, transform(in_group, period -> period + 1))) AS ordinal")
+        .selectExpr(
+            "grupo",
+            "ordinal",
+            "array_contains(in_group, ordinal) AS is_in",
+            "array_contains(in_group, ordinal - 1) AS was_in",
+            "array_contains(in_any, ordinal) AS is_in_any",
+            "array_contains(in_any, ordinal - 1) AS was_in_any",
+        )
         .groupBy("grupo", "ordinal")
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in flows.items()))
         .where(F.col("ordinal") <= _latest_ordinal(memberships))

@@ -51,9 +51,9 @@ def reconcile_ledger(spark: SparkSession, source: Source, closed_period: int = C
                      WHEN seller_is_live IS NULL THEN 'source_not_live'
                      WHEN ever_leader IS NOT TRUE THEN 'earner_not_leader'
                      WHEN (position BETWEEN low AND high) IS NOT TRUE THEN 'not_below' END AS reason"""
-    with_earners = lookup_join(paid, earners, ["destino"], "fuente", "left")
+    with_earners = lookup_join(paid, earners, ["destino"], ["fuente"], "left", hot_in=ledger)
     return (
-        lookup_join(with_earners, sellers, ["fuente"], "destino", "left")
+        lookup_join(with_earners, sellers, ["fuente"], ["destino"], "left", hot_in=ledger)
         .selectExpr("destino", "fuente", reason, "payments", "amount")
         .where("reason IS NOT NULL")
     )
@@ -62,10 +62,10 @@ def reconcile_ledger(spark: SparkSession, source: Source, closed_period: int = C
 def audit_generations(spark: SparkSession, source: Source, closed_period: int = CLOSED_PERIOD) -> DataFrame:
     """Pairs paid under a generation other than the number of leaders from below the earner down to the seller."""
     tree = placed_tree(spark, source)
-    labels = generation_labels(generation_pairs(read_table(spark, source, LEDGER), closed_period))
-    with_earners = lookup_join(labels.where("owner <> child"), tree.owners, ["owner"], "child")
-    paid = (
-        lookup_join(with_earners, tree.children, ["child"], "owner")
+    payments = generation_pairs(read_table(spark, source, LEDGER), closed_period).where("owner <> child")
+    with_earners = lookup_join(generation_labels(payments), tree.owners, ["owner"], ["child"], hot_in=payments)
+    paid = materialize(
+        lookup_join(with_earners, tree.children, ["child"], ["owner"], hot_in=payments)
         .where("position BETWEEN low AND high")
         .selectExpr(*PAIR, "label", "position", "rank", "low AS earner_low", "high AS earner_high")
     )
@@ -122,7 +122,7 @@ def ledger_audit_sample(spark: SparkSession, source: Source, units: int = 50) ->
     ticket = f"sha2(concat_ws('|', {', '.join(f'string({column})' for column in unit)}), 256) AS ticket"
     candidates = payments.select(*unit).distinct().selectExpr("*", ticket)
     drawn = materialize(first_per_group(candidates, ["periodo", "generation"], ["ticket"], units).drop("place"))
-    return _payment_totals(lookup_join(payments, drawn, unit, "registrado"), [*unit, "ticket"])
+    return _payment_totals(lookup_join(payments, drawn, unit, ["importe", "registrado"]), [*unit, "ticket"])
 
 
 def _payment_totals(payments: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A task writes to few slices, so it can keep their files open instead of sorting its rows by slice.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Iterative jobs run the same generated code again and again; let them find it compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchwork.operators.skew import in_even_files
 from branchwork.plans.run import Run
 from branchwork.sources.tables import Table
 
@@ -36,15 +37,14 @@ def process(run: Run, stream: DataFrame, apply: Callable[[Run, DataFrame], None]
         query.stop()
 
 
-def first_arrivals(run: Run, rows: DataFrame, split_by: str) -> DataFrame:
+def first_arrivals(run: Run, journal: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows of a batch that no earlier batch held. They are added to the stream's journal of seen rows."""
-    journal = Table(f"_seen_by_{run.action}", dict(rows.dtypes), split_by)
     new = rows.distinct()
     if (seen := _touched_slices(run, journal, rows)) is not None:
         same_row = F.expr(" AND ".join(f"new.{column} <=> seen.{column}" for column in rows.columns))
         repeats = seen.alias("seen").join(new.alias("new"), same_row, "left_semi")
         new = new.alias("new").join(repeats, same_row, "left_anti")
-    run.append(journal, new.hint("rebalance", split_by))
+    run.append(journal, in_even_files(new, journal.split_by))
     return run.written(journal)
 
 
@@ -52,7 +52,7 @@ def accumulate(run: Run, table: Table, rows: DataFrame, keys: Sequence[str], *ag
     """Merge ``rows``, which have the table's columns, into the table by aggregating both over ``keys``."""
     if (stored := _touched_slices(run, table, rows)) is not None:
         rows = rows.unionByName(stored, allowMissingColumns=True)
-    run.publish_slices(table, rows.groupBy(*keys).agg(*aggregates).hint("rebalance", table.split_by))
+    run.publish_slices(table, in_even_files(rows.groupBy(*keys).agg(*aggregates), table.split_by))
 
 
 def _touched_slices(run: Run, table: Table, rows: DataFrame) -> DataFrame | None:

@@ -7,25 +7,11 @@ from branchwork.functions.money import total
 from branchwork.operators.ledger import generation_payments, identified, with_remark_digest
 from branchwork.plans.run import Output, Run
 from branchwork.sources.catalog import Source, stream_table
-from branchwork.sources.tables import LEDGER, TOTAL, Table
+from branchwork.sources.products import EARNER_WEEKS, EARNER_WEEKS_JOURNAL, GENERATION_LABELS
+from branchwork.sources.tables import LEDGER
 from branchwork.streaming.batches import accumulate, first_arrivals, process
 
-GENERATION_LABELS = Table(
-    "generation_labels", {"periodo": "int", "owner": "bigint", "child": "bigint", "generation": "int"}, "periodo"
-)
-
-EARNER_WEEKS = Table(
-    "earner_weeks",
-    {
-        "destino": "bigint",
-        "week_start": "date",
-        "payments": "bigint",
-        "reversals": "bigint",
-        "amount": TOTAL,
-        "month": "date",
-    },
-    "month",
-)
+WEEK_START = "trunc(date(registrado), 'week')"
 
 
 def stream_generation_labels(
@@ -57,16 +43,18 @@ def stream_earner_weeks(
     """Keep each earner's totals per week of posting, from Monday. A row counts once, however often or late it comes."""
 
     def apply(batch: Run, rows: DataFrame) -> None:
-        keys = ["destino", "week_start", "month"]
-        payments = first_arrivals(batch, rows, "month").selectExpr(
-            *keys, "1 AS payments", "if(importe < 0, 1, 0) AS reversals", "importe AS amount"
+        payments = first_arrivals(batch, EARNER_WEEKS_JOURNAL, rows).selectExpr(
+            "destino",
+            "month",
+            f"{WEEK_START} AS week_start",
+            "1 AS payments",
+            "if(importe < 0, 1, 0) AS reversals",
+            "coalesce(importe, 0) AS amount",
         )
-        counts = (F.sum(name).alias(name) for name in ("payments", "reversals"))
-        accumulate(batch, EARNER_WEEKS, payments, keys, *counts, total("amount").alias("amount"))
+        sums = (F.sum(name).alias(name) for name in ("payments", "reversals", "amount"))
+        accumulate(batch, EARNER_WEEKS, payments, ["destino", "month", "week_start"], *sums)
 
     run = Run.start(spark, "stream_earner_weeks", source, output)
     ledger = stream_table(spark, source, LEDGER, files_per_batch).dropna(subset=["destino", "registrado"])
-    monday = "trunc(date(registrado), 'week')"
-    dated = with_remark_digest(ledger).selectExpr("*", f"{monday} AS week_start", f"trunc({monday}, 'month') AS month")
-    process(run, dated, apply, every)
+    process(run, with_remark_digest(ledger).selectExpr("*", f"trunc({WEEK_START}, 'month') AS month"), apply, every)
     return run.published(EARNER_WEEKS).drop("month")

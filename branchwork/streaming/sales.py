@@ -12,20 +12,15 @@ from branchwork.operators.skew import union_all
 from branchwork.operators.tree import Tree, sums_below
 from branchwork.plans.run import Output, Run
 from branchwork.sources.catalog import Source, stream_table
-from branchwork.sources.tables import HISTORY, LEDGER, PERFORMANCE, TOTAL, Table
-from branchwork.streaming.batches import accumulate, first_arrivals, process
-
-LATEST_GROUPS = Table("latest_groups", {"owner": "bigint", "child": "bigint", "periodo": "int", "row_count": "bigint"})
-
-DOWNLINE_SALES = Table(
-    "downline_sales", {"owner": "bigint", "periodo": "int", "sale_rows": "bigint", "points": TOTAL}, "periodo"
-)
-
-SALES_COMMISSIONS = Table(
-    "sales_commissions",
-    {"clave": "bigint", "periodo": "int", "points": TOTAL, "commission": TOTAL, "outcome": "string"},
-    "periodo",
+from branchwork.sources.products import (
+    DOWNLINE_SALES,
+    DOWNLINE_SALES_JOURNAL,
+    LATEST_GROUPS,
+    SALES_COMMISSIONS,
+    SALES_COMMISSIONS_JOURNAL,
 )
+from branchwork.sources.tables import HISTORY, LEDGER, PERFORMANCE
+from branchwork.streaming.batches import accumulate, first_arrivals, process
 
 
 def stream_latest_groups(
@@ -65,7 +60,7 @@ def stream_downline_sales(
 
     def apply(batch: Run, rows: DataFrame) -> None:
         per_seller = (
-            first_arrivals(batch, rows, "periodo")
+            first_arrivals(batch, DOWNLINE_SALES_JOURNAL, rows)
             .groupBy(F.expr("clave AS child"), "periodo")
             .agg(F.expr("count(*) AS sale_rows"), total("puntos").alias("points"))
         )
@@ -88,10 +83,11 @@ def stream_sales_commissions(
 
     ``outcome`` is 'unpaid' for sales that paid nobody, 'unbacked' for commissions without sales, and otherwise 'ok'.
     """
+    member = "coalesce(clave, fuente)"
 
     def apply(batch: Run, rows: DataFrame) -> None:
-        new = first_arrivals(batch, rows, "periodo")
-        amounts = new.selectExpr("clave", "periodo", "puntos AS points", "importe AS commission")
+        new = first_arrivals(batch, SALES_COMMISSIONS_JOURNAL, rows)
+        amounts = new.selectExpr(f"{member} AS clave", "periodo", "puntos AS points", "importe AS commission")
         points, commission = total("points"), total("commission")
         outcome = F.when((points > 0) == (commission > 0), "ok").when(points > 0, "unpaid").otherwise("unbacked")
         merged = (points.alias("points"), commission.alias("commission"), outcome.alias("outcome"))
@@ -100,6 +96,5 @@ def stream_sales_commissions(
     run = Run.start(spark, "stream_sales_commissions", source, output)
     sales = stream_table(spark, source, HISTORY, files_per_batch)
     payments = with_remark_digest(stream_table(spark, source, LEDGER, files_per_batch))
-    both = union_all([sales, payments.withColumnRenamed("fuente", "clave")])
-    process(run, both.where("periodo IS NOT NULL AND clave <> 0"), apply, every)
+    process(run, union_all([sales, payments]).where(f"periodo IS NOT NULL AND {member} <> 0"), apply, every)
     return run.published(SALES_COMMISSIONS)

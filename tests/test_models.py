@@ -45,9 +45,10 @@ SELLER_PROFILES = f"""
     FROM ({definition("dated_history")}) WHERE puntos > 0 GROUP BY clave"""
 
 EARNINGS = """
-    SELECT destino, periodo, count(*) AS payments, coalesce(sum(importe), 0)::DECIMAL(28, 2) AS amount
+    SELECT destino, periodo, count(*) AS payments, sum(importe)::DECIMAL(28, 2) AS paid
     FROM (SELECT DISTINCT * FROM comisiondetallenuevo)
-    WHERE destino IS NOT NULL AND periodo IN (SELECT periodo FROM app_ventahistorica) GROUP BY ALL"""
+    WHERE destino IS NOT NULL AND importe > 0 AND periodo <= (SELECT max(periodo) FROM app_ventahistorica)
+    GROUP BY ALL"""
 
 # For each model: its exact columns in SQL, its learned column, and the range of that column.
 OUTPUTS = {
@@ -146,7 +147,7 @@ def test_segments_are_settled_and_tighter_than_bands_of_points(spark, sample):
 
 
 def test_planted_overpayments_rank_near_the_top(spark, sample, tmp_path):
-    ordinary = run_sql(sample, f"SELECT destino FROM ({EARNINGS}) WHERE periodo = 202203 AND amount > 10 ORDER BY 1")[1]
+    ordinary = run_sql(sample, f"SELECT destino FROM ({EARNINGS}) WHERE periodo = 202203 AND paid > 10 ORDER BY 1")[1]
     planted = {earner for (earner,) in ordinary[::10]}
 
     def inflate(row):
@@ -156,4 +157,4 @@ def test_planted_overpayments_rank_near_the_top(spark, sample, tmp_path):
     ranked = commission_anomalies(spark, altered_copy(sample, tmp_path, LEDGER, inflate)).collect()
     found = [row for row in ranked if row.periodo == 202203 and row.destino in planted]
     assert len(found) == len(planted) >= 10
-    assert np.mean([row.anomaly_score > 3 and row.place < 0.03 * len(ranked) for row in found]) >= 0.9
+    assert np.mean([row.anomaly_score > 3 and row.place <= len(planted) + 5 for row in found]) >= 0.9

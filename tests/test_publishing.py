@@ -10,6 +10,7 @@ from branchwork.jobs import JOBS
 from branchwork.plans import intake, maintenance, rebuild, refresh
 from branchwork.plans.run import Run
 from branchwork.sources.catalog import read_table
+from branchwork.sources.products import QUARANTINE
 from branchwork.sources.tables import DESCENDANTS, FAMILY, GROUPS, HISTORY, LEDGER, MEMBERS, PERFORMANCE, Table
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, bag, physical_plan, run_sql, stopping_at
 
@@ -136,7 +137,7 @@ def test_deduplicated_ledger_is_whole_and_has_no_repeats(spark, unruly, output):
 
 def test_every_member_is_either_clean_or_quarantined(spark, unruly, output):
     intake.validate_members(spark, unruly, output)
-    clean, quarantined = bag(read_table(spark, output, MEMBERS)), read_table(spark, output, intake.QUARANTINE)
+    clean, quarantined = bag(read_table(spark, output, MEMBERS)), read_table(spark, output, QUARANTINE)
     assert clean and clean + bag(quarantined.drop("problems")) == bag(run_sql(unruly, "SELECT * FROM clientes")[1])
 
 

@@ -16,13 +16,13 @@ def rows(scattering_spark):
 def test_lookup_join_equals_a_plain_join(rows, how):
     with_nulls = rows.withColumn("key", F.expr("nullif(key, 8)"))
     table = rows.sparkSession.range(300).selectExpr("id AS key", "-id AS value")
-    assert_same_rows(lookup_join(with_nulls, table, ["key"], "id", how), with_nulls.join(table, "key", how))
+    assert_same_rows(lookup_join(with_nulls, table, ["key"], ["id"], how), with_nulls.join(table, "key", how))
 
 
 def test_lookup_join_spreads_the_hot_key(rows):
     table = rows.sparkSession.range(500).toDF("key")
     assert max(rows_per_task(rows.join(table, "key"))) >= 2000
-    assert max(rows_per_task(lookup_join(rows, table, ["key"], "id"))) < 1000
+    assert max(rows_per_task(lookup_join(rows, table, ["key"], ["id"]))) < 1000
 
 
 def test_running_aggregates_carry_across_bands(rows):
@@ -36,7 +36,7 @@ def test_running_aggregates_carry_across_bands(rows):
 
 def test_standing_equals_rank(rows):
     ranked = rows.selectExpr("id", "rank() OVER (PARTITION BY key ORDER BY score DESC)")
-    assert_same_rows(with_standing(rows, ["key"], "score", "id").select("id", "place"), ranked)
+    assert_same_rows(with_standing(rows, ["key"], "score", ["id"]).select("id", "place"), ranked)
 
 
 def test_groups_are_cut_down_before_the_shuffle(rows):

@@ -7,7 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from branchwork.definitions import definition
 from branchwork.jobs import JOBS
+from branchwork.plans.maintenance import compact_table
 from branchwork.sources.catalog import read_table
+from branchwork.sources.products import table_named
 from branchwork.sources.tables import GROUPS, HISTORY, LEDGER, MEMBERS
 from branchwork.streaming.members import stream_refresh_period_members, stream_refresh_recruits
 from branchwork.streaming.sales import stream_latest_groups, stream_sales_commissions
@@ -86,3 +88,17 @@ def test_outcome_is_revised_when_the_other_side_arrives(spark, inbox, output):
     assert_same_rows(stream_sales_commissions(spark, inbox, output), [(3, 202206, 100, 0, "unpaid")])
     deliver(inbox, LEDGER, rows_of(LEDGER, (2, 3, 202206, "GRUPO", 5)))
     assert_same_rows(stream_sales_commissions(spark, inbox, output), [(3, 202206, 100, 5, "ok")])
+
+
+def test_stream_goes_on_after_its_tables_were_compacted(spark, inbox, output):
+    first, second = rows_of(HISTORY, (2, 3, 202205, 100), (2, 3, 202206, 7))
+    for sale in (first, second):
+        deliver(inbox, HISTORY, [sale])
+    stream_sales_commissions(spark, inbox, output, files_per_batch=1)
+    for table in ("sales_commissions", "sales_commissions_journal"):
+        compact_table(spark, inbox, table, output)
+        files = read_table(spark, output, table_named(table)).inputFiles()
+        assert len(files) == 2 and all(".compact." in file for file in files)
+    deliver(inbox, HISTORY, [first, {**second, "puntos": 1}])
+    expected = [(3, 202205, 100, 0, "unpaid"), (3, 202206, 8, 0, "unpaid")]
+    assert_same_rows(stream_sales_commissions(spark, inbox, output), expected)
