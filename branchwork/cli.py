@@ -5,6 +5,7 @@ A job's options are the keyword parameters of its function, and its help is the
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if unnamed_periods and not as_of:
         parser.error(f"{name} needs --as-of or {' and '.join(map(_flag, unnamed_periods))}")
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("branchwork").setLevel(logging.INFO)
     spark = spark or build_session(name)
     if unnamed_periods:
         calendar = Calendar.read(spark, options["source"])

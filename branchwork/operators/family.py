@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from branchwork.operators.intervals import split_at
 from branchwork.operators.tree import Tree
 
+# Whether cover b is a head of cover a.
 _IS_HEAD = "b.id <> a.id AND b.rank >= a.rank AND b.position >= a.low AND b.position <= a.high"
 
 
@@ -83,7 +84,8 @@ def _decisive_covers(tree: Tree) -> DataFrame:
     """
     owners = tree.owners.selectExpr(
         "*",
-        "struct(owner AS id, low, high, owner_position AS position, owner_rank AS rank, owner_depth AS depth) AS cover",
+        "low AS whole_low",
+        "high AS whole_high",
         "if(owner_rank IS NOT NULL AND owner_position BETWEEN low AND high, NULL, owner) AS irregular",
     )
     nearest = tree.grid.first_covers(
@@ -93,5 +95,8 @@ def _decisive_covers(tree: Tree) -> DataFrame:
         keep=3,
         per=["owner_rank", "side", "irregular"],
     )
-    own_columns = [F.any_value(column).alias(column) for column in ("depth", "rank", "sales")]
-    return nearest.groupBy("child").agg(F.collect_list("cover").alias("covers"), *own_columns)
+    cover = """struct(
+        owner AS id, whole_low AS low, whole_high AS high,
+        owner_position AS position, owner_rank AS rank, owner_depth AS depth)"""
+    own_columns = (F.expr(f"first({column}) AS {column}") for column in ("depth", "rank", "sales"))
+    return nearest.groupBy("child").agg(F.expr(f"collect_list({cover}) AS covers"), *own_columns)

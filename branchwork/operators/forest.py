@@ -5,6 +5,7 @@ so lengths multiply and a line of a million members takes 20 passes at most. Eac
 distance is a sum of one jump per table, which turns closures and totals along the links into a short chain of joins.
 """
 
+import logging
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from branchwork.operators.skew import in_bands, is_small, lookup_join, max_before, sum_before
 from branchwork.sources.folders import materialize, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 NODES_PER_BAND = 1_000_000
 STRETCHES_WITHOUT_SHUFFLE = 8
 
@@ -50,6 +53,7 @@ class Forest:
             )
             self._jumps.insert(0, extended.select("node", "targets", "stride"))
             walks = extended.drop("targets", "stride")
+            log.info("Pass %d over the links leaves %d walks open", len(self._jumps), counts["unsettled"])
             if not counts["unsettled"]:
                 break
         self.walks = walks
@@ -78,8 +82,9 @@ class Forest:
             chosen = walks if starts is None else walks.join(starts, "node", "left_semi")
             reached = chosen.selectExpr("node AS child", "node", "0L AS distance")
             for jumps in self._jumps:
+                so_far = reached if is_small(jumps) else materialize(reached)
                 reached = (
-                    lookup_join(reached, jumps, ["node"], ["child"])
+                    lookup_join(so_far, jumps, ["node"], ["child"])
                     .selectExpr("*", _EACH_JUMP)
                     .selectExpr("child", "target AS node", "distance + strides * stride AS distance")
                 )

@@ -8,7 +8,8 @@ made of at most 30 tiles per level. Intervals and points then meet on ``(level,
 Aggregating per tile before the join answers "how much lies in each interval" and "which intervals are nearest to
 each point" without ever listing the pairs, so the cost doesn't grow with the depth of the nesting. Nothing here
 assumes that intervals nest. Intervals have the columns ``low`` and ``high``, both inclusive, and points have
-``position``; null and inverted ones match nothing.
+``position``; null and inverted ones match nothing. The first column of both should tell rows apart, as crowded tiles
+are spread over tasks by it.
 """
 
 from collections.abc import Sequence
@@ -17,14 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import broadcast_limit, first_per_group, shuffle_partitions, union_all
+from branchwork.operators.skew import broadcast_limit, first_per_group, salted_join, union_all
 
 HIGHEST_LEVEL = 15
 MOST_TILES_PER_LEVEL = 30
-MOST_BROADCAST_TILES = 1_000_000
-PAIRS_PER_TASK = 10_000_000
+# Parts of the intervals take at most three times as many tiles, which is still a few tens of megabytes.
+MOST_BROADCAST_TILES = 300_000
 
-TILE = ("level", "tile")
+# Spark sorts fastest on the first key, so that is the one that tells most rows apart.
+TILE = ("tile", "level")
 
 # The highest level whose tiles are no wider than the interval.
 _TOP_LEVEL = f"coalesce(length(hex(try_add(try_subtract(high, low), 1))) - 1, {HIGHEST_LEVEL})"
@@ -34,22 +36,23 @@ _TOP_LEVEL = f"coalesce(length(hex(try_add(try_subtract(high, low), 1))) - 1, {H
 class Grid:
     """The tile levels that a set of intervals needs. It serves these intervals, any subset and any parts of them.
 
-    ``reaching[k]`` is the number of intervals at least as wide as a tile of level ``k``. ``at_zero`` is the number
-    that hold only position 0, where all unplaced members sit.
+    ``most_tiles[k]`` is an upper bound on the number of the intervals' tiles of level ``k`` and above.
     """
 
-    reaching: tuple[int, ...]
-    at_zero: int = 0
+    most_tiles: tuple[int, ...]
 
     @classmethod
     def fit(cls, intervals: DataFrame) -> "Grid":
-        widths = intervals.where("low <= high").selectExpr(f"{_TOP_LEVEL} AS top", "low = 0 AND high = 0 AS at_zero")
-        census = widths.groupBy("top", "at_zero").count().collect()
-        levels = range(max((top for top, _, _ in census), default=0) + 1)
-        return cls(
-            reaching=tuple(sum(count for top, _, count in census if top >= level) for level in levels),
-            at_zero=sum(count for _, at_zero, count in census if at_zero),
+        """Count the intervals by width, which takes one pass and returns a row per level."""
+        fitting = "shiftright(try_subtract(high, low), 4 * level)"
+        census = (
+            intervals.where("low <= high")
+            .selectExpr("low", "high", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
+            .groupBy("level")
+            .agg(F.expr(f"sum(1 + least({fitting}, {MOST_TILES_PER_LEVEL - 1}))"))
         )
+        per_level = [tiles for _, tiles in sorted(census.collect())] or [0]
+        return cls(tuple(sum(per_level[level:]) for level in range(len(per_level))))
 
     def pairs(self, intervals: DataFrame, points: DataFrame, counted: bool = True) -> DataFrame:
         """Every interval with every point inside it, each pair once.
@@ -82,39 +85,32 @@ class Grid:
     def gather(self, intervals: DataFrame, summaries: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Every interval with the summaries of the tiles that it is made of, which cover each of its points once."""
         tiles = _exact_tiles(intervals)
-        strategy = "broadcast" if self._can_broadcast(tiles, from_level=0) else "merge"
-        return summaries.join(tiles.hint(strategy), [*TILE, *on])
+        if self._can_broadcast(tiles, from_level=0):
+            return summaries.join(F.broadcast(tiles), [*TILE, *on])
+        return salted_join(tiles, summaries, [*TILE, *on], spread_by=intervals.columns[:1])
 
     @property
     def _levels(self) -> range:
-        return range(len(self.reaching))
+        return range(len(self.most_tiles))
 
     def _can_broadcast(self, tiles: DataFrame, from_level: int) -> bool:
-        most_tiles = MOST_TILES_PER_LEVEL * sum(self.reaching[from_level:])
-        return most_tiles <= MOST_BROADCAST_TILES and broadcast_limit(tiles) > 0
+        return self.most_tiles[from_level] <= MOST_BROADCAST_TILES and broadcast_limit(tiles) > 0
 
     def _meet(self, tiles: DataFrame, points: DataFrame, levels: Sequence[int], sparse: Sequence[int]) -> DataFrame:
         """Join tiles to their points.
 
-        The tiles of the highest levels are the hot keys, as one of them can hold every point. They are also few, so
-        the ``sparse`` levels, whose tile count is known to be small, are broadcast and only the others are shuffled.
+        A tile of the highest levels can hold every point, but such tiles are few. So the ``sparse`` levels, whose tile
+        count is known to be small, are broadcast, and points are shuffled only for the others.
         """
         parts = []
         if sparse:
             few_tiles = F.broadcast(tiles.where(f"level >= {min(sparse)}"))
             parts.append(_point_tiles(points, sparse).join(few_tiles, list(TILE)))
         if dense := [level for level in levels if level not in sparse]:
-            parts.append(self._shuffle_join(tiles.where(f"level <= {max(dense)}"), _point_tiles(points, dense)))
+            many_tiles = tiles.where(f"level <= {max(dense)}")
+            parts.append(salted_join(_point_tiles(points, dense), many_tiles, TILE, spread_by=points.columns[:1]))
         return union_all(parts)
 
-    def _shuffle_join(self, tiles: DataFrame, points: DataFrame) -> DataFrame:
-        """Spark splits keys with a large input by itself. Position 0 has a large output instead, so it is salted."""
-        lanes = min(1 + self.at_zero**2 // PAIRS_PER_TASK, shuffle_partitions(tiles))
-        is_zero = "level = 0 AND tile = 0"
-        salted = points.selectExpr("*", f"if({is_zero} AND {lanes} > 1, pmod(hash(*), {lanes}), 0) AS lane")
-        replicated = tiles.selectExpr("*", f"explode(sequence(0, if({is_zero}, {lanes - 1}, 0))) AS lane")
-        return salted.join(replicated.hint("merge"), [*TILE, "lane"]).drop("lane")
-
 
 def split_at(intervals: DataFrame, pivot: str) -> DataFrame:
     """Cut each interval into its parts before, at and after a position. ``side`` is -1, 0 or 1; parts may be empty."""

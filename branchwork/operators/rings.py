@@ -1,5 +1,6 @@
 """Rings in directed graphs: the strongly connected sets of two or more nodes."""
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from branchwork.operators.skew import lookup_join, union_all
 from branchwork.sources.folders import materialize, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 ARROWS_PER_TASK = 100_000
 
 # Trimming is repeated as long as it leaves no more than this share of the arrows.
@@ -29,6 +32,7 @@ def find_rings(arrows: DataFrame, arrows_per_task: int = ARROWS_PER_TASK) -> Dat
     rings, before = [], float("inf")
     for seed in count():
         open_arrows, left = materialize_and_measure(_trim(open_arrows), arrows=F.count("*"))
+        log.info("%d arrows may still lie on a ring", left["arrows"])
         if left["arrows"] <= arrows_per_task or _largest_part(open_arrows) <= arrows_per_task:
             break
         if left["arrows"] > WORTHWHILE_TRIM * before:

@@ -41,12 +41,26 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` that has few rows per key.
 
-    If either side is small, skew can't hurt and this is a plain join. Otherwise one pass without a shuffle finds the
-    hot keys. Their rows are salted by the columns ``spread_by``, and only their partners in ``table`` are replicated.
-    Where ``rows`` are costly to compute, ``hot_in`` names the scan that they come from, to take that pass instead.
+    If either side is small, skew can't hurt and this is a plain join. Otherwise it is a :func:`salted_join`.
     """
     if is_small(table) or is_small(rows):
         return rows.join(table, list(on), how)
+    return salted_join(rows, table, on, spread_by, how, hot_in)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot_in: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over all tasks, by the columns ``spread_by``.
+
+    Only the hot keys' partners in ``table`` are replicated. Finding those keys takes one pass without a shuffle. Where
+    ``rows`` are costly to compute, ``hot_in`` names the scan that they come from, to take that pass instead.
+    """
     key = f"xxhash64({', '.join(on)})"
     keys = (rows if hot_in is None else hot_in).selectExpr(f"{key} AS key")
     hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
@@ -54,7 +68,7 @@ def lookup_join(
     lanes = shuffle_partitions(rows)
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {lanes}), 0) AS lane")
     replicated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0))) AS lane")
-    return salted.join(replicated, [*on, "lane"], how).drop("lane")
+    return salted.join(replicated.hint("merge"), [*on, "lane"], how).drop("lane")
 
 
 def in_even_files(rows: DataFrame, split_by: str | None) -> DataFrame:

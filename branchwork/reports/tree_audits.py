@@ -77,7 +77,7 @@ def _crossings(tree: Tree) -> DataFrame:
     Equal intervals are compared as one, and a nested one is rejected inside the join, so only crossings leave it.
     """
     intervals = tree.owners.where("low < high").groupBy("low", "high").count()
-    starts = intervals.selectExpr("low AS position", "high AS other_high", "count AS other_count")
+    starts = intervals.selectExpr("high AS other_high", "low AS position", "count AS other_count")
     both_sides = "stack(2, low, high, other_count, position, other_high, count) AS (low, high, others)"
     return (
         tree.grid.pairs(intervals, starts)

@@ -10,6 +10,7 @@ simply never read. The step in the name lets a restarted job see that its work i
 or deleted, so a job can safely read the table that it is replacing. A table takes one writer at a time.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 from enum import Enum
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from branchwork.sources.folders import StoragePath
 from branchwork.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _STEP = r"[A-Za-z0-9_.-]+"
 _RELEASE = re.compile(rf"release=(\d+)\.([a-z]+)\.({_STEP})")
 
@@ -77,11 +80,13 @@ class PublishedTable:
         if not re.fullmatch(_STEP, step):
             raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {step!r}")
         releases = self._releases()
-        if self._finished(releases, step):
+        if finished := self._finished(releases, step):
+            log.info("Skipping %s, which is already published", self._path(finished))
             return
         release = Release(releases[-1].number + 1 if releases else 1, mode, step)
         writer = self.table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(release), partitionBy=self.table.split_by)
+        log.info("Published %s", self._path(release))
 
     def _releases(self) -> list[Release]:
         matches = map(_RELEASE.fullmatch, StoragePath(self._spark, self._folder).names())

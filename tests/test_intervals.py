@@ -67,8 +67,7 @@ def test_only_levels_with_few_tiles_are_broadcast(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
 
 
-def test_pairs_of_unplaced_members_are_spread_over_tasks(scattering_spark, monkeypatch):
-    monkeypatch.setattr(tiling, "PAIRS_PER_TASK", 100)
+def test_pairs_of_unplaced_members_are_spread_over_tasks(scattering_spark):
     per_task = rows_per_task(tree_of(scattering_spark, 300, low=0, high=0, position=0, rank=0).pairs())
     assert sum(per_task) == 300 * 299
     assert max(per_task) < sum(per_task) / 2
