@@ -76,7 +76,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = list(inspect.signature(job).parameters.values())[2:]
     for parameter in parameters:
         kinds = get_args(parameter.annotation) or (parameter.annotation,)
-        parsing = {"action": argparse.BooleanOptionalAction} if bool in kinds else {"type": int if int in kinds else str}
+        if bool in kinds:
+            parsing = {"action": argparse.BooleanOptionalAction}
+        else:
+            parsing = {"type": int if int in kinds else str}
         if parameter.name in REQUIRED or parameter.default is parameter.empty:
             parsing["required"] = True
         elif parameter.name not in PERIODS:

@@ -52,13 +52,13 @@ def commission_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     )
     usual = fitted.groupBy("peers").agg(F.percentile_approx("residual", [0.05, 0.5, 0.95]).alias("usual"))
     deviation = f"greatest((usual[2] - usual[0]) / {CENTRAL_SPAN}, {SMALLEST_DEVIATION})"
-    scored = lookup_join(fitted, usual, ["peers"], ["destino"]).selectExpr(
+    scored = lookup_join(fitted, usual, ["peers"]).selectExpr(
         *earnings.columns,
         "payments * exp(estimate + usual[1]) AS expected",
         f"(residual - usual[1]) / {deviation} AS anomaly_score",
         "abs(anomaly_score) AS strangeness",
     )
-    ranked = with_standing(materialize(scored), ["periodo"], "strangeness", spread_by=["destino"])
+    ranked = with_standing(materialize(scored), ["periodo"], "strangeness")
     return ranked.select(*earnings.columns, "expected", "anomaly_score", "place")
 
 
@@ -76,7 +76,7 @@ def _earnings(spark: SparkSession, source: Source) -> DataFrame:
     members = live_members(read_table(spark, source, PERFORMANCE))
     earners = members.join(totals_below(Tree(members.where(IS_PLACED))), "clave", "left")
     return (
-        lookup_join(payments, sold, ["fuente", "periodo"], ["destino", "registrado"], "left", hot_in=ledger)
+        lookup_join(payments, sold, ["fuente", "periodo"], "left", hot_in=ledger)
         .groupBy("destino", "periodo")
         .agg(
             F.expr("count(*) AS payments"),

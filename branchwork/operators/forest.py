@@ -70,7 +70,7 @@ class Forest:
         sizes = ends.groupBy("cycle_id").agg(
             F.expr("count(*) AS cycle_length"), F.expr("sum(count) - count(*) AS trapped")
         )
-        return lookup_join(ends, sizes, ["cycle_id"], ["node"]).select("node", *sizes.columns)
+        return lookup_join(ends, sizes, ["cycle_id"]).select("node", *sizes.columns)
 
     def ancestors(self, starts: DataFrame | None = None) -> DataFrame:
         """Each ``node`` of ``starts``, by default all, as ``child`` with every other node that its links reach.
@@ -84,7 +84,7 @@ class Forest:
             for jumps in self._jumps:
                 so_far = reached if is_small(jumps) else materialize(reached)
                 reached = (
-                    lookup_join(so_far, jumps, ["node"], ["child"])
+                    lookup_join(so_far, jumps, ["node"])
                     .selectExpr("*", _EACH_JUMP)
                     .selectExpr("child", "target AS node", "distance + strides * stride AS distance")
                 )
@@ -124,7 +124,7 @@ class Forest:
         numbers = sum_before(sized, siblings, "node", "size", "elder").selectExpr("node", "elder + 1 AS number")
         for jumps in reversed(self._jumps):
             targets = jumps.selectExpr("node AS start", "explode(targets) AS node")
-            along = lookup_join(targets, numbers, ["node"], ["start"])
+            along = lookup_join(targets, numbers, ["node"])
             numbers = along.groupBy(F.expr("start AS node")).agg(F.expr("sum(number) AS number"))
         return numbers.join(sized.select("node", "size", "depth", "root"), "node")
 
@@ -155,7 +155,7 @@ class Forest:
             .withColumns({"height": F.expr("height + offset"), "band": F.expr(f"offset div {NODES_PER_BAND}")})
         )
         passed = max_before(stations, ["cycle_id"], "offset", "height", "passed_height").drop("height", *sums)
-        return lookup_join(passed, _combine(stations, "cycle_id", sums), ["cycle_id"], ["node"]).selectExpr(
+        return lookup_join(passed, _combine(stations, "cycle_id", sums), ["cycle_id"]).selectExpr(
             "node", *sums, "greatest(height, passed_height + cycle_length) - offset AS height"
         )
 
@@ -177,7 +177,7 @@ def _extend(walks: DataFrame) -> DataFrame:
     joined = walks.selectExpr("node", "parent", "length AS stride", f"{stretch} AS {names[0]}")
     for before, name in pairwise(names):
         meeting = joined.withColumn("meeting", F.expr(f"if({before}.is_open, {before}.ahead, NULL)"))
-        joined = lookup_join(meeting, stretches.toDF("meeting", name), ["meeting"], ["node"], "left")
+        joined = lookup_join(meeting, stretches.toDF("meeting", name), ["meeting"], "left")
 
     walked = joined.selectExpr(
         "*",

@@ -8,8 +8,8 @@ made of at most 30 tiles per level. Intervals and points then meet on ``(level,
 Aggregating per tile before the join answers "how much lies in each interval" and "which intervals are nearest to
 each point" without ever listing the pairs, so the cost doesn't grow with the depth of the nesting. Nothing here
 assumes that intervals nest. Intervals have the columns ``low`` and ``high``, both inclusive, and points have
-``position``; null and inverted ones match nothing. The first column of both should tell rows apart, as crowded tiles
-are spread over tasks by it.
+``position``; null and inverted ones match nothing. The points' first column should tell them apart, as the points of
+a crowded tile are spread over tasks by it.
 """
 
 from collections.abc import Sequence
@@ -87,7 +87,7 @@ class Grid:
         tiles = _exact_tiles(intervals)
         if self._can_broadcast(tiles, from_level=0):
             return summaries.join(F.broadcast(tiles), [*TILE, *on])
-        return salted_join(tiles, summaries, [*TILE, *on], spread_by=intervals.columns[:1])
+        return salted_join(tiles, _never_broadcast(summaries), [*TILE, *on])
 
     @property
     def _levels(self) -> range:
@@ -107,8 +107,8 @@ class Grid:
             few_tiles = F.broadcast(tiles.where(f"level >= {min(sparse)}"))
             parts.append(_point_tiles(points, sparse).join(few_tiles, list(TILE)))
         if dense := [level for level in levels if level not in sparse]:
-            many_tiles = tiles.where(f"level <= {max(dense)}")
-            parts.append(salted_join(_point_tiles(points, dense), many_tiles, TILE, spread_by=points.columns[:1]))
+            many_tiles = _never_broadcast(tiles.where(f"level <= {max(dense)}"))
+            parts.append(salted_join(_point_tiles(points, dense), many_tiles, TILE, salt=f"hash({points.columns[0]})"))
         return union_all(parts)
 
 
@@ -121,6 +121,11 @@ def split_at(intervals: DataFrame, pivot: str) -> DataFrame:
     return intervals.where("low <= high").selectExpr("* EXCEPT (low, high)", parts)
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Spark's size estimates ignore that a row becomes many tiles, so it must not choose to broadcast them itself."""
+    return rows.hint("merge")
+
+
 def _point_tiles(points: DataFrame, levels: Sequence[int]) -> DataFrame:
     return (
         points.where("position IS NOT NULL")

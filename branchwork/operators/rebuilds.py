@@ -19,6 +19,7 @@ from branchwork.operators.versions import (
     PAIR,
     STAGED,
     promote_staged,
+    purge_expired,
     purge_previous,
     replace_live,
     select_version,
@@ -86,9 +87,10 @@ def next_descendants(
     include_unplaced: bool = True,
     live_rank_only: bool = False,
 ) -> DataFrame:
-    """Rebuild the leaders' downlines and label them from the period's ledger, so that no version goes out unlabelled."""
+    """Rebuild the leaders' downlines and label them from the period's ledger, so that none goes out unlabelled."""
     rebuilt = replace_live(stored, leader_descendants(performance, include_unplaced, live_rank_only))
-    return label_live(rebuilt, generation_pairs(ledger, period))
+    strays = without_version(purge_expired(stored), LIVE)
+    return label_live(rebuilt, generation_pairs(ledger, period), repeats_in=strays)
 
 
 def _with_live_snapshot(stored: DataFrame, snapshot: DataFrame) -> DataFrame:

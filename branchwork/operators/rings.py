@@ -54,9 +54,9 @@ def _trim(arrows: DataFrame) -> DataFrame:
         .where("passes")
         .drop("passes")
     )
-    leaving = lookup_join(arrows, passing.toDF("graph", "tail"), ["graph", "tail"], ["head"], "left_semi")
+    leaving = lookup_join(arrows, passing.toDF("graph", "tail"), ["graph", "tail"], "left_semi")
     heads = passing.toDF("graph", "head")
-    return lookup_join(leaving, heads, ["graph", "head"], ["tail"], "left_semi", hot_in=arrows)
+    return lookup_join(leaving, heads, ["graph", "head"], "left_semi", hot_in=arrows)
 
 
 def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -72,12 +72,12 @@ def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     )
     members = marks.where("marks.ahead = marks.behind").selectExpr("graph", "node", "marks.ahead AS pivot")
     sizes = members.groupBy("graph", "pivot").agg(F.expr("min(node) AS ring_id"), F.expr("count(*) AS ring_size"))
-    settled = lookup_join(members, sizes.where("ring_size > 1"), ["graph", "pivot"], ["node"]).drop("pivot")
+    settled = lookup_join(members, sizes.where("ring_size > 1"), ["graph", "pivot"]).drop("pivot")
 
     unsettled = marks.where("marks.ahead <> marks.behind")
-    from_tails = lookup_join(arrows, unsettled.toDF("graph", "tail", "marks"), ["graph", "tail"], ["head"])
+    from_tails = lookup_join(arrows, unsettled.toDF("graph", "tail", "marks"), ["graph", "tail"])
     heads = unsettled.toDF("graph", "head", "head_marks")
-    marked = lookup_join(from_tails, heads, ["graph", "head"], ["tail"], hot_in=arrows)
+    marked = lookup_join(from_tails, heads, ["graph", "head"], hot_in=arrows)
     return settled, marked.where("marks = head_marks").selectExpr("graph", "xxhash64(marks) AS part", "tail", "head")
 
 
@@ -92,7 +92,7 @@ def _first_reached(arrows: DataFrame, seed: int) -> DataFrame:
     marks = steps.selectExpr(*graph, "explode(array(node, target)) AS node").distinct().selectExpr("*", "node AS mark")
     while True:
         asking = steps.unionByName(marks.where("mark <> node").withColumnRenamed("mark", "target"))
-        offered = lookup_join(asking, marks.withColumnRenamed("node", "target"), [*graph, "target"], ["node"])
+        offered = lookup_join(asking, marks.withColumnRenamed("node", "target"), [*graph, "target"])
         improved = (
             union_all([offered, marks.selectExpr("*", "mark AS old_mark")])
             .groupBy(*graph, "node")

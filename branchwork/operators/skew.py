@@ -32,12 +32,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    hot_in: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hot_in: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` that has few rows per key.
 
@@ -45,30 +40,31 @@ def lookup_join(
     """
     if is_small(table) or is_small(rows):
         return rows.join(table, list(on), how)
-    return salted_join(rows, table, on, spread_by, how, hot_in)
+    return salted_join(rows, table, on, how, hot_in)
 
 
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[str],
     how: str = "inner",
     hot_in: DataFrame | None = None,
+    salt: str = "spark_partition_id()",
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over all tasks, by the columns ``spread_by``.
+    """A shuffle join that spreads each hot key of ``rows`` over all tasks, and replicates only those keys' partners.
 
-    Only the hot keys' partners in ``table`` are replicated. Finding those keys takes one pass without a shuffle. Where
-    ``rows`` are costly to compute, ``hot_in`` names the scan that they come from, to take that pass instead.
+    Finding the hot keys takes one pass without a shuffle. Where ``rows`` are costly to compute, ``hot_in`` names the
+    scan that they come from, to take that pass instead. By default rows are salted by the partition that they are in,
+    which also separates exact copies and, unlike a random number, is the same when a lost task is run again.
     """
     key = f"xxhash64({', '.join(on)})"
     keys = (rows if hot_in is None else hot_in).selectExpr(f"{key} AS key")
     hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in hot_keys) or 'NULL'})"
     lanes = shuffle_partitions(rows)
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {lanes}), 0) AS lane")
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod({salt}, {lanes}), 0) AS lane")
     replicated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0))) AS lane")
-    return salted.join(replicated.hint("merge"), [*on, "lane"], how).drop("lane")
+    return salted.join(replicated, [*on, "lane"], how).drop("lane")
 
 
 def in_even_files(rows: DataFrame, split_by: str | None) -> DataFrame:
@@ -90,6 +86,7 @@ def in_bands(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataF
     """Add ``band``, which cuts every group into consecutive pieces that each fit one task.
 
     Spark chooses the cuts from a sample, so the result is materialized for all its readers to see the same ones.
+    The ``keys`` must not be null.
     """
     return materialize(rows.repartitionByRange(*keys, order).withColumn("band", F.spark_partition_id()))
 
@@ -106,7 +103,7 @@ def max_before(banded: DataFrame, keys: Sequence[str], order: Column | str, valu
     return parts.selectExpr(*_unbanded(banded), f"greatest(in_band, carried) AS {name}")
 
 
-def with_standing(rows: DataFrame, keys: Sequence[str], score: str, spread_by: Sequence[str]) -> DataFrame:
+def with_standing(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Add ``place``: 1 plus the number of rows of the group with a greater ``score``. ``rows`` is read twice.
 
     Ties are counted before ranking, so neither a large group nor a common score ends up in one task.
@@ -114,7 +111,7 @@ def with_standing(rows: DataFrame, keys: Sequence[str], score: str, spread_by: S
     best_first = F.desc(score)
     ties = in_bands(rows.groupBy(*keys, score).count(), keys, best_first)
     places = sum_before(ties, keys, best_first, "count", "ahead").selectExpr(*keys, score, "ahead + 1 AS place")
-    return lookup_join(rows, places, [*keys, score], spread_by)
+    return lookup_join(rows, places, [*keys, score])
 
 
 def _earlier_rows(

@@ -119,10 +119,10 @@ def covered_sums(grid: Grid, intervals: DataFrame, points: DataFrame, sums: Mapp
     return grid.gather(intervals, summaries).groupBy("owner").agg(*_summed({name: name for name in sums}))
 
 
-def covered_sums_by_level(
+def subtotals_by_level(
     grid: Grid, intervals: DataFrame, points: DataFrame, sums: Mapping[str, str], gaps: range
 ) -> DataFrame:
-    """Per ``owner`` and ``depth_gap`` in ``gaps``: the named sums over the points in the owner's interval.
+    """Rows that add up, per ``owner`` and ``depth_gap`` in ``gaps``, to the named sums over the owner's interval.
 
     Depths are grouped into layers as thick as ``gaps``, and the layer is part of the join key. An owner then meets
     two layers at most, however deep the tree goes below them.
@@ -138,11 +138,8 @@ def covered_sums_by_level(
         summaries.selectExpr("*", f"{layer('depth')} AS layer"),
         on=["layer"],
     )
-    return (
-        gathered.where(f"{DEPTH_GAP} BETWEEN {gaps[0]} AND {gaps[-1]}")
-        .groupBy("owner", F.expr(f"{DEPTH_GAP} AS depth_gap"))
-        .agg(*_summed({name: name for name in sums}))
-    )
+    subtotals = gathered.selectExpr("owner", f"{DEPTH_GAP} AS depth_gap", *sums)
+    return subtotals.where(f"depth_gap BETWEEN {gaps[0]} AND {gaps[-1]}")
 
 
 def best_sellers(tree: Tree, owners: DataFrame, places: int) -> DataFrame:

@@ -31,6 +31,6 @@ def with_problems(members: DataFrame) -> DataFrame:
     flagged = members
     for link in LINKS:
         flags = unknown.selectExpr(f"clave AS {link}", f"true AS {link}_is_unknown")
-        flagged = lookup_join(flagged, flags, [link], ["clave"], "left")
+        flagged = lookup_join(flagged, flags, [link], "left")
     findings = ", ".join(f"if({condition}, '{problem}', NULL)" for problem, condition in PROBLEMS.items())
     return flagged.selectExpr(*members.columns, f"array_compact(array({findings})) AS problems")

@@ -6,6 +6,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchwork.operators.skew import lookup_join, union_all
+
 STAGED, LIVE, PREVIOUS = 0, 1, 2
 
 PAIR = ["owner", "child"]
@@ -58,15 +60,20 @@ def replace_live(bridge: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def missing_from_live(bridge: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates, one per pair, that the live version lacks, as live rows. A null owner matches a null owner.
+    """One live row for each candidate pair that the live version lacks. A null owner matches a null owner.
 
-    The live pairs are first narrowed to the candidates. With few candidates that is a scan of the large bridge, where
-    a direct anti join would have to shuffle it.
+    The live pairs are first narrowed to the candidates' children. With few candidates that is a scan of the large
+    bridge, where an anti join would have to shuffle it.
     """
-    same_pair = F.expr("owner <=> live_owner AND child = live_child")
-    live = select_version(bridge).selectExpr("owner AS live_owner", "child AS live_child")
-    known = live.join(candidates, same_pair, "left_semi")
-    return candidates.join(known, same_pair, "left_anti").withColumn("status", F.lit(LIVE))
+    known = lookup_join(select_version(bridge), candidates.select("child"), ["child"], "left_semi")
+    payload = [column for column in candidates.columns if column not in PAIR]
+    return (
+        union_all([candidates, known.select(*PAIR, "status")])
+        .groupBy(*PAIR)
+        .agg(*(F.expr(f"max({column}) AS {column}") for column in (*payload, "status")))
+        .where("status IS NULL")
+        .withColumn("status", F.lit(LIVE))
+    )
 
 
 def upsert_live(bridge: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def rollback_bridges(
     return stack_bridges(dict(zip(BRIDGES, in_parallel(spark, *(partial(roll_back, bridge) for bridge in BRIDGES)))))
 
 
-def compact_table(spark: SparkSession, source: Source, table: str, output: Output, run_id: str | None = None) -> DataFrame:
+def compact_table(
+    spark: SparkSession, source: Source, table: str, output: Output, run_id: str | None = None
+) -> DataFrame:
     """Publish a table that refreshes or a stream have spread over many small releases as one, with its rows unchanged.
 
     The table is taken from the source if the output lacks it. Run this while nothing else writes to the table.

@@ -43,7 +43,7 @@ def generation_totals(spark: SparkSession, source: Source) -> DataFrame:
     live = live_members(read_table(spark, source, PERFORMANCE))
     children = live.selectExpr("clave AS child", "true AS is_listed", "nivel", "vta_personal")
     return (
-        lookup_join(pairs, children, ["child"], ["owner"], "left", hot_in=descendants)
+        lookup_join(pairs, children, ["child"], "left", hot_in=descendants)
         .groupBy("owner", "generation")
         .agg(
             F.expr("count(*) AS members"),

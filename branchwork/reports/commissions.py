@@ -16,17 +16,16 @@ def earner_statements(spark: SparkSession, source: Source) -> DataFrame:
     """Each earner's statement per period: amounts by generation, total, year to date and place among all earners."""
     payments = distinct_payments(read_table(spark, source, LEDGER).where("destino IS NOT NULL AND periodo IS NOT NULL"))
     this_year = "PARTITION BY destino, periodo div 100 ORDER BY periodo"
+    kinds = {f"generation_{number}": f"generation = {number}" for number in GENERATION_CODES.values()}
+    kinds["other_amount"] = "generation IS NULL"
     statements = (
         payments.withColumn("generation", generation())
         .groupBy("destino", "periodo")
-        .agg(
-            *(total("importe", f"generation = {n}").alias(f"generation_{n}") for n in GENERATION_CODES.values()),
-            total("importe", "generation IS NULL").alias("other_amount"),
-            total("importe").alias("total_amount"),
-        )
+        .agg(*(total("importe", where=condition).alias(name) for name, condition in kinds.items()))
+        .selectExpr("*", f"CAST({' + '.join(kinds)} AS {TOTAL}) AS total_amount")
         .selectExpr("*", f"CAST(sum(total_amount) OVER ({this_year}) AS {TOTAL}) AS year_to_date")
     )
-    ranked = with_standing(materialize(statements), ["periodo"], "total_amount", spread_by=["destino"])
+    ranked = with_standing(materialize(statements), ["periodo"], "total_amount")
     return ranked.select(*statements.columns, "place")
 
 

@@ -7,7 +7,7 @@ from branchwork.functions.members import IS_CURRENT, is_active
 from branchwork.functions.money import total
 from branchwork.operators.family import family_pairs, topmost_heads
 from branchwork.operators.skew import union_all
-from branchwork.operators.tree import best_sellers, covered_sums, covered_sums_by_level, totals_below
+from branchwork.operators.tree import best_sellers, covered_sums, subtotals_by_level, totals_below
 from branchwork.reports.inputs import master_tree, placed_tree
 from branchwork.sources.catalog import Source
 from branchwork.sources.tables import TOTAL
@@ -21,11 +21,17 @@ def downline_totals(spark: SparkSession, source: Source) -> DataFrame:
 def downline_by_level(spark: SparkSession, source: Source, levels: int = 7) -> DataFrame:
     """Head count and sales on each of the first levels below every placed member, and the sales down to that level."""
     tree = placed_tree(spark, source)
-    sums = {"members": "1", "active_members": f"if({is_active('sales')}, 1, 0)", "level_sales": "coalesce(sales, 0)"}
-    return covered_sums_by_level(tree.grid, tree.owners, tree.children, sums, range(1, levels + 1)).selectExpr(
-        "* EXCEPT (level_sales)",
-        f"CAST(level_sales AS {TOTAL})",
-        f"CAST(sum(level_sales) OVER (PARTITION BY owner ORDER BY depth_gap) AS {TOTAL}) AS running_sales",
+    sums = {"members": "1", "active": f"if({is_active('sales')}, 1, 0)", "sales": "sales"}
+    running = f"CAST(sum(level_sales) OVER (PARTITION BY owner ORDER BY depth_gap) AS {TOTAL}) AS running_sales"
+    return (
+        subtotals_by_level(tree.grid, tree.owners, tree.children, sums, range(1, levels + 1))
+        .groupBy("owner", "depth_gap")
+        .agg(
+            F.expr("sum(members) AS members"),
+            F.expr("sum(active) AS active_members"),
+            total("sales").alias("level_sales"),
+        )
+        .selectExpr("*", running)
     )
 
 

@@ -15,7 +15,8 @@ from branchwork.sources.tables import HISTORY, LEDGER, MEMBERS
 SKETCH_BITS = 14
 
 INCOME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-RANK_ERROR = 0.0005
+# A quantile's rank is off by at most one in this many earners.
+QUANTILE_ACCURACY = 2_000
 
 
 def approx_earner_reach(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,11 +52,11 @@ def approx_income_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("destino", "struct(periodo, nivelred) AS bracket", "income")
     )
     shares = list(INCOME_QUANTILES.values())
-    sketched = F.percentile_approx(F.expr("double(income)"), shares, round(1 / RANK_ERROR))
+    sketched = F.percentile_approx(F.expr("double(income)"), shares, QUANTILE_ACCURACY)
     cuts = incomes.groupBy("bracket").agg(sketched.alias("cuts"))
     quantiles = (f"min(if(double(income) >= cuts[{i}], income, NULL)) AS {q}" for i, q in enumerate(INCOME_QUANTILES))
     return (
-        lookup_join(incomes, cuts, ["bracket"], ["destino"])
+        lookup_join(incomes, cuts, ["bracket"])
         .groupBy("bracket")
         .agg(F.expr("count(*) AS earners"), *map(F.expr, quantiles))
         .select("bracket.*", "earners", *INCOME_QUANTILES)

@@ -48,7 +48,7 @@ def group_turnover(spark: SparkSession, source: Source) -> DataFrame:
         "lapsed": "NOT is_in_any",
     }
     return (
-        lookup_join(in_group, in_any, ["clave"], ["grupo"], hot_in=memberships)
+        lookup_join(in_group, in_any, ["clave"], hot_in=memberships)
         .selectExpr("*", "explode(array_union(in_group, transform(in_group, period -> period + 1))) AS ordinal")
         .selectExpr(
             "grupo",
@@ -124,6 +124,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     calendar = Calendar.read(spark, source)
     members = calendar.with_ordinal(read_table(spark, source, MEMBERS))
     cohorts = members.selectExpr("clave", "periodo AS cohort", "ordinal AS cohort_ordinal")
+    # There is at most one cohort per calendar period, which bounds the broadcast.
     size_per_period = F.broadcast(cohorts.groupBy("cohort").agg(F.expr("count(*) AS cohort_size")))
     selling = read_table(spark, source, HISTORY).where("puntos > 0").select("clave", "periodo").distinct()
     return (

@@ -51,9 +51,9 @@ def reconcile_ledger(spark: SparkSession, source: Source, closed_period: int = C
                      WHEN seller_is_live IS NULL THEN 'source_not_live'
                      WHEN ever_leader IS NOT TRUE THEN 'earner_not_leader'
                      WHEN (position BETWEEN low AND high) IS NOT TRUE THEN 'not_below' END AS reason"""
-    with_earners = lookup_join(paid, earners, ["destino"], ["fuente"], "left", hot_in=ledger)
+    with_earners = lookup_join(paid, earners, ["destino"], "left", hot_in=ledger)
     return (
-        lookup_join(with_earners, sellers, ["fuente"], ["destino"], "left", hot_in=ledger)
+        lookup_join(with_earners, sellers, ["fuente"], "left", hot_in=ledger)
         .selectExpr("destino", "fuente", reason, "payments", "amount")
         .where("reason IS NOT NULL")
     )
@@ -63,9 +63,9 @@ def audit_generations(spark: SparkSession, source: Source, closed_period: int =
     """Pairs paid under a generation other than the number of leaders from below the earner down to the seller."""
     tree = placed_tree(spark, source)
     payments = generation_pairs(read_table(spark, source, LEDGER), closed_period).where("owner <> child")
-    with_earners = lookup_join(generation_labels(payments), tree.owners, ["owner"], ["child"], hot_in=payments)
+    with_earners = lookup_join(generation_labels(payments), tree.owners, ["owner"], hot_in=payments)
     paid = materialize(
-        lookup_join(with_earners, tree.children, ["child"], ["owner"], hot_in=payments)
+        lookup_join(with_earners, tree.children, ["child"], hot_in=payments)
         .where("position BETWEEN low AND high")
         .selectExpr(*PAIR, "label", "position", "rank", "low AS earner_low", "high AS earner_high")
     )
@@ -114,15 +114,15 @@ def circular_payments(spark: SparkSession, source: Source, arrows_per_task: int
 def ledger_audit_sample(spark: SparkSession, source: Source, units: int = 50) -> DataFrame:
     """An equal number of paid pairs from each period and generation, which an auditor can draw again independently.
 
-    The pairs with the smallest ``ticket`` are taken: the SHA-256 of ``period|generation|earner|seller``. They are chosen
-    on these four columns alone, so only their own ledger rows need to be freed of repeats and totalled.
+    The pairs with the smallest ``ticket`` are taken: the SHA-256 of ``period|generation|earner|seller``. They are
+    chosen on these four columns alone, so only their own ledger rows need to be freed of repeats and totalled.
     """
     unit = ["periodo", "generation", "destino", "fuente"]
     payments = generation_payments(identified(read_table(spark, source, LEDGER)))
     ticket = f"sha2(concat_ws('|', {', '.join(f'string({column})' for column in unit)}), 256) AS ticket"
     candidates = payments.select(*unit).distinct().selectExpr("*", ticket)
     drawn = materialize(first_per_group(candidates, ["periodo", "generation"], ["ticket"], units).drop("place"))
-    return _payment_totals(lookup_join(payments, drawn, unit, ["importe", "registrado"]), [*unit, "ticket"])
+    return _payment_totals(lookup_join(payments, drawn, unit), [*unit, "ticket"])
 
 
 def _payment_totals(payments: DataFrame, keys: list[str]) -> DataFrame:

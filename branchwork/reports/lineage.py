@@ -67,11 +67,11 @@ def compress_uplines(spark: SparkSession, source: Source) -> DataFrame:
     current = member_links(members.where(IS_CURRENT), "upline")
     gone = Forest(member_links(members.where(f"({IS_CURRENT}) IS NOT TRUE"), "upline"))
     bypasses = gone.walks.where("cycle_id IS NULL").selectExpr("node AS parent", "ahead", "length")
-    arrived = lookup_join(current, bypasses, ["parent"], ["node"], "left").selectExpr(
+    arrived = lookup_join(current, bypasses, ["parent"], "left").selectExpr(
         "node", "nullif(if(length IS NULL, parent, ahead), node) AS arrival", "coalesce(length, 0) AS passed"
     )
     uplines = current.selectExpr("node AS arrival", "node AS active_upline")
-    return lookup_join(arrived, uplines, ["arrival"], ["node"], "left").selectExpr(
+    return lookup_join(arrived, uplines, ["arrival"], "left").selectExpr(
         "node AS clave", "active_upline", "CAST(if(active_upline IS NULL, NULL, passed) AS int) AS skipped"
     )
 
@@ -82,4 +82,4 @@ def provisional_descendants(spark: SparkSession, source: Source) -> DataFrame:
     newcomers = members.where(IS_NEWCOMER).selectExpr("clave AS node")
     leaders = members.where(f"{is_listed()} AND {is_leader('plan_nivpag1')}").selectExpr("clave AS owner")
     above = Forest(member_links(members, "upline")).ancestors(newcomers)
-    return lookup_join(above, leaders, ["owner"], ["child"], "left_semi")
+    return lookup_join(above, leaders, ["owner"], "left_semi")

@@ -7,7 +7,8 @@ WITH sold AS (
 ),
 sizes AS (SELECT periodo AS cohort, count(*) AS cohort_size FROM clientes GROUP BY ALL)
 SELECT cohort, periodo,
-       (SELECT count(*) FROM calendario c WHERE c.periodo > cohort AND c.periodo <= sold.periodo)::INTEGER AS periods_since,
+       (SELECT count(*) FROM calendario c WHERE c.periodo > cohort AND c.periodo <= sold.periodo)::INTEGER
+           AS periods_since,
        cohort_size, sellers, sellers::DOUBLE / cohort_size AS retention
 FROM sold
 JOIN sizes USING (cohort)

@@ -21,8 +21,8 @@ def audit_intervals(spark: SparkSession, source: Source) -> DataFrame:
                           WHEN owner_position NOT BETWEEN low AND high THEN 'outside_own' END AS problem"""
     malformed = tree.owners.selectExpr("owner", own_problem, "0L AS other_rows").where("problem IS NOT NULL")
     shared = tree.owners.groupBy("owner_position").agg(F.expr("count(*) - 1 AS other_rows")).where("other_rows > 0")
-    sharing = lookup_join(tree.owners, shared, ["owner_position"], ["owner"])
-    crossing = lookup_join(tree.owners, _crossings(tree), ["low", "high"], ["owner"])
+    sharing = lookup_join(tree.owners, shared, ["owner_position"])
+    crossing = lookup_join(tree.owners, _crossings(tree), ["low", "high"])
     return union_all(
         [
             malformed,
@@ -57,7 +57,7 @@ def crossline_recruits(spark: SparkSession, source: Source) -> DataFrame:
     )
     sponsors = tree.owners.selectExpr("owner AS brk_sponsor", "low", "high", "owner_position AS sponsor_position")
     strays = (
-        lookup_join(recruits, sponsors, ["brk_sponsor"], ["clave"])
+        lookup_join(recruits, sponsors, ["brk_sponsor"])
         .where("(position BETWEEN low AND high) IS NOT TRUE")
         .drop("low", "high")
     )

@@ -19,7 +19,7 @@ def version_inventory(spark: SparkSession, source: Source) -> DataFrame:
     pairs = rows.groupBy("bridge", "status", *PAIR).count()
     current = read_table(spark, source, MEMBERS).where(IS_CURRENT).selectExpr("clave AS child", "true AS is_current")
     owners = (
-        lookup_join(pairs, current, ["child"], ["owner"], "left", hot_in=rows)
+        lookup_join(pairs, current, ["child"], "left", hot_in=rows)
         .groupBy("bridge", "status", "owner")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -87,7 +87,7 @@ def recruits_drift(spark: SparkSession, source: Source) -> DataFrame:
     drift = """CASE WHEN is_current IS NULL THEN 'child_gone'
                     WHEN NOT owner <=> sponsor THEN 'sponsor_changed'
                     WHEN NOT upline <=> master_upline THEN 'upline_changed' END AS drift"""
-    outdated = lookup_join(stored, current, ["child"], ["owner"], "left").selectExpr(*PAIR, drift)
+    outdated = lookup_join(stored, current, ["child"], "left").selectExpr(*PAIR, drift)
     expected = current.where("sponsor IS NOT NULL").selectExpr("sponsor AS owner", "child", "'missing' AS drift")
     return outdated.where("drift IS NOT NULL").unionByName(expected.join(stored, PAIR, "left_anti"))
 

@@ -44,6 +44,8 @@ def stream_table(spark: SparkSession, source: Source, table: Table, files_per_ba
             continue
         stored = _checked_schema(spark, path, table) if location.names() else None
         reader = spark.readStream.schema(table.ddl if stored is None or _is_as_declared(stored, table) else stored)
+        # Spark would otherwise skip a late file whose own date is a week behind the newest.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches only that file.

@@ -48,9 +48,14 @@ def first_arrivals(run: Run, journal: Table, rows: DataFrame) -> DataFrame:
     return run.written(journal)
 
 
-def accumulate(run: Run, table: Table, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> None:
-    """Merge ``rows``, which have the table's columns, into the table by aggregating both over ``keys``."""
-    if (stored := _touched_slices(run, table, rows)) is not None:
+def accumulate(
+    run: Run, table: Table, rows: DataFrame, keys: Sequence[str], *aggregates: Column, origin: DataFrame | None = None
+) -> None:
+    """Merge ``rows``, which have the table's columns, into the table by aggregating both over ``keys``.
+
+    Where ``rows`` are costly to compute, ``origin`` names the arrivals that they come from, to find their slices in.
+    """
+    if (stored := _touched_slices(run, table, rows if origin is None else origin)) is not None:
         rows = rows.unionByName(stored, allowMissingColumns=True)
     run.publish_slices(table, in_even_files(rows.groupBy(*keys).agg(*aggregates), table.split_by))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwork.functions.money import total
 from branchwork.operators.ledger import generation_payments, identified, with_remark_digest
 from branchwork.plans.run import Output, Run
 from branchwork.sources.catalog import Source, stream_table

@@ -26,7 +26,7 @@ def stream_refresh_recruits(
     """Add unplaced recruits to the live recruits version as their rows arrive."""
 
     def apply(batch: Run, recruits: DataFrame) -> None:
-        top_up(batch, RECRUITS, recruits.dropDuplicates(PAIR))
+        top_up(batch, RECRUITS, recruits)
 
     run = Run.start(spark, "stream_refresh_recruits", source, output)
     process(run, unplaced_recruits(stream_table(spark, source, MEMBERS, files_per_batch)), apply, every)
@@ -48,7 +48,7 @@ def stream_refresh_period_members(
     bridges = (GROUPS, DESCENDANTS)
 
     def apply(batch: Run, members: DataFrame) -> None:
-        in_parallel(batch.spark, *(partial(top_up, batch, bridge, members.distinct()) for bridge in bridges))
+        in_parallel(batch.spark, *(partial(top_up, batch, bridge, members) for bridge in bridges))
 
     run = Run.start(spark, f"stream_refresh_{open_period:d}", source, output)
     process(run, period_members(stream_table(spark, source, MEMBERS, files_per_batch), open_period), apply, every)

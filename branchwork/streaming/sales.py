@@ -59,14 +59,13 @@ def stream_downline_sales(
     tree = Tree(live_members(run.read(PERFORMANCE)).where(IS_PLACED))
 
     def apply(batch: Run, rows: DataFrame) -> None:
-        per_seller = (
-            first_arrivals(batch, DOWNLINE_SALES_JOURNAL, rows)
-            .groupBy(F.expr("clave AS child"), "periodo")
-            .agg(F.expr("count(*) AS sale_rows"), total("puntos").alias("points"))
+        sales = first_arrivals(batch, DOWNLINE_SALES_JOURNAL, rows)
+        per_seller = sales.groupBy(F.expr("clave AS child"), "periodo").agg(
+            F.expr("count(*) AS sale_rows"), total("puntos").alias("points")
         )
         credited = sums_below(tree, tree.leaders, per_seller, by=["periodo"]).where("sale_rows > 0")
         sums = (F.sum(name).alias(name) for name in ("sale_rows", "points"))
-        accumulate(batch, DOWNLINE_SALES, credited, ["owner", "periodo"], *sums)
+        accumulate(batch, DOWNLINE_SALES, credited, ["owner", "periodo"], *sums, origin=sales)
 
     process(run, stream_table(spark, source, HISTORY, files_per_batch).where("periodo IS NOT NULL"), apply, every)
     return run.published(DOWNLINE_SALES)

@@ -91,7 +91,7 @@ def small_network():
 def unruly_network(seed, size=120):
     """A random network with every oddity that the schemas allow, all of them frequent.
 
-    Ids and positions span all 64 bits, intervals cross, links loop, rows repeat, and one member has a third of the rows.
+    Ids and positions span all 64 bits, intervals cross, links loop, rows repeat, and one member has a third of them.
     """
     dice = _Dice(seed, size)
     members = dice.members()
@@ -138,7 +138,8 @@ class _Dice(random.Random):
         return self.usually(self.choice([202206, self.choice(PERIODS[:-1])]), 202113, -5)
 
     def moment(self):
-        return self.usually(datetime(2021, 12, 1) + timedelta(hours=36 * self.randrange(150), seconds=-self.randrange(2)))
+        since = timedelta(hours=36 * self.randrange(150), seconds=-self.randrange(2))
+        return self.usually(datetime(2021, 12, 1) + since)
 
     def repeat_some(self, rows):
         rows = rows + self.choices(rows[: len(rows) // 20], k=len(rows) // 10)
@@ -163,7 +164,8 @@ class _Dice(random.Random):
         for member in self.ids:
             *bounds, depth = (0, 0, 0, 0) if self.random() < 0.1 else places[member]
             low, high, position = (
-                self.usually(bound, LONG_MIN, LONG_MAX, bound + 1, *places[self.choice(self.ids)][:3]) for bound in bounds
+                self.usually(bound, LONG_MIN, LONG_MAX, bound + 1, *places[self.choice(self.ids)][:3])
+                for bound in bounds
             )
             rows.append(
                 {
@@ -193,8 +195,10 @@ class _Dice(random.Random):
         seller = earner = self.choice(self.ids)
         for _ in range(self.randrange(5)):
             earner = self.parents[earner]
-        code = self.usually(self.choice(["POUT1", "Pout2", "pout3", "GRUPO"]), "", "POUT1 ", "POUT2\n", "PÓUT1", "POUT10")
-        remark = self.usually(None, "", "é", "é", "x" * 20_000 + self.choice("ab"))
+        # Made up for the test: corrupted codes, and remarks that differ only in Unicode form or their last letter.
+        look_alikes = ("", "POUT1 ", "POUT2\n", "PÓUT1", "POUT10")
+        code = self.usually(self.choice(["POUT1", "Pout2", "pout3", "GRUPO"]), *look_alikes)
+        remark = self.usually(None, "", "\u00e9", "e\u0301", "x" * 20_000 + self.choice("ab"))
         row = (self.link(earner), self.link(seller), self.period(), code, self.amount(), self.moment(), remark)
         return rows_of(LEDGER, row)[0]
 

@@ -8,28 +8,6 @@ from branchwork.definitions import definition
 from branchwork.reports.estimates import approx_earner_reach, approx_income_quantiles, approx_rolling_sellers
 from tests.support import run_sql, sample_folder
 
-EXACT_REACH = """
-    SELECT destino, periodo, count(DISTINCT fuente)
-    FROM comisiondetallenuevo
-    WHERE destino IS NOT NULL AND periodo IS NOT NULL AND fuente <> 0
-    GROUP BY destino, ROLLUP (periodo)"""
-
-EXACT_ROLLING_SELLERS = f"""
-    WITH sales AS (SELECT * FROM ({definition("dated_history")}) WHERE grupo IS NOT NULL AND puntos > 0)
-    SELECT w.grupo, w.periodo, count(DISTINCT s.clave)
-    FROM (SELECT DISTINCT grupo, periodo, ordinal FROM sales) w
-    JOIN sales s ON s.grupo = w.grupo AND w.ordinal - s.ordinal BETWEEN 0 AND 11
-    GROUP BY ALL"""
-
-SORTED_INCOMES = """
-    SELECT e.periodo, nivelred, list(income ORDER BY income)
-    FROM (
-        SELECT destino, periodo, sum(importe) AS income FROM (SELECT DISTINCT * FROM comisiondetallenuevo) GROUP BY ALL
-    ) e
-    LEFT JOIN clientes ON clave = destino
-    WHERE destino IS NOT NULL AND e.periodo IS NOT NULL AND income IS NOT NULL
-    GROUP BY ALL"""
-
 
 @pytest.fixture(params=["sample", "unruly", "empty"])
 def source(request):
@@ -37,10 +15,12 @@ def source(request):
 
 
 def by_key(source, sql):
-    return {(first, second): value for first, second, value in run_sql(source, sql)[1]}
+    return {(first, second): value for first, second, value in run_sql(source, definition(sql))[1]}
 
 
-@pytest.mark.parametrize("job, sql", [(approx_earner_reach, EXACT_REACH), (approx_rolling_sellers, EXACT_ROLLING_SELLERS)], ids=["reach", "sellers"])
+@pytest.mark.parametrize(
+    "job, sql", [(approx_earner_reach, "exact_earner_reach"), (approx_rolling_sellers, "exact_rolling_sellers")]
+)
 def test_distinct_counts_are_within_three_percent(spark, source, job, sql):
     exact = by_key(source, sql)
     for *key, estimate in job(spark, source).collect():
@@ -49,7 +29,7 @@ def test_distinct_counts_are_within_three_percent(spark, source, job, sql):
 
 
 def test_quantiles_are_real_incomes_of_nearly_the_right_rank(either_spark, source):
-    brackets = by_key(source, SORTED_INCOMES)
+    brackets = by_key(source, "sorted_incomes")
     for period, rank, earners, *quantiles in approx_income_quantiles(either_spark, source).collect():
         incomes = brackets.pop((period, rank))
         assert earners == len(incomes)

@@ -12,7 +12,7 @@ from branchwork.operators.tree import Tree, totals_below
 from tests.networks import LONG_MAX, LONG_MIN
 from tests.support import assert_same_rows, frame, physical_plan, rows_per_task
 
-EDGES = [LONG_MIN, LONG_MIN + 1, -257, -256, -17, -16, -1, 0, 0, 1, 15, 16, 255, 256, 2**60, LONG_MAX - 1, LONG_MAX, None]
+EDGES = [LONG_MIN, LONG_MIN + 1, -257, -256, -17, -16, -1, 0, 1, 15, 16, 255, 256, 2**60, LONG_MAX - 1, LONG_MAX, None]
 NUMBERS = st.integers(-600, 600) | st.integers(LONG_MIN, LONG_MAX) | st.sampled_from(EDGES)
 
 
@@ -59,7 +59,7 @@ def test_random_intervals(spark, bounds, positions):
 
 def test_only_levels_with_few_tiles_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(tiling, "MOST_BROADCAST_TILES", 1_000)
-    bounds = [(0, 10**6), (5, 10**9), *((start, start + 20) for start in range(200))]
+    bounds = [(0, 10**6), (5, 10**9), *((start, start + width) for start in range(200) for width in (3, 20))]
     check_against_brute_force(spark, bounds, [*range(250), 10**7])
 
     intervals = frame(spark, bounds, "low high")

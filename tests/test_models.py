@@ -18,45 +18,13 @@ from branchwork.models.segments import segment_members
 from branchwork.sources.tables import HISTORY, LEDGER, PERFORMANCE, TABLES
 from tests.support import assert_matches_sql, run_sql, sample_folder, write_rows
 
-LAPSES = """
-    SELECT clave, NOT bool_or(periodo = 202206) AS lapsed
-    FROM app_ventahistorica WHERE puntos > 0 GROUP BY clave HAVING bool_or(periodo = 202205)"""
-
-RECENTLY_MISSED_PERIODS = """
-    SELECT clave, 5 - count(DISTINCT periodo)
-    FROM app_ventahistorica WHERE puntos > 0 AND periodo BETWEEN 202201 AND 202205 GROUP BY clave"""
-
-GROUP_POINTS = """
-    SELECT grupo, coalesce(sum(puntos) FILTER (periodo = 202205), 0)::DECIMAL(28, 2) AS last_points,
-           coalesce(sum(puntos) FILTER (periodo = 202206), 0)::DECIMAL(28, 2) AS actual_points
-    FROM (SELECT DISTINCT * FROM app_ventahistorica)
-    WHERE grupo IS NOT NULL GROUP BY grupo HAVING bool_or(periodo = 202205)"""
-
-DEMOTIONS = """
-    SELECT clave, n.nivel_ant < o.nivel_ant AS demoted
-    FROM app_performance o JOIN app_performance n USING (clave)
-    WHERE o.registro_activo = 2 AND n.registro_activo = 1 AND o.nivel_ant > 1 AND n.nivel_ant IS NOT NULL"""
-
-RANK_SHORTFALLS = "SELECT clave, coalesce(nivel_ant - nivel, 0) FROM app_performance WHERE registro_activo = 2"
-
-SELLER_PROFILES = f"""
-    SELECT clave, count(DISTINCT periodo)::INTEGER AS periods_sold,
-           (max(max(ordinal)) OVER () - max(ordinal))::INTEGER AS periods_idle, sum(puntos)::DECIMAL(28, 2) AS points
-    FROM ({definition("dated_history")}) WHERE puntos > 0 GROUP BY clave"""
-
-EARNINGS = """
-    SELECT destino, periodo, count(*) AS payments, sum(importe)::DECIMAL(28, 2) AS paid
-    FROM (SELECT DISTINCT * FROM comisiondetallenuevo)
-    WHERE destino IS NOT NULL AND importe > 0 AND periodo <= (SELECT max(periodo) FROM app_ventahistorica)
-    GROUP BY ALL"""
-
-# For each model: its exact columns in SQL, its learned column, and the range of that column.
+# For each model: the definition of its exact columns, its learned column, and the range of that column.
 OUTPUTS = {
-    predict_lapse: (LAPSES, "lapse_probability", 0, 1),
-    forecast_group_sales: (GROUP_POINTS, "forecast_points", -math.inf, math.inf),
-    predict_leader_demotion: (DEMOTIONS, "demotion_probability", 0, 1),
-    segment_members: (SELLER_PROFILES, "segment", 0, 4),
-    commission_anomalies: (EARNINGS, "anomaly_score", -math.inf, math.inf),
+    predict_lapse: ("lapses", "lapse_probability", 0, 1),
+    forecast_group_sales: ("group_points", "forecast_points", -math.inf, math.inf),
+    predict_leader_demotion: ("demotions", "demotion_probability", 0, 1),
+    segment_members: ("seller_profiles", "segment", 0, 4),
+    commission_anomalies: ("gross_earnings", "anomaly_score", -math.inf, math.inf),
 }
 
 
@@ -88,19 +56,19 @@ def estimates(result):
 @pytest.mark.parametrize("model", OUTPUTS)
 def test_every_subject_gets_a_usable_estimate(spark, request, model, network):
     source = request.getfixturevalue(network)
-    sql, learned, lowest, highest = OUTPUTS[model]
-    result = model(spark, source)
+    exact, learned, lowest, highest = OUTPUTS[model]
+    result, sql = model(spark, source), definition(exact)
     assert_matches_sql(result.select(*(name for name, _ in run_sql(source, sql)[0])), source, sql)
     assert all(math.isfinite(value) and lowest <= value <= highest for (value,) in result.select(learned).collect())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize(
-    "model, rule", [(predict_lapse, RECENTLY_MISSED_PERIODS), (predict_leader_demotion, RANK_SHORTFALLS)], ids=["lapse", "demotion"]
+    "model, rule", [(predict_lapse, "recently_missed_periods"), (predict_leader_demotion, "rank_shortfalls")]
 )
 def test_probabilities_are_calibrated_and_beat_the_rule_of_thumb(spark, model, rule, scale):
     members, outcomes, probabilities = zip(*model(spark, sample_folder(scale)).collect())
-    by_rule = dict(run_sql(sample_folder(scale), rule)[1])
+    by_rule = dict(run_sql(sample_folder(scale), definition(rule))[1])
     assert np.mean(probabilities) == pytest.approx(np.mean(outcomes), abs=0.04)
     assert area_under_curve(probabilities, outcomes) > area_under_curve(map(by_rule.get, members), outcomes) + 0.02
 
@@ -147,8 +115,8 @@ def test_segments_are_settled_and_tighter_than_bands_of_points(spark, sample):
 
 
 def test_planted_overpayments_rank_near_the_top(spark, sample, tmp_path):
-    ordinary = run_sql(sample, f"SELECT destino FROM ({EARNINGS}) WHERE periodo = 202203 AND paid > 10 ORDER BY 1")[1]
-    planted = {earner for (earner,) in ordinary[::10]}
+    earnings = sorted(run_sql(sample, definition("gross_earnings"))[1])
+    planted = [earner for earner, period, _, paid in earnings if period == 202203 and paid > 10][::10]
 
     def inflate(row):
         """Made up for the test: these earners are paid fifty times too much in one period."""

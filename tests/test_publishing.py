@@ -19,7 +19,8 @@ NUMBERS = Table("numbers", {"id": "bigint", "slice": "int"}, split_by="slice")
 
 def numbers(spark, *ids):
     """The given numbers, sliced by their tens; those below ten have a null slice."""
-    return spark.range(100).where(f"id IN ({', '.join(map(str, ids))})").selectExpr("id", "nullif(id div 10, 0) AS slice")
+    chosen = spark.range(100).where(f"id IN ({', '.join(map(str, ids)) or 'NULL'})")
+    return chosen.selectExpr("id", "nullif(id div 10, 0) AS slice")
 
 
 def published_ids(spark, output):
@@ -38,10 +39,10 @@ def test_releases_replace_add_or_replace_slices(spark, empty, output):
     run().append(NUMBERS, numbers(spark, 2, 12, 30))
     assert published_ids(spark, output) == [1, 2, 10, 11, 12, 20, 30]
     run().publish_slices(NUMBERS, numbers(spark, 15, 40))
-    run().publish_slices(NUMBERS, numbers(spark, -1))
+    run().publish_slices(NUMBERS, numbers(spark))
     run().append(NUMBERS, numbers(spark, 16))
     assert published_ids(spark, output) == [1, 2, 15, 16, 20, 30, 40]
-    run().publish(NUMBERS, numbers(spark, -1))
+    run().publish(NUMBERS, numbers(spark))
     assert published_ids(spark, output) == []
 
 

@@ -31,6 +31,6 @@ def brute_force_rings(arrows):
 
 @pytest.mark.parametrize("arrows_per_task", [ARROWS_PER_TASK, 15, 0])
 def test_rings_do_not_depend_on_how_much_one_task_may_search(spark, arrows_per_task):
-    arrows = frame(spark, [(graph, *arrow) for graph, arrows in graphs().items() for arrow in arrows], "graph tail head")
+    rows = [(graph, *arrow) for graph, arrows in graphs().items() for arrow in arrows]
     expected = [(graph, *ring) for graph, arrows in graphs().items() for ring in brute_force_rings(arrows)]
-    assert_same_rows(find_rings(arrows, arrows_per_task), expected)
+    assert_same_rows(find_rings(frame(spark, rows, "graph tail head"), arrows_per_task), expected)

@@ -9,34 +9,36 @@ from tests.support import assert_same_rows, physical_plan, rows_per_task
 
 @pytest.fixture
 def rows(scattering_spark):
-    return scattering_spark.range(3000).selectExpr("id", "if(id % 3 > 0, 7, id % 500) AS key", "id % 11 AS score")
+    ids = scattering_spark.range(3000, numPartitions=8)
+    return ids.selectExpr("id", "if(id % 3 > 0, 7, id % 500) AS key", "id % 11 AS score")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(rows, how):
     with_nulls = rows.withColumn("key", F.expr("nullif(key, 8)"))
     table = rows.sparkSession.range(300).selectExpr("id AS key", "-id AS value")
-    assert_same_rows(lookup_join(with_nulls, table, ["key"], ["id"], how), with_nulls.join(table, "key", how))
+    assert_same_rows(lookup_join(with_nulls, table, ["key"], how), with_nulls.join(table, "key", how))
 
 
-def test_lookup_join_spreads_the_hot_key(rows):
-    table = rows.sparkSession.range(500).toDF("key")
-    assert max(rows_per_task(rows.join(table, "key"))) >= 2000
-    assert max(rows_per_task(lookup_join(rows, table, ["key"], ["id"]))) < 1000
+def test_lookup_join_spreads_even_exact_copies(rows):
+    copies, table = rows.select("key"), rows.sparkSession.range(500).toDF("key")
+    assert max(rows_per_task(copies.join(table, "key"))) >= 2000
+    assert max(rows_per_task(lookup_join(copies, table, ["key"]))) < 1000
 
 
 def test_running_aggregates_carry_across_bands(rows):
     banded = in_bands(rows, ["key"], "id")
     assert banded.where("key = 7").select("band").distinct().count() > 3
     earlier = "OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    sums, maxima = rows.selectExpr("*", f"coalesce(sum(score) {earlier}, 0)"), rows.selectExpr("*", f"max(id) {earlier}")
+    sums = rows.selectExpr("*", f"coalesce(sum(score) {earlier}, 0)")
+    maxima = rows.selectExpr("*", f"max(id) {earlier}")
     assert_same_rows(sum_before(banded, ["key"], "id", "score", "total"), sums)
     assert_same_rows(max_before(banded, ["key"], "id", "id", "greatest"), maxima)
 
 
 def test_standing_equals_rank(rows):
     ranked = rows.selectExpr("id", "rank() OVER (PARTITION BY key ORDER BY score DESC)")
-    assert_same_rows(with_standing(rows, ["key"], "score", ["id"]).select("id", "place"), ranked)
+    assert_same_rows(with_standing(rows, ["key"], "score").select("id", "place"), ranked)
 
 
 def test_groups_are_cut_down_before_the_shuffle(rows):

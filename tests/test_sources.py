@@ -34,7 +34,8 @@ def store_history(spark, folder, *columns):
 
 def test_columns_match_in_any_case_order_and_narrower_type(spark, tmp_path):
     posted = "TIMESTAMP_NTZ '2022-06-01 00:00:00' AS Registrado"
-    store_history(spark, tmp_path, posted, "3 AS CLAVE", "2 AS Grupo", "202206 AS periodo", "1.5 AS puntos", "0 AS spare")
+    others = ("3 AS CLAVE", "2 AS Grupo", "202206 AS periodo", "1.5 AS puntos", "0 AS spare")
+    store_history(spark, tmp_path, posted, *others)
     history = read_table(spark, tmp_path, HISTORY)
     assert history.dtypes == list(HISTORY.columns.items())
     assert history.first()[:4] == (2, 3, 202206, 1.5)

@@ -1,5 +1,6 @@
 """Streams reach their definition's result whatever the batches, and across stops."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -35,13 +36,18 @@ def inbox(tmp_path):
     """A source with the stored tables, and empty folders for the arriving ones."""
     for table, rows in NETWORK.items():
         path = tmp_path / "inbox" / f"{table.name}.parquet"
-        path.mkdir(parents=True) if table in ARRIVING else write_rows(path, table, rows)
+        if table in ARRIVING:
+            path.mkdir(parents=True)
+        else:
+            write_rows(path, table, rows)
     return str(tmp_path / "inbox")
 
 
 def deliver(inbox, table, rows):
     folder = Path(inbox) / f"{table.name}.parquet"
-    write_rows(folder / f"part-{len(list(folder.iterdir()))}.parquet", table, rows)
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    write_rows(file, table, rows)
+    return file
 
 
 @pytest.mark.parametrize("job", LAST_TABLE_OF_A_BATCH)
@@ -83,10 +89,10 @@ def test_newer_period_replaces_the_groups_and_an_older_one_changes_nothing(spark
         assert_same_rows(stream_latest_groups(spark, inbox, output), expected)
 
 
-def test_outcome_is_revised_when_the_other_side_arrives(spark, inbox, output):
+def test_outcome_is_revised_when_the_other_side_arrives_in_a_file_with_an_old_date(spark, inbox, output):
     deliver(inbox, HISTORY, rows_of(HISTORY, (2, 3, 202206, 100)))
     assert_same_rows(stream_sales_commissions(spark, inbox, output), [(3, 202206, 100, 0, "unpaid")])
-    deliver(inbox, LEDGER, rows_of(LEDGER, (2, 3, 202206, "GRUPO", 5)))
+    os.utime(deliver(inbox, LEDGER, rows_of(LEDGER, (2, 3, 202206, "GRUPO", 5))), (1e9, 1e9))
     assert_same_rows(stream_sales_commissions(spark, inbox, output), [(3, 202206, 100, 5, "ok")])
 
 
