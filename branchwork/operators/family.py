@@ -19,16 +19,19 @@ _IS_HEAD = "b.id <> a.id AND b.rank >= a.rank AND b.position >= a.low AND b.posi
 
 
 def family_pairs(tree: Tree, with_self: bool = False) -> DataFrame:
-    """Each ``owner`` with each ``child`` of their family, and the child's ``sales``.
+    """Each ``owner`` with each ``child`` of their family. An owner without a rank keeps everyone.
 
     ``with_self`` adds the owners who cover themselves and are covered by none of their heads.
     """
-    keeps_child = f"a.rank IS NULL OR exists(covers, b -> {_IS_HEAD}) IS NOT TRUE"
-    pairs = (
-        _decisive_covers(tree)
-        .selectExpr("child", "sales", f"explode(filter(covers, a -> {keeps_child}).id) AS owner")
-        .select("owner", "child", "sales")
-    )
+    unranked = tree.pairs(tree.owners.where("owner_rank IS NULL"), with_self)
+    return ranked_family_pairs(tree, with_self).select("owner", "child").union(unranked.select("owner", "child"))
+
+
+def ranked_family_pairs(tree: Tree, with_self: bool = False) -> DataFrame:
+    """The :func:`family_pairs` of the owners who have a rank, with the child's ``sales``. A child is in few of them."""
+    keeps_child = f"exists(covers, b -> {_IS_HEAD}) IS NOT TRUE"
+    owners = f"explode(filter(covers, a -> {keeps_child}).id) AS owner"
+    pairs = _decisive_covers(tree).selectExpr(owners, "child", "sales")
     return pairs if with_self else pairs.where("owner <> child")
 
 
@@ -42,6 +45,7 @@ def topmost_heads(tree: Tree) -> DataFrame:
     is_topmost = f"a.id <> child AND rank >= a.rank AND exists(covers, b -> b.id <> child AND {_IS_HEAD}) IS NOT TRUE"
     return (
         _decisive_covers(tree)
+        .where("rank IS NOT NULL")
         .selectExpr("child", "depth", f"explode(filter(covers, a -> {is_topmost})) AS cover")
         .selectExpr("cover.id AS owner", "child AS head", "try_subtract(depth, cover.depth) AS depth_gap")
     )
@@ -75,18 +79,18 @@ def breakaway_members(tree: Tree) -> DataFrame:
 
 
 def _decisive_covers(tree: Tree) -> DataFrame:
-    """Each child with the list of ``covers``: those of the members that cover it who can decide its family.
+    """Each child with the list of ``covers``: those of the ranked members that cover it who can decide its family.
 
     Of the members of one rank that cover a child from one side, only the three nearest matter. The nearer ones stand
     between the child and any farther one, so they are its heads, and heads of everyone that it is a head of. Two of
-    the three may be ruled out as the owner or the child in question. The argument fails for members without a rank or
-    outside their own interval, so these are always kept.
+    the three may be ruled out as the owner or the child in question. The argument fails for the rare members outside
+    their own interval, so these are always kept.
     """
-    owners = tree.owners.selectExpr(
+    owners = tree.owners.where("owner_rank IS NOT NULL").selectExpr(
         "*",
         "low AS whole_low",
         "high AS whole_high",
-        "if(owner_rank IS NOT NULL AND owner_position BETWEEN low AND high, NULL, owner) AS irregular",
+        "if(owner_position BETWEEN low AND high, NULL, owner) AS irregular",
     )
     nearest = tree.grid.first_covers(
         split_at(owners, "coalesce(owner_position, low)"),

@@ -59,7 +59,7 @@ class Forest:
         self.walks = walks
         self._rooted = walks.where("cycle_id IS NULL")
         self._trapped = walks.where("cycle_id IS NOT NULL")
-        self._has_cycles = bool(counts["trapped"])
+        self._trapped_count = counts["trapped"]
 
     def cycles(self) -> DataFrame:
         """Each ``node`` on a cycle, with ``cycle_id``, ``cycle_length`` and the number of nodes ``trapped`` below it.
@@ -78,7 +78,7 @@ class Forest:
         That node is the ``owner``, and ``distance`` is the least number of links to it.
         """
 
-        def climb(walks: DataFrame) -> DataFrame:
+        def climb(walks: DataFrame, condition: str = "true") -> DataFrame:
             chosen = walks if starts is None else walks.join(starts, "node", "left_semi")
             reached = chosen.selectExpr("node AS child", "node", "0L AS distance")
             for jumps in self._jumps:
@@ -87,13 +87,15 @@ class Forest:
                     lookup_join(so_far, jumps, ["node"])
                     .selectExpr("*", _EACH_JUMP)
                     .selectExpr("child", "target AS node", "distance + strides * stride AS distance")
+                    .where(condition)
                 )
             return reached.where("node <> child").selectExpr("node AS owner", "child", "CAST(distance AS int)")
 
         pairs = climb(self._rooted)
-        if self._has_cycles:
-            first_visits = climb(self._trapped).groupBy("owner", "child").agg(F.expr("min(distance) AS distance"))
-            pairs = pairs.unionByName(first_visits)
+        if self._trapped_count:
+            # An endless walk that is longer than there are nodes on such walks can only repeat itself.
+            visits = climb(self._trapped, f"distance < {self._trapped_count}")
+            pairs = pairs.unionByName(visits.groupBy("owner", "child").agg(F.expr("min(distance) AS distance")))
         return pairs
 
     def line_sums(self, values: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ class Forest:
         ``height`` is the greatest number of links that any of them needs to get there.
         """
         sums = [column for column in values.columns if column != "node"]
-        if not self._has_cycles:
+        if not self._trapped_count:
             return self._subtree_sums(values, sums)
         subtrees = materialize(self._subtree_sums(values, sums).join(self.cycles(), "node", "left"))
         off_cycle = subtrees.where("cycle_id IS NULL").select("node", *sums, "height")

@@ -22,6 +22,8 @@ from branchwork.operators.skew import broadcast_limit, first_per_group, salted_j
 
 HIGHEST_LEVEL = 15
 MOST_TILES_PER_LEVEL = 30
+WASTEFUL_TILES_PER_INTERVAL = 25
+
 # Parts of the intervals take at most three times as many tiles, which is still a few tens of megabytes.
 MOST_BROADCAST_TILES = 300_000
 
@@ -36,9 +38,10 @@ _TOP_LEVEL = f"coalesce(length(hex(try_add(try_subtract(high, low), 1))) - 1, {H
 class Grid:
     """The tile levels that a set of intervals needs. It serves these intervals, any subset and any parts of them.
 
-    ``most_tiles[k]`` is an upper bound on the number of the intervals' tiles of level ``k`` and above.
+    ``most_tiles[k]`` is an upper bound on the number of tiles of level ``k`` and above that the ``intervals`` take.
     """
 
+    intervals: int
     most_tiles: tuple[int, ...]
 
     @classmethod
@@ -49,10 +52,16 @@ class Grid:
             intervals.where("low <= high")
             .selectExpr("low", "high", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
             .groupBy("level")
-            .agg(F.expr(f"sum(1 + least({fitting}, {MOST_TILES_PER_LEVEL - 1}))"))
+            .agg(F.count("*"), F.expr(f"sum(1 + least({fitting}, {MOST_TILES_PER_LEVEL - 1}))"))
         )
-        per_level = [tiles for _, tiles in sorted(census.collect())] or [0]
-        return cls(tuple(sum(per_level[level:]) for level in range(len(per_level))))
+        levels, counts, tiles = zip(*sorted(census.collect() or [(0, 0, 0)]))
+        return cls(counts[0], tuple(sum(tiles[level:]) for level in levels))
+
+    @property
+    def is_wasteful(self) -> bool:
+        """Whether gaps in the numbering make for many tiles, far more than the usual three or so per interval."""
+        has_gaps = 16 ** self._levels[-1] > self.intervals
+        return has_gaps and self.most_tiles[0] > max(MOST_BROADCAST_TILES, WASTEFUL_TILES_PER_INTERVAL * self.intervals)
 
     def pairs(self, intervals: DataFrame, points: DataFrame, counted: bool = True) -> DataFrame:
         """Every interval with every point inside it, each pair once.

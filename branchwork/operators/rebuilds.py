@@ -47,7 +47,7 @@ def resumed_performance(stored: DataFrame) -> DataFrame:
 
 def live_family(performance: DataFrame, include_unplaced: bool = True) -> DataFrame:
     """The family pairs of the live performance version."""
-    return family_pairs(Tree(live_members(performance, include_unplaced))).select(*PAIR)
+    return family_pairs(Tree(live_members(performance, include_unplaced)))
 
 
 def next_family(performance: DataFrame, stored: DataFrame, include_unplaced: bool = True) -> DataFrame:

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from branchwork.functions.members import is_active, is_leader
 from branchwork.functions.money import total
 from branchwork.operators.intervals import TILE, Grid, split_at
-from branchwork.operators.skew import first_per_group, union_all
+from branchwork.operators.skew import first_per_group, in_bands, lookup_join, sum_before, union_all
+from branchwork.sources.folders import materialize
+
+NUMBERING = ("armadoini", "armadofin", "armadonum")
 
 DEPTH_GAP = "try_subtract(depth, owner_depth)"
 
@@ -24,10 +27,15 @@ NEARNESS = "struct(~low AS low, high, owner)"
 class Tree:
     """The members of one numbering, with the performance table's column names, in their two roles.
 
-    ``owners`` has each member as an interval and ``children`` each member as a point. Ranks are paid ranks.
+    ``owners`` has each member as an interval and ``children`` each member as a point. Ranks are paid ranks. A numbering
+    with gaps everywhere is closed up first, so positions and bounds keep their order but not always their values.
     """
 
     def __init__(self, members: DataFrame):
+        self.grid = _grid_of(members)
+        if self.grid.is_wasteful:
+            members = materialize(_without_gaps(members))
+            self.grid = _grid_of(members)
         self.members = members
         self.owners = members.selectExpr(
             "clave AS owner",
@@ -45,7 +53,6 @@ class Tree:
             "nivel AS current_rank",
             "vta_personal AS sales",
         )
-        self.grid = Grid.fit(self.owners)
 
     @property
     def leaders(self) -> DataFrame:
@@ -57,8 +64,8 @@ class Tree:
         return pairs if with_self else pairs.where("owner <> child")
 
 
-def totals_below(tree: Tree) -> DataFrame:
-    """Per ``clave``: head count, active members, leaders, sales and depth of everyone below.
+def totals_below(tree: Tree, carry: Sequence[str] = ()) -> DataFrame:
+    """Per ``clave``: head count, active members, leaders, sales and depth of everyone below, and the columns ``carry``.
 
     An owner's own position is split off as a tile of its own, and single positions are totalled per depth. That
     leaves one summary row holding the owner, from which the owner is taken out again, even for the greatest depth.
@@ -88,7 +95,7 @@ def totals_below(tree: Tree) -> DataFrame:
         "*", "if(level = 0 AND tile = position AND single_depth <=> depth, 1, 0) AS own"
     )
     return (
-        union_all([gathered, tree.members.select("clave")])
+        union_all([gathered, tree.members.select("clave", *carry)])
         .groupBy("clave")
         .agg(
             F.expr("coalesce(sum(tile_members - own), 0) AS downline_size"),
@@ -96,6 +103,7 @@ def totals_below(tree: Tree) -> DataFrame:
             F.expr("coalesce(sum(tile_leaders - own * leader), 0) AS leaders"),
             total("tile_sales - if(own = 1, sales, 0)").alias("downline_sales"),
             F.expr("try_subtract(max(if(tile_members > own, tile_depth, NULL)), max(depth)) AS levels_deep"),
+            *(F.max(column).alias(column) for column in carry),
         )
     )
 
@@ -159,5 +167,19 @@ def nearest_above(tree: Tree, per: Sequence[str] = ()) -> DataFrame:
     return tree.grid.first_covers(owners, tree.children, innermost_first, keep=2, per=per).where("owner <> child")
 
 
+def _grid_of(members: DataFrame) -> Grid:
+    return Grid.fit(members.selectExpr("armadoini AS low", "armadofin AS high"))
+
+
+def _without_gaps(members: DataFrame) -> DataFrame:
+    """Replace every position and bound by the count of smaller ones in use, which changes no comparison among them."""
+    uses = members.selectExpr("clave", f"posexplode(array({', '.join(NUMBERING)})) AS (role, number)").dropna()
+    numbers = in_bands(uses.select("number").distinct().selectExpr("*", "1L AS one"), [], "number")
+    ordinals = sum_before(numbers, [], "number", "one", "ordinal")
+    closed_up = (F.expr(f"max(if(role = {role}, ordinal, NULL)) AS {name}") for role, name in enumerate(NUMBERING))
+    renumbered = lookup_join(uses, ordinals, ["number"]).groupBy("clave").agg(*closed_up)
+    return members.drop(*NUMBERING).join(renumbered, "clave", "left")
+
+
 def _summed(sums: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"sum({value}) AS {name}") for name, value in sums.items()]

@@ -92,9 +92,12 @@ def rebuild_network(
 ) -> DataFrame:
     """Rebuild performance and then, side by side, the four bridges, so that all five tables agree.
 
-    Unplaced members get no family or descendant pairs. Returns the rows of all four bridges.
+    The bridges' inputs are opened first, so that a faulty one stops the run before anything is published. Unplaced
+    members get no family or descendant pairs. Returns the rows of all four bridges.
     """
     run = Run.start(spark, "rebuild", source, output, run_id)
+    for table in (HISTORY, LEDGER, *BRIDGES):
+        run.read(table)
     same_run = (spark, source, run.output, run.id)
     rebuild_performance(*same_run)
     bridges = in_parallel(

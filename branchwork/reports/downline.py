@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from branchwork.functions.members import IS_CURRENT, is_active
 from branchwork.functions.money import total
-from branchwork.operators.family import family_pairs, topmost_heads
+from branchwork.operators.family import ranked_family_pairs, topmost_heads
 from branchwork.operators.skew import union_all
 from branchwork.operators.tree import best_sellers, covered_sums, subtotals_by_level, totals_below
 from branchwork.reports.inputs import master_tree, placed_tree
@@ -38,15 +38,27 @@ def downline_by_level(spark: SparkSession, source: Source, levels: int = 7) -> D
 def family_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every placed member's downline head count and sales, split into their family and what has broken away."""
     tree = placed_tree(spark, source)
+    # A member without a rank has no heads, so their family is their whole downline.
+    downlines = totals_below(tree, carry=["nivel_ant"]).selectExpr(
+        "clave",
+        "downline_size",
+        "downline_sales",
+        "if(nivel_ant IS NULL, downline_size, 0) AS kept",
+        "if(nivel_ant IS NULL, active_members, 0) AS active",
+        "if(nivel_ant IS NULL, downline_sales, 0) AS sales",
+    )
+    families = ranked_family_pairs(tree).selectExpr(
+        "owner AS clave", "1 AS kept", f"if({is_active('sales')}, 1, 0) AS active", "sales"
+    )
     return (
-        union_all([totals_below(tree), family_pairs(tree).withColumnRenamed("owner", "clave")])
+        union_all([downlines, families])
         .groupBy("clave")
         .agg(
-            F.expr("count(child) AS family_size"),
-            F.expr(f"count_if({is_active('sales')}) AS family_active"),
+            F.expr("sum(kept) AS family_size"),
+            F.expr("sum(active) AS family_active"),
             total("sales").alias("family_sales"),
-            F.expr("sum(downline_size) - count(child) AS breakaway_size"),
-            total("coalesce(downline_sales, -sales)").alias("breakaway_sales"),
+            F.expr("max(downline_size) - sum(kept) AS breakaway_size"),
+            F.expr(f"CAST(max(downline_sales) - sum(sales) AS {TOTAL}) AS breakaway_sales"),
         )
     )
 
@@ -54,14 +66,10 @@ def family_totals(spark: SparkSession, source: Source) -> DataFrame:
 def breakaway_legs(spark: SparkSession, source: Source) -> DataFrame:
     """The topmost branches that broke away from each placed member, with the head count and sales that each took."""
     tree = placed_tree(spark, source)
-    legs = (
-        totals_below(tree)
-        .join(tree.members, "clave")
-        .selectExpr(
-            "clave AS head",
-            "downline_size + 1 AS leg_size",
-            f"CAST(downline_sales + coalesce(vta_personal, 0) AS {TOTAL}) AS leg_sales",
-        )
+    legs = totals_below(tree, carry=["vta_personal"]).selectExpr(
+        "clave AS head",
+        "downline_size + 1 AS leg_size",
+        f"CAST(downline_sales + coalesce(vta_personal, 0) AS {TOTAL}) AS leg_sales",
     )
     return topmost_heads(tree).join(legs, "head").select("owner", "head", "depth_gap", "leg_size", "leg_sales")
 

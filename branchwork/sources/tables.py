@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 # The stored types that may stand for a declared one.
 _COMPATIBLE = {
-    "int": (T.IntegralType, T.DecimalType, T.BooleanType),
-    "bigint": (T.IntegralType, T.DecimalType),
+    "int": (T.IntegralType,),
+    "bigint": (T.IntegralType,),
     "decimal": (T.NumericType,),
     "string": (T.StringType, T.CharType, T.VarcharType),
     "date": (T.DateType, T.TimestampType, T.TimestampNTZType),
@@ -86,6 +86,8 @@ class Bridge(VersionedTable):
 
 
 def _fits(found: T.DataType, declared: str) -> bool:
+    if isinstance(found, T.DecimalType) and found.scale == 0:
+        found = T.LongType()
     return found.simpleString() == declared or isinstance(found, _COMPATIBLE.get(declared.partition("(")[0], ()))
 
 

@@ -2,15 +2,18 @@
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from branchwork.definitions import definition
+from branchwork.jobs import JOBS
 from branchwork.operators import intervals as tiling
 from branchwork.operators.family import family_pairs, topmost_heads
 from branchwork.operators.intervals import TILE, Grid, split_at
 from branchwork.operators.tree import Tree, totals_below
 from tests.networks import LONG_MAX, LONG_MIN
-from tests.support import assert_same_rows, frame, physical_plan, rows_per_task
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_per_task
 
 EDGES = [LONG_MIN, LONG_MIN + 1, -257, -256, -17, -16, -1, 0, 1, 15, 16, 255, 256, 2**60, LONG_MAX - 1, LONG_MAX, None]
 NUMBERS = st.integers(-600, 600) | st.integers(LONG_MIN, LONG_MAX) | st.sampled_from(EDGES)
@@ -86,3 +89,17 @@ def test_family_of_a_crowd_of_unplaced_members_costs_no_more_than_their_number(s
     size = 100_000
     tree = tree_of(spark, size, low=0, high=0, position=0, rank="if(id = 5, 9, id % 4)")
     assert family_pairs(tree).groupBy("owner").count().collect() == [(5, size - 1)]
+
+
+def test_gaps_everywhere_are_closed_up(spark):
+    size, step = 2_000, 10**12 + 7
+    tree = tree_of(spark, size, f"id * {step}", f"(id | 3) * {step} + {step // 2}", f"id * {step}", rank=0)
+    assert tree.grid.most_tiles[0] < 5 * size
+    expected = [(owner, child) for owner in range(1, size) for child in range(owner + 1, (owner | 3) + 1)]
+    assert_same_rows(tree.pairs().select("owner", "child"), expected)
+
+
+@pytest.mark.parametrize("job", ["rebuild_performance", "family_pairs", "audit_intervals", "ancestor_paths"])
+def test_closing_gaps_changes_no_result(spark, unruly, monkeypatch, job):
+    monkeypatch.setattr(Grid, "is_wasteful", True)
+    assert_matches_sql(JOBS[job](spark, unruly), unruly, definition(job))

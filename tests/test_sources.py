@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from branchwork.definitions import definition
 from branchwork.plans.delivery import export_table
 from branchwork.plans.intake import land_source_tables
-from branchwork.plans.rebuild import rebuild_recruits
+from branchwork.plans.rebuild import rebuild_network, rebuild_recruits
 from branchwork.sources.calendar import Calendar
 from branchwork.sources.catalog import read_table, stream_table
 from branchwork.sources.database import Database
@@ -48,10 +48,11 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
         read(spark, tmp_path, HISTORY)
 
 
-def test_nothing_is_landed_if_any_table_is_faulty(spark, small, tmp_path, output):
+@pytest.mark.parametrize("job", [land_source_tables, rebuild_network])
+def test_nothing_is_published_if_any_input_is_faulty(spark, small, tmp_path, output, job):
     store_history(spark, tmp_path, "2 AS grupo")
     with pytest.raises(SchemaError):
-        land_source_tables(spark, [tmp_path, small], output)
+        job(spark, [tmp_path, small], output)
     assert not Path(output).exists()
 
 
