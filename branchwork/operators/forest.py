@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import in_bands, is_small, lookup_join, max_before, sum_before
+from branchwork.operators.skew import in_bands, is_small, lookup_join, max_before, sum_before, union_all
 from branchwork.sources.folders import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -20,8 +20,10 @@ log = logging.getLogger(__name__)
 NODES_PER_BAND = 1_000_000
 STRETCHES_WITHOUT_SHUFFLE = 8
 
-# A node's targets are itself and the nodes that lie one, two or more strides ahead of it.
-_EACH_JUMP = "posexplode(targets) AS (strides, target)"
+# A node's targets are itself and the nodes that lie one, two or more strides ahead of it. A node whose walk had ended
+# before a pass is missing from that pass's jumps, and stays where it is.
+_EACH_JUMP = "posexplode(coalesce(targets, array(node))) AS (strides, target)"
+_JUMP_LENGTH = "strides * coalesce(stride, 0)"
 
 
 class Forest:
@@ -33,7 +35,7 @@ class Forest:
     """
 
     def __init__(self, links: DataFrame):
-        walks = links.selectExpr(
+        going = links.selectExpr(
             "node",
             "parent",
             "parent AS ahead",
@@ -44,21 +46,23 @@ class Forest:
             "0L AS lowest_at",
             "CAST(NULL AS bigint) AS cycle_id",
         )
-        self._jumps = []
+        self.walks = going
+        self._jumps, ended = [], []
         while True:
             extended, counts = materialize_and_measure(
-                _extend(walks),
+                _extend(going, self.walks),
                 unsettled=F.expr("count_if(is_open AND cycle_id IS NULL)"),
                 trapped=F.count("cycle_id"),
             )
             self._jumps.insert(0, extended.select("node", "targets", "stride"))
-            walks = extended.drop("targets", "stride")
+            going = extended.where("is_open").drop("targets", "stride")
+            ended.append(extended.where("NOT is_open").drop("targets", "stride"))
+            self.walks = union_all([going, *ended])
             log.info("Pass %d over the links leaves %d walks open", len(self._jumps), counts["unsettled"])
             if not counts["unsettled"]:
                 break
-        self.walks = walks
-        self._rooted = walks.where("cycle_id IS NULL")
-        self._trapped = walks.where("cycle_id IS NOT NULL")
+        self._rooted = union_all(ended)
+        self._trapped = going
         self._trapped_count = counts["trapped"]
 
     def cycles(self) -> DataFrame:
@@ -84,9 +88,9 @@ class Forest:
             for jumps in self._jumps:
                 so_far = reached if is_small(jumps) else materialize(reached)
                 reached = (
-                    lookup_join(so_far, jumps, ["node"])
+                    lookup_join(so_far, jumps, ["node"], "left")
                     .selectExpr("*", _EACH_JUMP)
-                    .selectExpr("child", "target AS node", "distance + strides * stride AS distance")
+                    .selectExpr("child", "target AS node", f"distance + {_JUMP_LENGTH} AS distance")
                     .where(condition)
                 )
             return reached.where("node <> child").selectExpr("node AS owner", "child", "CAST(distance AS int)")
@@ -126,7 +130,8 @@ class Forest:
         numbers = sum_before(sized, siblings, "node", "size", "elder").selectExpr("node", "elder + 1 AS number")
         for jumps in reversed(self._jumps):
             targets = jumps.selectExpr("node AS start", "explode(targets) AS node")
-            along = lookup_join(targets, numbers, ["node"])
+            own_and_ahead = targets.where("node <> start").union(sized.selectExpr("node AS start", "node"))
+            along = lookup_join(own_and_ahead, numbers, ["node"])
             numbers = along.groupBy(F.expr("start AS node")).agg(F.expr("sum(number) AS number"))
         return numbers.join(sized.select("node", "size", "depth", "root"), "node")
 
@@ -134,8 +139,8 @@ class Forest:
         """:meth:`line_sums` for the nodes off any cycle. Sums are combined before each shuffle, also for top nodes."""
         totals = values.selectExpr("*", "0L AS height")
         for jumps in self._jumps:
-            pushed = totals.join(jumps, "node").selectExpr("*", _EACH_JUMP)
-            arrived = pushed.selectExpr("target AS node", *sums, "height + strides * stride AS height")
+            pushed = totals.join(jumps, "node", "left").selectExpr("*", _EACH_JUMP)
+            arrived = pushed.selectExpr("target AS node", *sums, f"height + {_JUMP_LENGTH} AS height")
             totals = _combine(arrived, "node", sums)
         return totals
 
@@ -166,8 +171,8 @@ def _combine(rows: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums), F.expr("max(height) AS height"))
 
 
-def _extend(walks: DataFrame) -> DataFrame:
-    """Continue every open walk with that of the node ahead of it: once, or several times if that takes no shuffle.
+def _extend(going: DataFrame, walks: DataFrame) -> DataFrame:
+    """Continue the walks still ``going`` with that of the node ahead: once, or more often if that takes no shuffle.
 
     ``lowest`` is the smallest node of a walk. Where two stretches in a row have the same one, the walk has come back
     to it, so it has gone all the way around a cycle and that node is the cycle's smallest. A walk that runs into such
@@ -176,7 +181,7 @@ def _extend(walks: DataFrame) -> DataFrame:
     stretch = "struct(node, ahead, is_open, last, length, lowest, lowest_at, cycle_id)"
     stretches = walks.selectExpr("node AS meeting", stretch)
     names = [f"stretch_{index}" for index in range(STRETCHES_WITHOUT_SHUFFLE if is_small(stretches) else 2)]
-    joined = walks.selectExpr("node", "parent", "length AS stride", f"{stretch} AS {names[0]}")
+    joined = going.selectExpr("node", "parent", "length AS stride", f"{stretch} AS {names[0]}")
     for before, name in pairwise(names):
         meeting = joined.withColumn("meeting", F.expr(f"if({before}.is_open, {before}.ahead, NULL)"))
         joined = lookup_join(meeting, stretches.toDF("meeting", name), ["meeting"], "left")

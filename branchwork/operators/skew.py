@@ -38,8 +38,12 @@ def lookup_join(
 
     If either side is small, skew can't hurt and this is a plain join. Otherwise it is a :func:`salted_join`.
     """
-    if is_small(table) or is_small(rows):
+    if is_small(table):
         return rows.join(table, list(on), how)
+    if is_small(rows):
+        # Spark can broadcast the left side only in an inner join, so otherwise narrow the table before it is shuffled.
+        partners = table if how == "inner" else table.join(rows.select(*on), list(on), "left_semi")
+        return rows.join(partners, list(on), how)
     return salted_join(rows, table, on, how, hot_in)
 
 

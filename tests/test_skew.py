@@ -20,6 +20,12 @@ def test_lookup_join_equals_a_plain_join(rows, how):
     assert_same_rows(lookup_join(with_nulls, table, ["key"], how), with_nulls.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_of_few_rows_in_a_large_table(spark, how):
+    few, table = spark.range(-3, 3).toDF("key"), spark.range(2_000_000).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(lookup_join(few, table, ["key"], how), few.join(table.where("key < 9"), "key", how))
+
+
 def test_lookup_join_spreads_even_exact_copies(rows):
     copies, table = rows.select("key"), rows.sparkSession.range(500).toDF("key")
     assert max(rows_per_task(copies.join(table, "key"))) >= 2000

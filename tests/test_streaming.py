@@ -1,6 +1,8 @@
 """Streams reach their definition's result whatever the batches, and across stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.plans.maintenance import compact_table
 from branchwork.sources.catalog import read_table
-from branchwork.sources.products import table_named
+from branchwork.sources.products import LATEST_GROUPS, table_named
 from branchwork.sources.tables import GROUPS, HISTORY, LEDGER, MEMBERS
 from branchwork.streaming.members import stream_refresh_period_members, stream_refresh_recruits
 from branchwork.streaming.sales import stream_latest_groups, stream_sales_commissions
@@ -44,10 +46,11 @@ def inbox(tmp_path):
 
 
 def deliver(inbox, table, rows):
+    """Let a new file appear at once, as a stream requires."""
     folder = Path(inbox) / f"{table.name}.parquet"
-    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-    write_rows(file, table, rows)
-    return file
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    write_rows(folder / f".{name}", table, rows)
+    return (folder / f".{name}").rename(folder / name)
 
 
 @pytest.mark.parametrize("job", LAST_TABLE_OF_A_BATCH)
@@ -108,3 +111,21 @@ def test_stream_goes_on_after_its_tables_were_compacted(spark, inbox, output):
     deliver(inbox, HISTORY, [first, {**second, "puntos": 1}])
     expected = [(3, 202205, 100, 0, "unpaid"), (3, 202206, 8, 0, "unpaid")]
     assert_same_rows(stream_sales_commissions(spark, inbox, output), expected)
+
+
+def test_running_stream_picks_up_new_files(spark, inbox, output):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_latest_groups, spark, inbox, output, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for period in (202205, 202206):
+                deliver(inbox, HISTORY, rows_of(HISTORY, (2, 3, period)))
+                # The first wait may end with a poll that had begun before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert_same_rows(read_table(spark, output, LATEST_GROUPS), [(2, 3, period, 1)])
+        finally:
+            query.stop()
+    assert running.result().count() == 1
