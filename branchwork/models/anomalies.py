@@ -8,8 +8,9 @@ from branchwork.functions.money import total
 from branchwork.models.fitting import fit_estimate
 from branchwork.operators.ledger import distinct_payments
 from branchwork.operators.members import latest_period
+from branchwork.operators.ranking import with_standing
 from branchwork.operators.rebuilds import live_members
-from branchwork.operators.skew import lookup_join, with_standing
+from branchwork.operators.skew import lookup_join
 from branchwork.operators.tree import Tree, totals_below
 from branchwork.sources.catalog import Source, read_table
 from branchwork.sources.folders import materialize, materialize_and_measure

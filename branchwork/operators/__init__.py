@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are stored."""
+"""Transformations from DataFrames to DataFrames. They read no table, and write only to scratch space."""

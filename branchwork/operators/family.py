@@ -18,17 +18,17 @@ from branchwork.operators.tree import Tree
 _IS_HEAD = "b.id <> a.id AND b.rank >= a.rank AND b.position >= a.low AND b.position <= a.high"
 
 
-def family_pairs(tree: Tree, with_self: bool = False) -> DataFrame:
-    """Each ``owner`` with each ``child`` of their family. An owner without a rank keeps everyone.
-
-    ``with_self`` adds the owners who cover themselves and are covered by none of their heads.
-    """
-    unranked = tree.pairs(tree.owners.where("owner_rank IS NULL"), with_self)
-    return ranked_family_pairs(tree, with_self).select("owner", "child").union(unranked.select("owner", "child"))
+def family_pairs(tree: Tree) -> DataFrame:
+    """Each ``owner`` with each ``child`` of their family. An owner without a rank keeps everyone."""
+    unranked = tree.pairs(tree.owners.where("owner_rank IS NULL"))
+    return ranked_family_pairs(tree).select("owner", "child").union(unranked.select("owner", "child"))
 
 
 def ranked_family_pairs(tree: Tree, with_self: bool = False) -> DataFrame:
-    """The :func:`family_pairs` of the owners who have a rank, with the child's ``sales``. A child is in few of them."""
+    """The :func:`family_pairs` of the owners who have a rank, with the child's ``sales``. A child is in few of them.
+
+    ``with_self`` adds the owners who cover themselves and are covered by none of their heads.
+    """
     keeps_child = f"exists(covers, b -> {_IS_HEAD}) IS NOT TRUE"
     owners = f"explode(filter(covers, a -> {keeps_child}).id) AS owner"
     pairs = _decisive_covers(tree).selectExpr(owners, "child", "sales")
@@ -57,14 +57,15 @@ def breakaway_members(tree: Tree) -> DataFrame:
     Inside the owner's interval these are the pairs that are not family, which avoids listing a child once for every
     head above it. A head's interval can also stick out of the owner's, where the numbering is faulty.
     """
-    covered = tree.pairs(with_self=True).select("owner", "child")
-    inside = covered.join(family_pairs(tree, with_self=True), ["owner", "child"], "left_anti")
+    ranked = tree.owners.where("owner_rank IS NOT NULL")
+    covered = tree.pairs(ranked, with_self=True).select("owner", "child")
+    inside = covered.join(ranked_family_pairs(tree, with_self=True), ["owner", "child"], "left_anti")
 
-    as_heads = tree.owners.selectExpr(
+    as_heads = ranked.selectExpr(
         "owner AS head", "owner_position AS position", "owner_rank AS rank", "low AS head_low", "high AS head_high"
     )
     overhangs = (
-        tree.grid.pairs(tree.owners, as_heads)
+        tree.grid.pairs(ranked, as_heads)
         .where("head <> owner AND rank >= owner_rank AND (head_low < low OR head_high > high)")
         .where("head_low <= head_high")
         .selectExpr(

@@ -12,7 +12,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import in_bands, is_small, lookup_join, max_before, sum_before, union_all
+from branchwork.operators.frames import is_small, union_all
+from branchwork.operators.ranking import in_bands, max_before, sum_before
+from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)

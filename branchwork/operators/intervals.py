@@ -18,7 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import broadcast_limit, first_per_group, salted_join, union_all
+from branchwork.operators.frames import broadcast_limit, union_all
+from branchwork.operators.ranking import first_per_group
+from branchwork.operators.skew import salted_join
 
 HIGHEST_LEVEL = 15
 MOST_TILES_PER_LEVEL = 30

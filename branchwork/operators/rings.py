@@ -6,7 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import lookup_join, union_all
+from branchwork.operators.frames import union_all
+from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)

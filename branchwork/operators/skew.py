@@ -1,36 +1,15 @@
-"""Joins and windows that stay balanced when one key holds a large share of the rows."""
+"""Joins and writes that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from branchwork.sources.folders import materialize
+from branchwork.operators.frames import is_small, shuffle_partitions
 
 # A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name. A column that one of them lacks is null there."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's limit for broadcasts in bytes; negative where they are turned off."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.numShufflePartitions()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size of the files behind ``rows`` puts them within the session's limit for broadcasts."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows)
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hot_in: DataFrame | None = None
 ) -> DataFrame:
@@ -74,65 +53,3 @@ def salted_join(
 def in_even_files(rows: DataFrame, split_by: str | None) -> DataFrame:
     """Shuffle rows for writing, so that a small slice becomes one file and a large one is spread over many tasks."""
     return rows.hint("rebalance", split_by) if split_by else rows.hint("rebalance")
-
-
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep: int) -> DataFrame:
-    """The first ``keep`` rows of each group, numbered by ``place``.
-
-    Spark cuts every group down to ``keep`` rows in each task before it shuffles, so large groups are harmless. That
-    holds up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, by default 1,000.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {keep:d}")
-
-
-def in_bands(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Add ``band``, which cuts every group into consecutive pieces that each fit one task.
-
-    Spark chooses the cuts from a sample, so the result is materialized for all its readers to see the same ones.
-    The ``keys`` must not be null.
-    """
-    return materialize(rows.repartitionByRange(*keys, order).withColumn("band", F.spark_partition_id()))
-
-
-def sum_before(banded: DataFrame, keys: Sequence[str], order: Column | str, value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group; 0 in its first row."""
-    parts = _earlier_rows(banded, keys, order, F.sum, value)
-    return parts.selectExpr(*_unbanded(banded), f"coalesce(in_band, 0) + coalesce(carried, 0) AS {name}")
-
-
-def max_before(banded: DataFrame, keys: Sequence[str], order: Column | str, value: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` among the earlier rows of the group; null in its first row."""
-    parts = _earlier_rows(banded, keys, order, F.max, value)
-    return parts.selectExpr(*_unbanded(banded), f"greatest(in_band, carried) AS {name}")
-
-
-def with_standing(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    """Add ``place``: 1 plus the number of rows of the group with a greater ``score``. ``rows`` is read twice.
-
-    Ties are counted before ranking, so neither a large group nor a common score ends up in one task.
-    """
-    best_first = F.desc(score)
-    ties = in_bands(rows.groupBy(*keys, score).count(), keys, best_first)
-    places = sum_before(ties, keys, best_first, "count", "ahead").selectExpr(*keys, score, "ahead + 1 AS place")
-    return lookup_join(rows, places, [*keys, score])
-
-
-def _earlier_rows(
-    banded: DataFrame, keys: Sequence[str], order: Column | str, aggregate: Callable[[str], Column], value: str
-) -> DataFrame:
-    """Aggregate the earlier rows of a group in two parts: those ``in_band``, and those ``carried`` from other bands."""
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_bands = Window.partitionBy(*keys).orderBy("band").rowsBetween(*earlier)
-    earlier_in_band = Window.partitionBy(*keys, "band").orderBy(order).rowsBetween(*earlier)
-    carried = (
-        banded.groupBy(*keys, "band")
-        .agg(aggregate(value).alias("whole_band"))
-        .select(*keys, "band", aggregate("whole_band").over(earlier_bands).alias("carried"))
-        .where("carried IS NOT NULL")
-    )
-    return banded.withColumn("in_band", aggregate(value).over(earlier_in_band)).join(carried, [*keys, "band"], "left")
-
-
-def _unbanded(banded: DataFrame) -> list[str]:
-    return [column for column in banded.columns if column != "band"]

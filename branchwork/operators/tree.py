@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from branchwork.functions.members import is_active, is_leader
 from branchwork.functions.money import total
+from branchwork.operators.frames import union_all
 from branchwork.operators.intervals import TILE, Grid, split_at
-from branchwork.operators.skew import first_per_group, in_bands, lookup_join, sum_before, union_all
+from branchwork.operators.ranking import first_per_group, in_bands, sum_before
+from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import materialize
 
 NUMBERING = ("armadoini", "armadofin", "armadonum")

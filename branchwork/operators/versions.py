@@ -6,7 +6,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import lookup_join, union_all
+from branchwork.operators.frames import union_all
+from branchwork.operators.skew import lookup_join
 
 STAGED, LIVE, PREVIOUS = 0, 1, 2
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from branchwork.functions.members import is_leader
 from branchwork.functions.money import total
 from branchwork.operators.bridges import stack_bridges
+from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import distinct_payments
 from branchwork.operators.rebuilds import live_members
-from branchwork.operators.skew import union_all
 from branchwork.operators.versions import select_version
 from branchwork.plans.run import Output, Run
 from branchwork.sources.calendar import CLOSED_PERIOD

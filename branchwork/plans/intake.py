@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from branchwork.functions.money import total
 from branchwork.operators.forest import Forest
+from branchwork.operators.frames import union_all
 from branchwork.operators.members import member_links
-from branchwork.operators.skew import in_even_files, union_all
+from branchwork.operators.skew import in_even_files
 from branchwork.operators.validation import with_problems
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from branchwork.operators import versions
 from branchwork.operators.bridges import stack_bridges
+from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import generation_pairs, label_live
 from branchwork.operators.rebuilds import live_family, resumed_performance
-from branchwork.operators.skew import in_even_files, union_all
+from branchwork.operators.skew import in_even_files
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.calendar import CLOSED_PERIOD

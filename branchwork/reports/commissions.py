@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from branchwork.functions.codes import GENERATION_CODES, generation
 from branchwork.functions.money import total
+from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import distinct_payments
-from branchwork.operators.skew import union_all, with_standing
+from branchwork.operators.ranking import with_standing
 from branchwork.sources.catalog import Source, read_table
 from branchwork.sources.folders import materialize
 from branchwork.sources.tables import HISTORY, LEDGER, TOTAL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from branchwork.functions.members import IS_CURRENT, is_active
 from branchwork.functions.money import total
 from branchwork.operators.family import ranked_family_pairs, topmost_heads
-from branchwork.operators.skew import union_all
+from branchwork.operators.frames import union_all
 from branchwork.operators.tree import best_sellers, covered_sums, subtotals_by_level, totals_below
 from branchwork.reports.inputs import master_tree, placed_tree
 from branchwork.sources.catalog import Source

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from branchwork.functions.codes import GENERATION_CODES
 from branchwork.functions.members import is_leader
 from branchwork.functions.money import total
+from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import (
     distinct_payments,
     generation_labels,
@@ -13,8 +14,9 @@ from branchwork.operators.ledger import (
     generation_payments,
     identified,
 )
+from branchwork.operators.ranking import first_per_group
 from branchwork.operators.rings import ARROWS_PER_TASK, find_rings
-from branchwork.operators.skew import first_per_group, lookup_join, union_all
+from branchwork.operators.skew import lookup_join
 from branchwork.operators.versions import LIVE, PAIR
 from branchwork.reports.inputs import placed_tree
 from branchwork.sources.calendar import CLOSED_PERIOD

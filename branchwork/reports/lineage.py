@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchwork.functions.members import IS_CURRENT, IS_NEWCOMER, is_active, is_leader, is_listed
 from branchwork.operators.forest import Forest
+from branchwork.operators.frames import union_all
 from branchwork.operators.members import member_links
-from branchwork.operators.skew import lookup_join, union_all
+from branchwork.operators.skew import lookup_join
 from branchwork.session import in_parallel
 from branchwork.sources.catalog import Source, read_table
 from branchwork.sources.tables import MEMBERS, TOTAL

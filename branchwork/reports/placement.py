@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from branchwork.functions.members import is_leader
 from branchwork.operators import family
-from branchwork.operators.skew import union_all
+from branchwork.operators.frames import union_all
 from branchwork.operators.tree import DEPTH_GAP, nearest_above
 from branchwork.reports.inputs import live_tree, placed_tree
 from branchwork.sources.catalog import Source

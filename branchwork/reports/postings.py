@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwork.functions.money import total
-from branchwork.operators.skew import union_all
+from branchwork.operators.frames import union_all
 from branchwork.sources.calendar import Calendar
 from branchwork.sources.catalog import Source, read_table
 from branchwork.sources.tables import HISTORY, LEDGER

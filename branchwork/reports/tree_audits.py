@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwork.functions.members import HAS_SPONSOR, IS_CURRENT
-from branchwork.operators.skew import lookup_join, union_all
+from branchwork.operators.frames import union_all
+from branchwork.operators.skew import lookup_join
 from branchwork.operators.tree import DEPTH_GAP, NEARNESS, Tree, nearest_above
 from branchwork.reports.inputs import master_tree
 from branchwork.sources.catalog import Source

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from branchwork.functions.members import IS_PLACED
 from branchwork.functions.money import total
+from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import with_remark_digest
 from branchwork.operators.members import in_latest_period
 from branchwork.operators.rebuilds import live_members
-from branchwork.operators.skew import union_all
 from branchwork.operators.tree import Tree, sums_below
 from branchwork.plans.run import Output, Run
 from branchwork.sources.catalog import Source, stream_table

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import first_per_group, in_bands, lookup_join, max_before, sum_before, with_standing
+from branchwork.operators.ranking import first_per_group, in_bands, max_before, sum_before, with_standing
+from branchwork.operators.skew import lookup_join
 from tests.support import assert_same_rows, physical_plan, rows_per_task
 
 
