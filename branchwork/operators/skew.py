@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from branchwork.operators.frames import is_small, shuffle_partitions
 
-# A key is hot from this share of the rows on, so there are at most 1,000 hot keys.
-HOT_SHARE = 0.001
+# A key is hot if it has more than one in this many rows, which is therefore also the most hot keys there can be.
+MOST_HOT_KEYS = 1_000
 
 
 def lookup_join(
@@ -41,9 +42,10 @@ def salted_join(
     which also separates exact copies and, unlike a random number, is the same when a lost task is run again.
     """
     key = f"xxhash64({', '.join(on)})"
-    keys = (rows if hot_in is None else hot_in).selectExpr(f"{key} AS key")
-    hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in hot_keys) or 'NULL'})"
+    hot_keys = _hot_values(rows if hot_in is None else hot_in, key)
+    if not hot_keys:
+        return rows.join(table, list(on), how)
+    is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in hot_keys)})"
     lanes = shuffle_partitions(rows)
     salted = rows.selectExpr("*", f"if({is_hot}, pmod({salt}, {lanes}), 0) AS lane")
     replicated = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0))) AS lane")
@@ -53,3 +55,21 @@ def salted_join(
 def in_even_files(rows: DataFrame, split_by: str | None) -> DataFrame:
     """Shuffle rows for writing, so that a small slice becomes one file and a large one is spread over many tasks."""
     return rows.hint("rebalance", split_by) if split_by else rows.hint("rebalance")
+
+
+def _hot_values(rows: DataFrame, key: str) -> list[int]:
+    """The hot values of a non-null expression, from sketches whose counts are off by a fraction of the threshold.
+
+    The sketches of a large scan are too many for one task, so they are merged in groups. Their row counts travel along
+    as the null value.
+    """
+    per_group = (
+        rows.selectExpr(f"{key} AS key", f"spark_partition_id() % {shuffle_partitions(rows)} AS merged_in")
+        .groupBy("merged_in")
+        .agg(F.expr(f"approx_top_k(key, {MOST_HOT_KEYS}, {5 * MOST_HOT_KEYS}) AS top"), F.expr("count(*) AS total"))
+        .selectExpr("inline(array_append(top, struct(CAST(NULL AS bigint) AS item, total AS count)))")
+    )
+    summed = per_group.groupBy("item").agg(F.expr("sum(count) AS count"))
+    counts = dict(summed.orderBy(F.desc("count")).head(MOST_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count * MOST_HOT_KEYS > total]

@@ -33,6 +33,13 @@ def test_lookup_join_spreads_even_exact_copies(rows):
     assert max(rows_per_task(lookup_join(copies, table, ["key"]))) < 1000
 
 
+def test_evenly_spread_keys_are_not_salted(scattering_spark):
+    even = scattering_spark.range(50_000).toDF("key")
+    assert "lane" not in physical_plan(lookup_join(even, even, ["key"]))
+    with_hot_key = even.selectExpr("if(key % 200 = 0, -1, key) AS key")
+    assert "lane" in physical_plan(lookup_join(with_hot_key, even, ["key"]))
+
+
 def test_running_aggregates_carry_across_bands(rows):
     banded = in_bands(rows, ["key"], "id")
     assert banded.where("key = 7").select("band").distinct().count() > 3
