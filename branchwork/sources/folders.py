@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -31,6 +32,10 @@ class StoragePath:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
 
+# The folder that ``materialize`` made for each of its results. Only these are ever discarded.
+_WRITTEN: WeakKeyDictionary[DataFrame, StoragePath] = WeakKeyDictionary()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder, which every executor can reach and which outlives any of them."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -46,14 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to scratch space and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the result's true size.
-    The folder made here is removed when the application ends.
+    The folder made here is removed by :func:`discard`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     written = StoragePath(spark, folder)
     written._files.deleteOnExit(written._path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    result = spark.read.schema(rows.schema).parquet(folder)
+    _WRITTEN[result] = written
+    return result
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -61,3 +68,11 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     written = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return written, observation.get
+
+
+def discard(*results: DataFrame) -> None:
+    """Free the scratch space of results of :func:`materialize` that nothing reads any more. Others are left alone."""
+    for result in results:
+        if written := _WRITTEN.pop(result, None):
+            written._files.cancelDeleteOnExit(written._path)
+            written._files.delete(written._path, True)
