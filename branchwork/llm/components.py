@@ -24,9 +24,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     the logarithm of the longest path, and a component is never brought together, whatever its size. A forest that a
     count has shown to fit one task is finished there.
     """
-    forest, size = stored_with(map_batches(links.toDF("id", "component"), _unite, FOREST, batch_bytes=2**24))
+    forest, size = stored_with(links.toDF("id", "component"))
     while size["rows"] > links_per_task:
-        shares = forest.repartition(-(-size["rows"] // links_per_task), "id")
+        combined = map_batches(forest, _unite, FOREST, batch_bytes=2**24)
+        shares = combined.repartition(-(-size["rows"] // links_per_task), "id")
         united, size = stored_with(shares.mapInArrow(_unite_partition, FOREST))
         parents, ids = stored_with(united.groupBy("id").agg(F.min("component")).toDF("component", "above"))
         moved, open_links = stored_with(lookup_join(united, parents, ["component"], "left"), moved=F.count("above"))

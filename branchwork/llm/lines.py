@@ -14,100 +14,79 @@ from pyspark.sql import functions as F
 
 from branchwork.llm.arrays import mix, offsets_of, owners, pack, sums
 from branchwork.llm.corpus import ids_and_texts, one_row_per_id
-from branchwork.llm.postings import link_within_lists, shared_postings, with_both_sides
-from branchwork.llm.shingles import Shingles, are_similar, coordinate_seeds
-from branchwork.llm.tasks import Columns, map_batches, stored, stored_with
+from branchwork.llm.linking import Similarity, link_within_lists
+from branchwork.llm.postings import shared_lists
+from branchwork.llm.shingles import Shingles, coordinate_seeds
+from branchwork.llm.tasks import Columns, join_notes, map_batches, stored, stored_with
 from branchwork.llm.texts import Spans, Texts
-from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import discard
 
-# Together a 128-bit digest of a line. Its first half names the line in the search for similar ones.
-_DIGEST = ["id", "check"]
+# ``id`` and ``check`` are together a 128-bit digest of a line. The first half names it in the search for similar ones.
+_SKETCHES = "doc_id long, line int, id long, check long, keys binary"
 
 
-def deduplicate_lines(documents: DataFrame, **settings: float) -> DataFrame:
-    """Each document's ``doc_id``, its ``text`` without its :func:`repeated_lines`, and those ``removed_lines``.
-
-    A text that loses no line is returned as it is, also a null one. One that loses all becomes empty.
-    """
-    documents = one_row_per_id(documents.select("doc_id", "text"))
-    marked = documents.join(repeated_lines(documents, **settings), "doc_id", "left")
-    removed = F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")
-    return marked.select("doc_id", without_lines(F.col("text"), F.col("removed_lines")).alias("text"), removed)
-
-
-def repeated_lines(
-    documents: DataFrame, shingle_characters: int = 10, threshold: float = 0.8, bands: int = 12, band_rows: int = 4
+def deduplicate_lines(
+    documents: DataFrame,
+    shingle_characters: int = 10,
+    threshold: float = 0.8,
+    bands: int = 12,
+    band_rows: int = 4,
+    lane_bytes: int = 2**20,
 ) -> DataFrame:
-    """The ``doc_id`` of each document that has lines to give up, and their numbers from 0 as ``removed_lines``.
+    """Each ``doc_id`` with its ``text`` less the ``removed_lines``, numbered from 0, and its whole ``original`` row.
 
     Lines end at line feeds. Two are linked if their sets of character shingles, with A to Z in lower case, have a
     Jaccard similarity of at least ``threshold``. A line shorter than a shingle is one shingle. Of each component the
     line in the smallest ``doc_id`` stays, and there the earliest. Equal lines are always found, and a pair with
     similarity s with chance 1 - (1 - s ** band_rows) ** bands: by default 99.8% at the threshold and more above it.
 
-    Blank lines always stay, and null and empty texts have no others. Texts and lines of any length are used whole. Null
-    and repeated ids are settled by :func:`one_row_per_id`, further columns are ignored, and no documents give no rows.
+    Blank lines always stay. A text that loses no line is returned as it is, also a null one, and one that loses all
+    becomes empty. Texts and lines of any length are used whole. Null and repeated ids are settled by
+    :func:`one_row_per_id`, further columns are only carried in ``original``, and no documents give no rows.
     """
-    documents = one_row_per_id(ids_and_texts(documents))
+    documents = one_row_per_id(documents)
+    texts = ids_and_texts(documents)
     sketch = partial(_sketch, width=shingle_characters, bands=bands, band_rows=band_rows)
-    sketches, found = stored_with(map_batches(documents, sketch, "doc_id long, line int, id long, check long, keys binary"))
-    buckets = stored(shared_postings(sketches, found["rows"] * bands).distinct())
-    lines = sketches.select(*_DIGEST, F.struct("doc_id", "line").alias("place"))
-
-    distinct = lines.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    banded = buckets.select("id", F.lit(True).alias("is_candidate")).distinct()
-    notable = stored(distinct.join(banded, "id", "left").where("copies > 1 OR is_candidate"))
-    candidates = _with_text(documents, notable.where("is_candidate"))
-    components = _link(buckets, candidates, shingle_characters, threshold)
-    survivors = _survivors(notable, candidates.select(*_DIGEST).join(components, "id", "left"))
-
-    removed = lookup_join(lines, survivors, _DIGEST).where("place != survivor").select("place.*")
-    result = stored(removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines")))
-    discard(sketches, buckets, notable, candidates, components, survivors)
-    return result
-
-
-def without_lines(text: Column, numbers: Column) -> Column:
-    """``text`` without the lines that have the given numbers; unchanged if there is no list."""
-    lines = F.split(text, "\n")
-    remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-    # Binding the lines to a lambda's argument splits the text once, and not once for each line.
-    picked = F.transform(F.array(lines), lambda bound: F.transform(remaining, lambda number: F.get(bound, number)))[0]
-    return F.when(numbers.isNull(), text).otherwise(F.array_join(picked, "\n"))
-
-
-def _with_text(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The text of one line for each ``id``, fetched from the document in which it first occurs."""
-    one_each = candidates.groupBy("id").agg(F.min(F.struct("first.doc_id", "first.line", "check")).alias("at"))
-    wanted = one_each.groupBy("at.doc_id").agg(F.collect_list(F.struct("id", "at.check", "at.line")).alias("wanted"))
-    fetched = documents.join(wanted, "doc_id").select("text", "wanted")
-    return stored(map_batches(fetched, _pick_lines, "id long, check long, text string", batch_bytes=2**22))
-
+    sketches, found = stored_with(map_batches(texts, sketch, _SKETCHES))
+    buckets = shared_lists(sketches, found["rows"] * bands)
+
+    lines = sketches.select("id", F.struct("doc_id", "line", "check").alias("place"))
+    distinct = lines.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    notable = stored(distinct.join(buckets, "id", "left").where("copies > 1 OR lists IS NOT NULL"))
+    copies = lines.join(notable.where("copies > 1"), "id").where("place <> first AND place.check = first.check")
+
+    # Numbered in the order of the corpus, the smallest id of a component is the line that stays.
+    in_order = notable.where("lists IS NOT NULL").select("first.doc_id", "first.line", "lists").orderBy("doc_id", "line")
+    candidates = stored(in_order.withColumn("id", F.monotonically_increasing_id()))
+    similarity = Similarity(partial(_character_shingles, width=shingle_characters), threshold)
+    components = link_within_lists(_texts_of(candidates, texts).join(candidates, "id"), similarity, lane_bytes)
+    similar = candidates.join(components, "id", "left_semi")
+
+    removed = copies.select("place.doc_id", "place.line").union(similar.select("doc_id", "line"))
+    per_document = removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    marked = join_notes(documents.select("doc_id", F.struct("*").alias("original")), per_document, "doc_id", "left")
+    discard(sketches, buckets, notable, candidates, components)
+    return marked.select(
+        "doc_id",
+        _without_lines(F.col("original.text"), F.col("removed_lines")).alias("text"),
+        F.coalesce("removed_lines", F.array()).alias("removed_lines"),
+        "original",
+    )
 
-def _link(buckets: DataFrame, candidates: DataFrame, width: int, threshold: float) -> DataFrame:
-    scratch = []
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        scratch.append(pairs := stored(pairs))
-        compare = partial(_similar_pairs, width=width, threshold=threshold)
-        return map_batches(with_both_sides(pairs, candidates, "text"), compare, "a long, b long")
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def pick(lines: Column) -> Column:
+        remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(remaining, lambda number: F.get(lines, number)), "\n")
 
-    components = link_within_lists(buckets, confirm)
-    discard(*scratch)
-    return components
+    # Binding the lines to a function's argument splits the text once, and not once for each line.
+    return F.when(numbers.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), pick)[0])
 
 
-def _survivors(notable: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each distinct line, the place of the ``survivor`` of its component, or else of its own first copy."""
-    members = stored(
-        linked.selectExpr(*_DIGEST, "coalesce(component, id) AS component").join(notable, _DIGEST).drop("copies")
-    )
-    earliest = members.groupBy("component").agg(F.min("first").alias("earliest"))
-    similar = lookup_join(members, earliest, ["component"]).select(*_DIGEST, "earliest")
-    survivors = stored(notable.join(similar, _DIGEST, "left").selectExpr(*_DIGEST, "nvl(earliest, first) AS survivor"))
-    discard(members)
-    return survivors
+def _texts_of(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
+    fetched = join_notes(documents, wanted, "doc_id", "inner").select("text", "wanted")
+    return map_batches(fetched, _pick_lines, "id long, text string", batch_bytes=2**22)
 
 
 def _split(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -136,10 +115,8 @@ def _pick_lines(batch: pa.RecordBatch) -> Columns:
     lines, offsets = _split(batch)
     wanted = batch["wanted"].flatten()
     numbers = np.repeat(offsets[:-1], batch["wanted"].value_lengths().to_numpy()) + wanted.field("line").to_numpy()
-    return {"id": wanted.field("id"), "check": wanted.field("check"), "text": lines.take(numbers)}
+    return {"id": wanted.field("id"), "text": lines.take(numbers)}
 
 
-def _similar_pairs(batch: pa.RecordBatch, width: int, threshold: float) -> Columns:
-    sides = (Shingles.of(*Texts.of(batch[side]).lower().code_points(), width).as_sets() for side in ("left", "right"))
-    similar = are_similar(*sides, threshold)
-    return {"a": batch["a"].filter(similar), "b": batch["b"].filter(similar)}
+def _character_shingles(lines: pa.Array, width: int) -> Shingles:
+    return Shingles.of(*Texts.of(lines).lower().code_points(), width).as_sets()

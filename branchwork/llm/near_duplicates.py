@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.llm.arrays import mix, pack, sums, unpack
+from branchwork.llm.arrays import mix, pack, sums
 from branchwork.llm.corpus import ids_and_texts, one_row_per_id
-from branchwork.llm.postings import link_within_lists, shared_postings, with_both_sides
-from branchwork.llm.shingles import Shingles, are_similar, coordinate_seeds
-from branchwork.llm.tasks import Columns, map_batches, stored, stored_with
+from branchwork.llm.linking import Similarity, link_within_lists
+from branchwork.llm.postings import shared_lists
+from branchwork.llm.shingles import Shingles, coordinate_seeds
+from branchwork.llm.tasks import Columns, join_notes, map_batches, stored, stored_with
 from branchwork.llm.texts import Texts
-from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import discard
 
 # Together a 128-bit digest of a shingle set.
@@ -35,6 +35,7 @@ def near_duplicates(
     threshold: float = 0.75,
     coordinates: int = 128,
     miss_chance: float = 1e-6,
+    lane_bytes: int = 2**22,
 ) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of at least ``threshold``.
 
@@ -57,16 +58,16 @@ def near_duplicates(
     )
     by_set = sketches.where("n_shingles > 0").groupBy(*_SET)
     distinct_sets = by_set.agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
-    lists = _lists_shortest_first(shared_postings(distinct_sets, found["rows"] * coordinates), needed)
-    components = _link(documents, lists, needed, shingle_words, threshold)
-
-    copies = stored(by_set.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")).where("copies > 1"))
-    members = lookup_join(sketches.drop("keys"), copies, _SET, "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(original, doc_id) AS id"
-    )
-    grouped = lookup_join(members, components, ["id"], "left")
+    prefixes = shared_lists(distinct_sets, found["rows"] * coordinates, skipped=needed - 1)
+    listed = join_notes(documents.withColumnRenamed("doc_id", "id"), prefixes.select("id"), "id", "left_semi")
+    similarity = Similarity(partial(_word_shingles, width=shingle_words), threshold, coordinates, needed)
+    components = link_within_lists(listed.join(prefixes, "id"), similarity, lane_bytes)
+
+    copies = stored(by_set.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).where("copies > 1"))
+    members = sketches.join(copies, _SET, "left").selectExpr("doc_id", "n_shingles", "coalesce(id, doc_id) AS id")
+    grouped = members.join(components, "id", "left")
     result = stored(grouped.selectExpr("doc_id", "n_shingles", "coalesce(component, id) AS component_id"))
-    discard(sketches, lists, copies, components)
+    discard(sketches, prefixes, copies, components)
     return result.selectExpr("*", "doc_id = component_id AS kept")
 
 
@@ -82,42 +83,13 @@ def collisions_needed(coordinates: int, threshold: float, miss_chance: float) ->
     return needed
 
 
-def _lists_shortest_first(postings: DataFrame, needed: int) -> DataFrame:
-    """The ``keys`` of each ``id`` that is in enough shared lists to reach the match threshold at all."""
-    postings = stored(postings)
-    lengths = stored(postings.groupBy("key").agg(F.count("*").alias("length")))
-    in_order = F.sort_array(F.collect_list(F.struct("length", "key")))["key"].alias("keys")
-    lists = stored(lookup_join(postings, lengths, ["key"]).groupBy("id").agg(in_order).where(F.size("keys") >= needed))
-    discard(postings, lengths)
-    return lists
-
-
-def _link(documents: DataFrame, lists: DataFrame, needed: int, width: int, threshold: float) -> DataFrame:
-    listed = documents.withColumnRenamed("doc_id", "id").join(lists, "id", "left_semi")
-    sets = stored(map_batches(listed, partial(_full_sets, width=width), "id long, shingles binary"))
-    scratch = [sets]
-
-    def confirm(candidates: DataFrame) -> DataFrame:
-        candidates = stored(candidates)
-        collisions = F.size(F.array_intersect("left", "right"))
-        matches = stored(with_both_sides(candidates, lists, "keys").where(collisions >= needed).select("a", "b"))
-        scratch.extend([candidates, matches])
-        compare = partial(_similar_pairs, threshold=threshold)
-        return map_batches(with_both_sides(matches, sets, "shingles"), compare, "a long, b long", batch_bytes=2**22)
-
-    prefixes = lists.select("id", F.explode(F.slice("keys", 1, F.size("keys") - needed + 1)).alias("key"))
-    components = link_within_lists(prefixes, confirm)
-    discard(*scratch)
-    return components
-
-
-def _word_shingles(batch: pa.RecordBatch, width: int) -> Shingles:
-    words = Texts.of(batch["text"]).lower().words()
+def _word_shingles(texts: pa.Array, width: int) -> Shingles:
+    words = Texts.of(texts).lower().words()
     return Shingles.of(words.hashes(), words.offsets, width).as_sets()
 
 
 def _sketch(batch: pa.RecordBatch, width: int, coordinates: int) -> Columns:
-    sets = _word_shingles(batch, width)
+    sets = _word_shingles(batch["text"], width)
     keys = mix(sets.signatures(coordinates) + coordinate_seeds(coordinates))
     return {
         "doc_id": batch["doc_id"],
@@ -126,14 +98,3 @@ def _sketch(batch: pa.RecordBatch, width: int, coordinates: int) -> Columns:
         "second_sum": sums(mix(sets.hashes), sets.offsets).view(np.int64),
         "keys": pack(keys, np.arange(len(batch) + 1)),
     }
-
-
-def _full_sets(batch: pa.RecordBatch, width: int) -> Columns:
-    sets = _word_shingles(batch, width)
-    return {"id": batch["id"], "shingles": pack(sets.hashes, sets.offsets)}
-
-
-def _similar_pairs(batch: pa.RecordBatch, threshold: float) -> Columns:
-    left, right = (Shingles(*unpack(batch[side], np.uint64)) for side in ("left", "right"))
-    similar = are_similar(left, right, threshold)
-    return {"a": batch["a"].filter(similar), "b": batch["b"].filter(similar)}

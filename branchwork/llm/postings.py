@@ -1,93 +1,40 @@
-"""Inverted lists: finding the keys that items share, and linking the items of each list without listing all its pairs."""
+"""Inverted lists of the keys that items share."""
 
-from collections.abc import Callable
 from functools import partial
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.llm.arrays import mix, owners, run_offsets, unpack
-from branchwork.llm.components import connected_components
-from branchwork.llm.tasks import Columns, map_batches, map_groups, parcels, stored, stored_with
+from branchwork.llm.arrays import factorize, mix, owners, run_offsets, unpack
+from branchwork.llm.tasks import Columns, map_batches, map_groups, parcels, stored
 from branchwork.operators.frames import shuffle_partitions
-from branchwork.operators.ranking import first_per_group
-from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import discard
 
 POSTINGS_PER_SHARD = 500_000
 
-# The pivots that each list gives up in the first passes, and in every later one.
-FIRST_PIVOTS = (1, 16)
-MOST_PIVOTS = 1_000
 
+def shared_lists(items: DataFrame, postings: int, skipped: int = 0) -> DataFrame:
+    """Each ``id`` with the ``lists`` that it shares with another item, less its ``skipped`` longest, if any are left.
 
-def shared_postings(items: DataFrame, postings: int) -> DataFrame:
-    """The ``key`` and ``id`` of the postings whose key at least two different items have, possibly repeated.
+    ``items`` has an ``id`` and its ``keys`` as packed 64-bit numbers, about ``postings`` of them in all. A list is known by
+    its ``key`` and has a ``length`` and a ``home``, which is its smallest id.
 
-    ``items`` has an ``id`` and its ``keys`` as packed 64-bit numbers, about ``postings`` of them in all. Most keys
-    occur once, and this drops them before they become rows. Postings meet in shards by key. Those that are already
-    known within their batch to be shared send only one witness there, so a hot key can't crowd its shard.
+    Most keys occur once, and they are dropped before they become rows, in shards where postings meet by key. Postings
+    that are already known within their batch to be shared send only one witness there, so a hot key can't crowd its
+    shard. Lengths are counted before they are shuffled, and adaptive execution splits the hot keys of the join.
     """
     shards = max(shuffle_partitions(items), -(-postings // POSTINGS_PER_SHARD))
     schema = "shard long, keys binary, ids binary, shared binary"
     dealt = map_batches(items.select("id", "keys"), partial(_deal, shards=shards), schema, batch_bytes=2**22)
-    return map_groups(dealt, "shard", _keep_shared, "key long, id long")
-
-
-def link_within_lists(postings: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The components that arise if every two items with a common ``key`` are put to ``confirm``.
-
-    ``confirm`` gets distinct pairs ``a`` < ``b`` and returns those that are linked. The result is that of
-    :func:`connected_components` and is exact, though few pairs are ever made. In each pass a few pivots leave every
-    list and are compared with those of its items that are not yet in their component. A list whose remaining items
-    are all in one component is skipped from then on. Pivots come from the smallest components, so a great crowd of
-    near copies costs one comparison per item, plus one for each outsider that shares a list with it.
-    """
-    waiting = postings.selectExpr("key", "id", "id AS component", "0L AS others")
-    components = waiting.select("id", "component").limit(0)
-    for count in chain(FIRST_PIVOTS, repeat(MOST_PIVOTS)):
-        chosen = first_per_group(waiting, ["key"], ["others", "id"], count)
-        pivots = stored(chosen.groupBy("key").agg(F.collect_list(F.struct("id", "component")).alias("pivots")))
-        facing = lookup_join(waiting, pivots, ["key"])
-        spent = [waiting, pivots, components]
-        components = connected_components(confirm(_pairs_with_pivots(facing)).select("a", "b").union(components))
-        waiting = _unsettled(facing.where("NOT array_contains(pivots.id, id)").select("key", "id"), components)
-        discard(*spent)
-        if waiting is None:
-            return components
-
-
-def with_both_sides(pairs: DataFrame, items: DataFrame, value: str) -> DataFrame:
-    """Pairs ``a`` and ``b`` with the ``value`` of either item, as ``left`` and ``right``. Either may be a hot key."""
-    with_left = lookup_join(pairs, items.selectExpr("id AS a", f"{value} AS left"), ["a"])
-    return lookup_join(with_left, items.selectExpr("id AS b", f"{value} AS right"), ["b"], hot_in=pairs)
-
-
-def _pairs_with_pivots(facing: DataFrame) -> DataFrame:
-    """Merge the pivots of all lists of an item first, as two similar items meet in many lists."""
-    strangers = facing.selectExpr("id", "filter(pivots, pivot -> pivot.component != component).id AS strangers")
-    merged = strangers.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("strangers"))).alias("strangers"))
-    pairs = merged.select("id", F.explode("strangers").alias("pivot"))
-    return pairs.selectExpr("least(id, pivot) AS a", "greatest(id, pivot) AS b").distinct()
-
-
-def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame | None:
-    """The postings of the lists that still span several components, each with the size of its own; None if none do."""
-    placed = stored(
-        postings.join(components, "id", "left").selectExpr("key", "id", "coalesce(component, id) AS component")
-    )
-    spans = placed.groupBy("key").agg(F.expr("min(component) != max(component) AS is_open"))
-    open_lists, found = stored_with(spans.where("is_open").select("key"))
-    waiting = None
-    if found["rows"]:
-        sizes = components.groupBy("component").agg(F.count("*").alias("others"))
-        sized = lookup_join(lookup_join(placed, open_lists, ["key"]), sizes, ["component"], "left", hot_in=placed)
-        waiting = stored(sized.fillna({"others": 0}))
-    discard(placed, open_lists)
-    return waiting
+    shared = stored(map_groups(dealt, "shard", _keep_shared, "key long, id long"))
+    totals = stored(shared.groupBy("key").agg(F.count("*").alias("length"), F.min("id").alias("home")))
+    shortest_first = F.sort_array(F.collect_set(F.struct("length", "key", "home"))).alias("lists")
+    listed = shared.join(totals, "key").groupBy("id").agg(shortest_first).where(F.size("lists") > skipped)
+    lists = stored(listed.withColumn("lists", F.slice("lists", 1, F.size("lists") - skipped)))
+    discard(shared, totals)
+    return lists
 
 
 def _deal(batch: pa.RecordBatch, shards: int) -> Columns:
@@ -96,15 +43,22 @@ def _deal(batch: pa.RecordBatch, shards: int) -> Columns:
     keys, ids, shared, firsts = _sorted_by_key(keys, ids, np.zeros(len(keys), bool))
     is_witness = np.zeros(len(keys), bool)
     is_witness[firsts] = True
-    sent = is_witness | shared
-    homes = np.where(is_witness, keys, mix(ids.view(np.uint64)))[sent] % shards
+    spread = _without_repeats(keys, ids, shared & ~is_witness)
+    sent = np.concatenate([firsts, spread])
+    homes = (np.concatenate([keys[firsts], mix(ids[spread].view(np.uint64))]) >> 32) * shards >> 32
     return parcels(homes, keys=keys[sent], ids=ids[sent], shared=shared[sent])
 
 
 def _keep_shared(shard: pa.Table) -> Columns:
     columns = (unpack(shard[name], kind)[0] for name, kind in (("keys", np.int64), ("ids", np.int64), ("shared", bool)))
     keys, ids, shared, _ = _sorted_by_key(*columns)
-    return {"key": keys[shared], "id": ids[shared]}
+    kept = _without_repeats(keys, ids, shared)
+    return {"key": keys[kept], "id": ids[kept]}
+
+
+def _without_repeats(keys: np.ndarray, ids: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    flagged = np.flatnonzero(flags)
+    return flagged[factorize(keys[flagged].view(np.uint64) + mix(ids[flagged].view(np.uint64)))[0]]
 
 
 def _sorted_by_key(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:

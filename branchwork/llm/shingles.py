@@ -1,10 +1,9 @@
-"""Shingle sets of many sequences at once, their MinHash signatures and their exact Jaccard similarity.
+"""Shingle sets of many sequences at once, and their MinHash signatures.
 
 A shingle is known by its 64-bit hash. Sets are only ever compared two at a time, where a clash is negligible.
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -55,15 +54,3 @@ class Shingles:
 def coordinate_seeds(coordinates: int) -> np.ndarray:
     """Fixed odd numbers. Multiplying by one of them permutes the hashes."""
     return mix(np.arange(1, coordinates + 1, dtype=np.uint64) * GOLDEN) | 1
-
-
-def are_similar(left: Shingles, right: Shingles, threshold: float) -> np.ndarray:
-    """For each pair of sets, whether their Jaccard similarity reaches the threshold, decided in whole numbers."""
-    common = np.empty(len(left.offsets) - 1, np.int64)
-    for pair, (ours, theirs) in enumerate(zip(pairwise(left.offsets.tolist()), pairwise(right.offsets.tolist()))):
-        both = np.concatenate([left.hashes[slice(*ours)], right.hashes[slice(*theirs)]])
-        both.sort()
-        common[pair] = np.count_nonzero(both[1:] == both[:-1])
-    union = np.diff(left.offsets) + np.diff(right.offsets) - common
-    least = Fraction(threshold).limit_denominator(10**6)
-    return (common * least.denominator >= union * least.numerator) & (union > 0)

@@ -15,14 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from branchwork.llm.arrays import pack, run_offsets
+from branchwork.operators.frames import broadcast_limit
 from branchwork.sources.folders import materialize, materialize_and_measure
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 # Batches this small keep the arrays that are made of them in the processor's cache.
-BATCH_BYTES = 2**18
+BATCH_BYTES = 2**17
 _BYTES_PER_ROW = 64
 
+MOST_BROADCAST_BYTES = 2**24
+
 # A stored result is all that later jobs read, so the shuffles behind it can go as soon as it is written.
 _STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -43,6 +46,16 @@ def stored_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     return written, {name: value or 0 for name, value in measured.items()}
 
 
+def join_notes(documents: DataFrame, notes: DataFrame, on: str, how: str) -> DataFrame:
+    """Join documents with ``notes``, at most one row for each. The notes are stored and measured, written out as text.
+
+    If they are within ``MOST_BROADCAST_BYTES`` they are broadcast, which spares the texts a shuffle.
+    """
+    notes, found = stored_with(notes, size=F.sum(F.length(F.struct("*").cast("string")) + _BYTES_PER_ROW))
+    are_few = found["size"] <= MOST_BROADCAST_BYTES and broadcast_limit(notes) > 0
+    return documents.join(F.broadcast(notes) if are_few else notes, on, how)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[..., Columns], schema: str, *, model: object = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -57,7 +70,7 @@ def map_batches(
         models = () if shared is None else (pickle.loads(shared.value),)
         for batch in batches:
             for part in split(batch, batch_bytes):
-                yield from _table(work(part, *models), fields).to_batches()
+                yield from _apply(work, fields, part, *models).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -65,7 +78,7 @@ def map_batches(
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group, whose size the caller has bounded, into the columns of ``schema``."""
     fields = _arrow_schema(schema)
-    return rows.groupBy(key).applyInArrow(lambda group: _table(work(group), fields), schema)
+    return rows.groupBy(key).applyInArrow(lambda group: _apply(work, fields, group), schema)
 
 
 def map_cogroups(
@@ -74,7 +87,7 @@ def map_cogroups(
     """Like :func:`map_groups`, for the groups of two tables that have the same key."""
     fields = _arrow_schema(schema)
     both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda ours, theirs: _table(work(ours, theirs), fields), schema)
+    return both.applyInArrow(lambda ours, theirs: _apply(work, fields, ours, theirs), schema)
 
 
 def split(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -110,8 +123,10 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _table(columns: Columns, fields: pa.Schema) -> pa.Table:
-    return pa.Table.from_pydict(dict(columns), schema=fields)
+def _apply(work: Callable[..., Columns], fields: pa.Schema, *inputs: object) -> pa.Table:
+    # Once a block this large has been freed, the C allocator reuses freed memory instead of mapping every array anew.
+    np.empty(24 * 2**20, np.uint8)
+    return pa.Table.from_pydict(dict(work(*inputs)), schema=fields)
 
 
 @contextmanager
