@@ -3,7 +3,8 @@
 No task can index the corpus, so it is dealt out by content. The *anchor* of a window is the least hash of the shorter
 strings within it, and neighbouring windows with one anchor form a *piece*. Equal windows have equal anchors, so they meet
 in one shard, where a Burrows-Wheeler transform tells which windows are equal. Hashes thus only route the bytes, and a
-piece whose anchor occurs nowhere else need not travel at all.
+piece whose anchor occurs nowhere else need not travel at all. Anchors and pieces are counted before they are shuffled,
+and are joined only as stored tables, whose hot keys adaptive execution splits.
 """
 
 from functools import partial
@@ -16,16 +17,16 @@ from pyspark.sql import functions as F
 from branchwork.llm import arrays
 from branchwork.llm.burrows_wheeler import repeated_windows
 from branchwork.llm.corpus import one_row_per_id
-from branchwork.llm.tasks import Columns, map_batches, map_groups, stored, stored_with
+from branchwork.llm.tasks import Columns, join_notes, map_batches, map_groups, stored, stored_with
 from branchwork.llm.texts import Texts
 from branchwork.operators.frames import shuffle_partitions
-from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import discard
 
 SHARD_BYTES = 2**19
 
-# A crowded anchor's windows are dealt again by anchors that are chosen among this many times fewer, longer strings.
-_NARROWING = 6
+# An anchor is crowded if it would fill so many shards. Its windows are then dealt again, by anchors that are chosen
+# among so many times fewer, longer strings.
+_CROWDED, _NARROWING = 4, 6
 
 
 def remove_repeated_passages(documents: DataFrame, min_length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -48,13 +49,13 @@ def remove_repeated_passages(documents: DataFrame, min_length: int = 400, shard_
     listed = map_batches(texts, partial(_list_anchors, length=min_length, choices=choices), "id long, anchor long, n long")
     anchors = stored(listed)
     shared = stored(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
-    wanted = lookup_join(anchors, shared, ["anchor"]).groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     suspects = texts.join(wanted, "id").withColumn("copies", F.lit(1))
     repeats = _repeats(suspects, min_length, choices, shard_bytes)
-    discard(anchors, shared)
 
     per_text = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = texts.join(per_text, "id", "left").select("id", "text", "spans.start", "spans.end")
+    marked = join_notes(texts, per_text, "id", "left").select("id", "text", "spans.start", "spans.end")
+    discard(anchors, shared, repeats)
     schema = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
     return map_batches(marked, _cut_out, schema, batch_bytes=2**20)
 
@@ -75,11 +76,11 @@ def _repeats(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> D
     counted = pieces.groupBy("anchor", F.col("digest").alias("id"), "text").agg(copies)
     distinct, total = stored_with(counted.withColumn("size", F.length("text")), size=F.sum("size"))
 
-    loads = distinct.groupBy("anchor").agg((F.sum("size") > shard_bytes).alias("is_crowded"))
+    loads = distinct.groupBy("anchor").agg((F.sum("size") > _CROWDED * shard_bytes).alias("is_crowded"))
     crowded, crowds = stored_with(loads.where(F.col("is_crowded") & F.lit(choices > 1)))
     calm, found = distinct, []
     if crowds["rows"]:
-        marked = lookup_join(distinct, crowded, ["anchor"], "left")
+        marked = distinct.join(crowded, "anchor", "left")
         calm, busy = marked.where("is_crowded IS NULL"), marked.where("is_crowded").select("id", "text", "copies")
         found.append(_repeats(busy, length, max(1, choices // _NARROWING), shard_bytes))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total["size"] // shard_bytes + 1)).alias("shard")
@@ -88,7 +89,7 @@ def _repeats(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> D
     found.append(stored(searched))
 
     in_pieces = (found[0] if len(found) == 1 else found[0].union(found[1])).withColumnRenamed("id", "digest")
-    placed = lookup_join(pieces.select("id", "offset", "digest"), in_pieces, ["digest"])
+    placed = pieces.select("id", "offset", "digest").join(in_pieces, "digest")
     repeats = stored(placed.selectExpr("id", "offset + start AS start", "offset + end AS end"))
     discard(pieces, distinct, crowded, *found)
     return repeats
