@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from branchwork.llm.corpus import all_columns, one_row_per_id, read_corpus_table, tokenizer_file
 from branchwork.llm.decontamination import find_contamination
 from branchwork.llm.encoding import token_pieces
-from branchwork.llm.lines import repeated_lines, without_lines
+from branchwork.llm.lines import deduplicate_lines
 from branchwork.llm.near_duplicates import near_duplicates
 from branchwork.llm.neighbours import score_quality
 from branchwork.llm.packing import pack_pieces
 from branchwork.llm.queries import LEAST_QUALITY, TRAINING_TOKENIZER, quality_examples
-from branchwork.llm.tasks import stored
+from branchwork.llm.tasks import join_notes, stored
 from branchwork.sources.folders import discard
 
 
@@ -29,16 +29,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each set of similar lines, and correct ``n_chars``. A document that loses all its words goes."""
-    docs = one_row_per_id(docs)
-    marked = docs.select("doc_id", F.struct("*").alias("row")).join(repeated_lines(docs), "doc_id", "left")
-    untouched = F.col("removed_lines").isNull()
-    worded_lines = F.size(F.filter(F.split("row.text", "\n"), lambda line: line.rlike(r"\S")))
-    remaining = marked.where(untouched | (F.size("removed_lines") < worded_lines))
-    cleaned = remaining.withColumn("text", without_lines(F.col("row.text"), F.col("removed_lines")))
-    row = F.col("row").withField("text", F.col("text"))
+    untouched = F.size("removed_lines") == 0
+    cleaned = deduplicate_lines(docs).where(untouched | F.col("text").rlike(r"\S"))
+    row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(recounted))
+        row = row.withField("n_chars", F.when(untouched, F.col("original.n_chars")).otherwise(recounted))
     return cleaned.select(row.alias("row")).select("row.*")
 
 
@@ -80,5 +76,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are stored first, so that Spark knows their size and can spare the texts a shuffle if they are few."""
-    return docs.join(stored(rejected.select("doc_id")), "doc_id", "left_anti").select(*all_columns(docs))
+    return join_notes(docs, rejected.select("doc_id"), "doc_id", "left_anti").select(*all_columns(docs))
