@@ -58,4 +58,6 @@ def _saddle_point_moments(customers: np.ndarray, rates: np.ndarray, discount: fl
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     others = -rates * np.expm1(-discount * np.log1p(odds)) / discount
     spread = elsewhere * (1 + at_first) + at_first * (1 + odds)
-    return 1 + others, np.maximum(others - elsewhere**2 / spread, 0)
+    skew = elsewhere * ((1 + at_first) ** 2 + at_first * (1 + odds)) + at_first * (1 + odds) * (1 + 2 * odds)
+    second_order = elsewhere * (skew / spread - 1 - at_first) / (2 * spread)
+    return 1 + others + second_order, np.maximum(others - elsewhere**2 / spread, 0)
