@@ -2,10 +2,14 @@
 
 PERIODS_PER_YEAR = 12
 
-IS_REGULAR_PERIOD = f"periodo % 100 BETWEEN 1 AND {PERIODS_PER_YEAR}"
+# Counts periods across year ends, in the order of their ids. An id that no calendar has, such as 202113, is counted with
+# the last proper one before it.
+PERIOD_INDEX = f"floor(periodo / 100) * {PERIODS_PER_YEAR} + least(pmod(periodo, 100), {PERIODS_PER_YEAR})"
 
-# Counts periods across year ends.
-PERIOD_INDEX = f"periodo div 100 * {PERIODS_PER_YEAR} + periodo % 100"
+
+def period_index(period: int) -> int:
+    year, number = divmod(period, 100)
+    return year * PERIODS_PER_YEAR + min(number, PERIODS_PER_YEAR)
 
 
 def next_period(period: int) -> int:

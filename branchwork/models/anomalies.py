@@ -1,5 +1,7 @@
 """Earners whose commissions are out of line with their rank, their downline and the sales that they were paid on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,84 +9,122 @@ from branchwork.functions.members import IS_PLACED, is_leader
 from branchwork.functions.money import total
 from branchwork.models.fitting import fit_estimate
 from branchwork.operators.ledger import distinct_payments
-from branchwork.operators.members import latest_period
 from branchwork.operators.ranking import with_standing
 from branchwork.operators.rebuilds import live_members
 from branchwork.operators.skew import lookup_join
-from branchwork.operators.tree import Tree, totals_below
+from branchwork.operators.tree import Tree, sums_below, totals_below
+from branchwork.session import in_parallel
 from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.folders import materialize, materialize_and_measure
+from branchwork.sources.folders import discard, materialize
 from branchwork.sources.tables import HISTORY, LEDGER, PERFORMANCE
 
-_UNBACKED_SHARE = "unbacked_payments / payments"
-
-# The model explains the size of the average payment. Rates fall with distance, hence the downline's size.
-LABEL = "ln(paid / payments)"
+# The model explains all that an earner receives in a period, by nothing that an overpayment would also inflate.
+LABEL = "log1p(paid)"
+_LEADS = f"if({is_leader('nivel_ant')}, 1, 0)"
 FEATURES = (
-    f"if({is_leader('nivel_ant')}, 1, 0)",
+    "1",
+    _LEADS,
     "log1p(greatest(nivel_ant, 0))",
     "if(downline_size IS NULL, 1, 0)",
     "log1p(coalesce(downline_size, 0))",
-    "ln(payments)",
-    "1 / payments",
-    f"(1 - {_UNBACKED_SHARE}) * log1p(backing_points / greatest(payments - unbacked_payments, 1))",
-    _UNBACKED_SHARE,
+    "if(downline_points > 0, 0, 1)",
+    "if(downline_points > 0, 0, log1p(coalesce(downline_size, 0)))",
+    "log1p(downline_points)",
+    f"{_LEADS} * log1p(downline_points)",
+    "if(reversed > 0, 1, 0)",
 )
 
 # The span from the 5th to the 95th percentile of a normal distribution, in standard deviations.
 CENTRAL_SPAN = 3.29
-# Amounts within about 10% of the expected one never count as more than one deviation.
-SMALLEST_DEVIATION = 0.1
+# Amounts within about 30% of the expected one never count as more than one deviation.
+SMALLEST_DEVIATION = 0.25
 
 
 def commission_anomalies(spark: SparkSession, source: Source) -> DataFrame:
-    """What each earner was paid per period beside what was to be expected, ranked within the period for review.
+    """What each earner was paid in each period beside what was to be expected, ranked within the period for review.
 
-    ``anomaly_score`` is the distance between the two on a logarithmic scale, in robust standard deviations among
-    similar earners, and positive for overpayments. ``place`` 1 is the most unusual either way. Reversals are left out,
-    so that they can't hide an overpayment, and so are periods that the sales history hasn't reached yet.
+    Three things are measured on a logarithmic scale, in robust standard deviations among their like. ``total_score`` is
+    how far the period's total lies above or below what rank, downline and downline sales lead one to expect.
+    ``payment_score`` is how far the most outsized payment exceeds the usual share of its seller's sale, and
+    ``repeat_score`` how much the total is inflated by payments made more than once. ``anomaly_score`` is the strongest of
+    them, and ``place`` 1 the most unusual. Reversals are shown as ``reversed``, and can't hide an overpayment.
     """
-    earnings, known = materialize_and_measure(_earnings(spark, source), rows=F.count("*"))
-    estimate = fit_estimate(earnings, FEATURES, LABEL) if known["rows"] > len(FEATURES) else F.expr(LABEL)
-    fitted = earnings.withColumn("estimate", estimate).selectExpr(
-        "*",
-        f"{LABEL} - estimate AS residual",
-        "struct(least(floor(log2(payments)), 6) AS volume, unbacked_payments > 0 AS has_unbacked) AS peers",
-    )
-    usual = fitted.groupBy("peers").agg(F.percentile_approx("residual", [0.05, 0.5, 0.95]).alias("usual"))
-    deviation = f"greatest((usual[2] - usual[0]) / {CENTRAL_SPAN}, {SMALLEST_DEVIATION})"
-    scored = lookup_join(fitted, usual, ["peers"]).selectExpr(
-        *earnings.columns,
-        "payments * exp(estimate + usual[1]) AS expected",
-        f"(residual - usual[1]) / {deviation} AS anomaly_score",
-        "abs(anomaly_score) AS strangeness",
-    )
-    ranked = with_standing(materialize(scored), ["periodo"], "strangeness")
-    return ranked.select(*earnings.columns, "expected", "anomaly_score", "place")
-
-
-def _earnings(spark: SparkSession, source: Source) -> DataFrame:
-    """Per earner and period: the payments, the points sold behind them, and the earner's live rank and downline."""
-    history = read_table(spark, source, HISTORY)
-    sold = (
-        history.where("puntos > 0")
+    sales = materialize(
+        read_table(spark, source, HISTORY)
+        .where("puntos > 0")
         .distinct()
-        .groupBy(F.expr("clave AS fuente"), "periodo")
-        .agg(total("puntos").alias("points"))
+        .groupBy("clave", "periodo")
+        .agg(F.expr("double(sum(puntos)) AS points"))
+    )
+    payments, (earners, volumes) = in_parallel(
+        spark,
+        partial(_judged_payments, read_table(spark, source, LEDGER), sales),
+        partial(_downlines, live_members(read_table(spark, source, PERFORMANCE)), sales),
     )
-    ledger = read_table(spark, source, LEDGER).where("destino IS NOT NULL AND importe > 0")
-    payments = distinct_payments(ledger.where(F.col("periodo") <= latest_period(history).scalar()))
-    members = live_members(read_table(spark, source, PERFORMANCE))
-    earners = members.join(totals_below(Tree(members.where(IS_PLACED))), "clave", "left")
-    return (
-        lookup_join(payments, sold, ["fuente", "periodo"], "left", hot_in=ledger)
-        .groupBy("destino", "periodo")
+    earnings = materialize(
+        payments.groupBy("destino", "periodo")
         .agg(
-            F.expr("count(*) AS payments"),
-            F.expr("count_if(points IS NULL) AS unbacked_payments"),
-            total("importe").alias("paid"),
-            F.expr("max(importe) AS largest_payment"),
-            total("points").alias("backing_points"),
+            F.expr("sum(if(importe > 0, copies, 0)) AS payments"),
+            total("amount", where="importe > 0").alias("paid"),
+            total("-amount", where="importe < 0").alias("reversed"),
+            F.expr("max(if(importe > 0, importe, NULL)) AS largest_payment"),
+            F.expr("greatest(max(payment_score), 0) AS payment_score"),
+            F.expr("double(sum(if(importe > 0, importe, NULL))) AS paid_once"),
         )
-        .join(earners.selectExpr("clave AS destino", "nivel_ant", "downline_size"), "destino", "left")
+        .join(earners, "destino", "left")
+        .join(volumes, ["destino", "periodo"], "left")
+        .withColumn("downline_points", F.expr("greatest(round(downline_points, 2), 0)"))
     )
+    fitted = earnings.withColumn("estimate", fit_estimate(earnings.where("paid > 0"), FEATURES, LABEL))
+    peers = f"periodo, {_LEADS} AS leads, downline_size IS NULL AS is_unplaced"
+    scored = _standardized(fitted, f"if(paid > 0, {LABEL} - estimate, NULL)", peers, "total_score").selectExpr(
+        *("destino", "periodo", "payments", "paid", "reversed", "largest_payment"),
+        *("nivel_ant", "downline_size", "downline_points"),
+        "greatest(expm1(estimate + coalesce(usual[1], 0)), 0) AS expected",
+        "total_score",
+        "payment_score",
+        f"coalesce(ln(double(paid) / paid_once), 0) / {SMALLEST_DEVIATION} AS repeat_score",
+        "greatest(abs(total_score), payment_score, repeat_score) AS strangeness",
+        "if(strangeness = -total_score, total_score, strangeness) AS anomaly_score",
+        "struct(periodo) AS period_or_none",
+    )
+    scored = materialize(scored)
+    discard(sales, earnings)
+    return with_standing(scored, ["period_or_none"], "strangeness").drop("period_or_none", "strangeness")
+
+
+def _judged_payments(ledger: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each distinct amount that an earner got on a seller under a code, with its ``copies`` and ``payment_score``.
+
+    A payment is held against the seller's sale of that period. Where the history has none, as in the open period, it is
+    held against the seller's usual sale, and failing that against the other amounts of its code.
+    """
+    ledger = ledger.where("destino IS NOT NULL")
+    amounts = (
+        distinct_payments(ledger)
+        .groupBy("destino", "periodo", "fuente", F.expr("upper(codigo) AS code"), "importe")
+        .agg(F.expr("count(*) AS copies"), F.expr("sum(importe) AS amount"))
+    )
+    backed = lookup_join(amounts, sales.toDF("fuente", "periodo", "points"), ["fuente", "periodo"], "left", ledger)
+    usual = materialize(sales.groupBy(F.expr("clave AS fuente")).agg(F.expr("avg(points) AS usual_points")))
+    based = materialize(lookup_join(backed, usual, ["fuente"], "left", hot_in=ledger))
+    share = "if(importe > 0, ln(double(importe) / coalesce(points, usual_points, 1)), NULL)"
+    peers = "code, points IS NULL AS is_unbacked, usual_points IS NULL AS is_unknown"
+    return _standardized(based, share, peers, "payment_score")
+
+
+def _downlines(members: DataFrame, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each earner's live rank and downline size, and the points that this downline sold in each period."""
+    tree = Tree(members.where(IS_PLACED))
+    earners = members.join(totals_below(tree), "clave", "left")
+    volumes = sums_below(tree, tree.owners, sales.toDF("child", "periodo", "downline_points"), by=["periodo"])
+    return earners.selectExpr("clave AS destino", "nivel_ant", "downline_size"), volumes.withColumnRenamed("owner", "destino")
+
+
+def _standardized(rows: DataFrame, value: str, peers: str, name: str) -> DataFrame:
+    """Add how many deviations ``value`` lies from the median of its ``peers``, 0 for null, and their ``usual`` range."""
+    rows = rows.selectExpr("*", f"{value} AS measured", f"struct({peers}) AS peers")
+    usual = materialize(rows.groupBy("peers").agg(F.percentile_approx("measured", [0.05, 0.5, 0.95]).alias("usual")))
+    # Overpayments widen only the upper half, so the narrower half tells the spread.
+    deviation = f"greatest(2 * least(usual[1] - usual[0], usual[2] - usual[1]) / {CENTRAL_SPAN}, {SMALLEST_DEVIATION})"
+    return lookup_join(rows, usual, ["peers"]).selectExpr("*", f"coalesce((measured - usual[1]) / {deviation}, 0) AS {name}")

@@ -3,16 +3,18 @@
 Features, labels and weights are SQL expressions over the examples, and must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The penalty on coefficients weighs as much as this many examples, so it steadies small fits and fades in large ones.
 PRIOR_EXAMPLES = 15
+RIDGE = 1.0
+REWEIGHTINGS = 2
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -28,20 +30,30 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str,
         return F.lit((positives + 1) / (count + 2))
     training = examples.select(feature_vector(features), F.expr(f"double({outcome}) AS label"))
     model = LogisticRegression(regParam=PRIOR_EXAMPLES / count, family="binomial", tol=1e-4).fit(training)
-    return F.expr(f"1 / (1 + exp(-({_linear_form(model, features)})))")
+    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {_linear_form(model.coefficients.toArray(), features)})))")
 
 
 def fit_estimate(
-    examples: DataFrame, features: Sequence[str], label: str, weight: str = "1", intercept: bool = True
+    examples: DataFrame, features: Sequence[str], label: str, weight: str = "1", outlier: float = 1.0
 ) -> Column:
-    """The estimate of ``label`` by weighted least squares, which takes one pass over the examples."""
-    training = examples.select(
-        feature_vector(features), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
-    )
-    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight", fitIntercept=intercept).fit(training)
-    return F.expr(_linear_form(model, features))
+    """The estimate of ``label`` by ridge regression, under a Huber loss that turns linear at residuals of ``outlier``.
 
-
-def _linear_form(model, features: Sequence[str]) -> str:
-    terms = (f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients.toArray(), features))
-    return " + ".join([f"{model.intercept!r}D", *terms])
+    Each reweighting sums the normal equations in one pass. The penalty draws the estimate towards 0, which it is
+    without examples, so the same method serves any number of them. For an intercept, give the feature ``1``.
+    """
+    size, estimate = len(features), "0D"
+    values = [f"double({value}) AS x{number}" for number, value in enumerate([*features, label])]
+    for reweighting in range(REWEIGHTINGS + 1):
+        damping = f"{outlier}D / greatest(abs({label} - ({estimate})), {outlier}D)" if reweighting else "1D"
+        weighted = examples.selectExpr(*values, f"({weight}) * {damping} AS weight")
+        rows = f"posexplode(array({', '.join(f'weight * x{row}' for row in range(size))})) AS (row, factor)"
+        products = (F.expr(f"sum(factor * x{column})") for column in range(size + 1))
+        moments = np.zeros((size, size + 1))
+        for row, *sums in weighted.selectExpr("*", rows).groupBy("row").agg(*products).collect():
+            moments[row] = sums
+        estimate = _linear_form(np.linalg.solve(moments[:, :-1] + RIDGE * np.eye(size), moments[:, -1]), features)
+    return F.expr(estimate)
+
+
+def _linear_form(coefficients: Iterable[float], features: Sequence[str]) -> str:
+    return " + ".join(f"{float(weight)!r}D * ({feature})" for weight, feature in zip(coefficients, features))

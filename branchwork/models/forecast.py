@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwork.functions.money import total
-from branchwork.functions.periods import IS_REGULAR_PERIOD, PERIOD_INDEX, next_period
+from branchwork.functions.periods import PERIOD_INDEX, next_period, period_index
 from branchwork.models.fitting import fit_estimate
 from branchwork.sources.calendar import CUTOFF_PERIOD
 from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.folders import materialize_and_measure
+from branchwork.sources.folders import materialize
 from branchwork.sources.tables import HISTORY
 
 AVERAGED_PERIODS = (1, 3, 6, 12)
@@ -16,33 +16,27 @@ FEATURES = [f"{name} / scale" for name in (*(f"mean_{n}" for n in AVERAGED_PERIO
 
 # A rough size of one sale in points, which keeps the scale of a group that sold nothing away from zero.
 NOMINAL_SALE = 100
-# Training outcomes are limited to this multiple of the scale, so that one mistyped sale can't bend the model.
-LARGEST_OUTCOME = 5
-FEWEST_EXAMPLES = 50
+# An error beyond this share of the scale counts by its size and not its square, so one mistyped sale bends nothing.
+LARGE_ERROR = 0.25
 
 
 def forecast_group_sales(spark: SparkSession, source: Source, cutoff: int = CUTOFF_PERIOD) -> DataFrame:
     """The points that each group of the cut-off period is expected to sell in the next, beside what it did sell.
 
-    The model learns how to blend short and long averages. Each group is measured against its own scale and weighted
-    by its number of sales, so that one model serves groups of any size. It sees no row after the cut-off.
+    The model learns from short and long averages how the next period departs from the mean of the last three. Each group
+    is measured against its own scale and weighted by its number of sales, so that one model serves groups of any size.
+    It sees every row up to the cut-off, and none after it.
     """
-    history = read_table(spark, source, HISTORY).where(f"grupo IS NOT NULL AND {IS_REGULAR_PERIOD}").distinct()
-    sold = history.groupBy("grupo", "periodo").agg(total("puntos").alias("points"), F.expr("count(*) AS sales"))
+    history = read_table(spark, source, HISTORY).where(f"grupo IS NOT NULL AND periodo <= {next_period(cutoff)}")
+    totals = (total("puntos").alias("points"), F.expr("count(*) AS sales"))
+    sold = materialize(history.distinct().groupBy("grupo", "periodo").agg(*totals))
     actual = sold.where(f"periodo = {next_period(cutoff)}").selectExpr("grupo", "points AS actual_points")
-    is_example = f"periodo < {cutoff:d}"
-    outcome = f"greatest(-{LARGEST_OUTCOME}, least({LARGEST_OUTCOME}, next_points / scale))"
-    records, known = materialize_and_measure(
-        _track_records(sold.where(f"periodo <= {cutoff:d}")),
-        examples=F.expr(f"count_if({is_example})"),
-        variance=F.expr(f"var_pop(if({is_example}, {outcome}, NULL))"),
-    )
-    if known["examples"] >= FEWEST_EXAMPLES and known["variance"]:
-        forecast = fit_estimate(records.where(is_example), FEATURES, outcome, "sales", intercept=False) * F.col("scale")
-    else:
-        forecast = F.col("mean_3")
+    records = materialize(_track_records(sold.where(f"periodo <= {cutoff:d}")))
+    is_example = f"tick < {period_index(cutoff)}"
+    departure = fit_estimate(records.where(is_example), FEATURES, "(next_points - mean_3) / scale", "sales", LARGE_ERROR)
+    forecast = F.col("mean_3") + departure * F.col("scale")
     return (
-        records.where(f"periodo = {cutoff:d}")
+        records.where(f"NOT {is_example}")
         .withColumn("forecast_points", forecast)
         .join(actual, "grupo", "left")
         .selectExpr("grupo", "points AS last_points", "coalesce(actual_points, 0) AS actual_points", "forecast_points")
@@ -60,8 +54,10 @@ def _track_records(sold: DataFrame) -> DataFrame:
         return f"{trailing(value, periods)} / least({periods}, tick - min(tick) OVER ({in_order}) + 1)"
 
     year = max(AVERAGED_PERIODS)
-    return sold.selectExpr("*", f"{PERIOD_INDEX} AS tick", "double(points) AS volume").selectExpr(
-        *sold.columns,
+    by_tick = sold.groupBy("grupo", F.expr(f"{PERIOD_INDEX} AS tick"))
+    ticked = by_tick.agg(total("points").alias("points"), F.expr("sum(sales) AS sales"))
+    return ticked.selectExpr("*", "double(points) AS volume").selectExpr(
+        *ticked.columns,
         *(f"{mean('volume', periods)} AS mean_{periods}" for periods in AVERAGED_PERIODS),
         f"sales * {trailing('volume', year)} / {trailing('sales', year)} AS at_usual_size",
         f"{mean('abs(volume)', year)} + {NOMINAL_SALE} * sales AS scale",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwork.functions.periods import IS_REGULAR_PERIOD, PERIOD_INDEX, next_period
+from branchwork.functions.periods import PERIOD_INDEX, next_period, period_index
 from branchwork.models.fitting import fit_probability
 from branchwork.sources.calendar import CUTOFF_PERIOD
 from branchwork.sources.catalog import Source, read_table
@@ -28,15 +28,15 @@ def predict_lapse(spark: SparkSession, source: Source, cutoff: int = CUTOFF_PERI
     """
     sales = read_table(spark, source, HISTORY).where("puntos > 0")
     still_selling = sales.where(f"periodo = {next_period(cutoff)}").selectExpr("clave", "false AS lapsed").distinct()
-    is_example = f"periodo < {cutoff:d}"
+    is_example = f"tick < {period_index(cutoff)}"
     records, known = materialize_and_measure(
-        _track_records(sales.where(f"periodo <= {cutoff:d} AND {IS_REGULAR_PERIOD}")),
+        _track_records(sales.where(f"periodo <= {cutoff:d}")),
         count=F.expr(f"count_if({is_example})"),
         positives=F.expr(f"count_if({is_example} AND then_lapsed)"),
     )
     probability = fit_probability(records.where(is_example), FEATURES, "then_lapsed", **known)
     return (
-        records.where(f"periodo = {cutoff:d}")
+        records.where(f"NOT {is_example}")
         .join(still_selling, "clave", "left")
         .select("clave", F.expr("coalesce(lapsed, true) AS lapsed"), probability.alias("lapse_probability"))
     )
@@ -46,12 +46,11 @@ def _track_records(sales: DataFrame) -> DataFrame:
     """One row per member and period sold in: their record up to then, and whether they ``then_lapsed``."""
     so_far = "PARTITION BY clave ORDER BY tick"
     return (
-        sales.groupBy("clave", "periodo")
+        sales.groupBy("clave", F.expr(f"{PERIOD_INDEX} AS tick"))
         .agg(F.expr("ln(1 + max(puntos)) AS sale_size"))
-        .selectExpr("*", f"{PERIOD_INDEX} AS tick")
         .selectExpr(
             "clave",
-            "periodo",
+            "tick",
             "sale_size",
             f"avg(sale_size) OVER ({so_far}) AS usual_sale_size",
             f"count(*) OVER ({so_far}) AS periods_sold",

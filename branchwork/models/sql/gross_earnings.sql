@@ -1,4 +1,6 @@
-SELECT destino, periodo, count(*) AS payments, sum(importe)::DECIMAL(28, 2) AS paid
+SELECT destino, periodo, count(*) FILTER (importe > 0) AS payments,
+       coalesce(sum(importe) FILTER (importe > 0), 0)::DECIMAL(28, 2) AS paid,
+       coalesce(-sum(importe) FILTER (importe < 0), 0)::DECIMAL(28, 2) AS reversed
 FROM (SELECT DISTINCT * FROM comisiondetallenuevo)
-WHERE destino IS NOT NULL AND importe > 0 AND periodo <= (SELECT max(periodo) FROM app_ventahistorica)
+WHERE destino IS NOT NULL
 GROUP BY ALL

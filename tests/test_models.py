@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -33,12 +34,12 @@ def sample():
     return sample_folder("sf0.01")
 
 
-def altered_copy(source, folder, table, alter):
-    """A copy of the source in which ``alter`` has been applied to every row of one table."""
+def altered_copy(source, folder, table, alter=lambda row: None, added=()):
+    """A copy of the source in which ``alter`` has been applied to every row of one table, and rows are ``added``."""
     for other in TABLES:
         shutil.copyfile(f"{source}/{other.name}.parquet", folder / f"{other.name}.parquet")
     rows = pq.read_table(f"{source}/{table.name}.parquet").to_pylist()
-    write_rows(folder / f"{table.name}.parquet", table, [{**row, **(alter(row) or {})} for row in rows])
+    write_rows(folder / f"{table.name}.parquet", table, [*({**row, **(alter(row) or {})} for row in rows), *added])
     return str(folder)
 
 
@@ -85,6 +86,15 @@ def test_rows_after_the_cutoff_have_no_influence(spark, sample, tmp_path, model)
     assert estimates(model(spark, altered)) == pytest.approx(estimates(model(spark, sample)), rel=1e-9)
 
 
+@pytest.mark.parametrize("model", [predict_lapse, forecast_group_sales])
+def test_rows_of_a_period_that_the_calendar_lacks_count(spark, sample, tmp_path, model):
+    history = pq.read_table(f"{sample}/{HISTORY.name}.parquet").to_pylist()
+    sale = next(row for row in history if row["periodo"] == 202205 and row["grupo"] and (row["puntos"] or 0) > 0)
+    altered = altered_copy(sample, tmp_path, HISTORY, added=[{**sale, "periodo": 202113, "puntos": Decimal(90_000)}])
+    subject = sale["clave" if model is predict_lapse else "grupo"]
+    assert estimates(model(spark, altered))[subject] != pytest.approx(estimates(model(spark, sample))[subject], rel=1e-3)
+
+
 def test_own_outcome_has_no_influence_on_a_leaders_score(spark, sample, tmp_path):
     before = predict_leader_demotion(spark, sample)
     leader = min(row.clave for row in before.where("NOT demoted").collect())
@@ -115,8 +125,8 @@ def test_segments_are_settled_and_tighter_than_bands_of_points(spark, sample):
 
 
 def test_planted_overpayments_rank_near_the_top(spark, sample, tmp_path):
-    earnings = sorted(run_sql(sample, definition("gross_earnings"))[1])
-    planted = [earner for earner, period, _, paid in earnings if period == 202203 and paid > 10][::10]
+    earnings = sorted(row for row in run_sql(sample, definition("gross_earnings"))[1] if row[1])
+    planted = [earner for earner, period, _, paid, _ in earnings if period == 202203 and paid > 10][::10]
 
     def inflate(row):
         """Made up for the test: these earners are paid fifty times too much in one period."""
@@ -126,3 +136,25 @@ def test_planted_overpayments_rank_near_the_top(spark, sample, tmp_path):
     found = [row for row in ranked if row.periodo == 202203 and row.destino in planted]
     assert len(found) == len(planted) >= 10
     assert np.mean([row.anomaly_score > 3 and row.place <= len(planted) + 5 for row in found]) >= 0.9
+
+
+def test_repeats_one_outsized_amount_and_overpayments_in_the_open_period_rank_near_the_top(spark, sample, tmp_path):
+    """All three kinds of overpayment are made up for the test, each for the fifteen busiest earners of one period."""
+    ledger = [row for row in pq.read_table(f"{sample}/{LEDGER.name}.parquet").to_pylist() if (row["importe"] or 0) > 0]
+    by_payments = sorted(run_sql(sample, definition("gross_earnings"))[1], key=lambda row: (-row[2], row[0]))
+    periods = repeats, outsized, still_open = 202202, 202203, 202207
+    planted = {period: [row[0] for row in by_payments if row[1] == period][:15] for period in periods}
+
+    def payments(period):
+        rows = (row for row in ledger if row["periodo"] == period and row["registrado"] and row["fuente"])
+        return [row for row in rows if row["destino"] in planted[period]]
+
+    added = [
+        *({**row, "registrado": row["registrado"] + timedelta(seconds=n)} for row in payments(repeats) for n in range(20)),
+        *{row["destino"]: {**row, "importe": row["importe"] * 100} for row in payments(outsized)}.values(),
+        *({**row, "importe": row["importe"] * 50} for row in payments(still_open)),
+    ]
+    ranked = commission_anomalies(spark, altered_copy(sample, tmp_path, LEDGER, added=added)).collect()
+    for period, earners in planted.items():
+        found = [row for row in ranked if row.periodo == period and row.destino in earners]
+        assert sum(row.anomaly_score > 3 and row.place <= 20 for row in found) >= 14
