@@ -8,11 +8,16 @@ The rules hold for any intervals, nested or not, and are evaluated per child ins
 of the network below them, whereas a child has only a few members above it that can matter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.operators.intervals import split_at
 from branchwork.operators.tree import Tree
+from branchwork.sources.folders import materialize
+
+_COVER = "struct(owner AS id, low, high, owner_position AS position, owner_rank AS rank, owner_depth AS depth)"
 
 # Whether cover b is a head of cover a.
 _IS_HEAD = "b.id <> a.id AND b.rank >= a.rank AND b.position >= a.low AND b.position <= a.high"
@@ -24,14 +29,13 @@ def family_pairs(tree: Tree) -> DataFrame:
     return ranked_family_pairs(tree).select("owner", "child").union(unranked.select("owner", "child"))
 
 
-def ranked_family_pairs(tree: Tree, with_self: bool = False) -> DataFrame:
-    """The :func:`family_pairs` of the owners who have a rank, with the child's ``sales``. A child is in few of them.
+def ranked_family_pairs(tree: Tree, with_self: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """The :func:`family_pairs` of the owners who have a rank, with the child's columns ``carry``. A child is in few.
 
     ``with_self`` adds the owners who cover themselves and are covered by none of their heads.
     """
-    keeps_child = f"exists(covers, b -> {_IS_HEAD}) IS NOT TRUE"
-    owners = f"explode(filter(covers, a -> {keeps_child}).id) AS owner"
-    pairs = _decisive_covers(tree).selectExpr(owners, "child", "sales")
+    keepers = _covers_without_head(tree, f"exists(covers, b -> {_IS_HEAD}) IS NOT TRUE", carry)
+    pairs = keepers.selectExpr("a.id AS owner", "child", *carry)
     return pairs if with_self else pairs.where("owner <> child")
 
 
@@ -43,29 +47,25 @@ def breakaway_heads(tree: Tree) -> DataFrame:
 def topmost_heads(tree: Tree) -> DataFrame:
     """Each ``owner`` with each ``head`` that is below no other of their heads, and the ``depth_gap`` between them."""
     is_topmost = f"a.id <> child AND rank >= a.rank AND exists(covers, b -> b.id <> child AND {_IS_HEAD}) IS NOT TRUE"
-    return (
-        _decisive_covers(tree)
-        .where("rank IS NOT NULL")
-        .selectExpr("child", "depth", f"explode(filter(covers, a -> {is_topmost})) AS cover")
-        .selectExpr("cover.id AS owner", "child AS head", "try_subtract(depth, cover.depth) AS depth_gap")
-    )
+    owners = _covers_without_head(tree, is_topmost, ["depth", "rank"])
+    return owners.selectExpr("a.id AS owner", "child AS head", "try_subtract(depth, a.depth) AS depth_gap")
 
 
 def breakaway_members(tree: Tree) -> DataFrame:
     """Each ``owner`` with each ``child`` that one of their heads covers.
 
-    Inside the owner's interval these are the pairs that are not family, which avoids listing a child once for every
-    head above it. A head's interval can also stick out of the owner's, where the numbering is faulty.
+    Inside the owner's interval, each child brings its few decisive covers into the join, so pairs are judged where they
+    are made and are never shuffled. A head's interval can also stick out of the owner's, where the numbering is faulty.
     """
     ranked = tree.owners.where("owner_rank IS NOT NULL")
-    covered = tree.pairs(ranked, with_self=True).select("owner", "child")
-    inside = covered.join(ranked_family_pairs(tree, with_self=True), ["owner", "child"], "left_anti")
+    covered = tree.grid.pairs(ranked.selectExpr("low", "high", f"{_COVER} AS a"), _decisive_covers(tree), "child")
+    inside = covered.where(f"exists(covers, b -> {_IS_HEAD})").selectExpr("a.id AS owner", "child")
 
     as_heads = ranked.selectExpr(
         "owner AS head", "owner_position AS position", "owner_rank AS rank", "low AS head_low", "high AS head_high"
     )
     overhangs = (
-        tree.grid.pairs(ranked, as_heads)
+        tree.grid.pairs(ranked, as_heads, "head")
         .where("head <> owner AND rank >= owner_rank AND (head_low < low OR head_high > high)")
         .where("head_low <= head_high")
         .selectExpr(
@@ -75,33 +75,38 @@ def breakaway_members(tree: Tree) -> DataFrame:
                 struct(if(head_high > high, greatest(head_low, high + 1), NULL) AS low, head_high AS high)))""",
         )
     )
-    outside = tree.grid.pairs(overhangs, tree.children, counted=False).select("owner", "child").distinct()
+    outside = tree.grid.pairs(overhangs, tree.children, "child", counted=False).select("owner", "child").distinct()
     return inside.unionByName(outside)
 
 
-def _decisive_covers(tree: Tree) -> DataFrame:
-    """Each child with the list of ``covers``: those of the ranked members that cover it who can decide its family.
+def _covers_without_head(tree: Tree, condition: str, carry: Sequence[str]) -> DataFrame:
+    """Each child with each ranked cover ``a`` that meets a condition which a head between the two rules out.
+
+    Such a cover is among the decisive ones, unless it lies outside its own interval. Those members are joined instead.
+    """
+    children, is_regular = _decisive_covers(tree, carry), "a.position BETWEEN a.low AND a.high"
+    regular = children.selectExpr("*", f"explode(filter(covers, a -> {condition})) AS a").where(is_regular)
+    owners = tree.owners.where("owner_rank IS NOT NULL").selectExpr("low", "high", f"{_COVER} AS a")
+    irregular = tree.grid.pairs(owners.where(f"({is_regular}) IS NOT TRUE"), children, "child").where(condition)
+    return regular.unionByName(irregular.select(regular.columns))
+
+
+def _decisive_covers(tree: Tree, carry: Sequence[str] = ()) -> DataFrame:
+    """Each child that a ranked member covers, with a short list of ``covers`` that can decide its family.
 
     Of the members of one rank that cover a child from one side, only the three nearest matter. The nearer ones stand
-    between the child and any farther one, so they are its heads, and heads of everyone that it is a head of. Two of
-    the three may be ruled out as the owner or the child in question. The argument fails for the rare members outside
-    their own interval, so these are always kept.
+    between the child and any farther one, so they are heads of everyone that it is a head of, and also its own heads if
+    it lies inside its interval. Two of the three may be ruled out as the owner or the child in question.
     """
-    owners = tree.owners.where("owner_rank IS NOT NULL").selectExpr(
-        "*",
-        "low AS whole_low",
-        "high AS whole_high",
-        "if(owner_position BETWEEN low AND high, NULL, owner) AS irregular",
-    )
+    owners = tree.owners.where("owner_rank IS NOT NULL")
+    owners = owners.selectExpr("*", f"{_COVER} AS cover", "owner_position IS NULL AS is_nowhere")
     nearest = tree.grid.first_covers(
         split_at(owners, "coalesce(owner_position, low)"),
         tree.children,
+        "child",
         order=[F.expr("if(side > 0, ~owner_position, owner_position)"), "owner"],
         keep=3,
-        per=["owner_rank", "side", "irregular"],
+        per=["owner_rank", "side", "is_nowhere"],
     )
-    cover = """struct(
-        owner AS id, whole_low AS low, whole_high AS high,
-        owner_position AS position, owner_rank AS rank, owner_depth AS depth)"""
-    own_columns = (F.expr(f"first({column}) AS {column}") for column in ("depth", "rank", "sales"))
-    return nearest.groupBy("child").agg(F.expr(f"collect_list({cover}) AS covers"), *own_columns)
+    own_columns = (F.expr(f"first({column}) AS {column}") for column in ("position", *carry))
+    return materialize(nearest.groupBy("child").agg(F.expr("collect_list(cover) AS covers"), *own_columns))

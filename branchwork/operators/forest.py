@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.frames import is_small, union_all
+from branchwork.operators.frames import is_small, shuffle_partitions, union_all
 from branchwork.operators.ranking import in_bands, max_before, sum_before
 from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import materialize, materialize_and_measure
@@ -20,6 +20,7 @@ from branchwork.sources.folders import materialize, materialize_and_measure
 log = logging.getLogger(__name__)
 
 NODES_PER_BAND = 1_000_000
+PAIRS_PER_TASK = 1_000_000
 STRETCHES_WITHOUT_SHUFFLE = 8
 
 # A node's targets are itself and the nodes that lie one, two or more strides ahead of it. A node whose walk had ended
@@ -49,13 +50,15 @@ class Forest:
             "CAST(NULL AS bigint) AS cycle_id",
         )
         self.walks = going
-        self._jumps, ended = [], []
+        self._jumps, self._likely_pairs, ended = [], 0, []
         while True:
             extended, counts = materialize_and_measure(
                 _extend(going, self.walks),
                 unsettled=F.expr("count_if(is_open AND cycle_id IS NULL)"),
                 trapped=F.count("cycle_id"),
+                steps=F.expr("coalesce(sum(double(length)), 0)"),
             )
+            self._likely_pairs += counts["steps"]
             self._jumps.insert(0, extended.select("node", "targets", "stride"))
             going = extended.where("is_open").drop("targets", "stride")
             ended.append(extended.where("NOT is_open").drop("targets", "stride"))
@@ -87,6 +90,9 @@ class Forest:
         def climb(walks: DataFrame, condition: str = "true") -> DataFrame:
             chosen = walks if starts is None else walks.join(starts, "node", "left_semi")
             reached = chosen.selectExpr("node AS child", "node", "0L AS distance")
+            if self._likely_pairs > PAIRS_PER_TASK:
+                # The starts are few and would stay in one task, however many pairs they lead to.
+                reached = reached.repartition(shuffle_partitions(reached), "child")
             for jumps in self._jumps:
                 so_far = reached if is_small(jumps) else materialize(reached)
                 reached = (

@@ -8,18 +8,18 @@ made of at most 30 tiles per level. Intervals and points then meet on ``(level,
 Aggregating per tile before the join answers "how much lies in each interval" and "which intervals are nearest to
 each point" without ever listing the pairs, so the cost doesn't grow with the depth of the nesting. Nothing here
 assumes that intervals nest. Intervals have the columns ``low`` and ``high``, both inclusive, and points have
-``position``; null and inverted ones match nothing. The points' first column should tell them apart, as the points of
-a crowded tile are spread over tasks by it.
+``position``; null and inverted ones match nothing. The points of a crowded tile are spread over tasks by the columns
+``spread_by``, which must tell them apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.frames import broadcast_limit, union_all
-from branchwork.operators.ranking import first_per_group
+from branchwork.operators.frames import broadcast_limit, shuffle_partitions, union_all
+from branchwork.operators.ranking import first_per_group, in_bands
 from branchwork.operators.skew import salted_join
 
 HIGHEST_LEVEL = 15
@@ -29,6 +29,9 @@ WASTEFUL_TILES_PER_INTERVAL = 25
 # Parts of the intervals take at most three times as many tiles, which is still a few tens of megabytes.
 MOST_BROADCAST_TILES = 300_000
 
+# Beyond this, pairs are not left to the few tasks that happen to read the points.
+PAIRS_PER_TASK = 1_000_000
+
 # Spark sorts fastest on the first key, so that is the one that tells most rows apart.
 TILE = ("tile", "level")
 
@@ -41,10 +44,12 @@ class Grid:
     """The tile levels that a set of intervals needs. It serves these intervals, any subset and any parts of them.
 
     ``most_tiles[k]`` is an upper bound on the number of tiles of level ``k`` and above that the ``intervals`` take.
+    ``likely_pairs`` is about the most pairs that they form with as many points at different positions.
     """
 
     intervals: int
     most_tiles: tuple[int, ...]
+    likely_pairs: int
 
     @classmethod
     def fit(cls, intervals: DataFrame) -> "Grid":
@@ -57,7 +62,9 @@ class Grid:
             .agg(F.count("*"), F.expr(f"sum(1 + least({fitting}, {MOST_TILES_PER_LEVEL - 1}))"))
         )
         levels, counts, tiles = zip(*sorted(census.collect() or [(0, 0, 0)]))
-        return cls(counts[0], tuple(sum(tiles[level:]) for level in levels))
+        held = [0, *(min(16 ** (level + 1), counts[0]) for level in levels)]
+        likely_pairs = sum(count * (held[level + 1] - held[level]) for level, count in enumerate(counts))
+        return cls(counts[0], tuple(sum(tiles[level:]) for level in levels), likely_pairs)
 
     @property
     def is_wasteful(self) -> bool:
@@ -65,7 +72,7 @@ class Grid:
         has_gaps = 16 ** self._levels[-1] > self.intervals
         return has_gaps and self.most_tiles[0] > max(MOST_BROADCAST_TILES, WASTEFUL_TILES_PER_INTERVAL * self.intervals)
 
-    def pairs(self, intervals: DataFrame, points: DataFrame, counted: bool = True) -> DataFrame:
+    def pairs(self, intervals: DataFrame, points: DataFrame, spread_by: str, counted: bool = True) -> DataFrame:
         """Every interval with every point inside it, each pair once.
 
         Comparing costs far less than shuffling, so an interval takes at most 17 tiles of a single even level, which
@@ -79,15 +86,36 @@ class Grid:
             .selectExpr("*", "explode(sequence(shiftright(low, 4 * level), shiftright(high, 4 * level))) AS tile")
         )
         sparse = [level for level in levels if counted and self._can_broadcast(tiles, from_level=max(level - 1, 0))]
-        return self._meet(tiles, points, levels, sparse).where("position BETWEEN low AND high").drop(*TILE)
+        if sparse and self.likely_pairs > PAIRS_PER_TASK:
+            points = points.repartition(shuffle_partitions(points), F.expr(f"hash({spread_by})"))
+        return self._meet(tiles, points, spread_by, levels, sparse).where("position BETWEEN low AND high").drop(*TILE)
 
     def first_covers(
-        self, intervals: DataFrame, points: DataFrame, order: Sequence[Column | str], keep: int, per: Sequence[str] = ()
+        self,
+        intervals: DataFrame,
+        points: DataFrame,
+        spread_by: str,
+        order: Sequence[Column | str],
+        keep: int,
+        per: Sequence[str] = (),
     ) -> DataFrame:
         """Every point with some of the intervals around it: at least the first ``keep`` for each value of ``per``."""
         tiles = first_per_group(_exact_tiles(intervals), [*TILE, *per], order, keep)
         sparse = [level for level in self._levels if self._can_broadcast(tiles, from_level=level)]
-        return self._meet(tiles, points, self._levels, sparse).drop(*TILE, "place")
+        return self._meet(tiles, points, spread_by, self._levels, sparse).drop(*TILE, "place")
+
+    def covers_up_to(
+        self, intervals: DataFrame, points: DataFrame, spread_by: str, running: Callable[..., DataFrame], value: str
+    ) -> DataFrame:
+        """Every point once per level, with part of an aggregate of ``value`` over some of the intervals around it.
+
+        These are the intervals whose ``key`` is at most the point's. ``running`` is ``sum_before`` or ``max_before``,
+        and the parts are ``covered``. Each tile is sorted by key and swept once, so nothing is paired.
+        """
+        covers = _exact_tiles(intervals).selectExpr(*TILE, value, "struct(key, false AS is_point, 0 AS lane) AS turn")
+        asking = self.point_tiles(points).selectExpr("*", f"struct(key, true AS is_point, hash({spread_by}) AS lane) turn")
+        swept = running(in_bands(union_all([covers, asking]), TILE, "turn"), TILE, "turn", value, "covered")
+        return swept.where("turn.is_point").select(*points.columns, "covered")
 
     def point_tiles(self, points: DataFrame) -> DataFrame:
         """Every point once per level. Reduce these per ``TILE``, then pass them to :meth:`gather`."""
@@ -107,7 +135,9 @@ class Grid:
     def _can_broadcast(self, tiles: DataFrame, from_level: int) -> bool:
         return self.most_tiles[from_level] <= MOST_BROADCAST_TILES and broadcast_limit(tiles) > 0
 
-    def _meet(self, tiles: DataFrame, points: DataFrame, levels: Sequence[int], sparse: Sequence[int]) -> DataFrame:
+    def _meet(
+        self, tiles: DataFrame, points: DataFrame, spread_by: str, levels: Sequence[int], sparse: Sequence[int]
+    ) -> DataFrame:
         """Join tiles to their points.
 
         A tile of the highest levels can hold every point, but such tiles are few. So the ``sparse`` levels, whose tile
@@ -119,7 +149,7 @@ class Grid:
             parts.append(_point_tiles(points, sparse).join(few_tiles, list(TILE)))
         if dense := [level for level in levels if level not in sparse]:
             many_tiles = _never_broadcast(tiles.where(f"level <= {max(dense)}"))
-            parts.append(salted_join(_point_tiles(points, dense), many_tiles, TILE, salt=f"hash({points.columns[0]})"))
+            parts.append(salted_join(_point_tiles(points, dense), many_tiles, TILE, salt=f"hash({spread_by})"))
         return union_all(parts)
 
 

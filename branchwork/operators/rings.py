@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from branchwork.operators.frames import union_all
 from branchwork.operators.skew import lookup_join
-from branchwork.sources.folders import materialize, materialize_and_measure
+from branchwork.sources.folders import discard, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,12 @@ def find_rings(arrows: DataFrame, arrows_per_task: int = ARROWS_PER_TASK) -> Dat
     more than ``arrows_per_task`` arrows, each is searched on its own.
     """
     proper = arrows.where("tail <> head").selectExpr("CAST(graph AS bigint)", "tail", "head")
-    open_arrows = materialize(proper.distinct()).selectExpr("*", "0L AS part")
+    open_arrows = trimmed = materialize(proper.distinct().selectExpr("*", "0L AS part"))
     rings, before = [], float("inf")
     for seed in count():
-        open_arrows, left = materialize_and_measure(_trim(open_arrows), arrows=F.count("*"))
+        open_arrows, left = _trim(open_arrows)
+        discard(trimmed)
+        trimmed = open_arrows
         log.info("%d arrows may still lie on a ring", left["arrows"])
         if left["arrows"] <= arrows_per_task or _largest_part(open_arrows) <= arrows_per_task:
             break
@@ -47,7 +49,7 @@ def _largest_part(arrows: DataFrame) -> int:
     return arrows.groupBy("graph", "part").count().agg(F.max("count")).first()[0]
 
 
-def _trim(arrows: DataFrame) -> DataFrame:
+def _trim(arrows: DataFrame) -> tuple[DataFrame, dict]:
     ends = arrows.selectExpr("graph", "stack(2, tail, true, head, false) AS (node, leaves)")
     passing = materialize(
         ends.groupBy("graph", "node")
@@ -57,7 +59,10 @@ def _trim(arrows: DataFrame) -> DataFrame:
     )
     leaving = lookup_join(arrows, passing.toDF("graph", "tail"), ["graph", "tail"], "left_semi")
     heads = passing.toDF("graph", "head")
-    return lookup_join(leaving, heads, ["graph", "head"], "left_semi", hot_in=arrows)
+    kept = lookup_join(leaving, heads, ["graph", "head"], "left_semi", hot_in=arrows)
+    trimmed = materialize_and_measure(kept, arrows=F.count("*"))
+    discard(passing)
+    return trimmed
 
 
 def _split(arrows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -91,6 +96,7 @@ def _first_reached(arrows: DataFrame, seed: int) -> DataFrame:
     graph = ["graph", "forward"]
     steps = arrows.selectExpr("graph", "stack(2, true, tail, head, false, head, tail) AS (forward, node, target)")
     marks = steps.selectExpr(*graph, "explode(array(node, target)) AS node").distinct().selectExpr("*", "node AS mark")
+    passes = []
     while True:
         asking = steps.unionByName(marks.where("mark <> node").withColumnRenamed("mark", "target"))
         offered = lookup_join(asking, marks.withColumnRenamed("node", "target"), [*graph, "target"])
@@ -100,7 +106,8 @@ def _first_reached(arrows: DataFrame, seed: int) -> DataFrame:
             .agg(F.expr(f"min_by(mark, xxhash64({seed}, mark)) AS mark"), F.expr("max(old_mark) AS old_mark"))
         )
         improved, counts = materialize_and_measure(improved, changed=F.expr("count_if(mark <> old_mark)"))
-        marks = improved.drop("old_mark")
+        discard(*passes)
+        marks, passes = improved.drop("old_mark"), [improved]
         if not counts["changed"]:
             return marks
 

@@ -62,7 +62,7 @@ class Tree:
 
     def pairs(self, owners: DataFrame | None = None, with_self: bool = False) -> DataFrame:
         """Each of ``owners``, by default everyone, with each member below them."""
-        pairs = self.grid.pairs(self.owners if owners is None else owners, self.children)
+        pairs = self.grid.pairs(self.owners if owners is None else owners, self.children, "child")
         return pairs if with_self else pairs.where("owner <> child")
 
 
@@ -166,7 +166,8 @@ def nearest_above(tree: Tree, per: Sequence[str] = ()) -> DataFrame:
     """
     owners = tree.owners.selectExpr("*", f"{NEARNESS} AS nearness")
     innermost_first = [F.desc("low"), "high", "owner"]
-    return tree.grid.first_covers(owners, tree.children, innermost_first, keep=2, per=per).where("owner <> child")
+    covers = tree.grid.first_covers(owners, tree.children, "child", innermost_first, keep=2, per=per)
+    return covers.where("owner <> child")
 
 
 def _grid_of(members: DataFrame) -> Grid:

@@ -47,7 +47,7 @@ def family_totals(spark: SparkSession, source: Source) -> DataFrame:
         "if(nivel_ant IS NULL, active_members, 0) AS active",
         "if(nivel_ant IS NULL, downline_sales, 0) AS sales",
     )
-    families = ranked_family_pairs(tree).selectExpr(
+    families = ranked_family_pairs(tree, carry=["sales"]).selectExpr(
         "owner AS clave", "1 AS kept", f"if({is_active('sales')}, 1, 0) AS active", "sales"
     )
     return (

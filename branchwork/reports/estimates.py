@@ -53,7 +53,7 @@ def approx_income_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
     shares = list(INCOME_QUANTILES.values())
     sketched = F.percentile_approx(F.expr("double(income)"), shares, QUANTILE_ACCURACY)
-    cuts = incomes.groupBy("bracket").agg(sketched.alias("cuts"))
+    cuts = materialize(incomes.groupBy("bracket").agg(sketched.alias("cuts")))
     quantiles = (f"min(if(double(income) >= cuts[{i}], income, NULL)) AS {q}" for i, q in enumerate(INCOME_QUANTILES))
     return (
         lookup_join(incomes, cuts, ["bracket"])

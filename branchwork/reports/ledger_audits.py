@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from branchwork.functions.codes import GENERATION_CODES
 from branchwork.functions.members import is_leader
 from branchwork.functions.money import total
-from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import (
     distinct_payments,
     generation_labels,
@@ -14,7 +13,7 @@ from branchwork.operators.ledger import (
     generation_payments,
     identified,
 )
-from branchwork.operators.ranking import first_per_group
+from branchwork.operators.ranking import first_per_group, sum_before
 from branchwork.operators.rings import ARROWS_PER_TASK, find_rings
 from branchwork.operators.skew import lookup_join
 from branchwork.operators.versions import LIVE, PAIR
@@ -66,19 +65,24 @@ def audit_generations(spark: SparkSession, source: Source, closed_period: int =
     tree = placed_tree(spark, source)
     payments = generation_pairs(read_table(spark, source, LEDGER), closed_period).where("owner <> child")
     with_earners = lookup_join(generation_labels(payments), tree.owners, ["owner"], hot_in=payments)
+    sellers = tree.owners.selectExpr(
+        "owner AS child", "owner_position AS position", "owner_rank AS rank", "position BETWEEN low AND high AS in_own"
+    )
+    # The sweep counts the leaders around the seller who stand in the earner's interval. That may take in the earner, who
+    # never counts, and may miss the seller, who does.
+    correction = f"""if({is_leader("rank")} AND in_own IS NOT TRUE, 1, 0)
+        - if({is_leader("owner_rank")} AND owner_position BETWEEN low AND high, 1, 0) AS correction"""
     paid = materialize(
-        lookup_join(with_earners, tree.children, ["child"], hot_in=payments)
+        lookup_join(with_earners, sellers, ["child"], hot_in=payments)
         .where("position BETWEEN low AND high")
-        .selectExpr(*PAIR, "label", "position", "rank", "low AS earner_low", "high AS earner_high")
-    )
-    between = tree.grid.pairs(tree.leaders.withColumnRenamed("owner", "leader"), paid).where(
-        "leader NOT IN (owner, child) AND owner_position BETWEEN earner_low AND earner_high"
+        .selectExpr(*PAIR, "label AS ledger_generation", "position", "low", "high", correction)
     )
-    sellers = paid.selectExpr("*", f"if({is_leader('rank')}, child, NULL) AS leader")
+    bounds = paid.selectExpr("* EXCEPT (low, high)", "stack(2, 1, high, -1, try_subtract(low, 1)) AS (sign, key)")
+    leaders = tree.leaders.selectExpr("low", "high", "owner_position AS key", "1L AS one")
     return (
-        union_all([between, sellers])
-        .groupBy(*PAIR, F.expr("label AS ledger_generation"))
-        .agg(F.expr("CAST(count(leader) AS int) AS tree_generation"))
+        tree.grid.covers_up_to(leaders, bounds, "owner, child", sum_before, "one")
+        .groupBy(*PAIR, "ledger_generation")
+        .agg(F.expr("CAST(sum(sign * covered) + max(correction) AS int) AS tree_generation"))
         .where("ledger_generation <> tree_generation")
     )
 

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from branchwork.functions.members import HAS_SPONSOR, IS_CURRENT
 from branchwork.operators.frames import union_all
+from branchwork.operators.intervals import TILE
+from branchwork.operators.ranking import max_before
 from branchwork.operators.skew import lookup_join
-from branchwork.operators.tree import DEPTH_GAP, NEARNESS, Tree, nearest_above
+from branchwork.operators.tree import DEPTH_GAP, Tree, nearest_above
 from branchwork.reports.inputs import master_tree
 from branchwork.sources.catalog import Source
+from branchwork.sources.folders import materialize
 
 
 def audit_intervals(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,26 +65,46 @@ def crossline_recruits(spark: SparkSession, source: Source) -> DataFrame:
         .where("(position BETWEEN low AND high) IS NOT TRUE")
         .drop("low", "high")
     )
-    above_both = tree.grid.pairs(tree.owners, strays).where("sponsor_position BETWEEN low AND high")
+    # Both lines meet in an interval around the first of the two positions that reaches as far as the second.
+    spans = strays.selectExpr(
+        *("clave", "brk_sponsor", "depth"),
+        "least(position, sponsor_position) AS position",
+        "~greatest(position, sponsor_position) AS key",
+    )
+    innermost_last = "struct(low, ~high AS not_high, ~owner AS not_owner, owner_depth) AS cover"
+    covers = tree.owners.selectExpr("low", "high", "~high AS key", innermost_last)
     return (
-        union_all([above_both.selectExpr("*", f"{NEARNESS} AS nearness"), strays])
-        .groupBy("clave", "brk_sponsor")
-        .agg(
-            F.expr("min_by(owner, nearness) AS common_ancestor"), F.expr(f"min_by({DEPTH_GAP}, nearness) AS levels_up")
-        )
+        tree.grid.covers_up_to(covers, materialize(spans), "clave", max_before, "cover")
+        .groupBy("clave", "brk_sponsor", "depth")
+        .agg(F.expr("max(covered) AS cover"))
+        .select("*", "cover.*")
+        .selectExpr("clave", "brk_sponsor", "~not_owner AS common_ancestor", f"{DEPTH_GAP} AS levels_up")
     )
 
 
 def _crossings(tree: Tree) -> DataFrame:
     """Per distinct interval: the number of members whose interval overlaps it without either holding the other.
 
-    Equal intervals are compared as one, and a nested one is rejected inside the join, so only crossings leave it.
+    Only intervals that are known to be in a crossing are paired, so a sound tree costs nothing more for being deep.
+    Equal intervals are compared as one.
     """
-    intervals = tree.owners.where("low < high").groupBy("low", "high").count()
-    starts = intervals.selectExpr("high AS other_high", "low AS position", "count AS other_count")
+    intervals = materialize(tree.owners.where("low < high").groupBy("low", "high").count())
+    ends = intervals.selectExpr("stack(2, low, NULL, high, high, low, NULL) AS (position, comes_from, goes_to)")
+    extremes = (F.expr("min(comes_from) AS comes_from"), F.expr("max(goes_to) AS goes_to"))
+    per_tile = tree.grid.point_tiles(ends).groupBy(*TILE).agg(*extremes)
+    inner_parts = intervals.selectExpr(
+        "struct(*) AS whole", "stack(2, true, low + 1, high, false, low, high - 1) AS (is_earlier, low, high)"
+    )
+    crossed = materialize(
+        tree.grid.gather(inner_parts, per_tile)
+        .where("if(is_earlier, goes_to > whole.high, comes_from < whole.low)")
+        .select("whole.*", "is_earlier")
+        .distinct()
+    )
+    starts = crossed.where("NOT is_earlier").selectExpr("high AS other_high", "low AS position", "count AS other_count")
     both_sides = "stack(2, low, high, other_count, position, other_high, count) AS (low, high, others)"
     return (
-        tree.grid.pairs(intervals, starts)
+        tree.grid.pairs(crossed.where("is_earlier"), starts, "position, other_high")
         .where("low < position AND high < other_high")
         .selectExpr(both_sides)
         .groupBy("low", "high")

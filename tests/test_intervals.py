@@ -1,5 +1,6 @@
 """The tiled interval operators against comparisons of every interval with every point."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -9,9 +10,11 @@ from hypothesis import strategies as st
 from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.operators import intervals as tiling
-from branchwork.operators.family import family_pairs, topmost_heads
+from branchwork.operators.family import _decisive_covers, breakaway_members, family_pairs, topmost_heads
+from branchwork.operators.forest import Forest
 from branchwork.operators.intervals import TILE, Grid, split_at
 from branchwork.operators.tree import Tree, totals_below
+from branchwork.sources.tables import LEDGER, MEMBERS, PERFORMANCE
 from tests.networks import LONG_MAX, LONG_MIN
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_per_task
 
@@ -29,9 +32,9 @@ def check_against_brute_force(spark, bounds, positions):
         if None not in (low, high, position) and low <= position <= high
     ]
     grid = Grid.fit(intervals)
-    assert_same_rows(grid.pairs(intervals, points).select("owner", "child"), expected)
+    assert_same_rows(grid.pairs(intervals, points, "child").select("owner", "child"), expected)
     parts = split_at(intervals, "low div 2 + high div 3")
-    assert_same_rows(grid.first_covers(parts, points, ["owner"], keep=999).select("owner", "child"), expected)
+    assert_same_rows(grid.first_covers(parts, points, "child", ["owner"], keep=999).select("owner", "child"), expected)
     counts = grid.gather(intervals, grid.point_tiles(points).groupBy(*TILE).count()).groupBy("owner").sum("count")
     assert_same_rows(counts, Counter(owner for owner, _ in expected).items())
 
@@ -66,7 +69,7 @@ def test_only_levels_with_few_tiles_are_broadcast(spark, monkeypatch):
     check_against_brute_force(spark, bounds, [*range(250), 10**7])
 
     intervals = frame(spark, bounds, "low high")
-    plan = physical_plan(Grid.fit(intervals).pairs(intervals, frame(spark, [(1,)], "position")))
+    plan = physical_plan(Grid.fit(intervals).pairs(intervals, frame(spark, [(1,)], "position"), "position"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
 
 
@@ -85,6 +88,45 @@ def test_a_single_line_costs_no_more_than_its_length(spark):
     assert topmost_heads(tree).count() == size - 2
 
 
+def test_audits_of_a_single_line_cost_no_more_than_its_length(spark, tmp_path):
+    """Everyone is sponsored by the member below them, and the top member is paid on everyone."""
+    size = 100_000
+    values = {
+        **dict.fromkeys(["clave", "armadoini", "armadonum", "armadodeep", "fuente"], "id"),
+        **{"armadofin": size, "brk_sponsor": "id + 1", "baja": 0, "nivel_ant": 2, "registro_activo": 1},
+        **{"destino": 1, "periodo": 202206, "codigo": "'POUT1'"},
+    }
+    for table in (MEMBERS, PERFORMANCE, LEDGER):
+        columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in table.columns.items())
+        spark.range(1, size + 1).selectExpr(*columns).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    assert JOBS["audit_intervals"](spark, tmp_path).count() == 0
+    assert JOBS["crossline_recruits"](spark, tmp_path).where("common_ancestor = clave").count() == size - 1
+    assert JOBS["audit_generations"](spark, tmp_path).where("tree_generation = child - 1").count() == size - 2
+
+
+def test_pairs_of_a_long_line_are_spread_over_tasks_also_with_broadcasts(spark):
+    size = 3_000
+    links = spark.range(1, size + 1, numPartitions=1).selectExpr("id AS node", "nullif(id - 1, 0) AS parent")
+    line = Tree(tree_of(spark, size, low="id", high=size, position="id", rank=0).members.coalesce(1))
+    for pairs in (line.pairs(), Forest(links).ancestors()):
+        per_task = rows_per_task(pairs)
+        assert sum(per_task) == size * (size - 1) / 2
+        assert max(per_task) < sum(per_task) / 2
+
+
+def test_line_numbered_off_by_one_keeps_short_lists(spark):
+    size = 1_000
+    tree = tree_of(spark, size, low="id + 1", high=size, position="id", rank="id % 2")
+    assert _decisive_covers(tree).selectExpr("max(size(covers))").first()[0] <= 3 * 2 * len(tree.grid.most_tiles)
+    assert_same_rows(family_pairs(tree).where("owner = 7"), [(7, 8), (7, 9)])
+
+
+def test_breakaway_pairs_are_not_shuffled(shuffling_spark):
+    tree = tree_of(shuffling_spark, 50, low="id", high=50, position="id", rank=0)
+    inside = physical_plan(breakaway_members(tree)).partition("HashAggregate")[0]
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", inside)) == {"tile"}
+
+
 def test_family_of_a_crowd_of_unplaced_members_costs_no_more_than_their_number(spark):
     size = 100_000
     tree = tree_of(spark, size, low=0, high=0, position=0, rank="if(id = 5, 9, id % 4)")
