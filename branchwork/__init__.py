@@ -1,3 +1,3 @@
 """Hierarchy analytics for multi-level sales networks on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -35,6 +35,9 @@ HELP = {
     "include_unplaced": "let unplaced members cover one another",
     "live_rank_only": "ignore paid ranks in versions other than the live one",
     "files_per_batch": "most files that one batch takes",
+    "database": "JDBC URL of the members' application's database",
+    "run_date": "day whose period is open, such as 2022-07-31",
+    "keep": "number of newest releases that stay readable",
     "every": "keep running and look for new files this often, such as '5 minutes'",
 }
 

@@ -50,8 +50,8 @@ def live_family(performance: DataFrame, include_unplaced: bool = True) -> DataFr
     return family_pairs(Tree(live_members(performance, include_unplaced)))
 
 
-def next_family(performance: DataFrame, stored: DataFrame, include_unplaced: bool = True) -> DataFrame:
-    return replace_live(stored, live_family(performance, include_unplaced))
+def next_family(tree: Tree, stored: DataFrame) -> DataFrame:
+    return replace_live(stored, family_pairs(tree))
 
 
 def next_groups(history: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,14 +63,13 @@ def next_recruits(performance: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def leader_descendants(
-    performance: DataFrame, include_unplaced: bool = True, live_rank_only: bool = False, leader_rank: int = LEADER_RANK
+    performance: DataFrame, tree: Tree, live_rank_only: bool = False, leader_rank: int = LEADER_RANK
 ) -> DataFrame:
-    """Each live leader with everyone below them, at generation 0. Nothing breaks away.
+    """Each leader of the live version's ``tree`` with everyone below them, at generation 0. Nothing breaks away.
 
     A leader's paid rank in any retained version counts, so that a demoted leader keeps their downline for one more
     rebuild. ``live_rank_only`` ends that grace.
     """
-    tree = Tree(live_members(performance, include_unplaced))
     if live_rank_only:
         leaders = tree.owners.where(is_leader("owner_rank", leader_rank))
     else:
@@ -80,15 +79,10 @@ def leader_descendants(
 
 
 def next_descendants(
-    performance: DataFrame,
-    ledger: DataFrame,
-    stored: DataFrame,
-    period: int,
-    include_unplaced: bool = True,
-    live_rank_only: bool = False,
+    performance: DataFrame, tree: Tree, ledger: DataFrame, stored: DataFrame, period: int, live_rank_only: bool = False
 ) -> DataFrame:
     """Rebuild the leaders' downlines and label them from the period's ledger, so that none goes out unlabelled."""
-    rebuilt = replace_live(stored, leader_descendants(performance, include_unplaced, live_rank_only))
+    rebuilt = replace_live(stored, leader_descendants(performance, tree, live_rank_only))
     strays = without_version(purge_expired(stored), LIVE)
     return label_live(rebuilt, generation_pairs(ledger, period), repeats_in=strays)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.operators.frames import is_small, shuffle_partitions
+from branchwork.sources.folders import is_materialized, materialize
 
 # A key is hot if it has more than one in this many rows, which is therefore also the most hot keys there can be.
 MOST_HOT_KEYS = 1_000
@@ -52,6 +53,15 @@ def salted_join(
     return salted.join(replicated, [*on, "lane"], how).drop("lane")
 
 
+def sized_against(few: DataFrame, many: DataFrame) -> DataFrame:
+    """Rows that are expected to be ``few``, in a form whose true size Spark knows when it joins them with ``many``.
+
+    Spark judges a selection by the size of the files that it comes from, and would shuffle both sides. So unless
+    either side already looks small, the selection is materialized.
+    """
+    return few if is_materialized(few) or is_small(many) or is_small(few) else materialize(few)
+
+
 def in_even_files(rows: DataFrame, split_by: str | None) -> DataFrame:
     """Shuffle rows for writing, so that a small slice becomes one file and a large one is spread over many tasks."""
     return rows.hint("rebalance", split_by) if split_by else rows.hint("rebalance")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.operators.frames import union_all
-from branchwork.operators.skew import lookup_join
+from branchwork.operators.skew import lookup_join, sized_against
 
 STAGED, LIVE, PREVIOUS = 0, 1, 2
 
@@ -66,6 +66,7 @@ def missing_from_live(bridge: DataFrame, candidates: DataFrame) -> DataFrame:
     The live pairs are first narrowed to the candidates' children. With few candidates that is a scan of the large
     bridge, where an anti join would have to shuffle it.
     """
+    candidates = sized_against(candidates, bridge)
     known = lookup_join(select_version(bridge), candidates.select("child"), ["child"], "left_semi")
     payload = [column for column in candidates.columns if column not in PAIR]
     return (
@@ -95,10 +96,10 @@ def live_delta(bridge: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def merge_delta(bridge: DataFrame, delta: DataFrame) -> DataFrame:
-    """Apply a :func:`live_delta` to a bridge without payload."""
+    """The live version of a bridge without payload, with a :func:`live_delta` applied."""
     kept = select_version(bridge).join(delta.where("change_type = 'delete'"), PAIR, "left_anti")
     inserted = delta.where("change_type = 'insert'").selectExpr(*PAIR, f"{LIVE} AS status")
-    return without_version(bridge, LIVE).unionByName(kept).unionByName(inserted)
+    return kept.unionByName(inserted)
 
 
 def roll_back(table: DataFrame, status: str = "status") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that hand results to the members' application."""
+"""Summaries that are published for the members' application."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from branchwork.operators.rebuilds import live_members
 from branchwork.operators.versions import select_version
 from branchwork.plans.run import Output, Run
 from branchwork.sources.calendar import CLOSED_PERIOD
-from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.database import Database
-from branchwork.sources.products import SCORECARD, table_named
+from branchwork.sources.catalog import Source
+from branchwork.sources.products import SCORECARD
 from branchwork.sources.tables import BRIDGES, LEDGER, PERFORMANCE
 
 # The scorecard column that counts a leader's children in each bridge.
@@ -29,7 +28,7 @@ def leader_scorecard(
     closed_period: int = CLOSED_PERIOD,
 ) -> DataFrame:
     """Publish one row per leader with their sales, their head count in each live bridge and the period's commission."""
-    run = Run.start(spark, "score", source, output, run_id)
+    run = Run.start(spark, "leader_scorecard", source, output, run_id, closed_period=closed_period)
     pairs = select_version(stack_bridges({bridge: run.read(bridge) for bridge in BRIDGES}))
     children = pairs.selectExpr("owner AS clave", "bridge", "child").distinct()
     payments = distinct_payments(run.read(LEDGER).where(f"periodo = {closed_period:d}"))
@@ -43,20 +42,3 @@ def leader_scorecard(
     )
     leaders = live_members(run.read(PERFORMANCE)).where(is_leader("nivel_ant"))
     return run.publish(SCORECARD, leaders.join(totals, "clave", "left").fillna(0, totals.columns[1:]))
-
-
-def export_table(
-    spark: SparkSession, source: Source, table: str, database: str | Database, target: str | None = None
-) -> DataFrame:
-    """Copy a table to a new database table, by default of the same name, and return the copy.
-
-    An existing table is never touched: export under a new name, and point the application's view at it once this job
-    has succeeded. A task that is retried after its commit would double rows, so the copy is counted before that.
-    """
-    database = Database(database) if isinstance(database, str) else database
-    target = target or table
-    rows = read_table(spark, source, table_named(table))
-    database.write(rows, target)
-    if (written := database.count(spark, target)) != (expected := rows.count()):
-        raise RuntimeError(f"{target} has {written} rows instead of {expected}; export again under another name.")
-    return database.read(spark, table_named(table), target)

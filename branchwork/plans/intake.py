@@ -12,12 +12,13 @@ from branchwork.functions.money import total
 from branchwork.operators.forest import Forest
 from branchwork.operators.frames import union_all
 from branchwork.operators.members import member_links
+from branchwork.operators.netting import pair_reversals
 from branchwork.operators.skew import in_even_files
 from branchwork.operators.validation import with_problems
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.products import COUNTED_LEDGER, QUARANTINE, ROOTED_MEMBERS
+from branchwork.sources.products import COUNTED_LEDGER, QUARANTINE, REVERSALS, ROOTED_MEMBERS
 from branchwork.sources.tables import HISTORY, LEDGER, MEMBERS, PERFORMANCE, TOTAL, Table
 
 # The member id and the amount from which each landed table's control totals are taken.
@@ -37,7 +38,7 @@ def land_source_tables(
     All schemas are checked before anything is written, and a new copy replaces the old one. Returns control totals per
     slice, taken from the copies.
     """
-    run = Run.start(spark, "land", source, output, run_id)
+    run = Run.start(spark, "land_source_tables", source, output, run_id)
     inputs = {table: read_table(spark, source, table) for table in CONTROL_COLUMNS}
 
     def land(table: Table) -> DataFrame:
@@ -64,7 +65,7 @@ def validate_members(
 
     Returns one row per quarantined member and problem.
     """
-    run = Run.start(spark, "validate", source, output, run_id)
+    run = Run.start(spark, "validate_members", source, output, run_id)
     members = run.read(MEMBERS)
     quarantine = run.publish(QUARANTINE, with_problems(members).where("size(problems) > 0"))
     run.publish(MEMBERS, members.join(quarantine, "clave", "left_anti"))
@@ -78,18 +79,31 @@ def repeated_payments(
 
     Published rows record their number of ``copies``. ``excess_amount`` is what the repeats would have overpaid.
     """
-    run = Run.start(spark, "deduplicate", source, output, run_id)
+    run = Run.start(spark, "repeated_payments", source, output, run_id)
     distinct = run.read(LEDGER).groupBy(*LEDGER.columns).agg(F.expr("count(*) AS copies"))
     repeated = run.publish(COUNTED_LEDGER, in_even_files(distinct, LEDGER.split_by)).where("copies > 1")
     return repeated.selectExpr("*", f"CAST(importe * (copies - 1) AS {TOTAL}) AS excess_amount")
 
 
+def net_ledger(spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None) -> DataFrame:
+    """Publish the ledger without repeats and cancelled pairs, and return every reversal with the payment it cancels.
+
+    ``matched`` is false for a reversal that cancels nothing, and ``paid_at`` is when the cancelled payment was posted.
+    Leaving out the pairs changes no earner's total.
+    """
+    run = Run.start(spark, "net_ledger", source, output, run_id)
+    paired = pair_reversals(run.read(LEDGER)).withColumnRenamed("partner_at", "paid_at")
+    reversals = run.publish(REVERSALS, paired.where("importe < 0"))
+    run.publish(LEDGER, in_even_files(paired.where("NOT matched"), LEDGER.split_by))
+    return reversals
+
+
 def renumber_tree(spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None) -> DataFrame:
     """Publish the member master with fresh intervals and depths from the upline links, placing new and moved members.
 
     Members on or below a cycle of links reach no root and stay unplaced. Returns the numbering and each member's root.
     """
-    run = Run.start(spark, "renumber", source, output, run_id)
+    run = Run.start(spark, "renumber_tree", source, output, run_id)
     members = run.read(MEMBERS)
     numbers = Forest(member_links(members, "upline")).preorder().withColumnRenamed("node", "clave")
     numbering = {

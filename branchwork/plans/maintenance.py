@@ -10,21 +10,31 @@ from branchwork.operators.bridges import stack_bridges
 from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import generation_pairs, label_live
 from branchwork.operators.rebuilds import live_family, resumed_performance
-from branchwork.operators.skew import in_even_files
+from branchwork.operators.skew import in_even_files, lookup_join
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.calendar import CLOSED_PERIOD
 from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.products import FAMILY_DELTA, table_named
-from branchwork.sources.tables import BRIDGES, DESCENDANTS, FAMILY, LEDGER, PERFORMANCE, VersionedTable
+from branchwork.sources.folders import discard, materialize
+from branchwork.sources.products import FAMILY_DELTA, RETIRED_PAIRS, table_named
+from branchwork.sources.tables import (
+    BRIDGES,
+    DESCENDANTS,
+    FAMILY,
+    LEDGER,
+    MEMBERS,
+    PERFORMANCE,
+    RECRUITS,
+    Bridge,
+    VersionedTable,
+)
 
 
 def resume_performance(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
     """Finish a performance rebuild that stopped after staging: compute the staged rows' metrics and make them live."""
-    run = Run.start(spark, "resume", source, output, run_id)
-    return run.publish(PERFORMANCE, resumed_performance(run.previous(PERFORMANCE)))
+    return Run.start(spark, "resume_performance", source, output, run_id).rewrite(PERFORMANCE, resumed_performance)
 
 
 def label_generations(
@@ -35,10 +45,17 @@ def label_generations(
     closed_period: int = CLOSED_PERIOD,
 ) -> DataFrame:
     """Label the live descendant pairs from a period's ledger without rebuilding them, as after late payments."""
-    run = Run.start(spark, "label", source, output, run_id)
-    stored = DESCENDANTS.to_plain(run.previous(DESCENDANTS))
-    labelled = label_live(stored, generation_pairs(run.read(LEDGER), closed_period))
-    return run.publish(DESCENDANTS, DESCENDANTS.to_stored(labelled))
+    run = Run.start(spark, "label_generations", source, output, run_id, closed_period=closed_period)
+    relabel(run, closed_period)
+    return run.published(DESCENDANTS)
+
+
+def relabel(run: Run, closed_period: int) -> None:
+    """Replace the live descendants, and no other version, by the same pairs with the period's labels."""
+    if not run.has_published(DESCENDANTS):
+        live = versions.select_version(DESCENDANTS.to_plain(run.previous(DESCENDANTS)))
+        labelled = label_live(live, generation_pairs(run.read(LEDGER), closed_period))
+        run.replace_version(DESCENDANTS, versions.LIVE, DESCENDANTS.to_stored(labelled))
 
 
 def family_delta(
@@ -52,38 +69,76 @@ def family_delta(
 
     The changes are published as a table of their own, for consumers that keep a copy of the family.
     """
-    run = Run.start(spark, "merge", source, output, run_id)
+    run = Run.start(spark, "family_delta", source, output, run_id, include_unplaced=include_unplaced)
     stored = FAMILY.to_plain(run.previous(FAMILY))
     delta = run.publish(FAMILY_DELTA, versions.live_delta(stored, live_family(run.read(PERFORMANCE), include_unplaced)))
-    run.publish(FAMILY, FAMILY.to_stored(versions.merge_delta(stored, delta)))
+    run.replace_version(FAMILY, versions.LIVE, FAMILY.to_stored(versions.merge_delta(stored, delta)))
     return delta
 
 
+def retire_members(spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None) -> DataFrame:
+    """Take terminated members out of the live family, recruits and descendants, and return the deleted pairs.
+
+    No refresh ever removes a row, so otherwise they would stay until the next rebuild. A terminated sponsor keeps their
+    other recruits, as in a rebuild. The deleted pairs are also published, each with its ``reason``.
+    """
+    run = Run.start(spark, "retire_members", source, output, run_id)
+    terminated = materialize(run.read(MEMBERS).where("baja <> 0").selectExpr("clave", "true AS is_gone"))
+
+    def with_reason(bridge: Bridge) -> DataFrame:
+        marked = live = versions.select_version(bridge.to_plain(run.previous(bridge)))
+        roles = ["child"] if bridge is RECRUITS else ["child", "owner"]
+        for role in roles:
+            marked = lookup_join(marked, terminated.toDF(role, f"{role}_is_gone"), [role], "left", hot_in=live)
+        reasons = " ".join(f"WHEN {role}_is_gone THEN '{role}_terminated'" for role in roles)
+        return marked.selectExpr("*", f"'{bridge.label}' AS bridge", f"CASE {reasons} END AS reason")
+
+    def retire(bridge: Bridge) -> None:
+        run.replace_version(bridge, versions.LIVE, bridge.to_stored(judged[bridge].where("reason IS NULL")))
+
+    judged = {bridge: with_reason(bridge) for bridge in (FAMILY, RECRUITS, DESCENDANTS)}
+    deleted = union_all(rows.select(*RETIRED_PAIRS.columns) for rows in judged.values()).where("reason IS NOT NULL")
+    retired = run.publish(RETIRED_PAIRS, deleted.distinct())
+    in_parallel(spark, *(partial(retire, bridge) for bridge in judged))
+    discard(terminated)
+    return retired
+
+
 def purge_versions(spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None) -> DataFrame:
     """Publish all five tables without their superseded versions, and count each status's rows before and after."""
-    run = Run.start(spark, "purge", source, output, run_id)
+    run = Run.start(spark, "purge_versions", source, output, run_id)
 
-    def purge(table: VersionedTable) -> DataFrame:
-        clean_up = versions.purge_previous if table is PERFORMANCE else versions.purge_expired
-        before = run.previous(table)
-        after = run.publish(table, clean_up(before, table.status))
+    def purge_and_compare(table: VersionedTable) -> DataFrame:
+        purge(run, table)
+        before, after = run.previous(table), run.read(table)
         labels = (f"'{table.name}' AS table_name", f"{table.status} AS status")
         return before.selectExpr(*labels, "false AS is_after").union(after.selectExpr(*labels, "true AS is_after"))
 
-    rows = union_all(in_parallel(spark, *(partial(purge, table) for table in (PERFORMANCE, *BRIDGES))))
+    rows = union_all(in_parallel(spark, *(partial(purge_and_compare, table) for table in (PERFORMANCE, *BRIDGES))))
     return rows.groupBy("table_name", "status").agg(
         F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) AS rows_after")
     )
 
 
+def purge(run: Run, table: VersionedTable) -> None:
+    """Publish one table without its superseded versions. Once it is in the output, that writes no row."""
+    if not run.releases(table).exists():
+        clean_up = versions.purge_previous if table is PERFORMANCE else versions.purge_expired
+        run.publish(table, clean_up(run.previous(table), table.status))
+    elif table is PERFORMANCE:
+        run.drop_slices(table, lambda status: status == str(versions.PREVIOUS))
+    else:
+        run.drop_slices(table, lambda status: status is not None and int(status) > versions.LIVE)
+
+
 def rollback_bridges(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
     """Undo a bad rebuild by making each bridge's previous version live again. Returns the rows of all four bridges."""
-    run = Run.start(spark, "rollback", source, output, run_id)
+    run = Run.start(spark, "rollback_bridges", source, output, run_id)
 
     def roll_back(bridge: VersionedTable) -> DataFrame:
-        return run.publish(bridge, versions.roll_back(run.previous(bridge), bridge.status))
+        return run.rewrite(bridge, partial(versions.roll_back, status=bridge.status))
 
     return stack_bridges(dict(zip(BRIDGES, in_parallel(spark, *(partial(roll_back, bridge) for bridge in BRIDGES)))))
 
@@ -93,10 +148,22 @@ def compact_table(
 ) -> DataFrame:
     """Publish a table that refreshes or a stream have spread over many small releases as one, with its rows unchanged.
 
-    The table is taken from the source if the output lacks it. Run this while nothing else writes to the table.
+    The table is taken from the source if the output lacks it. It fails if another job writes to the table meanwhile.
     """
-    run = Run.start(spark, "compact", source, output, run_id)
-    declared = table_named(table)
+    run, declared = Run.start(spark, "compact_table", source, output, run_id), table_named(table)
+    if run.has_published(declared):
+        return run.written(declared)
     stored = run.previous(declared)
     rows = read_table(spark, source, declared) if stored is None else stored
     return run.publish(declared, in_even_files(rows, declared.split_by))
+
+
+def expire_releases(spark: SparkSession, source: Source, table: str, output: Output, keep: int = 2) -> DataFrame:
+    """Close all but a table's newest releases to readers, and list each ``folder`` that no kept release needs.
+
+    The listed folders, those of stopped writes included, are safe to remove. Earlier runs made them, and jobs delete
+    only what they made themselves, so that is left to your storage's own tools. A stopped run needs the release before
+    its own to restart, so keep at least two.
+    """
+    unneeded = Run.start(spark, "expire_releases", source, output).expire(table_named(table), keep)
+    return spark.createDataFrame([(folder,) for folder in unneeded], "folder string")

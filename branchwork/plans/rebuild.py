@@ -5,12 +5,17 @@ plan and one release, so readers never see a staged or half-labelled version. Th
 previous one.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwork.operators import rebuilds
 from branchwork.operators.bridges import stack_bridges
+from branchwork.operators.ledger import generation_pairs, label_live
+from branchwork.operators.members import latest_period_groups, sponsor_edges
+from branchwork.operators.tree import Tree
+from branchwork.operators.versions import LIVE
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.calendar import CLOSED_PERIOD
@@ -25,6 +30,8 @@ from branchwork.sources.tables import (
     MEMBERS,
     PERFORMANCE,
     RECRUITS,
+    Bridge,
+    Table,
 )
 
 
@@ -32,8 +39,7 @@ def rebuild_performance(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
     """Publish a fresh snapshot of the current members, with their qualified leaders and active recruits."""
-    run = Run.start(spark, "rebuild", source, output, run_id)
-    return run.publish(PERFORMANCE, rebuilds.next_performance(run.read(MEMBERS), run.previous(PERFORMANCE)))
+    return publish_performance(Run.start(spark, "rebuild_performance", source, output, run_id))
 
 
 def rebuild_family(
@@ -44,25 +50,20 @@ def rebuild_family(
     include_unplaced: bool = True,
 ) -> DataFrame:
     """Publish each member's family: everyone below them, less the branches headed by an equal or higher paid rank."""
-    run = Run.start(spark, "rebuild", source, output, run_id)
-    stored = FAMILY.to_plain(run.previous(FAMILY))
-    return run.publish(FAMILY, FAMILY.to_stored(rebuilds.next_family(run.read(PERFORMANCE), stored, include_unplaced)))
+    run = Run.start(spark, "rebuild_family", source, output, run_id, include_unplaced=include_unplaced)
+    return publish_family(run, live_tree_of(run, include_unplaced))
 
 
 def rebuild_groups(spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None) -> DataFrame:
     """Publish who was in which group in the latest period of the sales history."""
-    run = Run.start(spark, "rebuild", source, output, run_id)
-    stored = GROUPS.to_plain(run.previous(GROUPS))
-    return run.publish(GROUPS, GROUPS.to_stored(rebuilds.next_groups(run.read(HISTORY), stored)))
+    return publish_groups(Run.start(spark, "rebuild_groups", source, output, run_id))
 
 
 def rebuild_recruits(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
     """Publish whom each member sponsored directly, with the recruit's paid rank and upline."""
-    run = Run.start(spark, "rebuild", source, output, run_id)
-    stored = RECRUITS.to_plain(run.previous(RECRUITS))
-    return run.publish(RECRUITS, RECRUITS.to_stored(rebuilds.next_recruits(run.read(PERFORMANCE), stored)))
+    return publish_recruits(Run.start(spark, "rebuild_recruits", source, output, run_id))
 
 
 def rebuild_descendants(
@@ -75,12 +76,9 @@ def rebuild_descendants(
     live_rank_only: bool = False,
 ) -> DataFrame:
     """Publish every leader's whole downline, each pair labelled with the generation paid in the closed period."""
-    run = Run.start(spark, "rebuild", source, output, run_id)
-    stored = DESCENDANTS.to_plain(run.previous(DESCENDANTS))
-    rebuilt = rebuilds.next_descendants(
-        run.read(PERFORMANCE), run.read(LEDGER), stored, closed_period, include_unplaced, live_rank_only
-    )
-    return run.publish(DESCENDANTS, DESCENDANTS.to_stored(rebuilt))
+    choices = {"closed_period": closed_period, "live_rank_only": live_rank_only}
+    run = Run.start(spark, "rebuild_descendants", source, output, run_id, include_unplaced=include_unplaced, **choices)
+    return publish_descendants(run, live_tree_of(run, include_unplaced), **choices)
 
 
 def rebuild_network(
@@ -95,16 +93,62 @@ def rebuild_network(
     The bridges' inputs are opened first, so that a faulty one stops the run before anything is published. Unplaced
     members get no family or descendant pairs. Returns the rows of all four bridges.
     """
-    run = Run.start(spark, "rebuild", source, output, run_id)
+    run = Run.start(spark, "rebuild_network", source, output, run_id, closed_period=closed_period)
     for table in (HISTORY, LEDGER, *BRIDGES):
         run.read(table)
-    same_run = (spark, source, run.output, run.id)
-    rebuild_performance(*same_run)
+    publish_performance(run)
+    tree = live_tree_of(run, include_unplaced=False)
     bridges = in_parallel(
         spark,
-        partial(rebuild_family, *same_run, include_unplaced=False),
-        partial(rebuild_groups, *same_run),
-        partial(rebuild_recruits, *same_run),
-        partial(rebuild_descendants, *same_run, closed_period, include_unplaced=False),
+        partial(publish_family, run, tree),
+        partial(publish_groups, run),
+        partial(publish_recruits, run),
+        partial(publish_descendants, run, tree, closed_period),
     )
     return stack_bridges(dict(zip(BRIDGES, bridges)))
+
+
+def live_tree_of(run: Run, include_unplaced: bool = True) -> Tree:
+    return Tree(rebuilds.live_members(run.read(PERFORMANCE), include_unplaced))
+
+
+def publish_performance(run: Run) -> DataFrame:
+    return run.rewrite(PERFORMANCE, partial(rebuilds.next_performance, run.read(MEMBERS)))
+
+
+def publish_family(run: Run, tree: Tree) -> DataFrame:
+    return _rewrite_bridge(run, FAMILY, partial(rebuilds.next_family, tree))
+
+
+def publish_groups(run: Run) -> DataFrame:
+    return _rewrite_bridge(run, GROUPS, partial(rebuilds.next_groups, run.read(HISTORY)))
+
+
+def publish_recruits(run: Run) -> DataFrame:
+    return _rewrite_bridge(run, RECRUITS, partial(rebuilds.next_recruits, run.read(PERFORMANCE)))
+
+
+def publish_descendants(run: Run, tree: Tree, closed_period: int, live_rank_only: bool = False) -> DataFrame:
+    inputs = (run.read(PERFORMANCE), tree, run.read(LEDGER))
+    rebuild = partial(rebuilds.next_descendants, *inputs, period=closed_period, live_rank_only=live_rank_only)
+    return _rewrite_bridge(run, DESCENDANTS, rebuild)
+
+
+def new_version(
+    bridge: Bridge, read: Callable[[Table], DataFrame], closed_period: int, include_unplaced: bool = True
+) -> DataFrame:
+    """Only the pairs that a rebuild of the bridge adds, with their payload, from inputs that ``read`` supplies."""
+    if bridge is GROUPS:
+        return latest_period_groups(read(HISTORY))
+    performance = read(PERFORMANCE)
+    if bridge is RECRUITS:
+        return sponsor_edges(rebuilds.live_members(performance))
+    if bridge is FAMILY:
+        return rebuilds.live_family(performance, include_unplaced)
+    pairs = rebuilds.leader_descendants(performance, Tree(rebuilds.live_members(performance, include_unplaced)))
+    labelled = label_live(pairs.selectExpr("*", f"{LIVE} AS status"), generation_pairs(read(LEDGER), closed_period))
+    return labelled.drop("status")
+
+
+def _rewrite_bridge(run: Run, bridge: Bridge, rebuild: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return run.rewrite(bridge, lambda stored: bridge.to_stored(rebuild(bridge.to_plain(stored))))

@@ -1,14 +1,17 @@
 """One run of a job: where it reads, where it publishes, and how a restart recognises its own work."""
 
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.folders import scratch_folder
-from branchwork.sources.releases import Mode, PublishedTable
+from branchwork.operators.versions import without_version
+from branchwork.sources.catalog import Source, read_table, source_names
+from branchwork.sources.folders import StoragePath, scratch_folder
+from branchwork.sources.releases import Mode, PublishedTable, SliceFilter, Step
 from branchwork.sources.tables import Table, VersionedTable
 
 Output = str | PathLike | None
@@ -18,68 +21,111 @@ Output = str | PathLike | None
 class Run:
     """A run publishes each table at once and at most once.
 
-    Starting a stopped run again with the same output and id skips the tables that it has published and finishes the
-    others. The source is never written to. A versioned table is read from the source only until its first release in
-    the output; from then on each run builds on the one before.
+    Starting a stopped job again with the same output, id and parameters skips the tables that it has published and
+    finishes the others. The same id with other parameters is an error. A run sees each table as it first found it, and
+    fails to publish if another writer has changed it since.
+
+    The source is never written to. A versioned table is read from the source only until its first release in the
+    output; from then on each run builds on the one before.
     """
 
     spark: SparkSession
-    action: str
     source: Source
     output: str
-    id: str
+    step: Step
+    _opened: dict[Table, PublishedTable] = field(default_factory=dict, repr=False)
+    _made: set[str] = field(default_factory=set, repr=False)
 
     @classmethod
     def start(
-        cls, spark: SparkSession, action: str, source: Source, output: Output = None, run_id: str | None = None
+        cls,
+        spark: SparkSession,
+        job: str,
+        source: Source,
+        output: Output = None,
+        run_id: str | None = None,
+        **parameters: object,
     ) -> "Run":
-        """Without an output, the run is a trial in a new scratch folder. Without an id, it is a new run."""
-        folder = str(output).rstrip("/") if output else scratch_folder(spark, action)
-        return cls(spark, action, source, folder, run_id or uuid.uuid4().hex)
+        """Without an id, it is a new run. Without an output, it is a trial that lasts as long as the application."""
+        called_with = json.dumps({"source": source_names(source), **parameters}, sort_keys=True, default=str)
+        step = Step(job, run_id or uuid.uuid4().hex, called_with)
+        if output:
+            return cls(spark, source, str(output).rstrip("/"), step)
+        trial = scratch_folder(spark, job)
+        StoragePath(spark, trial).delete_on_exit()
+        return cls(spark, source, trial, step)
+
+    def phase(self, name: str) -> "Run":
+        """A further part of this run, which sees the tables anew and may publish each of them once more."""
+        return replace(self, step=replace(self.step, job=f"{self.step.job}.{name}"), _opened={})
+
+    def batch(self, spark: SparkSession, number: int) -> "Run":
+        """The part of a stream's run that applies one batch."""
+        return Run(spark, self.source, self.output, replace(self.step, run_id=f"batch-{number}"))
 
     def read(self, table: Table) -> DataFrame:
         """The latest state of an input."""
-        published = self._releases(table).read() if isinstance(table, VersionedTable) else None
+        published = self.releases(table).read() if isinstance(table, VersionedTable) else None
         return read_table(self.spark, self.source, table) if published is None else published
 
     def previous(self, table: Table) -> DataFrame | None:
         """A table that this run changes, as it was before, also after a restart. None if it didn't exist yet."""
-        published = self._releases(table).read(before=self._step)
+        published = self.releases(table).read(before=self.step)
         if published is None and isinstance(table, VersionedTable):
             return read_table(self.spark, self.source, table)
         return published
 
+    def has_published(self, table: Table) -> bool:
+        return self.releases(table).has_step(self.step)
+
     def published(self, table: Table) -> DataFrame:
         """A table as readers of the output now see it."""
-        if isinstance(table, VersionedTable):
-            return self.read(table)
-        published = self._releases(table).read()
-        return self.spark.createDataFrame([], table.ddl) if published is None else published
+        if (published := PublishedTable(self.spark, self.output, table).read()) is not None:
+            return published
+        return self.read(table) if isinstance(table, VersionedTable) else table.empty(self.spark)
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this run wrote to a table."""
-        return self._releases(table).read_step(self._step)
+        return self.releases(table).read_step(self.step)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows``, and return it."""
-        self._releases(table).publish(rows, self._step)
+        self._release(table, rows, Mode.REPLACE)
         return self.written(table)
 
+    def rewrite(self, table: VersionedTable, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace a table by what ``change`` makes of it, and return it. A restart doesn't work that out again."""
+        return self.written(table) if self.has_published(table) else self.publish(table, change(self.previous(table)))
+
     def publish_slices(self, table: Table, rows: DataFrame) -> None:
         """Replace only those slices of a table for which there are ``rows``."""
-        self._releases(table).publish(rows, self._step, Mode.REPLACE_SLICES)
+        self._release(table, rows, Mode.REPLACE_SLICES)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting the others. A versioned table is first copied over from the source."""
-        releases = self._releases(table)
-        if isinstance(table, VersionedTable) and not releases.exists():
-            releases.publish(self.read(table).unionByName(rows), self._step)
-        else:
-            releases.publish(rows, self._step, Mode.APPEND)
-
-    @property
-    def _step(self) -> str:
-        return f"{self.action}.{self.id}"
-
-    def _releases(self, table: Table) -> PublishedTable:
-        return PublishedTable(self.spark, self.output, table)
+        if isinstance(table, VersionedTable) and not self.releases(table).exists():
+            rows = self.read(table).unionByName(rows)
+        self._release(table, rows, Mode.APPEND)
+
+    def replace_version(self, table: VersionedTable, version: int, rows: DataFrame) -> None:
+        """Replace the rows of one status, even by none. The others are written only to copy them from the source."""
+        if not self.releases(table).exists():
+            rows = without_version(self.read(table), version, table.status).unionByName(rows)
+        self._release(table, rows, Mode.APPEND, lambda status: status == str(version))
+
+    def drop_slices(self, table: Table, dropping: SliceFilter) -> None:
+        """Publish a table that has a release without some of its slices, and write no row."""
+        self._release(table, None, Mode.APPEND, dropping)
+
+    def expire(self, table: Table, keep: int) -> list[str]:
+        """Keep only the newest releases. Of the folders that this frees, delete this run's and return the others."""
+        return PublishedTable(self.spark, self.output, table).expire(keep, self._made)
+
+    def releases(self, table: Table) -> PublishedTable:
+        if table not in self._opened:
+            self._opened.setdefault(table, PublishedTable(self.spark, self.output, table))
+        return self._opened[table]
+
+    def _release(self, table: Table, rows: DataFrame | None, mode: Mode, dropping: SliceFilter | None = None) -> None:
+        if folder := self.releases(table).publish(rows, self.step, mode, dropping):
+            self._made.add(folder)

@@ -7,6 +7,7 @@ back to the step that caused it.
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwork.operators import ledger, members, metrics, rebuilds, versions
+from branchwork.operators.tree import Tree
 from branchwork.sources.calendar import CLOSED_PERIOD, OPEN_PERIOD
 from branchwork.sources.catalog import Source, read_table
 from branchwork.sources.tables import DESCENDANTS, HISTORY, LEDGER, MEMBERS, PERFORMANCE, RECRUITS
@@ -99,7 +100,9 @@ def leader_descendants(
     spark: SparkSession, source: Source, include_unplaced: bool = True, live_rank_only: bool = False
 ) -> DataFrame:
     """The pairs that a descendants rebuild would stage, before they are labelled."""
-    return rebuilds.leader_descendants(read_table(spark, source, PERFORMANCE), include_unplaced, live_rank_only)
+    performance = read_table(spark, source, PERFORMANCE)
+    tree = Tree(rebuilds.live_members(performance, include_unplaced))
+    return rebuilds.leader_descendants(performance, tree, live_rank_only)
 
 
 def generation_pairs(spark: SparkSession, source: Source, closed_period: int = CLOSED_PERIOD) -> DataFrame:

@@ -41,8 +41,8 @@ class Calendar:
         return cls(tuple(sorted(periods)))
 
     def open_period(self, day: date) -> int:
-        """The period that ``day`` falls in."""
-        for period in self.periods:
+        """The latest period that ``day`` falls in."""
+        for period in reversed(self.periods):
             if period.start <= day <= period.end:
                 return period.id
         raise LookupError(f"No period holds {day}.")

@@ -1,8 +1,9 @@
 """Finding a table by name in the places that a job was given as its source."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from os import PathLike
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from branchwork.sources.database import Database
 from branchwork.sources.folders import StoragePath
 from branchwork.sources.releases import PublishedTable
+from branchwork.sources.schema_checks import check_files
 from branchwork.sources.tables import Table
 
 Place = str | PathLike | Database
@@ -21,7 +23,7 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
     A place is a folder that holds ``<table>.parquet`` (a file or a folder of files), the output folder of earlier
     jobs, or a database, given as a JDBC URL or a :class:`Database`. A database is expected to have every table, so
-    it comes last. A missing or mistyped column is an error, where Spark alone would read it as nulls.
+    it comes last. A column that any file lacks or mistypes is an error, where Spark alone would read it as nulls.
     """
     for place in _places(source):
         if isinstance(place, Database):
@@ -30,6 +32,8 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
             return published
         path = f"{place}/{table.name}.parquet"
         if (stored := _checked_schema(spark, path, table)) is not None:
+            if StoragePath(spark, path).is_folder():
+                check_files(spark, path, stored, table)
             if _is_as_declared(stored, table):
                 return spark.read.schema(table.ddl).parquet(path)
             return table.conform(spark.read.schema(stored).parquet(path))
@@ -37,19 +41,46 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, source: Source, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that arrive in ``<table>.parquet`` as a stream with the declared schema."""
+    """Read the Parquet files that arrive in ``<table>.parquet`` as a stream with the declared schema.
+
+    Files that arrive later have schemas of their own, so call an :func:`arrival_check` before using each batch.
+    """
+    place, path, stored = _arriving_files(spark, source, table)
+    # Spark would otherwise skip a late file whose own date is a week behind the newest.
+    reader = spark.readStream.schema(stored).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
+    watched = path if StoragePath(spark, path).is_folder() else f"{place}/{{{table.name}.parquet}}"
+    return table.conform(reader.parquet(watched))
+
+
+def arrival_check(spark: SparkSession, source: Source, table: Table) -> Callable[[], None]:
+    """A function that checks the schemas of the files that have come to a streamed table since it was last called."""
+    _, path, stored = _arriving_files(spark, source, table)
+    checked = set()
+
+    def check() -> None:
+        if not StoragePath(spark, path).is_folder():
+            return
+        if new := set(spark.read.schema(stored).parquet(path).inputFiles()) - checked:
+            check_files(spark, path, stored, table, sorted(map(unquote, new)) if checked else None)
+            checked.update(new)
+
+    return check
+
+
+def source_names(source: Source) -> list[str]:
+    """The places of a source as they may be recorded. A JDBC URL can hold a password, so it is left out."""
+    return ["database" if isinstance(place, Database) else place for place in _places(source)]
+
+
+def _arriving_files(spark: SparkSession, source: Source, table: Table) -> tuple[str, str, StructType]:
+    """The place and the path at which a table's files arrive, and the schema to read them with."""
     for place in _places(source):
         path = f"{place}/{table.name}.parquet"
-        if isinstance(place, Database) or not (location := StoragePath(spark, path)).exists():
-            continue
-        stored = _checked_schema(spark, path, table) if location.names() else None
-        reader = spark.readStream.schema(table.ddl if stored is None or _is_as_declared(stored, table) else stored)
-        # Spark would otherwise skip a late file whose own date is a week behind the newest.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
-        return table.conform(reader.parquet(path if location.is_folder() else f"{place}/{{{table.name}.parquet}}"))
+        if not isinstance(place, Database) and (location := StoragePath(spark, path)).exists():
+            return place, path, _checked_schema(spark, path, table) if location.names() else StructType.fromDDL(table.ddl)
     raise FileNotFoundError(f"No files of table {table.name} to stream from.")
 
 

@@ -1,15 +1,21 @@
 """Parallel reads from and writes to a relational database over JDBC."""
 
-from collections.abc import Mapping
+import json
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from branchwork.sources.releases import RunIdError, Step
 from branchwork.sources.tables import Table
 
 ROWS_PER_TRIP = 10_000
+RUN_LOG = "branchwork_runs"
 
 
 @dataclass(frozen=True)
@@ -23,6 +29,10 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def at(cls, place: "str | Database") -> "Database":
+        return cls(place) if isinstance(place, str) else place
+
     def read(self, spark: SparkSession, table: Table, name: str | None = None) -> DataFrame:
         """Read a table with its declared schema, matching column names whatever their case.
 
@@ -39,12 +49,68 @@ class Database:
 
     def write(self, rows: DataFrame, name: str) -> None:
         """Create the table ``name`` and fill it in parallel. An existing table is an error and is left alone."""
-        writer = rows.repartition(self.connections).write
-        writer.options(**{"batchsize": ROWS_PER_TRIP, **self.options}).jdbc(self.url, name, mode="errorifexists")
+        self._send(rows, name, "errorifexists")
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add rows to a table in parallel. Each connection commits on its own, and a retried task may commit twice."""
+        self._send(rows, name, "append")
+
+    def insert_distinct(self, rows: DataFrame, table: Table) -> None:
+        """Add each distinct row once, and all of them at once, by way of a work table that is made here and dropped."""
+        spark, work = rows.sparkSession, f"branchwork_{uuid.uuid4().hex[:16]}"
+        self.write(rows, work)
+        try:
+            theirs, ours = (", ".join(self.quoted_columns(spark, table, name).values()) for name in (table.name, work))
+            self.execute(spark, f"INSERT INTO {table.name} ({theirs}) SELECT DISTINCT {ours} FROM {work}")
+        finally:
+            self.execute(spark, f"DROP TABLE {work}")
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Let the database run the statements as one transaction."""
+        with self._connection(spark) as (connection, _):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        with self._connection(spark, name) as (connection, options):
+            return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.tableExists(connection, options)
+
+    def quoted_columns(self, spark: SparkSession, table: Table, name: str | None = None) -> dict[str, str]:
+        """How to write each declared column in a statement, whatever its case in the database."""
+        stored = {column.lower(): column for column in self._reader(spark).jdbc(self.url, name or table.name).columns}
+        return {column: self._dialect(spark).quoteIdentifier(stored[column]) for column in table.columns}
+
+    def select(self, spark: SparkSession, query: str) -> DataFrame:
+        """The answer to a query that the database works out."""
+        return self._reader(spark).jdbc(self.url, f"({query}) answer")
 
     def count(self, spark: SparkSession, name: str) -> int:
         """The number of rows of a table, counted by the database."""
-        return self._reader(spark).jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
+        return self.select(spark, f"SELECT COUNT(*) AS n FROM {name}").first()[0]
+
+    def _send(self, rows: DataFrame, name: str, mode: str) -> None:
+        writer = rows.repartition(self.connections).write
+        writer.options(**{"batchsize": ROWS_PER_TRIP, **self.options}).jdbc(self.url, name, mode=mode)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, name: str = RUN_LOG) -> Iterator[tuple[JavaObject, JavaObject]]:
+        """A connection made the way that Spark's own readers make theirs, and its options."""
+        settings = spark._jvm.PythonUtils.toScalaMap({key: str(value) for key, value in self.options.items()})
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(self.url, name, settings)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
+        try:
+            yield connection, options
+        finally:
+            connection.close()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.options(**{"fetchsize": ROWS_PER_TRIP, "preferTimestampNTZ": True, **self.options})
@@ -55,9 +121,9 @@ class Database:
         Ids are sparse, so equally wide ranges could leave one connection with nearly every row. They serve only for
         a first pass over the key column, whose quantiles become the real bounds.
         """
-        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
-        extremes = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}) extremes"
-        lowest, highest = self._reader(spark).jdbc(self.url, extremes).first()
+        quoted = self._dialect(spark).quoteIdentifier(key)
+        extremes = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}"
+        lowest, highest = self.select(spark, extremes).first()
         if lowest == highest:
             return []
         keys = self._reader(spark).jdbc(self.url, name, key, int(lowest), int(highest), self.connections)
@@ -68,3 +134,33 @@ class Database:
             *(f"({quoted} > {start} AND {quoted} <= {end})" for start, end in pairwise(cuts)),
             f"({quoted} > {cuts[-1]})",
         ]
+
+
+class RunLog:
+    """The record, in the database itself, that one run of a job has done its step on one table."""
+
+    def __init__(
+        self, spark: SparkSession, database: Database, job: str, run_id: str | None, target: str, **parameters: object
+    ):
+        self._spark, self._database = spark, database
+        self._step = Step(job, run_id or uuid.uuid4().hex, json.dumps(parameters, sort_keys=True))
+        self._key = _literal(f"{target.lower()}:{self._step.name}")
+        if not database.has_table(spark, RUN_LOG):
+            columns = "run_key VARCHAR(250) NOT NULL PRIMARY KEY, called_with VARCHAR(1000) NOT NULL"
+            database.execute(spark, f"CREATE TABLE {RUN_LOG} ({columns})")
+
+    def is_done(self) -> bool:
+        query = f"SELECT called_with FROM {RUN_LOG} WHERE run_key = {self._key}"
+        record = self._database.select(self._spark, query).first()
+        if record and record[0] != self._step.parameters:
+            raise RunIdError(f"{self._step.name} ran with {record[0]}, not {self._step.parameters}; use a new run id.")
+        return record is not None
+
+    def statements(self) -> list[str]:
+        """What records the step, to be run in the transaction that does it."""
+        insert = f"INSERT INTO {RUN_LOG} VALUES ({self._key}, {_literal(self._step.parameters)})"
+        return [] if self.is_done() else [insert]
+
+
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("'", "''"))

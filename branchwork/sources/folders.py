@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, and scratch space in the cluster's shared folder."""
 
 import tempfile
+import threading
 import uuid
 from weakref import WeakKeyDictionary
 
@@ -8,11 +9,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CREATING = threading.Lock()
+
 
 class StoragePath:
     """A file or folder, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,7 +33,41 @@ class StoragePath:
         """The sorted names of the entries in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str) -> bool:
+        """Let this file appear at once with the given text, unless it exists. Returns whether it did.
+
+        Among applications this relies on a rename that refuses to overwrite, as Spark's own stream checkpoints do.
+        """
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        with _CREATING:
+            created = not self.exists() and self._files.rename(draft, self._path)
+        if not created:
+            self._files.delete(draft, False)
+        return created
+
+    def delete(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+    def delete_on_exit(self) -> None:
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
 
 
 # The folder that ``materialize`` made for each of its results. Only these are ever discarded.
@@ -57,7 +95,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     written = StoragePath(spark, folder)
-    written._files.deleteOnExit(written._path)
+    written.delete_on_exit()
     result = spark.read.schema(rows.schema).parquet(folder)
     _WRITTEN[result] = written
     return result
@@ -70,9 +108,12 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return written, observation.get
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    return rows in _WRITTEN
+
+
 def discard(*results: DataFrame) -> None:
     """Free the scratch space of results of :func:`materialize` that nothing reads any more. Others are left alone."""
     for result in results:
         if written := _WRITTEN.pop(result, None):
-            written._files.cancelDeleteOnExit(written._path)
-            written._files.delete(written._path, True)
+            written.delete()

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from branchwork.sources.tables import AMOUNT, HISTORY, LEDGER, MEMBERS, TABLES, TOTAL, Table
+from branchwork.sources.tables import AMOUNT, HISTORY, LEDGER, MEMBERS, TABLES, TOTAL, MergedTable, Table
 
 # Source tables as the intake jobs publish them, with one more column that readers of the source table don't see.
 COUNTED_LEDGER = replace(LEDGER, columns={**LEDGER.columns, "copies": "bigint"})
@@ -26,15 +26,26 @@ SCORECARD = Table(
     },
 )
 
-LATEST_GROUPS = Table("latest_groups", {"owner": "bigint", "child": "bigint", "periodo": "int", "row_count": "bigint"})
+RETIRED_PAIRS = Table("retired_pairs", {"bridge": "string", "owner": "bigint", "child": "bigint", "reason": "string"})
 
-GENERATION_LABELS = Table(
+REVERSALS = Table("ledger_reversals", {**LEDGER.columns, "matched": "boolean", "paid_at": "timestamp_ntz"})
+
+LATEST_GROUPS = MergedTable(
+    "latest_groups",
+    {"owner": "bigint", "child": "bigint", "periodo": "int", "row_count": "bigint"},
+    keys=("owner", "child", "periodo"),
+    merges=("sum(row_count) AS row_count",),
+)
+
+GENERATION_LABELS = MergedTable(
     "generation_labels",
     {"periodo": "int", "owner": "bigint", "child": "bigint", "generation": "int"},
     split_by="periodo",
+    keys=("periodo", "owner", "child"),
+    merges=("max(generation) AS generation",),
 )
 
-EARNER_WEEKS = Table(
+EARNER_WEEKS = MergedTable(
     "earner_weeks",
     {
         "destino": "bigint",
@@ -45,18 +56,30 @@ EARNER_WEEKS = Table(
         "month": "date",
     },
     split_by="month",
+    keys=("destino", "month", "week_start"),
+    merges=("sum(payments) AS payments", "sum(reversals) AS reversals", "sum(amount) AS amount"),
 )
 
-DOWNLINE_SALES = Table(
+DOWNLINE_SALES = MergedTable(
     "downline_sales",
     {"owner": "bigint", "periodo": "int", "sale_rows": "bigint", "points": TOTAL},
     split_by="periodo",
+    keys=("owner", "periodo"),
+    merges=("sum(sale_rows) AS sale_rows", "sum(points) AS points"),
 )
 
-SALES_COMMISSIONS = Table(
+_POINTS, _COMMISSION = "coalesce(sum(points), 0)", "coalesce(sum(commission), 0)"
+
+SALES_COMMISSIONS = MergedTable(
     "sales_commissions",
     {"clave": "bigint", "periodo": "int", "points": TOTAL, "commission": TOTAL, "outcome": "string"},
     split_by="periodo",
+    keys=("clave", "periodo"),
+    merges=(
+        f"{_POINTS} AS points",
+        f"{_COMMISSION} AS commission",
+        f"if(({_POINTS} > 0) = ({_COMMISSION} > 0), 'ok', if({_POINTS} > 0, 'unpaid', 'unbacked')) AS outcome",
+    ),
 )
 
 # Journals of the distinct rows that a stream has counted, by which it knows a row that is delivered again.
@@ -69,7 +92,7 @@ _BY_NAME = {
     table.name: table
     for table in (
         *TABLES,
-        *(QUARANTINE, FAMILY_DELTA, SCORECARD),
+        *(QUARANTINE, FAMILY_DELTA, SCORECARD, RETIRED_PAIRS, REVERSALS),
         *(LATEST_GROUPS, GENERATION_LABELS, EARNER_WEEKS, DOWNLINE_SALES, SALES_COMMISSIONS),
         *(EARNER_WEEKS_JOURNAL, DOWNLINE_SALES_JOURNAL, SALES_COMMISSIONS_JOURNAL),
     )

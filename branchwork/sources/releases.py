@@ -1,29 +1,51 @@
-"""Publishing a Parquet table at once, and at most once per step.
+"""Publishing a Parquet table at once, at most once per step, and never over another writer's change.
 
-Spark can't change Parquet files in place, so every change to a table is written to a new numbered folder::
+Spark can't change Parquet files in place, so every change to a table is written to a new folder, and a small manifest
+then says which folders make up the table::
 
-    <output>/<table>/release=00000007.replace.<step>/<split column>=<value>/part-*.parquet
+    <output>/<table>/release=00000007.<step>.<token>/<split column>=<value>/part-*.parquet
+    <output>/<table>/_releases/00000007.json
 
-A release counts from the moment that Spark adds its ``_SUCCESS`` marker, which it does last. Readers therefore see
-all of a change or none of it, also on object stores without an atomic rename, and the folder of a stopped write is
-simply never read. The step in the name lets a restarted job see that its work is done. Nothing is ever overwritten
-or deleted, so a job can safely read the table that it is replacing. A table takes one writer at a time.
+A release counts from the moment that its manifest is there, so readers see all of a change or none of it, and the folder
+of a stopped write is never read. A writer takes the number after the release that it started from. If that number is
+gone, another writer came first, and it fails. The manifest also names recent steps, by which a restarted job sees that
+its work is done. Publishing overwrites nothing, so a job can safely read the table that it is replacing.
 """
 
+import json
 import logging
 import re
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwork.sources.folders import StoragePath
-from branchwork.sources.tables import Table
+from branchwork.sources.tables import MergedTable, Table
 
 log = logging.getLogger(__name__)
 
-_STEP = r"[A-Za-z0-9_.-]+"
-_RELEASE = re.compile(rf"release=(\d+)\.([a-z]+)\.({_STEP})")
+# So many of each job's latest run ids can be restarted.
+REMEMBERED_RUNS = 50
+
+_NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+
+# Picks slices by their value as text, or None for null.
+SliceFilter = Callable[[str | None], bool]
+
+
+class ConflictError(RuntimeError):
+    """Another writer changed the table after this one had read it. Nothing was published; run the job again."""
+
+
+class RunIdError(ValueError):
+    """A run id came back with other parameters, so this is not a restart of that run."""
+
+
+class ExpiredError(LookupError):
+    """The release is no longer kept."""
 
 
 class Mode(Enum):
@@ -35,85 +57,158 @@ class Mode(Enum):
 
 
 @dataclass(frozen=True)
-class Release:
-    number: int
-    mode: Mode
-    step: str
+class Step:
+    """Who writes: a job, the id of its run, and the parameters that it was called with."""
+
+    job: str
+    run_id: str
+    parameters: str = ""
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.name):
+            raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {self.run_id!r}")
 
     @property
     def name(self) -> str:
-        return f"release={self.number:08d}.{self.mode.value}.{self.step}"
+        return f"{self.job}.{self.run_id}"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A release: the ``folders`` that hold its rows, and per job and run id what the recent ``steps`` published."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    steps: dict[str, dict[str, dict]] = field(default_factory=dict)
 
 
 class PublishedTable:
-    """The releases of one table in an output folder."""
+    """One table in an output folder, as it stood when it was opened, plus what has been published through this object."""
 
     def __init__(self, spark: SparkSession, output: str, table: Table):
         self._spark = spark
         self.table = table
         self._folder = f"{output}/{table.name}"
+        self._latest = self._manifest(max(self._numbers("json"), default=0))
 
     def exists(self) -> bool:
-        return any(map(self._is_complete, self._releases()))
+        return self._latest.number > 0
+
+    def has_step(self, step: Step) -> bool:
+        return self._record(step) is not None
 
-    def read(self, before: str | None = None) -> DataFrame | None:
+    def read(self, before: Step | None = None) -> DataFrame | None:
         """The table as it stands, or as it stood before the given step. None if nothing was published by then."""
-        releases = self._releases()
-        if own := self._finished(releases, before):
-            releases = releases[: releases.index(own)]
-        in_force = []
-        for release in filter(self._is_complete, reversed(releases)):
-            in_force.append(release)
-            if release.mode is Mode.REPLACE:
-                break
-        return self._scan(self._live_folders(in_force)) if in_force else None
-
-    def read_step(self, step: str) -> DataFrame:
+        if before and (own := self._record(before)):
+            return self.read_release(own["number"] - 1) if own["number"] > 1 else None
+        return self._scan(self._latest.folders) if self.exists() else None
+
+    def kept_releases(self) -> range:
+        return range(max(self._numbers("expired"), default=0) + 1, self._latest.number + 1)
+
+    def read_release(self, number: int) -> DataFrame:
+        """The table as the release with this number left it."""
+        if number not in self.kept_releases():
+            raise ExpiredError(f"{self._folder} keeps no release {number}.")
+        return self._scan(self._manifest(number).folders)
+
+    def read_step(self, step: Step) -> DataFrame:
         """Only the rows that the given step wrote."""
-        release = self._finished(self._releases(), step)
-        if release is None:
-            raise LookupError(f"Step {step} has published nothing in {self._folder}.")
-        return self._scan([self._path(release)])
-
-    def publish(self, rows: DataFrame, step: str, mode: Mode = Mode.REPLACE) -> None:
-        """Publish ``rows`` as the next release, unless this step already has one."""
-        if not re.fullmatch(_STEP, step):
-            raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {step!r}")
-        releases = self._releases()
-        if finished := self._finished(releases, step):
-            log.info("Skipping %s, which is already published", self._path(finished))
-            return
-        release = Release(releases[-1].number + 1 if releases else 1, mode, step)
-        writer = self.table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(release), partitionBy=self.table.split_by)
-        log.info("Published %s", self._path(release))
-
-    def _releases(self) -> list[Release]:
-        matches = map(_RELEASE.fullmatch, StoragePath(self._spark, self._folder).names())
-        return [Release(int(match[1]), Mode(match[2]), match[3]) for match in matches if match]
-
-    def _finished(self, releases: list[Release], step: str | None) -> Release | None:
-        return next((release for release in releases if release.step == step and self._is_complete(release)), None)
-
-    def _path(self, release: Release) -> str:
-        return f"{self._folder}/{release.name}"
-
-    def _is_complete(self, release: Release) -> bool:
-        return StoragePath(self._spark, f"{self._path(release)}/_SUCCESS").exists()
-
-    def _live_folders(self, newest_first: list[Release]) -> list[str]:
-        """The folders of these releases, less the slices that a newer one of them has replaced."""
-        if all(release.mode is not Mode.REPLACE_SLICES for release in newest_first[:-1]):
-            return [self._path(release) for release in newest_first]
-        folders, replaced = [], set()
-        for release in newest_first:
-            names = StoragePath(self._spark, self._path(release)).names()
-            slices = [name for name in names if name.startswith(f"{self.table.split_by}=")]
-            folders += [f"{self._path(release)}/{name}" for name in slices if name not in replaced]
-            if release.mode is Mode.REPLACE_SLICES:
-                replaced.update(slices)
-        return folders
+        if (own := self._record(step)) is None:
+            raise LookupError(f"Step {step.name} has published nothing in {self._folder}.")
+        return self._scan([own["folder"]] if own["folder"] else [])
+
+    def read_fragmented(self, most_parts: int) -> DataFrame | None:
+        """The slices that lie in more than so many folders; None if there are none."""
+        parts = {}
+        for folder in self._latest.folders:
+            parts.setdefault(_slice_of(folder), []).append(folder)
+        crowded = [folder for folders in parts.values() if len(folders) > most_parts for folder in folders]
+        return self._scan(crowded) if crowded else None
+
+    def publish(
+        self, rows: DataFrame | None, step: Step, mode: Mode = Mode.REPLACE, dropping: SliceFilter | None = None
+    ) -> str | None:
+        """Publish ``rows`` as the next release, unless this step already has one. Returns the folder made for them.
+
+        Earlier slices that ``dropping`` picks are left out of the release, which costs no rewriting of the others.
+        """
+        if self.has_step(step):
+            log.info("Skipping %s of %s, which is already published", step.name, self._folder)
+            return None
+        number, folder, written = self._latest.number + 1, None, []
+        if rows is not None:
+            folder = f"release={number:08d}.{step.name}.{uuid.uuid4().hex[:12]}"
+            self.table.conform(rows).write.parquet(f"{self._folder}/{folder}", partitionBy=self.table.split_by)
+            written = self._slices_in(folder)
+        replaced = set(map(_slice_of, written)) if mode is Mode.REPLACE_SLICES else ()
+        kept = [
+            old
+            for old in ([] if mode is Mode.REPLACE else self._latest.folders)
+            if _slice_of(old) not in replaced and not (dropping and dropping(_slice_of(old)))
+        ]
+        runs = dict(list(self._latest.steps.get(step.job, {}).items())[1 - REMEMBERED_RUNS :])
+        runs[step.run_id] = {"number": number, "folder": folder, "parameters": step.parameters}
+        manifest = Manifest(number, kept + written, {**self._latest.steps, step.job: runs})
+        if not self._log_entry(number, "json").create(json.dumps(asdict(manifest))):
+            raise ConflictError(f"Another writer has published release {number} of {self._folder} meanwhile.")
+        self._latest = manifest
+        log.info("Published release %d of %s", number, self._folder)
+        return folder
+
+    def expire(self, keep: int, made_here: Collection[str] = ()) -> list[str]:
+        """Close all but the newest ``keep`` releases to readers, and free the folders that only those needed.
+
+        Only folders that the calling run has ``made_here`` are deleted. The others are returned, for whoever looks
+        after the storage to remove. A folder with a higher number than the newest release may still be being written.
+        """
+        if keep < 1:
+            raise ValueError("At least one release must be kept.")
+        if expiring := self.kept_releases()[:-keep]:
+            self._log_entry(expiring[-1], "expired").create("")
+        needed = {folder for number in self.kept_releases() for folder in self._manifest(number).folders}
+        needed_releases, left = {folder.partition("/")[0] for folder in needed}, []
+        for release in StoragePath(self._spark, self._folder).names():
+            if not (match := re.match(r"release=(\d+)\.", release)) or int(match[1]) > self._latest.number:
+                continue
+            for folder in set(self._slices_in(release)) - needed if release in needed_releases else [release]:
+                if release in made_here:
+                    StoragePath(self._spark, f"{self._folder}/{folder}").delete()
+                else:
+                    left.append(f"{self._folder}/{folder}")
+        return sorted(left)
+
+    def _record(self, step: Step) -> dict | None:
+        record = self._latest.steps.get(step.job, {}).get(step.run_id)
+        if record and record["parameters"] != step.parameters:
+            raise RunIdError(f"{step.name} ran with {record['parameters']}, not {step.parameters}; use a new run id.")
+        return record
+
+    def _numbers(self, kind: str) -> list[int]:
+        names = StoragePath(self._spark, f"{self._folder}/_releases").names()
+        return [int(match[1]) for name in names if (match := re.fullmatch(rf"(\d+)\.{kind}", name))]
+
+    def _log_entry(self, number: int, kind: str) -> StoragePath:
+        return StoragePath(self._spark, f"{self._folder}/_releases/{number:08d}.{kind}")
+
+    def _manifest(self, number: int) -> Manifest:
+        return Manifest(**json.loads(self._log_entry(number, "json").text())) if number else Manifest()
+
+    def _slices_in(self, release: str) -> list[str]:
+        if not self.table.split_by:
+            return [release]
+        names = StoragePath(self._spark, f"{self._folder}/{release}").names()
+        return [f"{release}/{name}" for name in names if name.startswith(f"{self.table.split_by}=")]
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.table.empty(self._spark)
         reader = self._spark.read.schema(self.table.ddl).option("basePath", self._folder)
-        return reader.parquet(*folders).selectExpr(*self.table.columns)
+        rows = reader.parquet(*(f"{self._folder}/{folder}" for folder in folders)).selectExpr(*self.table.columns)
+        in_parts = len(set(map(_slice_of, folders))) < len(folders)
+        return self.table.merge(rows) if in_parts and isinstance(self.table, MergedTable) else rows
+
+
+def _slice_of(folder: str) -> str | None:
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value == _NULL_SLICE else value

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The stored types that may stand for a declared one.
@@ -53,6 +54,23 @@ class Table:
         """Exactly the declared columns, in their declared order, spelling and types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()))
+
+
+@dataclass(frozen=True, eq=False)
+class MergedTable(Table):
+    """A table with one row per value of ``keys``, to which partial rows are appended and merged when it is read.
+
+    ``merges`` are the SQL aggregates that make the other columns of a key's partial rows.
+    """
+
+    keys: tuple[str, ...] = ()
+    merges: tuple[str, ...] = ()
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return self.conform(rows.groupBy(*self.keys).agg(*map(F.expr, self.merges)))
+
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable(Table):

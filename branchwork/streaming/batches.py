@@ -1,36 +1,53 @@
 """Applying each micro-batch of a stream to published tables exactly once.
 
 Rows arrive weeks late and none may be dropped, so there is no watermark after which state could be forgotten. State
-therefore lives in Parquet tables split by time, of which a batch reads and rewrites only the slices that it touches,
-and not in Spark's state store, which would have to hold all history on the executors.
+therefore lives in Parquet tables split by time, and not in Spark's state store, which would have to hold all history on
+the executors. A batch appends only its own partial rows, which readers merge with the earlier ones. Once a slice lies
+in many parts, the stream compacts that slice.
 
 A batch is a :class:`~branchwork.plans.run.Run` whose id is the batch number. After a stop, Spark replays the unfinished
 batch with the same number and rows, and the tables that it had already published are skipped.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.operators.skew import in_even_files
 from branchwork.plans.run import Run
-from branchwork.sources.tables import Table
+from branchwork.sources.catalog import arrival_check
+from branchwork.sources.folders import discard, materialize
+from branchwork.sources.tables import MergedTable, Table
 
+MOST_PARTS_PER_SLICE = 16
 
-def process(run: Run, stream: DataFrame, apply: Callable[[Run, DataFrame], None], every: str | None = None) -> None:
+# A batch that touches more slices than this is compared with the whole journal, which gives the same result.
+MOST_LISTED_SLICES = 1_000
+
+
+def process(
+    run: Run,
+    arriving: Sequence[Table],
+    stream: DataFrame,
+    apply: Callable[[Run, DataFrame], None],
+    every: str | None = None,
+) -> None:
     """Feed the stream to ``apply`` batch by batch until it has caught up, or for ever, ``every`` so often.
 
-    The stream's position is kept in the output folder, next to the tables that it belongs to.
+    A file of the ``arriving`` tables that lacks a column stops the stream before any of its rows is used. The stream's
+    position is kept in the output folder, next to the tables that it belongs to.
     """
+    checks = [arrival_check(run.spark, run.source, table) for table in arriving]
 
     def apply_batch(rows: DataFrame, number: int) -> None:
-        apply(replace(run, spark=rows.sparkSession, id=f"batch-{number}"), rows)
+        for check in checks:
+            check()
+        apply(run.batch(rows.sparkSession, number), rows)
 
     writer = stream.writeStream.foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{run.output}/_streams/{run.action}")
+    query = writer.start(checkpointLocation=f"{run.output}/_streams/{run.step.job}")
     try:
         query.awaitTermination()
     finally:
@@ -39,31 +56,30 @@ def process(run: Run, stream: DataFrame, apply: Callable[[Run, DataFrame], None]
 
 def first_arrivals(run: Run, journal: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows of a batch that no earlier batch held. They are added to the stream's journal of seen rows."""
-    new = rows.distinct()
-    if (seen := _touched_slices(run, journal, rows)) is not None:
+    compact_fragments(run, journal)
+    new = distinct = rows.distinct()
+    if (seen := run.previous(journal)) is not None:
+        distinct = materialize(distinct)
+        slices = [value for (value,) in distinct.select(journal.split_by).distinct().head(MOST_LISTED_SLICES + 1)]
+        if len(slices) <= MOST_LISTED_SLICES:
+            seen = seen.where(F.col(journal.split_by).isin(slices))
         same_row = F.expr(" AND ".join(f"new.{column} <=> seen.{column}" for column in rows.columns))
-        repeats = seen.alias("seen").join(new.alias("new"), same_row, "left_semi")
-        new = new.alias("new").join(repeats, same_row, "left_anti")
+        repeats = seen.alias("seen").join(distinct.alias("new"), same_row, "left_semi")
+        new = distinct.alias("new").join(repeats, same_row, "left_anti")
     run.append(journal, in_even_files(new, journal.split_by))
+    discard(distinct)
     return run.written(journal)
 
 
-def accumulate(
-    run: Run, table: Table, rows: DataFrame, keys: Sequence[str], *aggregates: Column, origin: DataFrame | None = None
-) -> None:
-    """Merge ``rows``, which have the table's columns, into the table by aggregating both over ``keys``.
+def accumulate(run: Run, table: MergedTable, rows: DataFrame) -> None:
+    """Add a batch's rows to a table, at the cost of the batch and not of the table."""
+    compact_fragments(run, table)
+    run.append(table, in_even_files(table.merge(rows), table.split_by))
 
-    Where ``rows`` are costly to compute, ``origin`` names the arrivals that they come from, to find their slices in.
-    """
-    if (stored := _touched_slices(run, table, rows if origin is None else origin)) is not None:
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    run.publish_slices(table, in_even_files(rows.groupBy(*keys).agg(*aggregates), table.split_by))
-
-
-def _touched_slices(run: Run, table: Table, rows: DataFrame) -> DataFrame | None:
-    """The table's earlier rows in the slices that ``rows`` fall in; None before the first batch."""
-    stored = run.previous(table)
-    if stored is None:
-        return None
-    slices = [value for (value,) in rows.select(table.split_by).distinct().collect()]
-    return stored.where(F.col(table.split_by).isin(slices))
+
+def compact_fragments(run: Run, table: Table) -> None:
+    """Rewrite the slices that lie in many parts. This comes before the batch first looks at the table."""
+    compaction = run.phase("compact")
+    releases = compaction.releases(table)
+    if not releases.has_step(run.step) and (rows := releases.read_fragmented(MOST_PARTS_PER_SLICE)) is not None:
+        compaction.publish_slices(table, in_even_files(rows, table.split_by))

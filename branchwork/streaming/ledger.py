@@ -1,7 +1,6 @@
 """Tables that follow the commission ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from branchwork.operators.ledger import generation_payments, identified, with_remark_digest
 from branchwork.plans.run import Output, Run
@@ -23,12 +22,12 @@ def stream_generation_labels(
     """Keep the highest generation under which each earner has been paid on each seller, per period."""
 
     def apply(batch: Run, labels: DataFrame) -> None:
-        highest = F.expr("max(generation) AS generation")
-        accumulate(batch, GENERATION_LABELS, labels, ["periodo", "owner", "child"], highest)
+        accumulate(batch, GENERATION_LABELS, labels)
 
     run = Run.start(spark, "stream_generation_labels", source, output)
     payments = generation_payments(identified(stream_table(spark, source, LEDGER, files_per_batch)))
-    process(run, payments.selectExpr("periodo", "destino AS owner", "fuente AS child", "generation"), apply, every)
+    labels = payments.selectExpr("periodo", "destino AS owner", "fuente AS child", "generation")
+    process(run, [LEDGER], labels, apply, every)
     return run.published(GENERATION_LABELS)
 
 
@@ -50,10 +49,10 @@ def stream_earner_weeks(
             "if(importe < 0, 1, 0) AS reversals",
             "coalesce(importe, 0) AS amount",
         )
-        sums = (F.sum(name).alias(name) for name in ("payments", "reversals", "amount"))
-        accumulate(batch, EARNER_WEEKS, payments, ["destino", "month", "week_start"], *sums)
+        accumulate(batch, EARNER_WEEKS, payments)
 
     run = Run.start(spark, "stream_earner_weeks", source, output)
     ledger = stream_table(spark, source, LEDGER, files_per_batch).dropna(subset=["destino", "registrado"])
-    process(run, with_remark_digest(ledger).selectExpr("*", f"trunc({WEEK_START}, 'month') AS month"), apply, every)
+    postings = with_remark_digest(ledger).selectExpr("*", f"trunc({WEEK_START}, 'month') AS month")
+    process(run, [LEDGER], postings, apply, every)
     return run.published(EARNER_WEEKS).drop("month")

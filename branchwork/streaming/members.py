@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchwork.functions.members import IS_NEWCOMER
 from branchwork.operators.bridges import stack_bridges
-from branchwork.operators.members import period_members, unplaced_recruits
 from branchwork.operators.versions import PAIR, select_version
 from branchwork.plans.refresh import top_up
 from branchwork.plans.run import Output, Run
@@ -25,11 +25,11 @@ def stream_refresh_recruits(
 ) -> DataFrame:
     """Add unplaced recruits to the live recruits version as their rows arrive."""
 
-    def apply(batch: Run, recruits: DataFrame) -> None:
-        top_up(batch, RECRUITS, recruits)
+    def apply(batch: Run, members: DataFrame) -> None:
+        top_up(batch, RECRUITS, members)
 
     run = Run.start(spark, "stream_refresh_recruits", source, output)
-    process(run, unplaced_recruits(stream_table(spark, source, MEMBERS, files_per_batch)), apply, every)
+    process(run, [MEMBERS], stream_table(spark, source, MEMBERS, files_per_batch).where(IS_NEWCOMER), apply, every)
     return run.published(RECRUITS)
 
 
@@ -48,9 +48,10 @@ def stream_refresh_period_members(
     bridges = (GROUPS, DESCENDANTS)
 
     def apply(batch: Run, members: DataFrame) -> None:
-        in_parallel(batch.spark, *(partial(top_up, batch, bridge, members) for bridge in bridges))
+        in_parallel(batch.spark, *(partial(top_up, batch, bridge, members, open_period) for bridge in bridges))
 
     run = Run.start(spark, f"stream_refresh_{open_period:d}", source, output)
-    process(run, period_members(stream_table(spark, source, MEMBERS, files_per_batch), open_period), apply, every)
+    members = stream_table(spark, source, MEMBERS, files_per_batch)
+    process(run, [MEMBERS], members.where(f"periodo = {open_period:d}"), apply, every)
     live = select_version(stack_bridges({bridge: run.published(bridge) for bridge in bridges}))
     return live.select("bridge", *PAIR, "generation")

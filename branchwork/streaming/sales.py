@@ -7,7 +7,7 @@ from branchwork.functions.members import IS_PLACED
 from branchwork.functions.money import total
 from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import with_remark_digest
-from branchwork.operators.members import in_latest_period
+from branchwork.operators.members import latest_period
 from branchwork.operators.rebuilds import live_members
 from branchwork.operators.tree import Tree, sums_below
 from branchwork.plans.run import Output, Run
@@ -20,7 +20,7 @@ from branchwork.sources.products import (
     SALES_COMMISSIONS_JOURNAL,
 )
 from branchwork.sources.tables import HISTORY, LEDGER, PERFORMANCE
-from branchwork.streaming.batches import accumulate, first_arrivals, process
+from branchwork.streaming.batches import accumulate, compact_fragments, first_arrivals, process
 
 
 def stream_latest_groups(
@@ -33,14 +33,21 @@ def stream_latest_groups(
     """Keep the group membership of the latest period seen. A newer period replaces it in a single release."""
 
     def apply(batch: Run, rows: DataFrame) -> None:
-        stored = batch.previous(LATEST_GROUPS)
-        latest = in_latest_period(rows if stored is None else rows.unionByName(stored))
-        counted = latest.groupBy("owner", "child", "periodo").agg(F.expr("sum(row_count) AS row_count"))
-        batch.publish(LATEST_GROUPS, counted)
+        compact_fragments(batch, LATEST_GROUPS)
+        stored, (newest,) = batch.previous(LATEST_GROUPS), latest_period(rows).first()
+        held = None if stored is None else latest_period(stored).first()[0]
+        if newest is None or (held is not None and newest < held):
+            return
+        counted = LATEST_GROUPS.merge(rows.where(f"periodo = {newest:d}"))
+        if newest == held:
+            batch.append(LATEST_GROUPS, counted)
+        else:
+            batch.publish(LATEST_GROUPS, counted)
 
     run = Run.start(spark, "stream_latest_groups", source, output)
     history = stream_table(spark, source, HISTORY, files_per_batch)
-    process(run, history.selectExpr("grupo AS owner", "clave AS child", "periodo", "1L AS row_count"), apply, every)
+    memberships = history.selectExpr("grupo AS owner", "clave AS child", "periodo", "1L AS row_count")
+    process(run, [HISTORY], memberships, apply, every)
     return run.published(LATEST_GROUPS)
 
 
@@ -64,10 +71,10 @@ def stream_downline_sales(
             F.expr("count(*) AS sale_rows"), total("puntos").alias("points")
         )
         credited = sums_below(tree, tree.leaders, per_seller, by=["periodo"]).where("sale_rows > 0")
-        sums = (F.sum(name).alias(name) for name in ("sale_rows", "points"))
-        accumulate(batch, DOWNLINE_SALES, credited, ["owner", "periodo"], *sums, origin=sales)
+        accumulate(batch, DOWNLINE_SALES, credited)
 
-    process(run, stream_table(spark, source, HISTORY, files_per_batch).where("periodo IS NOT NULL"), apply, every)
+    history = stream_table(spark, source, HISTORY, files_per_batch)
+    process(run, [HISTORY], history.where("periodo IS NOT NULL"), apply, every)
     return run.published(DOWNLINE_SALES)
 
 
@@ -87,13 +94,11 @@ def stream_sales_commissions(
     def apply(batch: Run, rows: DataFrame) -> None:
         new = first_arrivals(batch, SALES_COMMISSIONS_JOURNAL, rows)
         amounts = new.selectExpr(f"{member} AS clave", "periodo", "puntos AS points", "importe AS commission")
-        points, commission = total("points"), total("commission")
-        outcome = F.when((points > 0) == (commission > 0), "ok").when(points > 0, "unpaid").otherwise("unbacked")
-        merged = (points.alias("points"), commission.alias("commission"), outcome.alias("outcome"))
-        accumulate(batch, SALES_COMMISSIONS, amounts, ["clave", "periodo"], *merged)
+        accumulate(batch, SALES_COMMISSIONS, amounts)
 
     run = Run.start(spark, "stream_sales_commissions", source, output)
     sales = stream_table(spark, source, HISTORY, files_per_batch)
     payments = with_remark_digest(stream_table(spark, source, LEDGER, files_per_batch))
-    process(run, union_all([sales, payments]).where(f"periodo IS NOT NULL AND {member} <> 0"), apply, every)
+    both = union_all([sales, payments]).where(f"periodo IS NOT NULL AND {member} <> 0")
+    process(run, [HISTORY, LEDGER], both, apply, every)
     return run.published(SALES_COMMISSIONS)

@@ -9,6 +9,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from branchwork.sources.releases import PublishedTable
 from branchwork.sources.tables import TABLES
@@ -34,6 +35,8 @@ SPARK_TYPES = {
 
 
 def sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -102,6 +105,11 @@ def rows_per_task(rows):
     return [count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
 
 
+def rows_stored(output, table):
+    """The rows in all files of a table, whether or not a release still shows them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(output, table.name).rglob("*.parquet"))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -111,8 +119,8 @@ def stopping_at(table_name, step=""):
     publish = PublishedTable.publish
 
     def publish_or_stop(self, rows, current_step, *mode):
-        if self.table.name == table_name and current_step.endswith(step):
+        if self.table.name == table_name and current_step.name.endswith(step):
             raise Stopped(table_name)
-        publish(self, rows, current_step, *mode)
+        return publish(self, rows, current_step, *mode)
 
     return mock.patch.object(PublishedTable, "publish", publish_or_stop)

@@ -1,11 +1,15 @@
 """Every job with an exact result returns the columns, types and rows of its SQL definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from branchwork.definitions import definition, has_definition
 from branchwork.jobs import JOBS
+from branchwork.plans.run import Run
+from branchwork.sources.tables import GROUPS
 from tests.support import assert_matches_sql, physical_plan, sample_folder
 
 EXACT_JOBS = [name for name in JOBS if has_definition(name)]
@@ -13,25 +17,47 @@ SETUPS = ("sample", "unruly", "unruly without broadcasts", "empty")
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 def check(spark, folder, name):
+    folder = folder or sample_folder("sf0.01")
     result = JOBS[name](spark, folder)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     assert_matches_sql(result, folder, definition(name))
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, shuffling_spark, unruly, empty):
+def guarded_writes(shuffling_spark):
+    """Inspect the plan of every release and intermediate result that is written the way that large tables are."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        if writer._df.sparkSession is shuffling_spark:
+            assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, shuffling_spark, unruly, empty, guarded_writes):
     """The selected checks, run several at a time, since on tables this small each one mostly waits for Spark."""
-    setups = dict(
-        zip(SETUPS, [(spark, sample_folder("sf0.01")), (spark, unruly), (shuffling_spark, unruly), (spark, empty)])
-    )
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    setups = dict(zip(SETUPS, [(spark, None), (spark, unruly), (shuffling_spark, unruly), (spark, empty)]))
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {(case["setup"], case["name"]): pool.submit(check, *setups[case["setup"]], case["name"]) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+def test_cross_join_in_a_rebuild_would_be_noticed(shuffling_spark, unruly, guarded_writes):
+    with pytest.raises(AssertionError, match="CartesianProduct"):
+        Run.start(shuffling_spark, "test", unruly).rewrite(GROUPS, lambda rows: rows.crossJoin(shuffling_spark.range(2)))
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 @pytest.mark.parametrize("setup", SETUPS)
 def test_job_matches_its_definition(checks, setup, name):

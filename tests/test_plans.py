@@ -1,20 +1,26 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from branchwork.jobs import JOBS
+from branchwork.operators.frames import is_small
 from branchwork.operators.members import period_members
 from branchwork.operators.versions import missing_from_live
 from branchwork.sources.catalog import read_table
-from branchwork.sources.tables import MEMBERS
+from branchwork.sources.tables import MEMBERS, TABLES
 from tests.support import physical_plan
 
 
-def columns_read(result):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(result))
-    return set(re.findall(r"(\w+)#", ",".join(scans)))
+def columns_read(job, *arguments):
+    """The source tables' columns that a job reads, for its result or for what it writes on the way."""
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        frames = [job(*arguments), *(call.args[0]._df for call in write.call_args_list)]
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(map(physical_plan, frames)))
+    return set(re.findall(r"(\w+)#", ",".join(scans))) & {column for table in TABLES for column in table.columns}
 
 
 @pytest.mark.parametrize(
@@ -27,7 +33,7 @@ def columns_read(result):
     ],
 )
 def test_scans_read_only_the_columns_in_use(either_spark, small, job, columns):
-    assert columns_read(JOBS[job](either_spark, small)) == set(columns.split())
+    assert columns_read(JOBS[job], either_spark, small) == set(columns.split())
 
 
 def test_period_reaches_the_scan(spark, small):
@@ -39,3 +45,12 @@ def test_refresh_with_few_candidates_filters_a_large_bridge_before_any_shuffle(s
     plan = physical_plan(missing_from_live(bridge, period_members(read_table(spark, small, MEMBERS), 202207)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi.*Range", plan, re.DOTALL)
+
+
+def test_few_candidates_from_a_large_master_do_not_shuffle_the_bridge(spark):
+    bridge = spark.range(10**9).selectExpr("id AS owner", "id AS child", "1 AS status")
+    master = spark.range(3_000_000).selectExpr("id div 7 AS owner", "id AS child")
+    assert not is_small(candidates := master.where("child % 30000 = 0"))
+    plan = physical_plan(missing_from_live(bridge, candidates))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi.*Range", plan, re.DOTALL)

@@ -11,8 +11,19 @@ from branchwork.plans import intake, maintenance, rebuild, refresh
 from branchwork.plans.run import Run
 from branchwork.sources.catalog import read_table
 from branchwork.sources.products import QUARANTINE
+from branchwork.sources.releases import ConflictError, ExpiredError, PublishedTable, RunIdError
 from branchwork.sources.tables import DESCENDANTS, FAMILY, GROUPS, HISTORY, LEDGER, MEMBERS, PERFORMANCE, Table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, bag, physical_plan, run_sql, stopping_at
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    physical_plan,
+    rows_stored,
+    run_sql,
+    sample_folder,
+    stopping_at,
+)
 
 NUMBERS = Table("numbers", {"id": "bigint", "slice": "int"}, split_by="slice")
 
@@ -80,6 +91,8 @@ def test_run_id_cannot_leave_the_table_folder(spark, small, output):
         ("validate_members", MEMBERS),
         ("resume_performance", PERFORMANCE),
         ("label_generations", DESCENDANTS),
+        ("retire_members", DESCENDANTS),
+        ("net_ledger", LEDGER),
     ],
     ids=lambda value: getattr(value, "name", value),
 )
@@ -148,3 +161,82 @@ def test_renumbered_master_passes_the_interval_audit_and_keeps_its_other_columns
     numbering = ("armadoini", "armadofin", "armadonum", "armadodeep")
     renumbered, original = (read_table(spark, source, MEMBERS).drop(*numbering) for source in (output, unruly))
     assert_same_rows(renumbered, original)
+
+
+def test_jobs_that_share_a_run_id_each_do_their_own_work(spark, unruly, output, tmp_path):
+    def family_after(folder, first_id, second_id):
+        rebuild.rebuild_family(spark, unruly, folder, first_id)
+        return rebuild.rebuild_network(spark, unruly, folder, second_id).where("bridge = 'family'")
+
+    assert_same_rows(family_after(output, "monday", "monday"), family_after(tmp_path / "other", "monday", "tuesday"))
+
+
+def test_run_id_that_comes_back_with_other_parameters_is_refused(spark, unruly, output):
+    refresh.refresh_groups(spark, unruly, output, "monday", open_period=202206)
+    with pytest.raises(RunIdError, match="202206"):
+        refresh.refresh_groups(spark, unruly, output, "monday", open_period=202207)
+
+
+def test_of_two_writers_from_one_state_the_second_fails_and_can_run_again(spark, empty, output):
+    first, second = (Run.start(spark, job, empty, output, "monday") for job in ("first", "second"))
+    assert first.previous(NUMBERS) is second.previous(NUMBERS) is None
+    first.append(NUMBERS, numbers(spark, 1))
+    with pytest.raises(ConflictError):
+        second.append(NUMBERS, numbers(spark, 2))
+    assert published_ids(spark, output) == [1]
+    for job in ("second", "first"):
+        Run.start(spark, job, empty, output, "monday").append(NUMBERS, numbers(spark, 2))
+    assert published_ids(spark, output) == [1, 2]
+
+
+def test_labelling_writes_only_live_rows_and_purging_none(spark, unruly, output):
+    live = maintenance.label_generations(spark, unruly, output).where("acd_registro_activo = 1").count()
+    stored = rows_stored(output, DESCENDANTS)
+    labelled = maintenance.label_generations(spark, unruly, output)
+    maintenance.purge(Run.start(spark, "test", unruly, output), DESCENDANTS)
+    assert rows_stored(output, DESCENDANTS) == stored + live
+    assert_same_rows(read_table(spark, output, DESCENDANTS), labelled.where("(acd_registro_activo > 1) IS NOT TRUE"))
+
+
+def test_live_version_can_become_empty(spark, unruly, empty, output):
+    maintenance.family_delta(spark, unruly, output)
+    stored = rows_stored(output, FAMILY)
+    maintenance.family_delta(spark, empty, output)
+    others = read_table(spark, unruly, FAMILY).where("acf_registro_activo IS DISTINCT FROM 1")
+    assert_same_rows(read_table(spark, output, FAMILY), others)
+    assert rows_stored(output, FAMILY) == stored
+
+
+def test_expiry_deletes_only_the_runs_own_folders_and_lists_the_others(spark, empty, output):
+    Run.start(spark, "earlier", empty, output).publish(NUMBERS, numbers(spark, 1, 10))
+    run = Run.start(spark, "later", empty, output)
+    for phase, ids in enumerate([(11, 20), (21,), (30,)]):
+        run.phase(str(phase)).publish_slices(NUMBERS, numbers(spark, *ids))
+    (left,) = run.expire(NUMBERS, keep=2)
+    assert ".earlier." in left and left.endswith("slice=1") and Path(left).exists()
+    assert run.expire(NUMBERS, keep=2) == [left]
+    assert published_ids(spark, output) == [1, 11, 21, 30]
+    assert rows_stored(output, NUMBERS) == 5
+
+    table = PublishedTable(spark, output, NUMBERS)
+    assert table.read_release(3).count() == 3
+    with pytest.raises(ExpiredError):
+        table.read_release(2)
+
+
+def test_retiring_removes_only_the_listed_pairs_and_then_no_more(spark, unruly, output):
+    retired = maintenance.retire_members(spark, unruly, output).where("bridge = 'descendants'").collect()
+    gone = {(row.owner, row.child, 1) for row in retired}
+    kept = [row for row in read_table(spark, unruly, DESCENDANTS).collect() if (*row[:2], row[3]) not in gone]
+    assert gone
+    assert_same_rows(read_table(spark, output, DESCENDANTS), kept)
+    assert maintenance.retire_members(spark, unruly, output).count() == 0
+
+
+def test_netting_drops_both_rows_of_each_pair_and_changes_no_total(spark, output):
+    source = sample_folder("sf0.001")
+    pairs = intake.net_ledger(spark, source, output).where("matched").count()
+    netted, distinct = read_table(spark, output, LEDGER), read_table(spark, source, LEDGER).distinct()
+    assert 0 < 2 * pairs == distinct.count() - netted.count()
+    totals = (rows.groupBy("destino", "periodo").sum("importe").where("`sum(importe)` <> 0") for rows in (netted, distinct))
+    assert_same_rows(*totals)

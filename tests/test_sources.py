@@ -7,18 +7,18 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from branchwork.definitions import definition
-from branchwork.plans.delivery import export_table
+from branchwork.plans.application import DeliveryError, export_table, publish_to_database, refresh_database_bridges
 from branchwork.plans.intake import land_source_tables
 from branchwork.plans.rebuild import rebuild_network, rebuild_recruits
 from branchwork.sources.calendar import Calendar
 from branchwork.sources.catalog import read_table, stream_table
 from branchwork.sources.database import Database
-from branchwork.sources.folders import materialize, scratch_folder
-from branchwork.sources.tables import HISTORY, LEDGER, MEMBERS, PERFORMANCE, RECRUITS, SchemaError, Table
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_per_task
+from branchwork.sources.folders import discard, materialize, scratch_folder
+from branchwork.sources.tables import BRIDGES, HISTORY, LEDGER, MEMBERS, PERFORMANCE, RECRUITS, SchemaError, Table
+from tests.networks import rows_of
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, rows_per_task, write_rows
 
 
 @pytest.fixture
@@ -56,6 +56,34 @@ def test_nothing_is_published_if_any_input_is_faulty(spark, small, tmp_path, out
     assert not Path(output).exists()
 
 
+def store_ledger_files(folder, odd_one, columns):
+    """A ledger of three files, one of which has other columns."""
+    for number in range(3):
+        table = Table(LEDGER.name, columns) if number == odd_one else LEDGER
+        write_rows(f"{folder}/{LEDGER.name}.parquet/part {number}.parquet", table, [{"fuente": 3, "periodo": 202206}])
+
+
+@pytest.mark.parametrize("odd_one, column", [(0, "destino"), (1, "destino"), (1, "importe"), (2, "registrado"), (2, "concepto")])
+def test_column_that_any_one_file_lacks_stops_the_landing(spark, small, tmp_path, output, odd_one, column):
+    store_ledger_files(tmp_path, odd_one, {name: kind for name, kind in LEDGER.columns.items() if name != column})
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        land_source_tables(spark, [tmp_path, small], output)
+    assert not Path(output).exists()
+
+
+def test_column_that_one_file_holds_in_another_type_is_refused(spark, tmp_path):
+    store_ledger_files(tmp_path, 2, {**LEDGER.columns, "destino": "string"})
+    with pytest.raises(SchemaError, match="different types"):
+        read_table(spark, tmp_path, LEDGER)
+
+
+def test_no_value_in_the_data_looks_like_a_missing_column(spark, tmp_path):
+    store_ledger_files(tmp_path, None, None)
+    extreme = rows_of(LEDGER, (-9223372036854775783, None, -2147483629, "\x01"))
+    write_rows(tmp_path / f"{LEDGER.name}.parquet" / "part 3.parquet", LEDGER, extreme)
+    assert read_table(spark, tmp_path, LEDGER).where("fuente IS NULL").count() == 1
+
+
 def test_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=LEDGER.name):
         read_table(spark, tmp_path, LEDGER)
@@ -68,11 +96,57 @@ def test_database_returns_exactly_what_was_exported(spark, unruly, database, tab
 
 def test_export_leaves_an_existing_table_alone(spark, small, database):
     export_table(spark, small, MEMBERS.name, database)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(DeliveryError, match="already exists"):
         export_table(spark, small, MEMBERS.name, database)
     assert database.count(spark, MEMBERS.name) == 15
 
 
+def sending_twice_and(then_stop):
+    """A context in which rows reach the database twice, as when a task is retried after its commit."""
+    append = Database.append
+
+    def append_twice(database, rows, name):
+        append(database, rows.union(rows.limit(1)), name)
+        if then_stop:
+            raise Stopped(name)
+
+    return mock.patch.object(Database, "append", append_twice)
+
+
+def test_wrong_export_fails_and_its_restart_mends_it(spark, unruly, database):
+    with sending_twice_and(then_stop=False), pytest.raises(DeliveryError, match="differs"):
+        export_table(spark, unruly, RECRUITS.name, database, "copied", "monday")
+    for _ in range(2):
+        copy = export_table(spark, unruly, RECRUITS.name, database, "copied", "monday")
+        assert_matches_sql(copy, unruly, f"SELECT * FROM {RECRUITS.name}")
+
+
+@pytest.mark.parametrize("bridge", BRIDGES, ids=lambda bridge: bridge.label)
+def test_rebuild_in_the_database_survives_a_stop_and_ages_once(spark, unruly, database, bridge):
+    stored = f"{bridge.status} >= 0" if "generation" in bridge.payload else "true"
+    rebuilt = f"WITH {bridge.name} AS (FROM main.{bridge.name} WHERE {stored}) FROM ({definition(f'rebuild_{bridge.label}')})"
+    database.write(read_table(spark, unruly, bridge).where(stored), bridge.name)
+    live = f"{bridge.status} = 1"
+    with sending_twice_and(then_stop=True), pytest.raises(Stopped):
+        publish_to_database(spark, unruly, bridge.name, database, "monday")
+    assert_same_rows(database.read(spark, bridge).where(live), read_table(spark, unruly, bridge).where(live))
+    for _ in range(2):
+        published = publish_to_database(spark, unruly, bridge.name, database, "monday")
+        assert_matches_sql(published, unruly, rebuilt)
+
+
+def test_refresh_in_the_database_adds_nothing_twice(spark, unruly, database):
+    for bridge in BRIDGES[1:]:
+        database.write(read_table(spark, unruly, bridge).toDF(*map(str.upper, bridge.columns)), bridge.name)
+    day = next(period.start for period in Calendar.read(spark, unruly).periods if period.id == 202207)
+    for _ in range(2):
+        refresh_database_bridges(spark, unruly, database, day)
+    for bridge in BRIDGES[1:]:
+        assert_matches_sql(database.read(spark, bridge), unruly, definition(f"refresh_{bridge.label}"))
+    with pytest.raises(LookupError):
+        refresh_database_bridges(spark, unruly, database, "2099-01-01")
+
+
 def test_readers_share_sparse_ids_evenly_whatever_the_column_case(spark, database):
     ids = [(value,) for value in [*range(400), 2**62, None]]
     database.write(frame(spark, ids, "MEMBER_ID"), "sparse")
@@ -106,6 +180,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_intermediate_results_are_discarded(spark, small):
+    source, written = read_table(spark, small, MEMBERS), materialize(spark.range(3))
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (source, written)]
+    discard(source, written)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -12,12 +12,14 @@ from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.plans.maintenance import compact_table
 from branchwork.sources.catalog import read_table
-from branchwork.sources.products import LATEST_GROUPS, table_named
-from branchwork.sources.tables import GROUPS, HISTORY, LEDGER, MEMBERS
+from branchwork.sources.products import GENERATION_LABELS, LATEST_GROUPS, table_named
+from branchwork.sources.tables import GROUPS, HISTORY, LEDGER, MEMBERS, Table
+from branchwork.streaming import batches
+from branchwork.streaming.ledger import stream_earner_weeks, stream_generation_labels
 from branchwork.streaming.members import stream_refresh_period_members, stream_refresh_recruits
 from branchwork.streaming.sales import stream_latest_groups, stream_sales_commissions
 from tests.networks import rows_of, unruly_network
-from tests.support import assert_matches_sql, assert_same_rows, stopping_at, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_stored, stopping_at, write_rows
 
 NETWORK = unruly_network(seed=1)
 ARRIVING = (MEMBERS, HISTORY, LEDGER)
@@ -107,12 +109,52 @@ def test_stream_goes_on_after_its_tables_were_compacted(spark, inbox, output):
     for table in ("sales_commissions", "sales_commissions_journal"):
         compact_table(spark, inbox, table, output)
         files = read_table(spark, output, table_named(table)).inputFiles()
-        assert len(files) == 2 and all(".compact." in file for file in files)
+        assert len(files) == 2 and all(".compact_table." in file for file in files)
     deliver(inbox, HISTORY, [first, {**second, "puntos": 1}])
     expected = [(3, 202205, 100, 0, "unpaid"), (3, 202206, 8, 0, "unpaid")]
     assert_same_rows(stream_sales_commissions(spark, inbox, output), expected)
 
 
+def test_batch_writes_only_its_own_rows(spark, inbox, output):
+    deliver(inbox, LEDGER, rows_of(LEDGER, *((2, child, 202206, "POUT1") for child in range(3, 103))))
+    deliver(inbox, HISTORY, rows_of(HISTORY, *((2, child, 202206) for child in range(3, 103))))
+    for stream in (stream_generation_labels, stream_latest_groups):
+        stream(spark, inbox, output)
+    deliver(inbox, LEDGER, rows_of(LEDGER, (2, 3, 202206, "POUT2")))
+    deliver(inbox, HISTORY, rows_of(HISTORY, (2, 3, 202205)))
+    assert stream_generation_labels(spark, inbox, output).selectExpr("count(*)", "sum(generation)").first() == (100, 101)
+    assert stream_latest_groups(spark, inbox, output).count() == 100
+    assert (rows_stored(output, GENERATION_LABELS), rows_stored(output, LATEST_GROUPS)) == (101, 100)
+
+
+def test_stream_compacts_its_own_slices_also_across_a_stop(spark, unruly, inbox, output, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_PARTS_PER_SLICE", 1)
+    for part in range(3):
+        deliver(inbox, LEDGER, NETWORK[LEDGER][part::3])
+    with stopping_at("earner_weeks", "weeks.batch-2"), pytest.raises(StreamingQueryException, match="Stopped"):
+        stream_earner_weeks(spark, inbox, output, files_per_batch=1)
+    weeks = stream_earner_weeks(spark, inbox, output)
+    assert_matches_sql(weeks, unruly, definition("stream_earner_weeks"))
+    assert any(".compact." in file for file in weeks.inputFiles())
+
+
+def test_late_file_without_a_column_stops_a_running_stream(spark, inbox, output):
+    deliver(inbox, LEDGER, rows_of(LEDGER, (2, 3, 202206, "POUT1")))
+    partial = Table(LEDGER.name, {name: kind for name, kind in LEDGER.columns.items() if name != "importe"})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_generation_labels, spark, inbox, output, every="100 milliseconds")
+        while not (Path(output, GENERATION_LABELS.name, "_releases").exists() or running.done()):
+            time.sleep(0.1)
+        deliver(inbox, partial, rows_of(partial, (2, 4, 202206, "POUT1")))
+        try:
+            with pytest.raises(StreamingQueryException, match="SchemaError.*importe is missing"):
+                running.result(timeout=120)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(read_table(spark, output, GENERATION_LABELS), [(202206, 2, 3, 1)])
+
+
 def test_running_stream_picks_up_new_files(spark, inbox, output):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_latest_groups, spark, inbox, output, every="100 milliseconds")
