@@ -1,9 +1,9 @@
 """Planning how lengths fill sequences, from nothing but the number of pieces of each length.
 
-This is the linear grouping scheme of Fernandez de la Vega and Lueker (1981). Large lengths are sorted into groups of equal
-cardinality and raised to the greatest of their group. For these few sizes a linear programme chooses how often to use
-each configuration. The actual lengths then take their groups' places, and the small ones go where they fit best. The work
-and the plan are bounded by the capacity of a sequence, however many pieces there are.
+This is the linear grouping scheme of Fernandez de la Vega and Lueker (1981). Large lengths are sorted into groups of
+equal cardinality and raised to the greatest of their group. For these few sizes a linear programme chooses how often to
+use each configuration. The actual lengths then take their groups' places, and the small ones go where they fit best.
+The work and the plan are bounded by the capacity of a sequence, however many pieces there are.
 """
 
 from bisect import bisect_left, insort
@@ -13,6 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The shares of the capacity up to which lengths are tried as small. The greater leaves more pieces to fill gaps with,
+# and the lesser lets the programme foresee more of them.
+SMALL_SHARES = (1 / 4, 1 / 8)
+
 # The programme counts as solved once it is proven to be within this share of its optimum.
 _TOLERANCE = 2e-4
 _MOST_PRICINGS = 200
@@ -25,8 +29,13 @@ class Filling(NamedTuple):
     sequences: int
 
 
-def plan_fillings(histogram: Mapping[int, int], capacity: int, groups: int = 400, small: float = 1 / 16) -> list[Filling]:
-    """Fillings that use every length as often as ``histogram`` says. Lengths up to ``small`` of the capacity are small."""
+def plan_fillings(histogram: Mapping[int, int], capacity: int, groups: int = 400) -> list[Filling]:
+    """Fillings that use every length as often as ``histogram`` says, in as few sequences as were found."""
+    plans = (_plan(histogram, capacity, groups, small) for small in SMALL_SHARES)
+    return min(plans, key=lambda plan: sum(filling.sequences for filling in plan))
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, groups: int, small: float) -> list[Filling]:
     full = [Filling(Counter([capacity]), histogram[capacity])] if histogram.get(capacity) else []
     large = {length: count for length, count in histogram.items() if small * capacity < length < capacity}
     queues = linear_groups(large, groups)
@@ -142,9 +151,13 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
 
 
 def _substitute(configuration: Filling, queues: Mapping[int, deque]) -> Iterator[Filling]:
-    """Fill a configuration's places with actual lengths from the queues, as many equal sequences at a time as can be."""
-    remaining = configuration.sequences
-    while remaining and (places := {size: count for size, count in configuration.lengths.items() if queues[size]}):
+    """Fill a configuration's places with actual lengths from the queues, in runs of equal sequences.
+
+    The smallest place stays open for best fit. Its piece still fits there, but a longer one can then take up the room
+    that the rounding has left, which would be too little for any small piece.
+    """
+    fixed, remaining = configuration.lengths - Counter([min(configuration.lengths)]), configuration.sequences
+    while remaining and (places := {size: count for size, count in fixed.items() if queues[size]}):
         sequences = max(1, min(remaining, *(queues[size][0][1] // count for size, count in places.items())))
         lengths = Counter()
         for size in Counter(places).elements():

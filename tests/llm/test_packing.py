@@ -20,7 +20,7 @@ from tests.llm import corpora
 from tests.support import assert_same_rows, frame
 
 examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\u0085", "\x1c", "the", "É", "'s", "12", "×", "ş", "ing", "…", "語", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  \u0085\x1cÉ×ş…語", " ", "  ", "the", "ing", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,12 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_needs_two_ninths_
     assert sequences_of(plan_fillings(histogram, 1_000), histogram, 1_000) == 9_000
 
 
+def test_rounding_costs_a_large_corpus_next_to_nothing():
+    lengths = np.random.default_rng(1).lognormal(6.6, 1, 300_000).astype(int) % 2048 + 1
+    histogram = Counter(lengths.tolist())
+    assert sequences_of(plan_fillings(histogram, 2048), histogram, 2048) <= 1.001 * lengths.sum() / 2048
+
+
 @examples
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_encoding_by_words_gives_the_tokenizers_own_ids(encoder, encode, texts):
@@ -97,7 +103,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, file, encode):
         pieces = np.split(np.frombuffer(sequence.ids, TOKEN_ID), np.cumsum(sequence.lengths)[:-1])
         found += [(doc_id, piece.tolist()) for doc_id, piece in zip(sequence.doc_ids, pieces)]
     whole = [(doc_id, [*encode(text), 0]) for doc_id, text in rows]
-    assert_same_rows(found, [(doc_id, ids[max(end - 64, 0) : end]) for doc_id, ids in whole for end in range(len(ids), 0, -64)])
+    expected = [(doc_id, ids[max(end - 64, 0) : end]) for doc_id, ids in whole for end in range(len(ids), 0, -64)]
+    assert_same_rows(found, expected)
 
 
 def test_one_hot_length_and_clashing_columns_whatever_the_partitioning(spark):
