@@ -50,7 +50,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
-    """For each sorted suffix, the length of the prefix that it shares with the one before, or ``limit`` if that is less.
+    """For each sorted suffix, the length of the prefix that it shares with the one before, up to ``limit``.
 
     This is the algorithm of Beller, Gog, Ohlebusch and Schnattinger (2013), and reads only the transform. Level by
     level, it extends the intervals of the strings of one length backwards by every symbol that precedes them. An

@@ -31,7 +31,7 @@ _PENALTY = 4
 
 @dataclass(frozen=True)
 class Frequencies:
-    """Features of one size. Each lists the languages that have it, and by how much its log frequency beats lacking it."""
+    """Features of one size. Each lists the languages that have it, and their gain in log frequency over the rest."""
 
     features: pa.Array
     offsets: np.ndarray

@@ -56,7 +56,7 @@ def deduplicate_lines(
     copies = lines.join(notable.where("copies > 1"), "id").where("place <> first AND place.check = first.check")
 
     # Numbered in the order of the corpus, the smallest id of a component is the line that stays.
-    in_order = notable.where("lists IS NOT NULL").select("first.doc_id", "first.line", "lists").orderBy("doc_id", "line")
+    in_order = notable.where("lists IS NOT NULL").select("first.*", "lists").orderBy("doc_id", "line")
     candidates = stored(in_order.withColumn("id", F.monotonically_increasing_id()))
     similarity = Similarity(partial(_character_shingles, width=shingle_characters), threshold)
     components = link_within_lists(_texts_of(candidates, texts).join(candidates, "id"), similarity, lane_bytes)

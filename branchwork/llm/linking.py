@@ -1,11 +1,12 @@
 """Linking the similar items of inverted lists, without ever listing their pairs.
 
 Similar items meet in many lists, so lists are taken together by their *home*, the smallest id in them. An item's text
-travels once to each of its homes, and there tasks of bounded size merge the lists, compare full shingle sets and keep only
-a spanning forest. Items that are already connected are skipped, so a crowd of near copies costs about one comparison each.
+travels once to each of its homes, and there tasks of bounded size merge the lists, compare full shingle sets and keep
+only a spanning forest. Items that are already connected are skipped, so a crowd of near copies costs about one
+comparison each.
 
-A home that is too large for one task is cut into lanes. Every lane first meets a few pivot lanes, which joins a crowd into
-one component. Only the items left outside that component then meet the other lanes. No link is lost.
+A home that is too large for one task is cut into lanes. Every lane first meets a few pivot lanes, which joins a crowd
+into one component. Only the items left outside that component then meet the other lanes. No link is lost.
 """
 
 from collections.abc import Callable
@@ -51,8 +52,8 @@ class Similarity:
 def link_within_lists(items: DataFrame, similarity: Similarity, lane_bytes: int) -> DataFrame:
     """The :func:`connected_components` of the links between all similar items that share a list.
 
-    ``items`` has a unique ``id``, its ``text``, and its ``lists``, each with a ``key`` and a ``home``. A task holds about
-    twice ``lane_bytes`` of text.
+    ``items`` has a unique ``id``, its ``text``, and its ``lists``, each with a ``key`` and a ``home``. A task holds
+    about twice ``lane_bytes`` of text.
     """
     visits = items.selectExpr("id", "text", "lists", "explode(array_distinct(lists.home)) AS home").selectExpr(
         "id", "text", "home", "filter(lists, list -> list.home = home).key AS keys"
@@ -80,11 +81,13 @@ def _with_outsiders(visits: DataFrame, components: DataFrame, similarity: Simila
     placed = stored(visits.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
     weights = placed.groupBy("home", "component").agg(F.sum("size").alias("size"))
     blocks = F.ceil((F.sum("size") - F.max("size")) / lane_bytes).alias("blocks")
-    crowds = stored(weights.groupBy("home").agg(F.max_by("component", "size").alias("crowd"), blocks).where("blocks > 0"))
+    largest = F.max_by("component", "size").alias("crowd")
+    crowds = stored(weights.groupBy("home").agg(largest, blocks).where("blocks > 0"))
     waiting = placed.join(crowds, "home")
     in_lanes = waiting.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
     in_blocks = waiting.where("component <> crowd").withColumn("block", F.expr("pmod(xxhash64(id, home), blocks)"))
-    meetings = in_lanes.unionByName(in_blocks.withColumn("lane", F.expr(f"explode(sequence({PIVOT_LANES}L, lanes - 1))")))
+    every_lane = F.expr(f"explode(sequence({PIVOT_LANES}L, lanes - 1))")
+    meetings = in_lanes.unionByName(in_blocks.withColumn("lane", every_lane))
     links = _forests(meetings.withColumn("task", F.xxhash64("home", "lane", "block")), similarity)
     united = connected_components(links.union(components))
     discard(placed, crowds, components)

@@ -1,10 +1,10 @@
 """Near-duplicate documents, by an inverted join on the coordinates of their MinHash signatures.
 
 Each document is posted under every (coordinate, value) pair of its signature. The number of lists in which two
-documents collide estimates their similarity, and only pairs with enough collisions have their full sets compared.
-Lists are merged with the prefix and skip rules of Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for
-Approximate String Searches" (2008): a pair with T collisions must meet outside either document's T - 1 longest lists.
-So only the short lists, the prefix, yield candidates. The long ones are skipped, and merely probed for those candidates.
+documents collide estimates their similarity, and only pairs with enough collisions have their full sets compared. Lists
+are merged with the prefix and skip rules of Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate
+String Searches" (2008): a pair with T collisions must meet outside either document's T - 1 longest lists. So only the
+short lists, the prefix, yield candidates. The long ones are skipped, and merely probed for those candidates.
 """
 
 from functools import partial

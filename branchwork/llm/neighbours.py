@@ -69,7 +69,7 @@ def learn_neighbourhood(
     text count.
     """
     documents = ids_and_texts(documents)
-    usable = labels.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(label AS double) AS label").where("label IN (0, 1)")
+    usable = labels.selectExpr("bigint(doc_id) AS doc_id", "double(label) AS label").where("label IN (0, 1)")
     present = usable.groupBy("doc_id").agg(F.min("label").alias("label")).join(documents, "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
     texts = documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))

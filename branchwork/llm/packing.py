@@ -18,9 +18,9 @@ _FEWEST_LANES = 16
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add to every row the ``sequence_id`` that it goes to and its ``offset`` there. Sequences have no gaps.
 
-    ``pieces`` has a ``length`` from 1 to ``capacity``; any other is an error. One plan is made for the whole corpus from
-    the number of pieces of each length. The pieces are then numbered within their length, in lanes so that a common
-    length is spread over many tasks, and each takes the place in the plan that has its number.
+    ``pieces`` has a ``length`` from 1 to ``capacity``; any other is an error. One plan is made for the whole corpus
+    from the number of pieces of each length. The pieces are then numbered within their length, in lanes so that a
+    common length is spread over many tasks, and each takes the place in the plan that has its number.
 
     Pieces of equal length are ordered by their ``keys``, which may be null or repeated, so the result does not depend
     on the partitioning. Further columns are carried along, except that the two new ones replace any of their names.
@@ -44,7 +44,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = (
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per training sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for attention masks."""
+    """One row per training sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces, for masking."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = "aggregate(pieces.ids, X'', (joined, piece) -> concat(joined, piece)) AS ids"
     sequences = packed.groupBy("sequence_id").agg(pieces)

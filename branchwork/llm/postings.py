@@ -18,8 +18,8 @@ POSTINGS_PER_SHARD = 500_000
 def shared_lists(items: DataFrame, postings: int, skipped: int = 0) -> DataFrame:
     """Each ``id`` with the ``lists`` that it shares with another item, less its ``skipped`` longest, if any are left.
 
-    ``items`` has an ``id`` and its ``keys`` as packed 64-bit numbers, about ``postings`` of them in all. A list is known by
-    its ``key`` and has a ``length`` and a ``home``, which is its smallest id.
+    ``items`` has an ``id`` and its ``keys`` as packed 64-bit numbers, about ``postings`` of them in all. A list is
+    known by its ``key`` and has a ``length`` and a ``home``, which is its smallest id.
 
     Most keys occur once, and they are dropped before they become rows, in shards where postings meet by key. Postings
     that are already known within their batch to be shared send only one witness there, so a hot key can't crowd its

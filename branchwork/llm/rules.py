@@ -173,7 +173,8 @@ def _covered_by_repeats(phrases: str, width: int) -> Column:
         )["start"]
 
     def advance(state: Column, start: Column) -> Column:
-        return F.struct((state["covered"] + F.least(start - state["last"], F.lit(width))).alias("covered"), start.alias("last"))
+        covered = state["covered"] + F.least(start - state["last"], F.lit(width))
+        return F.struct(covered.alias("covered"), start.alias("last"))
 
     numbered = F.transform(phrases, lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start")))
     # Binding the sorted windows to a lambda's argument sorts them once, and not once for each look at a neighbour.

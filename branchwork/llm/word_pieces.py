@@ -1,8 +1,8 @@
 """Counting the word pieces of texts in linear time, without ever building the pieces.
 
-Greedy word-piece tokenization takes the longest piece that fits, again and again. Following Song et al., "Fast WordPiece
-Tokenization" (2021), the vocabulary becomes a trie in which each node knows where to go on when the next byte doesn't
-match, and which pieces are finished on the way. Here it knows only how many, which is all that a count needs.
+Greedy word-piece tokenization takes the longest piece that fits, again and again. Following Song et al., "Fast
+WordPiece Tokenization" (2021), the vocabulary becomes a trie in which each node knows where to go on when the next byte
+doesn't match, and which pieces are finished on the way. Here it knows only how many, which is all that a count needs.
 """
 
 from collections import deque

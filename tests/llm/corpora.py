@@ -27,7 +27,8 @@ def some_words(seed, count):
 def prose(seed, count=60):
     """Sentences of invented words among common short ones."""
     draw = random.Random(seed)
-    words = [draw.choice(FUNCTION_WORDS) if place % 4 == 1 else word for place, word in enumerate(some_words(seed, count))]
+    invented = some_words(seed, count)
+    words = [draw.choice(FUNCTION_WORDS) if place % 4 == 1 else word for place, word in enumerate(invented)]
     return " ".join(" ".join(words[start : start + 9]).capitalize() + "." for start in range(0, count, 9))
 
 
@@ -40,7 +41,7 @@ def odd_texts():
         "One",
         "one",
         "123 456 !!",
-        "ÉCOLE école straße   日本語のテキスト 🙂🙂 é \x00 \u0085  x",
+        "ÉCOLE école straße   日本語のテキスト 🙂🙂 é \x00 \u0085  x",
         "a b\n\na b\r\na b\n",
         "ab" * 3_000,
         "la " * 700,
@@ -67,7 +68,8 @@ def settled(rows):
 
 def documents(spark, rows, **more):
     """Pairs of id and text as a table that also has columns with clashing names."""
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    ids, texts = [doc_id for doc_id, _ in rows], [text for _, text in rows]
+    columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     clashing = {name: pa.array(["clash"] * len(rows), pa.string()) for name in CLASHING}
     return spark.createDataFrame(pa.table({**columns, **clashing, **more}))
 
@@ -105,7 +107,8 @@ def assert_matches_corpus_sql(result, folder, sql):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        database.register("folds", pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % n) % 10 == 0 for n in ids]}))
+        held_out = [zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in ids]
+        database.register("folds", pa.table({"doc_id": ids, "held_out": held_out}))
         answer = database.sql(sql)
         kinds = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in answer.types]
         assert result.select(answer.columns).dtypes == list(zip(answer.columns, kinds))

@@ -39,7 +39,8 @@ def test_shingle_sets_are_equal_exactly_where_the_strings_are(texts, width):
 def test_minimizers_are_the_least_of_some_window(sequences, width):
     offsets = arrays.offsets_of(np.array(list(map(len, sequences)), np.int64))
     values = np.array(sum(sequences, []), np.uint64)
-    windows = [range(start, start + width) for low, high in zip(offsets, offsets[1:]) for start in range(low, high - width + 1)]
+    starts = [start for low, high in zip(offsets, offsets[1:]) for start in range(low, high - width + 1)]
+    windows = [range(start, start + width) for start in starts]
     expected = {place for window in windows for place in window if values[place] == values[window].min()}
     assert arrays.minimizers(values, width, arrays.fits(offsets, width)).tolist() == sorted(expected)
 

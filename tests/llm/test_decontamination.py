@@ -56,7 +56,8 @@ def test_every_shared_window_is_found_and_nothing_else(request, session, gram_wo
 
 def test_empty_tables(spark):
     assert find_contamination(corpora.documents(spark, []), benchmark(spark, [("a", "some item")])).collect() == []
-    assert find_contamination(corpora.documents(spark, [(1, "a b")]), benchmark(spark, [])).collect() == [(1, 2, [], [])]
+    found = find_contamination(corpora.documents(spark, [(1, "a b")]), benchmark(spark, []))
+    assert found.collect() == [(1, 2, [], [])]
 
 
 def test_sample_matches_its_definition(spark, sample):

@@ -24,20 +24,22 @@ def profiles(spark):
 
 
 def test_known_words_come_first_and_unseen_ones_back_off_to_shorter_ngrams(spark, profiles):
-    expected = {"THE": "en", "ÜBUNG!": "de", "Leitung": "de", "sinking": "en", "ПОГОДНЫЙ": "ru", "語": "ja", "qqöqq": "de"}
+    known = {"THE": "en", "ÜBUNG!": "de"}
+    expected = known | {"Leitung": "de", "sinking": "en", "ПОГОДНЫЙ": "ru", "語": "ja", "qqöqq": "de"}
     found = identify_languages(corpora.documents(spark, corpora.numbered(expected)), profiles).collect()
     assert profiles.languages == ["de", "en", "ja", "ru"]
     assert [row.lang_pred for row in sorted(found)] == list(expected.values())
 
 
 def test_tie_goes_to_the_first_language(spark, profiles):
-    unknown, shared = sorted(identify_languages(corpora.documents(spark, [(0, "ქართული"), (1, "both")]), profiles).collect())
+    tied = corpora.documents(spark, [(0, "ქართული"), (1, "both")])
+    unknown, shared = sorted(identify_languages(tied, profiles).collect())
     assert (unknown.lang_pred, unknown.score, shared.lang_pred) == ("de", 0.25, "de")
     assert shared.score == pytest.approx(0.5, abs=0.01)
 
 
 def test_odd_rows(spark, profiles):
-    rows = corpora.with_odd_ids(corpora.numbered([*corpora.odd_texts(), "́ € ½"]))
+    rows = corpora.with_odd_ids(corpora.numbered([*corpora.odd_texts(), "\u0301 € ½"]))
     found = identify_languages(corpora.documents(spark, rows).coalesce(1), profiles).collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     for row, (_, text) in zip(found, rows):
@@ -52,7 +54,8 @@ def test_the_end_of_a_long_text_counts(spark, profiles):
 def test_empty_tables(spark, profiles):
     nothing = corpora.documents(spark, [], lang=pa.array([], pa.string()))
     assert identify_languages(nothing, profiles).collect() == []
-    assert identify_languages(corpora.documents(spark, [(1, "word")]), learn_languages(nothing)).first() == (1, "und", 0)
+    unlearned = identify_languages(corpora.documents(spark, [(1, "word")]), learn_languages(nothing))
+    assert unlearned.collect() == [(1, "und", 0)]
 
 
 def test_held_out_accuracy(spark, sample):

@@ -8,7 +8,8 @@ from tests.support import assert_same_rows
 
 def brute_force(rows):
     lines = {(doc_id, number): line for doc_id, text in rows for number, line in enumerate((text or "").split("\n"))}
-    sets = {place: corpora.shingle_set(corpora.lower(line), 10) for place, line in lines.items() if corpora.words_of(line)}
+    worded = {place: line for place, line in lines.items() if corpora.words_of(line)}
+    sets = {place: corpora.shingle_set(corpora.lower(line), 10) for place, line in worded.items()}
     labels = corpora.smallest_reachable(sets, lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
     for doc_id, text in rows:
         removed = [number for (owner, number), label in labels.items() if owner == doc_id and label != (owner, number)]

@@ -13,7 +13,11 @@ from tests.support import assert_same_rows
 
 def brute_force(rows):
     sets = {doc_id: corpora.shingle_set(corpora.words_of(corpora.lower(text)), 5) for doc_id, text in rows}
-    labels = corpora.smallest_reachable(sets, lambda a, b: sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]))
+
+    def is_linked(a, b):
+        return sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+
+    labels = corpora.smallest_reachable(sets, is_linked)
     return [(doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in labels.items()]
 
 

@@ -23,15 +23,16 @@ def test_blocked_vote_equals_the_plain_one_ties_included(monkeypatch):
 
     def plain_vote(query):
         cosines = [float(query @ example) for example in examples]
-        voters = [(cosine, label) for cosine, label in zip(cosines, labels) if cosine >= sorted(cosines)[-5] and cosine > 0]
-        return sum(cosine * label for cosine, label in voters) / sum(cosine for cosine, _ in voters) if voters else labels.mean()
+        weights = [max(cosine, 0) if cosine >= sorted(cosines)[-5] else 0 for cosine in cosines]
+        return np.average(labels, weights=weights) if any(weights) else labels.mean()
 
     assert Neighbourhood(None, examples, labels).vote(queries, 5) == pytest.approx(list(map(plain_vote, queries)))
 
 
 def test_odd_rows_and_odd_labels(spark):
     examples = [(100 + seed, junk(seed) if seed % 4 == 0 else corpora.prose(seed)) for seed in range(60)]
-    labels = [*((doc_id, int(doc_id % 4 > 0)) for doc_id, _ in examples), (100, 1), (None, 1), (3, None), (4, 7), (999, 0)]
+    odd_labels = [(100, 1), (None, 1), (3, None), (4, 7), (999, 0)]
+    labels = [*((doc_id, int(doc_id % 4 > 0)) for doc_id, _ in examples), *odd_labels]
     rows = [*corpora.with_odd_ids(corpora.numbered(corpora.odd_texts())), (50, junk("new")), *examples]
     table = corpora.documents(spark, rows).coalesce(1)
     model = learn_neighbourhood(table, frame(spark, labels, "doc_id label"), most_examples=50)

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, sample_folder
 
 def brute_force(rows, length):
     texts = {doc_id: (text or "").encode() for doc_id, text in rows}
-    windows = Counter(text[start : start + length] for text in texts.values() for start in range(len(text) - length + 1))
+    windows = Counter(text[end - length : end] for text in texts.values() for end in range(length, len(text) + 1))
     for doc_id, text in texts.items():
         marks = bytearray(len(text))
         for start in range(len(text) - length + 1):
@@ -50,7 +50,8 @@ def test_lengths_around_the_minimum_and_odd_rows(spark):
         *(f"é{first[500:950]}ü", f"©{first[500:950]}ö", "z" * 400, "y" * 401),
     ]
     rows = corpora.with_odd_ids(corpora.numbered(texts))
-    assert_same_rows(remove_repeated_passages(corpora.documents(spark, rows)), list(brute_force(corpora.settled(rows), 400)))
+    found = remove_repeated_passages(corpora.documents(spark, rows))
+    assert_same_rows(found, list(brute_force(corpora.settled(rows), 400)))
 
 
 @pytest.mark.parametrize("length, shard_bytes", [(1, 10**6), (20, 1_000)])
@@ -69,5 +70,8 @@ def test_no_documents(spark):
 def test_sample(spark):
     folder = sample_folder("sf0.001")
     cut = brute_force([(row["doc_id"], row["text"]) for row in corpora.read_rows(folder)], 400)
-    expected = [(doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, size, spans, kept in cut]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in cut
+    ]
     assert_same_rows(repeated_passages(spark, folder), expected)

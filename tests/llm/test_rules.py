@@ -24,7 +24,8 @@ def brute_force(doc_id, text):
 
 def test_measures_of_odd_rows(spark):
     draw = random.Random(1)
-    texts = [*corpora.odd_texts(), *("".join(draw.choices(["a ", "b ", "A\n", "<b> "], k=size)) for size in range(0, 90, 2))]
+    repetitive = ["".join(draw.choices(["a ", "b ", "A\n", "<b> "], k=size)) for size in range(0, 90, 2)]
+    texts = [*corpora.odd_texts(), *repetitive]
     rows = corpora.with_odd_ids(corpora.numbered(texts))
     judged = judge_by_rules(corpora.documents(spark, rows))
     measured = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -36,7 +37,8 @@ def test_accuracies_are_recovered_without_labels():
     draw, accuracies, patterns = random.Random(1), [0.95, 0.85, 0.7, 0.6, 0.9], Counter()
     for _ in range(30_000):
         truth = 1 if draw.random() < 0.8 else -1
-        patterns[tuple((draw.random() < 0.7) * (truth if draw.random() < right else -truth) for right in accuracies)] += 1
+        votes = ((draw.random() < 0.7) * (truth if draw.random() < right else -truth) for right in accuracies)
+        patterns[tuple(votes)] += 1
     model = fit_label_model(patterns, len(accuracies))
     assert [model.good_share, *model.accuracies] == pytest.approx([0.8, *accuracies], abs=0.015)
 
@@ -44,7 +46,8 @@ def test_accuracies_are_recovered_without_labels():
 def test_an_unreliable_rule_cannot_reject_good_texts(spark):
     # The junk is deliberately corrupted text, made up for the test.
     texts = [corpora.prose(seed) if seed % 5 else "### ".join(corpora.some_words(seed, 60)) for seed in range(60)]
-    judged = judge_by_rules(corpora.documents(spark, corpora.numbered(texts)), {**RULES, "whim": Rule("doc_id % 2 = 0")})
+    rules = {**RULES, "whim": Rule("doc_id % 2 = 0")}
+    judged = judge_by_rules(corpora.documents(spark, corpora.numbered(texts)), rules)
     found = judged.selectExpr("doc_id", "quality > 0.5", "array_contains(objections, 'whim')")
     assert_same_rows(found, [(seed, seed % 5 > 0, seed % 2 == 0) for seed in range(60)])
 
@@ -62,6 +65,7 @@ def test_sample_has_exact_counts_and_verdicts_that_agree_with_its_labels(spark,
     verdicts = rule_verdicts(spark, sample)
     corpora.assert_matches_corpus_sql(verdicts, sample, definition("text_counts"))
     labels = {row["doc_id"]: row["quality"] for row in corpora.read_rows(sample, "labels")}
-    agreed = [row.kept == labels[row.doc_id] for row in verdicts.where("NOT base_failed").collect() if row.doc_id in labels]
+    judged = verdicts.where("NOT base_failed").collect()
+    agreed = [row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]
     assert sum(agreed) >= 0.99 * len(agreed)
     assert verdicts.where("base_failed AND kept").isEmpty()

@@ -14,7 +14,7 @@ from tests.llm import corpora
 from tests.support import assert_same_rows
 
 LONGEST_PIECE = 30
-PIECES = st.sets(st.builds(str.__add__, st.sampled_from(["", "##"]), st.text("aéè", min_size=1, max_size=4)), max_size=25)
+PIECES = st.sets(st.from_regex("(##)?[aéè]{1,4}", fullmatch=True), max_size=25)
 
 
 def greedy_pieces(word, vocabulary):
@@ -40,19 +40,22 @@ def brute_force(doc_id, text, vocabulary):
 def test_automaton_counts_the_greedy_pieces(vocabulary, with_letters, words):
     vocabulary |= {"a", "é", "è", "##a", "##é", "##è"} if with_letters else set()
     automaton = PieceAutomaton(vocabulary)
-    assert [automaton.count(word.encode()) for word in words] == [len(greedy_pieces(word, vocabulary)) for word in words]
+    for word in words:
+        assert automaton.count(word.encode()) == len(greedy_pieces(word, vocabulary))
 
 
 def test_odd_rows_and_no_rows(spark, tmp_path):
-    pieces = [*corpora.SYLLABLES, *(f"##{piece}" for piece in corpora.SYLLABLES), "a", "ab", "abab", "##ab", "##aba", "##b", "."]
+    overlapping = ["a", "ab", "abab", "##ab", "##aba", "##b"]
+    pieces = [*corpora.SYLLABLES, *(f"##{piece}" for piece in corpora.SYLLABLES), *overlapping, "."]
     (tmp_path / "vocab.txt").write_text("\n".join(pieces), encoding="utf-8")
     vocabulary = read_vocabulary(tmp_path / "vocab.txt")
     rows = corpora.with_odd_ids(corpora.numbered(corpora.odd_texts()))
-    assert_same_rows(count_tokens(corpora.documents(spark, rows), vocabulary), [brute_force(*row, set(pieces)) for row in rows])
+    expected = [brute_force(*row, set(pieces)) for row in rows]
+    assert_same_rows(count_tokens(corpora.documents(spark, rows), vocabulary), expected)
     assert count_tokens(corpora.documents(spark, []), vocabulary).collect() == []
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the folder of vocabulary files")
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_sample_with_a_public_vocabulary(spark, sample):
     vocabulary = set(read_vocabulary(tokenizer_file(WORD_PIECE_VOCABULARY)))
     expected = [brute_force(row["doc_id"], row["text"], vocabulary) for row in corpora.read_rows(sample)]
