@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder that holds ``labels`` and
 ``benchmark``. All but the last return documents with the columns that they were given, further ones included, whatever
-their names. In every stage a row without an id is not a document, and of rows that share an id the one with the greatest
-text stands for all. Texts of any length are used whole, null is the empty text, and no documents give no rows.
+their names. In every stage a row without an id is not a document, and of rows that share an id the one with the
+greatest text stands for all. Texts of any length are used whole, null is the empty text, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each set of similar lines, and correct ``n_chars``. A document that loses all its words goes."""
+    """Keep the first of each set of similar lines, and correct ``n_chars``. A document that loses all words goes."""
     untouched = F.size("removed_lines") == 0
     cleaned = deduplicate_lines(docs).where(untouched | F.col("text").rlike(r"\S"))
     row = F.col("original").withField("text", F.col("text"))
