@@ -2,7 +2,7 @@
 
 PERIODS_PER_YEAR = 12
 
-# Counts periods across year ends, in the order of their ids. An id that no calendar has, such as 202113, is counted with
+# Counts periods across year ends, in the order of their ids. An id that no calendar has, such as 202113, counts with
 # the last proper one before it.
 PERIOD_INDEX = f"floor(periodo / 100) * {PERIODS_PER_YEAR} + least(pmod(periodo, 100), {PERIODS_PER_YEAR})"
 

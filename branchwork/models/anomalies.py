@@ -46,8 +46,8 @@ def commission_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     Three things are measured on a logarithmic scale, in robust standard deviations among their like. ``total_score`` is
     how far the period's total lies above or below what rank, downline and downline sales lead one to expect.
     ``payment_score`` is how far the most outsized payment exceeds the usual share of its seller's sale, and
-    ``repeat_score`` how much the total is inflated by payments made more than once. ``anomaly_score`` is the strongest of
-    them, and ``place`` 1 the most unusual. Reversals are shown as ``reversed``, and can't hide an overpayment.
+    ``repeat_score`` how much the total is inflated by payments made more than once. ``anomaly_score`` is the strongest
+    of them, and ``place`` 1 the most unusual. Reversals are shown as ``reversed``, and can't hide an overpayment.
     """
     sales = materialize(
         read_table(spark, source, HISTORY)
@@ -118,13 +118,15 @@ def _downlines(members: DataFrame, sales: DataFrame) -> tuple[DataFrame, DataFra
     tree = Tree(members.where(IS_PLACED))
     earners = members.join(totals_below(tree), "clave", "left")
     volumes = sums_below(tree, tree.owners, sales.toDF("child", "periodo", "downline_points"), by=["periodo"])
-    return earners.selectExpr("clave AS destino", "nivel_ant", "downline_size"), volumes.withColumnRenamed("owner", "destino")
+    profiles = earners.selectExpr("clave AS destino", "nivel_ant", "downline_size")
+    return profiles, volumes.withColumnRenamed("owner", "destino")
 
 
 def _standardized(rows: DataFrame, value: str, peers: str, name: str) -> DataFrame:
-    """Add how many deviations ``value`` lies from the median of its ``peers``, 0 for null, and their ``usual`` range."""
+    """Add the deviations of ``value`` from the median of its ``peers``, 0 for null, and their ``usual`` range."""
     rows = rows.selectExpr("*", f"{value} AS measured", f"struct({peers}) AS peers")
     usual = materialize(rows.groupBy("peers").agg(F.percentile_approx("measured", [0.05, 0.5, 0.95]).alias("usual")))
     # Overpayments widen only the upper half, so the narrower half tells the spread.
     deviation = f"greatest(2 * least(usual[1] - usual[0], usual[2] - usual[1]) / {CENTRAL_SPAN}, {SMALLEST_DEVIATION})"
-    return lookup_join(rows, usual, ["peers"]).selectExpr("*", f"coalesce((measured - usual[1]) / {deviation}, 0) AS {name}")
+    score = f"coalesce((measured - usual[1]) / {deviation}, 0) AS {name}"
+    return lookup_join(rows, usual, ["peers"]).selectExpr("*", score)

@@ -23,9 +23,9 @@ LARGE_ERROR = 0.25
 def forecast_group_sales(spark: SparkSession, source: Source, cutoff: int = CUTOFF_PERIOD) -> DataFrame:
     """The points that each group of the cut-off period is expected to sell in the next, beside what it did sell.
 
-    The model learns from short and long averages how the next period departs from the mean of the last three. Each group
-    is measured against its own scale and weighted by its number of sales, so that one model serves groups of any size.
-    It sees every row up to the cut-off, and none after it.
+    The model learns from short and long averages how the next period departs from the mean of the last three. Each
+    group is measured against its own scale and weighted by its number of sales, so that one model serves groups of any
+    size. It sees every row up to the cut-off, and none after it.
     """
     history = read_table(spark, source, HISTORY).where(f"grupo IS NOT NULL AND periodo <= {next_period(cutoff)}")
     totals = (total("puntos").alias("points"), F.expr("count(*) AS sales"))
@@ -33,7 +33,8 @@ def forecast_group_sales(spark: SparkSession, source: Source, cutoff: int = CUTO
     actual = sold.where(f"periodo = {next_period(cutoff)}").selectExpr("grupo", "points AS actual_points")
     records = materialize(_track_records(sold.where(f"periodo <= {cutoff:d}")))
     is_example = f"tick < {period_index(cutoff)}"
-    departure = fit_estimate(records.where(is_example), FEATURES, "(next_points - mean_3) / scale", "sales", LARGE_ERROR)
+    outcome = "(next_points - mean_3) / scale"
+    departure = fit_estimate(records.where(is_example), FEATURES, outcome, "sales", LARGE_ERROR)
     forecast = F.col("mean_3") + departure * F.col("scale")
     return (
         records.where(f"NOT {is_example}")

@@ -113,7 +113,8 @@ class Grid:
         and the parts are ``covered``. Each tile is sorted by key and swept once, so nothing is paired.
         """
         covers = _exact_tiles(intervals).selectExpr(*TILE, value, "struct(key, false AS is_point, 0 AS lane) AS turn")
-        asking = self.point_tiles(points).selectExpr("*", f"struct(key, true AS is_point, hash({spread_by}) AS lane) turn")
+        turn = f"struct(key, true AS is_point, hash({spread_by}) AS lane) AS turn"
+        asking = self.point_tiles(points).selectExpr("*", turn)
         swept = running(in_bands(union_all([covers, asking]), TILE, "turn"), TILE, "turn", value, "covered")
         return swept.where("turn.is_point").select(*points.columns, "covered")
 

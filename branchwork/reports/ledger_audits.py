@@ -68,8 +68,8 @@ def audit_generations(spark: SparkSession, source: Source, closed_period: int =
     sellers = tree.owners.selectExpr(
         "owner AS child", "owner_position AS position", "owner_rank AS rank", "position BETWEEN low AND high AS in_own"
     )
-    # The sweep counts the leaders around the seller who stand in the earner's interval. That may take in the earner, who
-    # never counts, and may miss the seller, who does.
+    # The sweep counts the leaders around the seller who stand in the earner's interval. That may take in the earner,
+    # who never counts, and may miss the seller, who does.
     correction = f"""if({is_leader("rank")} AND in_own IS NOT TRUE, 1, 0)
         - if({is_leader("owner_rank")} AND owner_position BETWEEN low AND high, 1, 0) AS correction"""
     paid = materialize(

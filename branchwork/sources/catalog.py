@@ -80,7 +80,8 @@ def _arriving_files(spark: SparkSession, source: Source, table: Table) -> tuple[
     for place in _places(source):
         path = f"{place}/{table.name}.parquet"
         if not isinstance(place, Database) and (location := StoragePath(spark, path)).exists():
-            return place, path, _checked_schema(spark, path, table) if location.names() else StructType.fromDDL(table.ddl)
+            stored = _checked_schema(spark, path, table) if location.names() else StructType.fromDDL(table.ddl)
+            return place, path, stored
     raise FileNotFoundError(f"No files of table {table.name} to stream from.")
 
 

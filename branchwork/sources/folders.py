@@ -26,6 +26,9 @@ class StoragePath:
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 

@@ -6,10 +6,10 @@ then says which folders make up the table::
     <output>/<table>/release=00000007.<step>.<token>/<split column>=<value>/part-*.parquet
     <output>/<table>/_releases/00000007.json
 
-A release counts from the moment that its manifest is there, so readers see all of a change or none of it, and the folder
-of a stopped write is never read. A writer takes the number after the release that it started from. If that number is
-gone, another writer came first, and it fails. The manifest also names recent steps, by which a restarted job sees that
-its work is done. Publishing overwrites nothing, so a job can safely read the table that it is replacing.
+A release counts from the moment that its manifest is there, so readers see all of a change or none of it, and the
+folder of a stopped write is never read. A writer takes the number after the release that it started from. If that
+number is gone, another writer came first, and it fails. The manifest also names recent steps, by which a restarted job
+sees that its work is done. Publishing overwrites nothing, so a job can safely read the table that it is replacing.
 """
 
 import json
@@ -22,6 +22,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchwork.operators.skew import in_even_files
 from branchwork.sources.folders import StoragePath
 from branchwork.sources.tables import MergedTable, Table
 
@@ -83,7 +84,7 @@ class Manifest:
 
 
 class PublishedTable:
-    """One table in an output folder, as it stood when it was opened, plus what has been published through this object."""
+    """One table in an output folder as it stood when it was opened, plus what was published through this object."""
 
     def __init__(self, spark: SparkSession, output: str, table: Table):
         self._spark = spark
@@ -118,14 +119,6 @@ class PublishedTable:
             raise LookupError(f"Step {step.name} has published nothing in {self._folder}.")
         return self._scan([own["folder"]] if own["folder"] else [])
 
-    def read_fragmented(self, most_parts: int) -> DataFrame | None:
-        """The slices that lie in more than so many folders; None if there are none."""
-        parts = {}
-        for folder in self._latest.folders:
-            parts.setdefault(_slice_of(folder), []).append(folder)
-        crowded = [folder for folders in parts.values() if len(folders) > most_parts for folder in folders]
-        return self._scan(crowded) if crowded else None
-
     def publish(
         self, rows: DataFrame | None, step: Step, mode: Mode = Mode.REPLACE, dropping: SliceFilter | None = None
     ) -> str | None:
@@ -136,26 +129,33 @@ class PublishedTable:
         if self.has_step(step):
             log.info("Skipping %s of %s, which is already published", step.name, self._folder)
             return None
-        number, folder, written = self._latest.number + 1, None, []
-        if rows is not None:
-            folder = f"release={number:08d}.{step.name}.{uuid.uuid4().hex[:12]}"
-            self.table.conform(rows).write.parquet(f"{self._folder}/{folder}", partitionBy=self.table.split_by)
-            written = self._slices_in(folder)
+        folder, written = (None, []) if rows is None else self._write(rows, step)
         replaced = set(map(_slice_of, written)) if mode is Mode.REPLACE_SLICES else ()
         kept = [
             old
             for old in ([] if mode is Mode.REPLACE else self._latest.folders)
             if _slice_of(old) not in replaced and not (dropping and dropping(_slice_of(old)))
         ]
-        runs = dict(list(self._latest.steps.get(step.job, {}).items())[1 - REMEMBERED_RUNS :])
-        runs[step.run_id] = {"number": number, "folder": folder, "parameters": step.parameters}
-        manifest = Manifest(number, kept + written, {**self._latest.steps, step.job: runs})
-        if not self._log_entry(number, "json").create(json.dumps(asdict(manifest))):
-            raise ConflictError(f"Another writer has published release {number} of {self._folder} meanwhile.")
-        self._latest = manifest
-        log.info("Published release %d of %s", number, self._folder)
+        self._commit(step, folder, kept + written)
         return folder
 
+    def merge_small_parts(self, step: Step, most_parts: int) -> None:
+        """Publish the same rows with the newest parts merged, in each slice that has more than so many.
+
+        An older part is left alone if it is larger than all newer ones together, so a row is rewritten only a few
+        times.
+        """
+        slices, merged = {}, []
+        for folder in self._latest.folders:
+            slices.setdefault(_slice_of(folder), []).append(folder)
+        for parts in (parts for parts in slices.values() if len(parts) > most_parts):
+            sizes = [StoragePath(self._spark, f"{self._folder}/{part}").size() for part in parts]
+            small = (first for first, size in enumerate(sizes) if size <= sum(sizes[first + 1 :]))
+            merged += parts[next(small, -2) :]
+        if merged and not self.has_step(step):
+            folder, written = self._write(in_even_files(self._scan(merged), self.table.split_by), step)
+            self._commit(step, folder, [old for old in self._latest.folders if old not in merged] + written)
+
     def expire(self, keep: int, made_here: Collection[str] = ()) -> list[str]:
         """Close all but the newest ``keep`` releases to readers, and free the folders that only those needed.
 
@@ -178,6 +178,21 @@ class PublishedTable:
                     left.append(f"{self._folder}/{folder}")
         return sorted(left)
 
+    def _write(self, rows: DataFrame, step: Step) -> tuple[str, list[str]]:
+        folder = f"release={self._latest.number + 1:08d}.{step.name}.{uuid.uuid4().hex[:12]}"
+        self.table.conform(rows).write.parquet(f"{self._folder}/{folder}", partitionBy=self.table.split_by)
+        return folder, self._slices_in(folder)
+
+    def _commit(self, step: Step, folder: str | None, folders: list[str]) -> None:
+        number = self._latest.number + 1
+        runs = dict(list(self._latest.steps.get(step.job, {}).items())[1 - REMEMBERED_RUNS :])
+        runs[step.run_id] = {"number": number, "folder": folder, "parameters": step.parameters}
+        manifest = Manifest(number, folders, {**self._latest.steps, step.job: runs})
+        if not self._log_entry(number, "json").create(json.dumps(asdict(manifest))):
+            raise ConflictError(f"Another writer has published release {number} of {self._folder} meanwhile.")
+        self._latest = manifest
+        log.info("Published release %d of %s", number, self._folder)
+
     def _record(self, step: Step) -> dict | None:
         record = self._latest.steps.get(step.job, {}).get(step.run_id)
         if record and record["parameters"] != step.parameters:

@@ -37,7 +37,7 @@ _WITHOUT_STATISTICS = (T.TimestampType, T.TimestampNTZType)
 def check_files(
     spark: SparkSession, folder: str, stored: T.StructType, table: Table, files: list[str] | None = None
 ) -> None:
-    """Raise :class:`SchemaError` unless each of the ``files``, by default all, can be read with the ``stored`` schema."""
+    """Raise :class:`SchemaError` unless each of the ``files``, by default all, has the ``stored`` columns."""
     fields = [field for field in stored if field.name.lower() in table.columns and _improbable(field.dataType)]
     marked = [T.StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _improbable(f.dataType)}) for f in fields]
     rows = spark.read.schema(T.StructType(marked)).option("basePath", folder).parquet(*(files or [folder]))

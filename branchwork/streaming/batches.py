@@ -3,7 +3,7 @@
 Rows arrive weeks late and none may be dropped, so there is no watermark after which state could be forgotten. State
 therefore lives in Parquet tables split by time, and not in Spark's state store, which would have to hold all history on
 the executors. A batch appends only its own partial rows, which readers merge with the earlier ones. Once a slice lies
-in many parts, the stream compacts that slice.
+in many parts, the stream merges the small ones.
 
 A batch is a :class:`~branchwork.plans.run.Run` whose id is the batch number. After a stop, Spark replays the unfinished
 batch with the same number and rows, and the tables that it had already published are skipped.
@@ -11,6 +11,7 @@ batch with the same number and rows, and the tables that it had already publishe
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from branchwork.operators.skew import in_even_files
 from branchwork.plans.run import Run
 from branchwork.sources.catalog import arrival_check
 from branchwork.sources.folders import discard, materialize
-from branchwork.sources.tables import MergedTable, Table
+from branchwork.sources.tables import MergedTable, SchemaError, Table
 
 MOST_PARTS_PER_SLICE = 16
 
@@ -38,11 +39,15 @@ def process(
     A file of the ``arriving`` tables that lacks a column stops the stream before any of its rows is used. The stream's
     position is kept in the output folder, next to the tables that it belongs to.
     """
-    checks = [arrival_check(run.spark, run.source, table) for table in arriving]
+    checks, faults = [arrival_check(run.spark, run.source, table) for table in arriving], []
 
     def apply_batch(rows: DataFrame, number: int) -> None:
-        for check in checks:
-            check()
+        try:
+            for check in checks:
+                check()
+        except SchemaError as fault:
+            faults.append(fault)
+            raise
         apply(run.batch(rows.sparkSession, number), rows)
 
     writer = stream.writeStream.foreachBatch(apply_batch)
@@ -50,6 +55,10 @@ def process(
     query = writer.start(checkpointLocation=f"{run.output}/_streams/{run.step.job}")
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if faults:
+            raise faults[0] from None
+        raise
     finally:
         query.stop()
 
@@ -78,8 +87,7 @@ def accumulate(run: Run, table: MergedTable, rows: DataFrame) -> None:
 
 
 def compact_fragments(run: Run, table: Table) -> None:
-    """Rewrite the slices that lie in many parts. This comes before the batch first looks at the table."""
+    """Merge the small parts that earlier batches left. This comes before the batch first looks at the table."""
     compaction = run.phase("compact")
-    releases = compaction.releases(table)
-    if not releases.has_step(run.step) and (rows := releases.read_fragmented(MOST_PARTS_PER_SLICE)) is not None:
-        compaction.publish_slices(table, in_even_files(rows, table.split_by))
+    if not compaction.releases(table).has_step(run.step):
+        compaction.releases(table).merge_small_parts(compaction.step, MOST_PARTS_PER_SLICE)

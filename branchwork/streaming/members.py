@@ -13,7 +13,7 @@ from branchwork.session import in_parallel
 from branchwork.sources.calendar import OPEN_PERIOD
 from branchwork.sources.catalog import Source, stream_table
 from branchwork.sources.tables import DESCENDANTS, GROUPS, MEMBERS, RECRUITS
-from branchwork.streaming.batches import process
+from branchwork.streaming.batches import compact_fragments, process
 
 
 def stream_refresh_recruits(
@@ -26,6 +26,7 @@ def stream_refresh_recruits(
     """Add unplaced recruits to the live recruits version as their rows arrive."""
 
     def apply(batch: Run, members: DataFrame) -> None:
+        compact_fragments(batch, RECRUITS)
         top_up(batch, RECRUITS, members)
 
     run = Run.start(spark, "stream_refresh_recruits", source, output)
@@ -48,6 +49,8 @@ def stream_refresh_period_members(
     bridges = (GROUPS, DESCENDANTS)
 
     def apply(batch: Run, members: DataFrame) -> None:
+        for bridge in bridges:
+            compact_fragments(batch, bridge)
         in_parallel(batch.spark, *(partial(top_up, batch, bridge, members, open_period) for bridge in bridges))
 
     run = Run.start(spark, f"stream_refresh_{open_period:d}", source, output)

@@ -92,7 +92,8 @@ def test_rows_of_a_period_that_the_calendar_lacks_count(spark, sample, tmp_path,
     sale = next(row for row in history if row["periodo"] == 202205 and row["grupo"] and (row["puntos"] or 0) > 0)
     altered = altered_copy(sample, tmp_path, HISTORY, added=[{**sale, "periodo": 202113, "puntos": Decimal(90_000)}])
     subject = sale["clave" if model is predict_lapse else "grupo"]
-    assert estimates(model(spark, altered))[subject] != pytest.approx(estimates(model(spark, sample))[subject], rel=1e-3)
+    before, after = (estimates(model(spark, source))[subject] for source in (sample, altered))
+    assert after != pytest.approx(before, rel=1e-3)
 
 
 def test_own_outcome_has_no_influence_on_a_leaders_score(spark, sample, tmp_path):
@@ -150,7 +151,7 @@ def test_repeats_one_outsized_amount_and_overpayments_in_the_open_period_rank_ne
         return [row for row in rows if row["destino"] in planted[period]]
 
     added = [
-        *({**row, "registrado": row["registrado"] + timedelta(seconds=n)} for row in payments(repeats) for n in range(20)),
+        *({**row, "registrado": row["registrado"] + timedelta(0, n)} for row in payments(repeats) for n in range(20)),
         *{row["destino"]: {**row, "importe": row["importe"] * 100} for row in payments(outsized)}.values(),
         *({**row, "importe": row["importe"] * 50} for row in payments(still_open)),
     ]

@@ -238,5 +238,5 @@ def test_netting_drops_both_rows_of_each_pair_and_changes_no_total(spark, output
     pairs = intake.net_ledger(spark, source, output).where("matched").count()
     netted, distinct = read_table(spark, output, LEDGER), read_table(spark, source, LEDGER).distinct()
     assert 0 < 2 * pairs == distinct.count() - netted.count()
-    totals = (rows.groupBy("destino", "periodo").sum("importe").where("`sum(importe)` <> 0") for rows in (netted, distinct))
-    assert_same_rows(*totals)
+    totals = (rows.groupBy("destino", "periodo").sum("importe") for rows in (netted, distinct))
+    assert_same_rows(*(rows.where("`sum(importe)` <> 0") for rows in totals))

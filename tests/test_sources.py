@@ -63,7 +63,9 @@ def store_ledger_files(folder, odd_one, columns):
         write_rows(f"{folder}/{LEDGER.name}.parquet/part {number}.parquet", table, [{"fuente": 3, "periodo": 202206}])
 
 
-@pytest.mark.parametrize("odd_one, column", [(0, "destino"), (1, "destino"), (1, "importe"), (2, "registrado"), (2, "concepto")])
+@pytest.mark.parametrize(
+    "odd_one, column", [(0, "destino"), (1, "destino"), (1, "importe"), (2, "registrado"), (2, "concepto")]
+)
 def test_column_that_any_one_file_lacks_stops_the_landing(spark, small, tmp_path, output, odd_one, column):
     store_ledger_files(tmp_path, odd_one, {name: kind for name, kind in LEDGER.columns.items() if name != column})
     with pytest.raises(SchemaError, match=f"{column} is missing"):
@@ -124,7 +126,8 @@ def test_wrong_export_fails_and_its_restart_mends_it(spark, unruly, database):
 @pytest.mark.parametrize("bridge", BRIDGES, ids=lambda bridge: bridge.label)
 def test_rebuild_in_the_database_survives_a_stop_and_ages_once(spark, unruly, database, bridge):
     stored = f"{bridge.status} >= 0" if "generation" in bridge.payload else "true"
-    rebuilt = f"WITH {bridge.name} AS (FROM main.{bridge.name} WHERE {stored}) FROM ({definition(f'rebuild_{bridge.label}')})"
+    rebuild = definition(f"rebuild_{bridge.label}")
+    rebuilt = f"WITH {bridge.name} AS (FROM main.{bridge.name} WHERE {stored}) FROM ({rebuild})"
     database.write(read_table(spark, unruly, bridge).where(stored), bridge.name)
     live = f"{bridge.status} = 1"
     with sending_twice_and(then_stop=True), pytest.raises(Stopped):

@@ -13,7 +13,7 @@ from branchwork.jobs import JOBS
 from branchwork.plans.maintenance import compact_table
 from branchwork.sources.catalog import read_table
 from branchwork.sources.products import GENERATION_LABELS, LATEST_GROUPS, table_named
-from branchwork.sources.tables import GROUPS, HISTORY, LEDGER, MEMBERS, Table
+from branchwork.sources.tables import GROUPS, HISTORY, LEDGER, MEMBERS, SchemaError, Table
 from branchwork.streaming import batches
 from branchwork.streaming.ledger import stream_earner_weeks, stream_generation_labels
 from branchwork.streaming.members import stream_refresh_period_members, stream_refresh_recruits
@@ -122,7 +122,8 @@ def test_batch_writes_only_its_own_rows(spark, inbox, output):
         stream(spark, inbox, output)
     deliver(inbox, LEDGER, rows_of(LEDGER, (2, 3, 202206, "POUT2")))
     deliver(inbox, HISTORY, rows_of(HISTORY, (2, 3, 202205)))
-    assert stream_generation_labels(spark, inbox, output).selectExpr("count(*)", "sum(generation)").first() == (100, 101)
+    labels = stream_generation_labels(spark, inbox, output)
+    assert labels.selectExpr("count(*)", "sum(generation)").first() == (100, 101)
     assert stream_latest_groups(spark, inbox, output).count() == 100
     assert (rows_stored(output, GENERATION_LABELS), rows_stored(output, LATEST_GROUPS)) == (101, 100)
 
@@ -147,7 +148,7 @@ def test_late_file_without_a_column_stops_a_running_stream(spark, inbox, output)
             time.sleep(0.1)
         deliver(inbox, partial, rows_of(partial, (2, 4, 202206, "POUT1")))
         try:
-            with pytest.raises(StreamingQueryException, match="SchemaError.*importe is missing"):
+            with pytest.raises(SchemaError, match="importe is missing"):
                 running.result(timeout=120)
         finally:
             for query in spark.streams.active:
