@@ -67,6 +67,8 @@ RULES = {
 
 # The fit starts from this accuracy, and holds on to it with the weight of so many votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.75, 8
+
+# The rules above can vote in at most 3 ** 5 * 2 ** 9 ways, however many texts there are.
 MOST_VOTE_PATTERNS = 200_000
 
 
