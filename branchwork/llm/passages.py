@@ -1,10 +1,10 @@
 """Removing long passages that occur more than once anywhere in the corpus, exactly.
 
 No task can index the corpus, so it is dealt out by content. The *anchor* of a window is the least hash of the shorter
-strings within it, and neighbouring windows with one anchor form a *piece*. Equal windows have equal anchors, so they meet
-in one shard, where a Burrows-Wheeler transform tells which windows are equal. Hashes thus only route the bytes, and a
-piece whose anchor occurs nowhere else need not travel at all. Anchors and pieces are counted before they are shuffled,
-and are joined only as stored tables, whose hot keys adaptive execution splits.
+strings within it, and neighbouring windows with one anchor form a *piece*. Equal windows have equal anchors, so they
+meet in one shard, where a Burrows-Wheeler transform tells which windows are equal. Hashes thus only route the bytes,
+and a piece whose anchor occurs nowhere else need not travel at all. Anchors and pieces are counted before they are
+shuffled, and are joined only as stored tables, whose hot keys adaptive execution splits.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from branchwork.llm import arrays
 from branchwork.llm.burrows_wheeler import repeated_windows
 from branchwork.llm.corpus import one_row_per_id
-from branchwork.llm.tasks import Columns, join_notes, map_batches, map_groups, stored, stored_with
+from branchwork.llm.tasks import Columns, map_batches, map_groups, stored, stored_with
 from branchwork.llm.texts import Texts
 from branchwork.operators.frames import shuffle_partitions
 from branchwork.sources.folders import discard
@@ -46,16 +46,16 @@ def remove_repeated_passages(documents: DataFrame, min_length: int = 400, shard_
     texts = one_row_per_id(texts).withColumnRenamed("doc_id", "id")
     choices = min_length - min_length // 5 + 1 if min_length >= 5 else 1
 
-    listed = map_batches(texts, partial(_list_anchors, length=min_length, choices=choices), "id long, anchor long, n long")
-    anchors = stored(listed)
+    list_anchors = partial(_list_anchors, length=min_length, choices=choices)
+    anchors = stored(map_batches(texts, list_anchors, "id long, anchor long, n long"))
     shared = stored(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
     wanted = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     suspects = texts.join(wanted, "id").withColumn("copies", F.lit(1))
     repeats = _repeats(suspects, min_length, choices, shard_bytes)
+    discard(anchors, shared)
 
     per_text = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = join_notes(texts, per_text, "id", "left").select("id", "text", "spans.start", "spans.end")
-    discard(anchors, shared, repeats)
+    marked = texts.join(per_text, "id", "left").select("id", "text", "spans.start", "spans.end")
     schema = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
     return map_batches(marked, _cut_out, schema, batch_bytes=2**20)
 
@@ -63,9 +63,9 @@ def remove_repeated_passages(documents: DataFrame, min_length: int = 400, shard_
 def _repeats(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
     """The ``id``, ``start`` and ``end`` of stretches of ``texts`` in which every window is repeated.
 
-    Equal pieces are indexed once, with their number of ``copies``. The different pieces of an anchor that would overfill
-    a shard are searched as texts of their own, with fewer ``choices``. With one choice, a piece is a single window and
-    its anchor the hash of all of it, so that ends.
+    Equal pieces are indexed once, with their number of ``copies``. The different pieces of an anchor that would
+    overfill a shard are searched as texts of their own, with fewer ``choices``. With one choice, a piece is a single
+    window and its anchor the hash of all of it, so that ends.
     """
     key = texts.schema["id"].dataType.simpleString()
     schema = f"id {key}, offset long, anchor long, text binary, copies int"
