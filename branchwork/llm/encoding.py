@@ -1,14 +1,16 @@
 """Token ids of texts under a byte-level BPE tokenizer, cut into pieces that fit a training sequence."""
 
 import json
+import re
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from os import PathLike
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from branchwork.llm.arrays import offsets_of, owners, pack, ranges, sums, true_runs
@@ -18,17 +20,22 @@ from branchwork.llm.texts import Texts
 
 TOKEN_ID = np.dtype("<u4")
 MOST_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+
+# How byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A short word of ASCII and Latin letters after its space. All versions of Unicode agree on how that is split.
+_PLAIN_WORD = rb" [!-~\xC3-\xC8][\t\n\r -~\x80-\xBF\xC3-\xC8]{0,200}"
 
 # The bytes with which no white-space character begins in UTF-8.
 _STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
 class WordEncoder:
-    """Gives a tokenizer's own ids several times faster, by asking it about each distinct word only once.
+    """Gives a tokenizer's own ids several times faster, by encoding each distinct word only once.
 
     A byte-level tokenizer never merges across a space that stands before a visible character, so a text's ids are those
-    of the stretches between such spaces.
+    of the stretches between such spaces. Plain words go through the same merges in tiktoken, which is faster at them.
     """
 
     def __init__(self, definition: str):
@@ -38,7 +45,9 @@ class WordEncoder:
         spaced = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parsed["added_tokens"])
         if not splits_plainly or splitter["add_prefix_space"] or parsed["normalizer"] or spaced:
             raise ValueError("The tokenizer must be byte-level, and must neither add nor change any text.")
-        self._definition = definition
+        unless_added = b"".join(b"(?!.*%b)" % re.escape(token["content"].encode()) for token in parsed["added_tokens"])
+        self._is_plain = re.compile(unless_added + _PLAIN_WORD, re.DOTALL).fullmatch
+        self._definition, self._ranks = definition, _merge_ranks(parsed["model"])
         self._tokenizer = None
         self._remembered: dict[bytes, bytes] = {}
 
@@ -59,34 +68,40 @@ class WordEncoder:
         return ids, offsets_of(sums(lengths[places], spans.offsets))
 
     def _learn(self, words: list[bytes]) -> None:
-        """Words that begin with their space are encoded many in a row, and told apart by the lengths of the tokens."""
         if self._tokenizer is None:
             self._load()
-        chained = []
+        plain, others = [], []
         for word in words:
-            if word[0] == ord(" ") and len(word) > 1 and _STARTS_NO_SPACE[word[1]]:
-                chained.append(word)
-            else:
-                self._remembered[word] = np.array(self._ids(word), TOKEN_ID).tobytes()
-        calls = (b"".join(chained[start : start + _WORDS_PER_CALL]) for start in range(0, len(chained), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), TOKEN_ID)
-        word_offsets = offsets_of(np.fromiter(map(len, chained), np.int64))
+            (plain if self._is_plain(word) else others).append(word)
+        for word in others:
+            (encoded,) = self._tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)
+            self._remembered[word] = np.array(encoded.ids, TOKEN_ID).tobytes()
+
+        # Plain words begin with their space, so they are encoded in a row and told apart by the lengths of the tokens.
+        ids = np.array(self._by_ranks.encode_ordinary(b"".join(plain).decode()), TOKEN_ID)
+        word_offsets = offsets_of(np.fromiter(map(len, plain), np.int64))
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets) * TOKEN_ID.itemsize
         packed = ids.tobytes()
-        self._remembered.update(zip(chained, (packed[start:end] for start, end in pairwise(bounds.tolist()))))
-
-    def _ids(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+        self._remembered.update(zip(plain, (packed[start:end] for start, end in pairwise(bounds.tolist()))))
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(token.content.encode())
+        self._by_ranks = Encoding("plain", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        self._token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int64)
+        self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int]:
+    """The id of every single byte and merged token. Ids must follow the order of the merges to serve as their ranks."""
+    shown = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    hidden = sorted(set(range(0x100)) - set(shown))
+    to_byte = {chr(byte): byte for byte in shown} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    if any(model["vocab"][earlier] >= model["vocab"][later] for earlier, later in pairwise(merged)):
+        raise ValueError("The tokenizer's ids must follow the order of its merges.")
+    return {bytes(map(to_byte.get, token)): model["vocab"][token] for token in [*to_byte, *merged]}
 
 
 def token_pieces(documents: DataFrame, tokenizer: str | PathLike, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -101,7 +116,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | PathLike, capacity: int
     encoder = WordEncoder(Path(tokenizer).read_text(encoding="utf-8"))
     cut = partial(_cut, capacity=capacity, end_id=end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(ids_and_texts(documents), cut, schema, model=encoder, batch_bytes=2**21)
+    return map_batches(ids_and_texts(documents), cut, schema, model=encoder, batch_bytes=2**20)
 
 
 def _cut(batch: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id: int) -> Columns:
