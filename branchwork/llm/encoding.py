@@ -1,7 +1,7 @@
 """Token ids of texts under a byte-level BPE tokenizer, cut into pieces that fit a training sequence."""
 
 import json
-import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from os import PathLike
@@ -9,30 +9,32 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from branchwork.llm.arrays import offsets_of, owners, pack, ranges, sums, true_runs
+from branchwork.llm.arrays import offsets_of, owners, pack, ranges, unpack
 from branchwork.llm.corpus import ids_and_texts
 from branchwork.llm.tasks import Columns, map_batches
 from branchwork.llm.texts import Texts
 
 TOKEN_ID = np.dtype("<u4")
-MOST_REMEMBERED_WORDS = 500_000
+_LONGEST_PLAIN_WORD = 200
+_WORDS_PER_CALL = 4_096
 
 # How byte-level tokenizers split a text before they merge.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A short word of ASCII and Latin letters after its space. All versions of Unicode agree on how that is split.
-_PLAIN_WORD = rb" [!-~\xC3-\xC8][\t\n\r -~\x80-\xBF\xC3-\xC8]{0,200}"
+# The bytes of printable ASCII, line ends, tabs and Latin letters. All versions of Unicode agree on how these are split.
+_IS_LATIN = np.isin(range(256), [*b"\t\n\r", *range(0x20, 0x7F), *range(0x80, 0xC0), *range(0xC3, 0xC9)])
 
 # The bytes with which no white-space character begins in UTF-8.
 _STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
 class WordEncoder:
-    """Gives a tokenizer's own ids several times faster, by encoding each distinct word only once.
+    """Gives a tokenizer's own ids several times faster, by encoding each distinct word of a batch once.
 
     A byte-level tokenizer never merges across a space that stands before a visible character, so a text's ids are those
     of the stretches between such spaces. Plain words go through the same merges in tiktoken, which is faster at them.
@@ -45,44 +47,42 @@ class WordEncoder:
         spaced = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parsed["added_tokens"])
         if not splits_plainly or splitter["add_prefix_space"] or parsed["normalizer"] or spaced:
             raise ValueError("The tokenizer must be byte-level, and must neither add nor change any text.")
-        unless_added = b"".join(b"(?!.*%b)" % re.escape(token["content"].encode()) for token in parsed["added_tokens"])
-        self._is_plain = re.compile(unless_added + _PLAIN_WORD, re.DOTALL).fullmatch
+        self._added = [token["content"] for token in parsed["added_tokens"]]
         self._definition, self._ranks = definition, _merge_ranks(parsed["model"])
         self._tokenizer = None
-        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, with their offsets."""
-        texts = Texts.of(column)
-        spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-        cuts = np.concatenate([texts.offsets, spaces[_STARTS_NO_SPACE[texts.data[spaces + 1]]]])
-        spans = texts.spans(*true_runs(np.ones(len(texts.data), bool), cuts))
-        words, places = spans.distinct()
-        words = words.to_numpy(zero_copy_only=False)
-        if len(self._remembered) > MOST_REMEMBERED_WORDS:
-            self._remembered.clear()
-        self._learn([word for word in words if word not in self._remembered])
-        packed = list(map(self._remembered.__getitem__, words))
-        lengths = np.fromiter(map(len, packed), np.int64) // TOKEN_ID.itemsize
-        ids = np.frombuffer(b"".join(packed), TOKEN_ID)[ranges(offsets_of(lengths)[places], lengths[places])]
-        return ids, offsets_of(sums(lengths[places], spans.offsets))
-
-    def _learn(self, words: list[bytes]) -> None:
         if self._tokenizer is None:
             self._load()
-        plain, others = [], []
-        for word in words:
-            (plain if self._is_plain(word) else others).append(word)
-        for word in others:
-            (encoded,) = self._tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)
-            self._remembered[word] = np.array(encoded.ids, TOKEN_ID).tobytes()
-
-        # Plain words begin with their space, so they are encoded in a row and told apart by the lengths of the tokens.
-        ids = np.array(self._by_ranks.encode_ordinary(b"".join(plain).decode()), TOKEN_ID)
-        word_offsets = offsets_of(np.fromiter(map(len, plain), np.int64))
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets) * TOKEN_ID.itemsize
-        packed = ids.tobytes()
-        self._remembered.update(zip(plain, (packed[start:end] for start, end in pairwise(bounds.tolist()))))
+        words, offsets = _words(Texts.of(column))
+        is_plain = self._are_plain(words.dictionary)
+        plain, others = words.dictionary.filter(is_plain), words.dictionary.filter(~is_plain)
+        encoded = pa.concat_arrays([*self._encode_plain(plain), self._encode_others(others)])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        ids, word_offsets = unpack(encoded.take(places).take(words.indices), TOKEN_ID)
+        return ids, word_offsets[offsets]
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        """Flag the short words of ASCII and Latin letters that begin with their space."""
+        texts = Texts.of(words)
+        starts, lengths = texts.offsets[:-1], np.diff(texts.offsets)
+        flags = (texts.data[starts] == ord(" ")) & _STARTS_NO_SPACE[texts.data[starts + (lengths > 1)]]
+        flags &= (lengths <= _LONGEST_PLAIN_WORD) & np.logical_and.reduceat(_IS_LATIN[texts.data], starts)
+        for token in self._added:
+            flags &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+        return flags
+
+    def _encode_plain(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Many words are encoded in a row, and told apart again by the lengths of the tokens."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            row = Texts.of(words.slice(start, _WORDS_PER_CALL))
+            ids = np.array(self._by_ranks.encode_ordinary(str(row.data, "utf-8")), TOKEN_ID)
+            yield pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), row.offsets))
+
+    def _encode_others(self, words: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(word.as_py().decode(), add_special_tokens=False) for word in words)
+        return pa.array([np.array(word.ids, TOKEN_ID).tobytes() for word in encoded], pa.binary())
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
@@ -93,6 +93,15 @@ class WordEncoder:
         self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
 
 
+def _words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts cut before every space that a visible character follows, with the offsets of the texts."""
+    is_cut = np.zeros(len(texts.data) + 1, bool)
+    np.logical_and(texts.data[:-1] == ord(" "), _STARTS_NO_SPACE[texts.data[1:]], out=is_cut[:-2])
+    is_cut[texts.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(texts.data, cuts).dictionary_encode(), np.searchsorted(cuts, texts.offsets)
+
+
 def _merge_ranks(model: dict) -> dict[bytes, int]:
     """The id of every single byte and merged token. Ids must follow the order of the merges to serve as their ranks."""
     shown = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
@@ -116,7 +125,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | PathLike, capacity: int
     encoder = WordEncoder(Path(tokenizer).read_text(encoding="utf-8"))
     cut = partial(_cut, capacity=capacity, end_id=end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(ids_and_texts(documents), cut, schema, model=encoder, batch_bytes=2**20)
+    return map_batches(ids_and_texts(documents), cut, schema, model=encoder, batch_bytes=14 * 2**20)
 
 
 def _cut(batch: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id: int) -> Columns:
