@@ -1,16 +1,11 @@
 """Scoring texts with a hierarchical Pitman-Yor language model that is learned from the corpus itself.
 
-As in Teh (2006), every word is the context of a restaurant whose customers are the words that follow it. Each table there
-sends one customer to a parent restaurant that all contexts share, which in turn draws from the uniform distribution.
-
-The seating is sampled by blocked Gibbs. Given the parent's word probabilities and one gamma variable per restaurant, the
-tables of all word pairs are independent, so a sweep can reseat them everywhere at once. A pair that occurs once always has
-one table, and only the others take part. Nothing that grows with the corpus is broadcast or collected. The corpus lies in
-*blocks*, and the words and the repeated pairs in *shards*, all of bounded size, which send each other packed arrays. Blocks
-count their words and pairs before sending them, and a context's pairs lie in many shards, so no key is hot.
+As in Teh (2006), every word is the context of a restaurant whose customers are the words that follow it. Each table
+there sends one customer to a parent restaurant that all contexts share, which in turn draws from the uniform
+distribution. Nothing that grows with the corpus is broadcast or collected: counts and seatings stay in their shards,
+which send every block of the corpus just the values that its own tokens need.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,78 +13,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.llm.arrays import GOLDEN, factorize, mix, offsets_of, pack, sums, unpack
+from branchwork.llm.arrays import offsets_of, pack, sums, unpack
 from branchwork.llm.corpus import ids_and_texts
-from branchwork.llm.seating import draw_tables
-from branchwork.llm.tasks import (
-    BATCH_BYTES,
-    Columns,
-    in_shard_order,
-    map_batches,
-    map_cogroups,
-    map_groups,
-    parcels,
-    split,
-    stored,
-    stored_with,
-)
-from branchwork.llm.texts import Texts
+from branchwork.llm.gibbs import Chain, PitmanYor, Seating, sample_seatings
+from branchwork.llm.tasks import Columns, in_shard_order, map_cogroups, stored
+from branchwork.llm.token_blocks import block_pairs, count_pairs, count_words, encode_blocks, values_of
 from branchwork.operators.frames import union_all
 from branchwork.sources.folders import discard
 
-BLOCK_BYTES = 10 * 2**20
-TOKENS_PER_SHARD = 1_500_000
-_FEWEST_SHARDS = 12
-
-# The token that ends every text, and the context of its first word.
-_END = GOLDEN
-
 # What the unigram baseline adds to every count.
 _BASE_SMOOTHING = 0.1
 
-_BLOCKS = "doc_ids array<long>, is_training binary, lengths binary, words binary, tokens binary, size long"
-_SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-
-# A block's pair is at one of these two slots of its shard, or else among the repeated pairs that follow them.
-_UNSEEN, _SEEN_ONCE, _FIRST_REPEATED = range(3)
-
-
-@dataclass(frozen=True)
-class PitmanYor:
-    """The priors of the context restaurants and of their parent, and the length of the Gibbs chain."""
+# Blocks are scored in waves, so that only a part of them lies in shuffle files at a time.
+_WAVES = 2
 
-    discount: float = 0.8
-    strength: float = 100.0
-    parent_discount: float = 0.7
-    parent_strength: float = 100.0
-    burn_in: int = 2
-    samples: int = 3
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and min(self.strength, self.parent_strength) > 0):
-            raise ValueError("Discounts must lie between 0 and 1, and strengths above 0.")
-        if self.samples < 1 or self.burn_in < 0:
-            raise ValueError("The chain needs at least one sample.")
-
-
-@dataclass(frozen=True)
-class _Chain:
-    """What every task knows: the priors, the number of shards, and the training tokens, all and distinct."""
-
-    prior: PitmanYor
-    shards: int
-    tokens: int
-    vocabulary: int
-
-    @property
-    def uniform(self) -> float:
-        """The chance of any one word under the base distribution, in which all unseen words count as one."""
-        return 1 / (self.vocabulary + 1)
-
-    def random(self, *place: int) -> np.random.Generator:
-        """Draws are fixed by their place in the chain, so a task that is run again repeats them."""
-        return np.random.default_rng([self.prior.seed, *place])
+_ANSWERS = "block long, shard long, is_pair boolean, values binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def score_texts(documents: DataFrame, is_training: Column, prior: PitmanYor = PitmanYor()) -> DataFrame:
@@ -105,271 +44,76 @@ def score_texts(documents: DataFrame, is_training: Column, prior: PitmanYor = Pi
     are. Further columns are ignored, and no documents give no rows. The result does not depend on the partitioning.
     """
     rows = ids_and_texts(documents, F.coalesce(is_training, F.lit(False)).alias("is_training"))
-    encoded = map_batches(rows, _encode, _BLOCKS, batch_bytes=BLOCK_BYTES)
-    blocks, corpus = stored_with(encoded.withColumn("block", F.monotonically_increasing_id()), tokens=F.sum("size"))
-    shards = max(_FEWEST_SHARDS, -(-corpus["tokens"] // TOKENS_PER_SHARD))
-    counted = blocks.select("block", "is_training", "lengths", "words", "tokens")
-
-    tally = "shard long, block long, words binary, counts binary"
-    sent = map_batches(counted, partial(_count_pairs, shards=shards), f"{tally}, contexts binary", batch_bytes=1)
-    pairs = stored(map_groups(sent, "shard", _tally_pairs, f"{tally}, contexts binary, slots binary"))
-    sent = map_batches(counted, partial(_count_words, shards=shards), tally, batch_bytes=1)
-    words, seen = stored_with(
-        map_groups(sent, "shard", _tally_words, f"{tally}, slots binary, tokens long, vocabulary long"),
-        tokens=F.sum("tokens"),
-        vocabulary=F.sum("vocabulary"),
-    )
-    chain = _Chain(prior, shards, seen["tokens"], seen["vocabulary"])
-
-    pair_samples, word_samples, parents = _sample(chain, pairs.where("block IS NULL"), words.where("block IS NULL"))
-    answer = "block long, shard long, is_pair boolean, values binary"
-    pair_slots, word_slots = (table.select("shard", "block", "counts", "slots") for table in (pairs, words))
-    seatings = union_all(sample.where("shard IS NULL").selectExpr("origin AS shard", "tables") for sample in pair_samples)
-    menus = union_all(sample.where("shard IS NULL").selectExpr("origin AS shard", "sweep", "state") for sample in word_samples)
-    answers = stored(
-        map_cogroups(pair_slots, seatings, "shard", partial(_answer_pairs, chain), answer).union(
-            map_cogroups(word_slots, menus, "shard", partial(_answer_words, chain, parents), answer)
-        )
-    )
-    discard(pairs, words, *pair_samples, *word_samples)
-    scores = stored(map_cogroups(blocks, answers, "block", partial(_score, chain), _SCORES))
+    blocks, shards = encode_blocks(rows)
+    pairs = count_pairs(blocks, shards)
+    words, tokens, vocabulary = count_words(blocks, shards)
+    chain = Chain(prior, shards, tokens, vocabulary)
+    seatings = sample_seatings(chain, pairs, words)
+    answers = stored(_pair_answers(chain, pairs, seatings).union(_word_answers(chain, words, seatings)))
+    discard(pairs, words, *(written for seating in seatings for written in (seating.of_pairs, seating.of_words)))
+
+    waves = (F.expr(f"pmod(xxhash64(block), {_WAVES}) = {wave}") for wave in range(_WAVES))
+    score = partial(map_cogroups, key="block", work=partial(_score, chain), schema=_SCORES)
+    scores = union_all(stored(score(blocks.where(wave), answers.where(wave))) for wave in waves)
     discard(blocks, answers)
     return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 
-def _sample(chain: _Chain, pairs: DataFrame, words: DataFrame) -> tuple[list[DataFrame], list[DataFrame], dict]:
-    """Run the chain. Returns what the pair and word shards wrote in the kept sweeps, and the parent's totals in each.
-
-    In a sweep, each shard writes one row of its own state, and its messages to the shards of the other kind.
-    """
-    pairs, words = pairs.select("shard", "contexts", "words", "counts"), words.select("shard", "words", "counts")
-    from_pairs = "origin long, shard long, words binary, joiners binary, tables binary"
-    from_words = "origin long, shard long, weights binary, sweep int, state binary, customers long, tables long, mass long"
-    kept_pairs, kept_words, parents, spent = [], [], {}, []
-    parent, replies = {"tables": chain.vocabulary}, None
-    for sweep in range(1 + chain.prior.burn_in + chain.prior.samples):
-        if replies is None:
-            seated = stored(map_groups(pairs, "shard", partial(_seat_first, chain), from_pairs))
-        else:
-            reseat = partial(_reseat_pairs, chain, sweep, parent["mass"])
-            seated = stored(map_cogroups(pairs, replies, "shard", reseat, from_pairs))
-        prior = chain.prior
-        opening = chain.random(sweep).gamma(prior.parent_strength / prior.parent_discount + parent["tables"])
-        reseat = partial(_reseat_parent, chain, sweep, prior.parent_discount * opening * chain.uniform)
-        reports = seated.where("shard IS NOT NULL").drop("tables")
-        served, parent = stored_with(
-            map_cogroups(words, reports, "shard", reseat, from_words),
-            **{name: F.sum(name) for name in ("customers", "tables", "mass")},
-        )
-        replies = served.where("shard IS NOT NULL").select("shard", "origin", "weights")
-        discard(*spent)
-        if sweep > prior.burn_in:
-            kept_pairs.append(seated)
-            kept_words.append(served)
-            parents[sweep] = parent
-        else:
-            spent = [seated, served]
-    return kept_pairs, kept_words, parents
-
-
-def _encode(batch: pa.RecordBatch) -> Columns:
-    """One block: its distinct ``words`` as sorted hashes, and the ``tokens`` of its texts as places among them."""
-    hashes, lengths = [], []
-    for part in split(batch, BATCH_BYTES):
-        words = Texts.of(part["text"]).lower().words()
-        hashes.append(np.insert(words.hashes(), words.offsets[1:], _END))
-        lengths.append(np.diff(words.offsets) + 1)
-    hashes = np.concatenate(hashes)
-    positions, tokens = factorize(hashes)
-    return {
-        "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-        "is_training": pack(batch["is_training"].to_numpy(zero_copy_only=False)),
-        "lengths": pack(np.concatenate(lengths)),
-        "words": pack(hashes[positions]),
-        "tokens": pack(tokens),
-        "size": [len(tokens)],
-    }
-
-
-def _array(rows: pa.RecordBatch | pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
-    return unpack(rows[name], dtype)[0]
-
-
-def _trains(block: pa.RecordBatch) -> np.ndarray:
-    return np.repeat(_array(block, "is_training", bool), _array(block, "lengths"))
-
-
-def _word_shards(words: np.ndarray, shards: int) -> np.ndarray:
-    """Shards hold ranges of hashes, so the replies of all shards in turn are in the order of sorted words."""
-    return (words >> 32) * shards >> 32
+def _pair_answers(chain: Chain, pairs: DataFrame, seatings: list[Seating]) -> DataFrame:
+    """Give each block the discounted counts of its pairs, averaged over the seatings."""
 
+    def answer(shard: pa.Table, states: pa.Table) -> Columns:
+        counts, discount = values_of(shard, "counts"), chain.prior.discount
+        tables = values_of(states, "tables").reshape(len(states), len(counts)).mean(axis=0)
+        return _by_slot(shard, True, np.concatenate([[0, 1 - discount], counts - discount * tables]).astype(np.float32))
 
-def _block_pairs(block: pa.RecordBatch | pa.Table, shards: int) -> tuple[np.ndarray, ...]:
-    """The contexts, words and shards of a block's distinct pairs, and for each token the place of its pair.
-
-    A context's pairs spread over an eighth of the shards. That is even enough, and leaves runs that compress well.
-    """
-    hashes, tokens = _array(block, "words", np.uint64), _array(block, "tokens", np.int32)
-    before = np.roll(tokens, 1)
-    positions, places = factorize(before.astype(np.int64) << 32 | tokens)
-    contexts, words = hashes[before[positions]], hashes[tokens[positions]]
-    homes = (_word_shards(contexts, shards) + _word_shards(words, max(2, shards // 8))).astype(np.uint32) % shards
-    return contexts, words, homes, places
-
-
-def _addressed(sender: str, number: int, columns: dict) -> dict:
-    return {sender: np.full(len(columns["shard"]), number), **columns}
-
-
-def _count_words(block: pa.RecordBatch, shards: int) -> Columns:
-    words = _array(block, "words", np.uint64)
-    counts = np.bincount(_array(block, "tokens", np.int32)[_trains(block)], minlength=len(words)).astype(np.int32)
-    return _addressed("block", block["block"][0].as_py(), parcels(_word_shards(words, shards), words=words, counts=counts))
-
-
-def _count_pairs(block: pa.RecordBatch, shards: int) -> Columns:
-    contexts, words, homes, places = _block_pairs(block, shards)
-    counts = np.bincount(places[_trains(block)], minlength=len(words)).astype(np.int32)
-    return _addressed("block", block["block"][0].as_py(), parcels(homes, contexts=contexts, words=words, counts=counts))
-
-
-def _with_own_row(messages: dict, **own: object) -> dict:
-    """Rows of ``messages`` and one more for a shard's own values. Either is null in the columns of the other."""
-    values = {name: pack(value) if isinstance(value, np.ndarray) else pa.array([value]) for name, value in own.items()}
-    rows = pa.concat_tables([pa.table(messages), pa.table(values)], promote_options="default")
-    return dict(zip(rows.column_names, rows.columns))
-
-
-def _tally_words(sent: pa.Table) -> Columns:
-    """A shard's words with their counts, and for each block the ``slots`` of its words among them."""
-    words, offsets = unpack(sent["words"], np.uint64)
-    positions, slots = factorize(words)
-    counts = np.bincount(slots, _array(sent, "counts", np.int32)).astype(np.int64)
-    return _with_own_row(
-        {"shard": sent["shard"], "block": sent["block"], "slots": pack(slots, offsets)},
-        shard=sent["shard"][0].as_py(),
-        words=words[positions],
-        counts=counts,
-        tokens=int(counts.sum()),
-        vocabulary=int(np.count_nonzero(counts)),
-    )
-
-
-def _tally_pairs(sent: pa.Table) -> Columns:
-    """A shard's repeated pairs with their counts, and for each block the ``slots`` of its pairs."""
-    contexts, (words, offsets) = _array(sent, "contexts", np.uint64), unpack(sent["words"], np.uint64)
-    positions, places = factorize(mix(contexts) + words)
-    counts = np.bincount(places, _array(sent, "counts", np.int32)).astype(np.int64)
-    repeated = np.flatnonzero(counts > 1)
-    slots = np.where(counts > 0, _SEEN_ONCE, _UNSEEN).astype(np.int32)
-    slots[repeated] = _FIRST_REPEATED + np.arange(len(repeated))
-    return _with_own_row(
-        {"shard": sent["shard"], "block": sent["block"], "slots": pack(slots[places], offsets)},
-        shard=sent["shard"][0].as_py(),
-        contexts=contexts[positions[repeated]],
-        words=words[positions[repeated]],
-        counts=counts[repeated],
-    )
+    own = union_all(seating.of_pairs for seating in seatings).where("shard IS NULL")
+    asked = pairs.select("shard", "block", "counts", "slots")
+    return map_cogroups(asked, own.selectExpr("origin AS shard", "tables"), "shard", answer, _ANSWERS)
 
 
-def _pair_words(pairs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted words that a shard's pairs are made of, and the places there of each pair's context and word."""
-    both = np.concatenate([_array(pairs, "contexts", np.uint64), _array(pairs, "words", np.uint64)])
-    positions, places = factorize(both)
-    return both[positions], *np.split(places, 2)
+def _word_answers(chain: Chain, words: DataFrame, seatings: list[Seating]) -> DataFrame:
+    """Give each block the :func:`_word_values` of its words."""
+    prior, parents = chain.prior, [(seating.customers, seating.tables) for seating in seatings]
 
+    def answer(shard: pa.Table, states: pa.Table) -> Columns:
+        counts = values_of(shard, "counts")
+        values = np.empty(len(counts), _word_values(chain))
+        values["count"] = counts
+        sampled = values_of(states.sort_by("sweep"), "state", np.float32).reshape(prior.samples, 2, -1).astype(float)
+        for sample, ((own_tables, discounted), (customers, tables)) in enumerate(zip(sampled, parents)):
+            from_base = (prior.parent_strength + prior.parent_discount * tables) * chain.uniform
+            values["left"][:, sample] = prior.strength + prior.discount * own_tables
+            values["chance"][:, sample] = (discounted + from_base) / (prior.parent_strength + customers)
+        return _by_slot(shard, False, values)
 
-def _seat_first(chain: _Chain, pairs: pa.Table) -> Columns:
-    tables = np.ceil(_array(pairs, "counts") ** chain.prior.discount).astype(np.int64)
-    return _report(chain, pairs, tables, *_pair_words(pairs))
+    own = union_all(seating.of_words for seating in seatings).where("shard IS NULL")
+    asked = words.select("shard", "block", "counts", "slots")
+    return map_cogroups(asked, own.selectExpr("origin AS shard", "sweep", "state"), "shard", answer, _ANSWERS)
 
 
-def _reseat_pairs(chain: _Chain, sweep: int, mass: int, pairs: pa.Table, replies: pa.Table) -> Columns:
-    hashes, contexts, words = _pair_words(pairs)
-    openings, dishes = _array(replies.sort_by("origin"), "weights", np.float32).reshape(-1, 2).astype(np.float64).T
-    rates = chain.prior.discount * openings[contexts] * dishes[words] / max(mass, 1)
-    random = chain.random(sweep, 1, pairs["shard"][0].as_py())
-    tables = draw_tables(_array(pairs, "counts"), rates, chain.prior.discount, random)
-    return _report(chain, pairs, tables, hashes, contexts, words)
-
-
-def _report(
-    chain: _Chain, pairs: pa.Table, tables: np.ndarray, hashes: np.ndarray, contexts: np.ndarray, words: np.ndarray
-) -> Columns:
-    """Tell each word how many customers joined a table that was taken: in its restaurant, and with it as their dish."""
-    joined = _array(pairs, "counts") - tables
-    joiners = np.stack([np.bincount(places, joined, len(hashes)) for places in (contexts, words)], axis=1)
-    reports = parcels(_word_shards(hashes, chain.shards), words=hashes, joiners=joiners.astype(np.int64))
-    shard = pairs["shard"][0].as_py()
-    return _with_own_row(_addressed("origin", shard, reports), origin=shard, tables=tables)
-
-
-def _reseat_parent(chain: _Chain, sweep: int, rate: float, words: pa.Table, reports: pa.Table) -> Columns:
-    """Reseat the parent's customers, and draw each word's gamma variables: as a restaurant, and as a dish there."""
-    prior, shard, counts = chain.prior, words["shard"][0].as_py(), _array(words, "counts")
-    asked, offsets = unpack(reports["words"], np.uint64)
-    places = np.searchsorted(_array(words, "words", np.uint64), asked)
-    own_tables, customers = (
-        counts - np.bincount(places, joiners, len(counts)).astype(np.int64)
-        for joiners in _array(reports, "joiners").reshape(-1, 2).T
-    )
-    random = chain.random(sweep, 2, shard)
-    tables = draw_tables(customers, np.full(len(counts), rate), prior.parent_discount, random)
-    discounted = customers - prior.parent_discount * tables
-    openings, dishes = random.gamma(prior.strength / prior.discount + own_tables), random.gamma(discounted + rate)
-    weights = pack(np.stack([openings[places], dishes[places]], axis=1).astype(np.float32), offsets)
-    return _with_own_row(
-        _addressed("origin", shard, {"shard": reports["origin"], "weights": weights}),
-        origin=shard,
-        sweep=sweep,
-        state=np.stack([own_tables, discounted]).astype(np.float32),
-        customers=int(customers.sum()),
-        tables=int(tables.sum()),
-        mass=round(dishes.sum()),
-    )
+def _word_values(chain: Chain) -> np.dtype:
+    """A word's count, and in each seating the weight that its restaurant leaves to the parent and its chance there."""
+    per_sample = (chain.prior.samples,)
+    return np.dtype([("count", np.int64), ("left", np.float32, per_sample), ("chance", np.float32, per_sample)])
 
 
-def _answers(shard: pa.Table, is_pair: bool, values: np.ndarray) -> Columns:
+def _by_slot(shard: pa.Table, is_pair: bool, values: np.ndarray) -> Columns:
     asking = shard.filter(shard["block"].is_valid())
     slots, offsets = unpack(asking["slots"], np.int32)
     kind = np.full(len(asking), is_pair)
     return {"block": asking["block"], "shard": asking["shard"], "is_pair": kind, "values": pack(values[slots], offsets)}
 
 
-def _answer_pairs(chain: _Chain, shard: pa.Table, seatings: pa.Table) -> Columns:
-    """Give each block the discounted counts of its pairs, averaged over the samples."""
-    counts, discount = _array(shard, "counts"), chain.prior.discount
-    tables = _array(seatings, "tables").reshape(len(seatings), len(counts)).mean(axis=0)
-    return _answers(shard, True, np.concatenate([[0, 1 - discount], counts - discount * tables]).astype(np.float32))
-
-
-def _word_values(chain: _Chain) -> np.dtype:
-    """A word's count, and in each sample the weight that its restaurant leaves to the parent and its chance there."""
-    per_sample = (chain.prior.samples,)
-    return np.dtype([("count", np.int64), ("left", np.float32, per_sample), ("chance", np.float32, per_sample)])
-
-
-def _answer_words(chain: _Chain, parents: dict, shard: pa.Table, menus: pa.Table) -> Columns:
-    prior, counts = chain.prior, _array(shard, "counts")
-    values = np.empty(len(counts), _word_values(chain))
-    values["count"] = counts
-    states = _array(menus.sort_by("sweep"), "state", np.float32).reshape(prior.samples, 2, -1).astype(np.float64)
-    for sample, ((own_tables, discounted), parent) in enumerate(zip(states, parents.values())):
-        from_base = (prior.parent_strength + prior.parent_discount * parent["tables"]) * chain.uniform
-        values["left"][:, sample] = prior.strength + prior.discount * own_tables
-        values["chance"][:, sample] = (discounted + from_base) / (prior.parent_strength + parent["customers"])
-    return _answers(shard, False, values)
-
-
-def _score(chain: _Chain, block: pa.Table, answers: pa.Table) -> Columns:
+def _score(chain: Chain, block: pa.Table, answers: pa.Table) -> Columns:
     answers = answers.sort_by([("is_pair", "ascending"), ("shard", "ascending")])
     of_words = len(answers) - int(answers["is_pair"].to_numpy().sum())
-    words = _array(answers[:of_words], "values", _word_values(chain))
-    homes, pairs = _block_pairs(block, chain.shards)[2:]
+    words = values_of(answers[:of_words], "values", _word_values(chain))
+    homes, pairs = block_pairs(block, chain.shards)[2:]
     discounted = np.empty(len(homes), np.float32)
-    discounted[in_shard_order(homes)] = _array(answers[of_words:], "values", np.float32)
+    discounted[in_shard_order(homes)] = values_of(answers[of_words:], "values", np.float32)
 
-    tokens, offsets = _array(block, "tokens", np.int32), offsets_of(_array(block, "lengths"))
+    tokens, offsets = values_of(block, "tokens", np.int32), offsets_of(values_of(block, "lengths"))
     contexts, counts = np.roll(tokens, 1), words["count"].copy()
     weights = discounted[pairs].astype(np.float64)
     for left, chance in zip(words["left"].T, words["chance"].T):

@@ -1,23 +1,58 @@
 """The language model: its sampler against enumeration, and its predictions against probability and a baseline."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from branchwork.definitions import definition
-from branchwork.llm import pitman_yor
-from branchwork.llm.pitman_yor import PitmanYor, score_texts
+from branchwork.llm import token_blocks
+from branchwork.llm.gibbs import PitmanYor
+from branchwork.llm.pitman_yor import score_texts
 from branchwork.llm.queries import language_model_scores
 from branchwork.llm.seating import draw_tables, log_stirling
 from tests.llm import corpora
 from tests.support import assert_same_rows
 
-SHORT_CHAIN = PitmanYor(strength=1, parent_strength=1, burn_in=0, samples=2)
+SHORT_CHAIN = PitmanYor(strength=1, parent_strength=1, burn_in=3, samples=3)
 SHORTEST_CHAIN = PitmanYor(burn_in=0, samples=1)
 
 
+def chances_by_plain_gibbs(training, texts, prior, sweeps=150):
+    """The textbook sampler, which reseats one customer after another. The parent restaurant is that of context None."""
+    draw, tables = random.Random(1), defaultdict(lambda: defaultdict(list))
+    customers = [pair for text in training for pair in pairwise([" ", *text.split(), " "])]
+    uniform = 1 / (len({word for _, word in customers}) + 1)
+
+    def weights(context, word):
+        """The chances of sitting down to this word at each of its tables, and at a new one."""
+        discount = prior.discount if context else prior.parent_discount
+        strength = prior.strength if context else prior.parent_strength
+        everyone = [size for sizes in tables[context].values() for size in sizes]
+        opening = (strength + discount * len(everyone)) * (sum(weights(None, word)) if context else uniform)
+        return np.array([*(size - discount for size in tables[context][word]), opening]) / (strength + sum(everyone))
+
+    def move(context, word, step):
+        sizes = tables[context][word]
+        chances = weights(context, word) if step > 0 else sizes
+        table = draw.choices(range(len(chances)), chances)[0]
+        moved = [size + step * (place == table) for place, size in enumerate([*sizes, 0])]
+        tables[context][word] = list(filter(None, moved))
+        if context and len(tables[context][word]) != len(sizes):
+            move(None, word, step)
+
+    samples = []
+    for sweep in range(sweeps):
+        for pair in customers:
+            for step in (-1, 1) if sweep else (1,):
+                move(*pair, step)
+        samples.append([np.prod([sum(weights(*pair)) for pair in pairwise([" ", *text, " "])]) for text in texts])
+    return np.mean(samples[sweeps // 5 :], axis=0)
+
+
 def test_stirling_numbers_add_up_the_seatings_of_the_chinese_restaurant():
     seatings = [((), 1.0)]
     for _ in range(6):
@@ -43,7 +78,7 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, rate):
     assert drawn.std() == pytest.approx(np.sqrt(chances @ (tables - mean) ** 2), rel=0.08, abs=0.15)
 
 
-def test_probabilities_of_all_texts_add_up_to_one_and_word_order_counts(spark):
+def test_probabilities_of_all_texts_add_up_to_one_and_agree_with_the_textbook_sampler(spark):
     """With two known words and one for all unseen ones, texts of up to nine words hold nearly all the probability."""
     texts = [[]]
     for length in range(9):
@@ -51,9 +86,10 @@ def test_probabilities_of_all_texts_add_up_to_one_and_word_order_counts(spark):
     training = [(-number, text) for number, text in enumerate(["a b"] * 90 + ["a", "b", "", "b a b"] * 3, 1)]
     rows = corpora.documents(spark, training + corpora.numbered(map(" ".join, texts)))
     found = score_texts(rows, F.col("doc_id") < 0, SHORT_CHAIN).where("doc_id >= 0").collect()
-    chances = {" ".join(texts[row.doc_id]): 10**row.score for row in found}
-    assert sum(chances.values()) == pytest.approx(1, abs=1e-4)
-    assert chances["a b"] > 0.8 > 0.01 > chances["b a"]
+    chances = [10**row.score for row in sorted(found)]
+    assert sum(chances) == pytest.approx(1, abs=1e-4)
+    expected = chances_by_plain_gibbs([text for _, text in training], texts[:13], SHORT_CHAIN)
+    assert chances[:13] == pytest.approx(expected, rel=0.03, abs=0.01)
 
 
 def test_odd_rows_score_the_same_in_one_block_or_many(spark, monkeypatch):
@@ -65,7 +101,7 @@ def test_odd_rows_score_the_same_in_one_block_or_many(spark, monkeypatch):
     expected = [(doc_id, len(text), sum(token in seen for token in text), seen.total()) for doc_id, text in tokens]
     assert_same_rows([row[:4] for row in whole], expected)
     assert all(-np.inf < row.score < 0 and row.perplexity > 1 for row in whole)
-    monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 500)
     assert_same_rows(score_texts(table.repartition(3), is_training, SHORTEST_CHAIN), whole)
 
 
