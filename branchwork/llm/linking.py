@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from branchwork.llm.arrays import factorize, from_lists, offsets_of, owners, ranges, run_offsets, sums
 from branchwork.llm.components import connected_components
 from branchwork.llm.shingles import Shingles
-from branchwork.llm.tasks import Columns, map_groups, stored, stored_with
+from branchwork.llm.tasks import BATCH_BYTES, Columns, map_groups, split, stored, stored_with
 from branchwork.operators.frames import shuffle_partitions
 from branchwork.sources.folders import discard
 
@@ -103,13 +103,14 @@ class _Block:
     """The items of one task. Only shingles that two of them share can add to an overlap, so only those are kept."""
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
-        sets = similarity.sets_of(texts)
-        self._signatures = sets.signatures(similarity.coordinates)
+        parts = [similarity.sets_of(part["text"]) for part in split(pa.record_batch({"text": texts}), BATCH_BYTES)]
+        self._signatures = np.concatenate([part.signatures(similarity.coordinates) for part in parts])
+        self._sizes = np.concatenate([np.diff(part.offsets) for part in parts])
         self._collisions = similarity.collisions
         self._least = Fraction(similarity.threshold).limit_denominator(10**6).as_integer_ratio()
-        positions, places = factorize(sets.hashes)
+        positions, places = factorize(np.concatenate([part.hashes for part in parts]))
         is_shared = (np.bincount(places) > 1)[places]
-        self._sizes, self._shared_sizes = np.diff(sets.offsets), sums(is_shared, sets.offsets)
+        self._shared_sizes = sums(is_shared, offsets_of(self._sizes))
         self._shared, self._offsets = places[is_shared], offsets_of(self._shared_sizes)
         self._marks = np.zeros(len(positions), bool)
 

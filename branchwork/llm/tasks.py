@@ -71,6 +71,7 @@ def map_batches(
         for batch in batches:
             for part in split(batch, batch_bytes):
                 yield from _apply(work, fields, part, *models).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
