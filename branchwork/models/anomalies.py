@@ -88,9 +88,9 @@ def commission_anomalies(spark: SparkSession, source: Source) -> DataFrame:
         "if(strangeness = -total_score, total_score, strangeness) AS anomaly_score",
         "struct(periodo) AS period_or_none",
     )
-    scored = materialize(scored)
+    ranked = with_standing(scored, ["period_or_none"], "strangeness", spread_by="destino")
     discard(sales, earnings)
-    return with_standing(scored, ["period_or_none"], "strangeness").drop("period_or_none", "strangeness")
+    return ranked.drop("period_or_none", "strangeness")
 
 
 def _judged_payments(ledger: DataFrame, sales: DataFrame) -> DataFrame:

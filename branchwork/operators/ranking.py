@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchwork.operators.skew import lookup_join
 from branchwork.sources.folders import materialize
 
 
@@ -19,13 +18,13 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(f"place <= {keep:d}")
 
 
-def in_bands(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+def in_bands(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Add ``band``, which cuts every group into consecutive pieces that each fit one task.
 
     Spark chooses the cuts from a sample, so the result is materialized for all its readers to see the same ones.
     The ``keys`` must not be null.
     """
-    return materialize(rows.repartitionByRange(*keys, order).withColumn("band", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("band", F.spark_partition_id()))
 
 
 def sum_before(banded: DataFrame, keys: Sequence[str], order: Column | str, value: str, name: str) -> DataFrame:
@@ -40,15 +39,35 @@ def max_before(banded: DataFrame, keys: Sequence[str], order: Column | str, valu
     return parts.selectExpr(*_unbanded(banded), f"greatest(in_band, carried) AS {name}")
 
 
-def with_standing(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    """Add ``place``: 1 plus the number of rows of the group with a greater ``score``. ``rows`` is read twice.
+def with_standing(rows: DataFrame, keys: Sequence[str], score: str, spread_by: str) -> DataFrame:
+    """Add ``place``: 1 plus the number of rows of the group with a greater ``score``. A null score comes last.
 
-    Ties are counted before ranking, so neither a large group nor a common score ends up in one task.
+    The rows are banded once and ranked within their bands. Ties are cut apart by the column ``spread_by``, so neither a
+    large group nor a common score ends up in one task.
     """
-    best_first = F.desc(score)
-    ties = in_bands(rows.groupBy(*keys, score).count(), keys, best_first)
-    places = sum_before(ties, keys, best_first, "count", "ahead").selectExpr(*keys, score, "ahead + 1 AS place")
-    return lookup_join(rows, places, [*keys, score])
+    banded = in_bands(rows, keys, F.desc(score), spread_by)
+    ranked = banded.withColumn("in_band", F.rank().over(Window.partitionBy(*keys, "band").orderBy(F.desc(score))))
+    place = "if(in_band = 1, above_best, ahead) + in_band AS place"
+    return ranked.join(_band_starts(banded, keys, score), [*keys, "band"]).selectExpr(*rows.columns, place)
+
+
+def _band_starts(banded: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """Per band: the number of its group's rows ``ahead`` of it, and of those that score ``above_best`` of its own.
+
+    The two differ where the band's best score ties with rows of earlier bands, in each of which it is the worst.
+    """
+    bands, same_worst = Window.partitionBy(*keys).orderBy("band"), Window.partitionBy(*keys, "worst.score")
+    above_best = "if(ahead > 0 AND previous.score <=> best, previous.above_worst, ahead) AS above_best"
+    return (
+        banded.groupBy(*keys, "band", F.col(score).alias("score"))
+        .agg(F.expr("count(*) AS tied"))
+        .groupBy(*keys, "band")
+        .agg(F.expr("sum(tied) AS size"), F.expr("max(score) AS best"), F.expr("min(struct(score, tied)) AS worst"))
+        .withColumn("ahead", F.sum("size").over(bands) - F.col("size"))
+        .withColumn("above_worst", F.expr("min(ahead + size - worst.tied)").over(same_worst))
+        .withColumn("previous", F.lag(F.struct("worst.score", "above_worst")).over(bands))
+        .selectExpr(*keys, "band", "ahead", above_best)
+    )
 
 
 def _earlier_rows(

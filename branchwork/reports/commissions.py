@@ -9,7 +9,6 @@ from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import distinct_payments
 from branchwork.operators.ranking import with_standing
 from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.folders import materialize
 from branchwork.sources.tables import HISTORY, LEDGER, TOTAL
 
 
@@ -26,8 +25,7 @@ def earner_statements(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("*", f"CAST({' + '.join(kinds)} AS {TOTAL}) AS total_amount")
         .selectExpr("*", f"CAST(sum(total_amount) OVER ({this_year}) AS {TOTAL}) AS year_to_date")
     )
-    ranked = with_standing(materialize(statements), ["periodo"], "total_amount")
-    return ranked.select(*statements.columns, "place")
+    return with_standing(statements, ["periodo"], "total_amount", spread_by="destino")
 
 
 def commission_cost_by_group(spark: SparkSession, source: Source) -> DataFrame:

@@ -50,9 +50,18 @@ def test_running_aggregates_carry_across_bands(rows):
     assert_same_rows(max_before(banded, ["key"], "id", "id", "greatest"), maxima)
 
 
-def test_standing_equals_rank(rows):
-    ranked = rows.selectExpr("id", "rank() OVER (PARTITION BY key ORDER BY score DESC)")
-    assert_same_rows(with_standing(rows, ["key"], "score").select("id", "place"), ranked)
+@pytest.mark.parametrize(
+    "score", ["score", "id", "1", "if(score < 8, 1500, id)", "nullif(score % 3, 1)", "CAST(NULL AS double)"]
+)
+def test_standing_equals_rank(rows, score):
+    scored = rows.withColumn("score", F.expr(score))
+    ranked = scored.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY score DESC)")
+    assert_same_rows(with_standing(scored, ["key"], "score", spread_by="id"), ranked)
+
+
+def test_standing_spreads_a_score_that_all_rows_share(rows):
+    placed = with_standing(rows.selectExpr("id", "id * 0 AS key", "id * 0 AS score"), ["key"], "score", spread_by="id")
+    assert max(rows_per_task(placed)) < 2000
 
 
 def test_groups_are_cut_down_before_the_shuffle(rows):
