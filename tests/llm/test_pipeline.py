@@ -13,6 +13,7 @@ from branchwork.llm.corpus import tokenizer_file
 from branchwork.llm.encoding import TOKEN_ID
 from branchwork.llm.queries import TRAINING_TOKENIZER
 from tests.llm import corpora
+from tests.losses import losing_shuffle_output
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -48,13 +49,23 @@ def folder(tmp_path_factory):
     return str(folder)
 
 
-def test_sequences_hold_exactly_the_clean_texts(spark, folder):
+def assert_packs_exactly_the_clean_texts(spark, folder):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(TRAINING_TOKENIZER)))
     packed = corpus_pipeline.run(spark, folder).collect()
     texts = {row.doc_id: tokenizer.decode(np.frombuffer(row.ids, TOKEN_ID)[:-1].tolist()) for row in packed}
     assert texts == CLEAN | {300: PLANTED[300], 301: corpora.prose(301)}
 
 
+def test_sequences_hold_exactly_the_clean_texts(spark, folder):
+    assert_packs_exactly_the_clean_texts(spark, folder)
+
+
+def test_pipeline_survives_lost_shuffle_output(shuffling_spark, folder):
+    with losing_shuffle_output(shuffling_spark) as repeated_stages:
+        assert_packs_exactly_the_clean_texts(shuffling_spark, folder)
+    assert repeated_stages
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stage_on_odd_rows(spark, folder, name, stage):
     rows = [*corpora.with_odd_ids(corpora.numbered(corpora.odd_texts())), *CLEAN.items(), *PLANTED.items()]
