@@ -88,7 +88,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/branchwork-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write an intermediate result to scratch space and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the result's true size.
@@ -96,7 +96,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     written = StoragePath(spark, folder)
     written.delete_on_exit()
     result = spark.read.schema(rows.schema).parquet(folder)
@@ -104,11 +104,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return result
 
 
-def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    rows: DataFrame, compression: str | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also return the named aggregates, taken while the rows were written."""
     observation = Observation()
-    written = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return written, observation.get
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, compression), observation.get
 
 
 def is_materialized(rows: DataFrame) -> bool:
