@@ -1,8 +1,10 @@
 """Running numpy work inside Spark tasks on bounded batches, and keeping what passes between jobs in shared storage."""
 
 import pickle
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from branchwork.llm.arrays import pack, run_offsets
 from branchwork.operators.frames import broadcast_limit
+from branchwork.operators.skew import salted_join
 from branchwork.sources.folders import materialize, materialize_and_measure
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -27,33 +30,53 @@ _BYTES_PER_ROW = 64
 MOST_BROADCAST_BYTES = 2**24
 
 # A stored result is all that later jobs read, so the shuffles behind it can go as soon as it is written.
-_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# For each session with writes under way: their number, and what that setting was before the first.
+_STORING: dict[SparkSession, tuple[int, str]] = {}
+_STORING_LOCK = threading.Lock()
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder, where it outlives any executor, and read it back."""
-    with _settings(rows.sparkSession, _STORING):
-        return materialize(rows)
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows, "zstd")
 
 
 def stored_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Like :func:`stored`, and also return the number of ``rows`` and the named totals, which are 0 without rows."""
-    with _settings(rows.sparkSession, _STORING):
-        written, measured = materialize_and_measure(rows, rows=F.count("*"), **totals)
+    with _freeing_shuffles(rows.sparkSession):
+        written, measured = materialize_and_measure(rows, "zstd", rows=F.count("*"), **totals)
     return written, {name: value or 0 for name, value in measured.items()}
 
 
-def join_notes(documents: DataFrame, notes: DataFrame, on: str, how: str) -> DataFrame:
-    """Join documents with ``notes``, at most one row for each. The notes are stored and measured, written out as text.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with at most one row per key, and the ``size`` of its rows when written out as text."""
 
-    If they are within ``MOST_BROADCAST_BYTES`` they are broadcast, which spares the texts a shuffle.
-    """
-    notes, found = stored_with(notes, size=F.sum(F.length(F.struct("*").cast("string")) + _BYTES_PER_ROW))
-    are_few = found["size"] <= MOST_BROADCAST_BYTES and broadcast_limit(notes) > 0
-    return documents.join(F.broadcast(notes) if are_few else notes, on, how)
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        table, found = stored_with(rows, size=F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW))
+        return cls(table, found["size"])
+
+    def join(self, rows: DataFrame, on: str, how: str, may_be_hot: bool = False) -> DataFrame:
+        """Join ``rows`` with the table, which is broadcast if it is within ``MOST_BROADCAST_BYTES``, and else never.
+
+        Spark would judge it by its compressed files, which can be a hundred times smaller. If one key ``may_be_hot``
+        among the rows, a shuffle spreads it over all tasks.
+        """
+        if self.size <= MOST_BROADCAST_BYTES and broadcast_limit(rows) > 0:
+            return rows.join(F.broadcast(self.table), on, how)
+        table = self.table.hint("merge")
+        return salted_join(rows, table, [on], how) if may_be_hot else rows.join(table, on, how)
+
+
+def join_notes(documents: DataFrame, notes: DataFrame, on: str, how: str) -> DataFrame:
+    """Join documents with ``notes``, at most one row for each. Few notes spare the texts a shuffle."""
+    return Lookup.of(notes).join(documents, on, how)
 
 
 def map_batches(
@@ -63,11 +86,10 @@ def map_batches(
 
     A ``model``, whose size the caller has bounded, is broadcast. Each task hands its own copy to ``work``.
     """
-    fields = _arrow_schema(schema)
-    shared = None if model is None else rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    fields, own_copy = _arrow_schema(schema), _shared(rows.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = () if shared is None else (pickle.loads(shared.value),)
+        models = own_copy()
         for batch in batches:
             for part in split(batch, batch_bytes):
                 yield from _apply(work, fields, part, *models).to_batches()
@@ -83,12 +105,12 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], s
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: DataFrame, right: DataFrame, key: str, work: Callable[..., Columns], schema: str, *, model: object = None
 ) -> DataFrame:
-    """Like :func:`map_groups`, for the groups of two tables that have the same key."""
-    fields = _arrow_schema(schema)
+    """Like :func:`map_groups`, for the groups of two tables that have the same key, and with a ``model`` if given."""
+    fields, own_copy = _arrow_schema(schema), _shared(left.sparkSession, model)
     both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda ours, theirs: _apply(work, fields, ours, theirs), schema)
+    return both.applyInArrow(lambda ours, theirs: _apply(work, fields, ours, theirs, *own_copy()), schema)
 
 
 def split(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -120,6 +142,14 @@ def parcels(shards: np.ndarray, **columns: np.ndarray) -> dict:
     return {"shard": shards[offsets[:-1]].astype(np.int64), **packed}
 
 
+def _shared(spark: SparkSession, model: object) -> Callable[[], tuple]:
+    """Broadcast a model. Returns what gives a task its own copy, as the arguments to pass on: one or none."""
+    if model is None:
+        return tuple
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: (pickle.loads(sent.value),)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -131,12 +161,17 @@ def _apply(work: Callable[..., Columns], fields: pa.Schema, *inputs: object) ->
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this only as a setting of the session, so of writes that overlap, the last one restores it."""
+    with _STORING_LOCK:
+        writes, before = _STORING.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _STORING[spark] = (writes + 1, before)
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _STORING_LOCK:
+            if (writes := _STORING.pop(spark)[0]) > 1:
+                _STORING[spark] = (writes - 1, before)
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
