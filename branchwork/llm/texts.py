@@ -1,5 +1,6 @@
 """A batch of texts as one array of UTF-8 bytes, and the words and lines in it as spans of that array."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,6 +57,23 @@ class Texts:
     def to_arrow(self) -> pa.Array:
         return pack(self.data, self.offsets)
 
+    def pieces(self, size: int, in_word: Callable[["Texts"], np.ndarray]) -> Iterator[tuple[int, "Texts"]]:
+        """The texts in pieces of about ``size`` bytes, each with the number of its first text. There is always one.
+
+        Long texts go on in the next piece, but no word is cut, so what is made of a piece doesn't grow with a text.
+        """
+        start = 0
+        while True:
+            end = min(start + size, len(self.data))
+            while len(ahead := in_word(Texts(self.data[end : end + 4096], self.offsets[:1]))) and ahead.all():
+                end += len(ahead)
+            end += int(ahead.argmin()) if len(ahead) else 0
+            first = int(np.searchsorted(self.offsets, start, "right")) - 1
+            offsets = self.offsets[first : max(np.searchsorted(self.offsets, end), first) + 1]
+            yield first, Texts(self.data[start:end], offsets.clip(start, end) - start)
+            if (start := end) == len(self.data):
+                return
+
     def between(self, first: str, last: str) -> np.ndarray:
         """Flags for the bytes within a range of ASCII characters."""
         return self.data - np.uint8(ord(first)) <= ord(last) - ord(first)
