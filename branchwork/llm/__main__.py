@@ -21,7 +21,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
-        command.add_argument("--source", required=True, help="folder that holds documents.parquet")
+        command.add_argument("--source", required=True, help="folder that holds documents.parquet and the other tables")
         command.add_argument("--save-to", required=True, help="new folder for the result, as Parquet")
     options = parser.parse_args(arguments)
     JOBS[options.job](spark or build_session(options.job), options.source).write.parquet(options.save_to)

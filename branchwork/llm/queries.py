@@ -1,15 +1,18 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality) and ``benchmark`` (item_id, text) as
-Parquet. Jobs that learn hold out a fold of the documents, so that their results also show how well they do.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text),
+``conversations`` (conv_id, turn, role, text) and ``pages`` (page_id, url, html) as Parquet. Jobs that learn hold out a
+fold of the documents, so that their results also show how well they do.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwork.llm.conversations import repair_conversations, repaired_turns
 from branchwork.llm.corpus import in_fold, read_corpus_table, tokenizer_file
 from branchwork.llm.decontamination import find_contamination
 from branchwork.llm.encoding import token_pieces
+from branchwork.llm.extraction import extract_main_text
 from branchwork.llm.language import identify_languages, learn_languages
 from branchwork.llm.lines import deduplicate_lines
 from branchwork.llm.near_duplicates import near_duplicates
@@ -18,6 +21,7 @@ from branchwork.llm.packing import pack_pieces
 from branchwork.llm.passages import remove_repeated_passages
 from branchwork.llm.pitman_yor import score_texts
 from branchwork.llm.rules import judge_by_rules
+from branchwork.llm.search import search
 from branchwork.llm.word_pieces import count_tokens, read_vocabulary
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
@@ -112,3 +116,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for every benchmark item, and list the best fifty of each."""
+    return search(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "benchmark"))
+
+
+def sound_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the turns of all conversations after the cheapest edits that make their roles alternate."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, folder, "conversations")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page, with wrappers inferred from the pages of its host."""
+    return extract_main_text(read_corpus_table(spark, folder, "pages"))
