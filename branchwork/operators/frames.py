@@ -1,9 +1,10 @@
-"""Small helpers for stacking DataFrames and judging their size."""
+"""Small helpers for stacking and filtering DataFrames, and judging their size."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -11,11 +12,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def among(column: str, values: Collection) -> Column:
+    """Whether a column holds one of the values, where None stands for null. The answer itself is never null."""
+    value = F.col(column)
+    is_listed = value.isin([listed for listed in values if listed is not None])
+    return value.isNull() | is_listed if None in values else value.isNotNull() & is_listed
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The session's limit for broadcasts in bytes; negative where they are turned off."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For a join in which a row has become many. Spark's size estimates ignore that, so it must not go by them."""
+    return rows.hint("merge")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,6 +79,9 @@ class StoragePath:
 # The folder that ``materialize`` made for each of its results. Only these are ever discarded.
 _WRITTEN: WeakKeyDictionary[DataFrame, StoragePath] = WeakKeyDictionary()
 
+# Those of these folders that were made within this thread's innermost ``scratch_scope``.
+_SCOPED: ContextVar[set[StoragePath]] = ContextVar("scoped")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder, which every executor can reach and which outlives any of them."""
@@ -101,6 +107,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     written.delete_on_exit()
     result = spark.read.schema(rows.schema).parquet(folder)
     _WRITTEN[result] = written
+    _SCOPED.get(set()).add(written)
     return result
 
 
@@ -121,4 +128,27 @@ def discard(*results: DataFrame) -> None:
     """Free the scratch space of results of :func:`materialize` that nothing reads any more. Others are left alone."""
     for result in results:
         if written := _WRITTEN.pop(result, None):
+            _SCOPED.get(set()).discard(written)
             written.delete()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end, free what this thread has materialized meanwhile, other than the results that are :func:`lasting`.
+
+    An operator can't free what its lazy result still reads. Whoever writes that result can, by doing both in a scope.
+    """
+    made = set()
+    outer = _SCOPED.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED.reset(outer)
+        for written in made:
+            written.delete()
+
+
+def lasting(result: DataFrame) -> DataFrame:
+    """Let a result of :func:`materialize` outlast the scope that it was made in."""
+    _SCOPED.get(set()).discard(_WRITTEN.get(result))
+    return result
