@@ -6,18 +6,27 @@ A null rank neither is nor has a head.
 
 The rules hold for any intervals, nested or not, and are evaluated per child instead of per owner. A top owner has most
 of the network below them, whereas a child has only a few members above it that can matter.
+
+That reasoning needs members to lie in their own intervals. While only a few are *displaced* from them, each of those is
+simply kept in view. Where many are, as in a numbering that is off by one, they are swept up by a join on inequalities.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchwork.operators.intervals import split_at
-from branchwork.operators.tree import Tree
-from branchwork.sources.folders import materialize
+from branchwork.operators.dominance import dominated_pairs
+from branchwork.operators.intervals import TILE, Grid, exact_tiles, split_at
+from branchwork.operators.ranking import in_bands, max_before
+from branchwork.operators.tree import IS_DISPLACED, Tree
+from branchwork.sources.folders import discard, materialize
+
+# Up to so many displaced members lengthen the lists of the children below them, and are not swept.
+MOST_LISTED = 64
 
 _COVER = "struct(owner AS id, low, high, owner_position AS position, owner_rank AS rank, owner_depth AS depth)"
+_IS_IN_PLACE = "(a.position BETWEEN a.low AND a.high) IS TRUE"
 
 # Whether cover b is a head of cover a.
 _IS_HEAD = "b.id <> a.id AND b.rank >= a.rank AND b.position >= a.low AND b.position <= a.high"
@@ -34,8 +43,7 @@ def ranked_family_pairs(tree: Tree, with_self: bool = False, carry: Sequence[str
 
     ``with_self`` adds the owners who cover themselves and are covered by none of their heads.
     """
-    keepers = _covers_without_head(tree, f"exists(covers, b -> {_IS_HEAD}) IS NOT TRUE", carry)
-    pairs = keepers.selectExpr("a.id AS owner", "child", *carry)
+    pairs = _covers_without_head(tree, carry).selectExpr("a.id AS owner", "child", *carry)
     return pairs if with_self else pairs.where("owner <> child")
 
 
@@ -46,9 +54,9 @@ def breakaway_heads(tree: Tree) -> DataFrame:
 
 def topmost_heads(tree: Tree) -> DataFrame:
     """Each ``owner`` with each ``head`` that is below no other of their heads, and the ``depth_gap`` between them."""
-    is_topmost = f"a.id <> child AND rank >= a.rank AND exists(covers, b -> b.id <> child AND {_IS_HEAD}) IS NOT TRUE"
-    owners = _covers_without_head(tree, is_topmost, ["depth", "rank"])
-    return owners.selectExpr("a.id AS owner", "child AS head", "try_subtract(depth, a.depth) AS depth_gap")
+    owners = _covers_without_head(tree, ["depth", "rank"], up_to_rank="rank", may_block="b.id <> child")
+    others = owners.where("a.id <> child")
+    return others.selectExpr("a.id AS owner", "child AS head", "try_subtract(depth, a.depth) AS depth_gap")
 
 
 def breakaway_members(tree: Tree) -> DataFrame:
@@ -60,35 +68,92 @@ def breakaway_members(tree: Tree) -> DataFrame:
     ranked = tree.owners.where("owner_rank IS NOT NULL")
     covered = tree.grid.pairs(ranked.selectExpr("low", "high", f"{_COVER} AS a"), _decisive_covers(tree), "child")
     inside = covered.where(f"exists(covers, b -> {_IS_HEAD})").selectExpr("a.id AS owner", "child")
+    overhangs = _overhangs(tree, ranked)
+    if not (grid := Grid.fit(overhangs)).intervals:
+        discard(overhangs)
+        return inside
+    return inside.unionByName(grid.pairs(overhangs, tree.children, "child").select("owner", "child"))
+
 
-    as_heads = ranked.selectExpr(
-        "owner AS head", "owner_position AS position", "owner_rank AS rank", "low AS head_low", "high AS head_high"
+def _overhangs(tree: Tree, ranked: DataFrame) -> DataFrame:
+    """For each ``owner``, the stretches outside their interval that their heads cover. They don't overlap.
+
+    A head that is in place reaches out from within the owner's interval, so of all those in a tile only the farthest
+    reach to either side counts. That takes a row per tile and rank, and no pairs.
+    """
+    heads = ranked.where("low <= high").selectExpr(
+        "owner_position AS position",
+        "owner_rank AS rank",
+        "low AS head_low",
+        "high AS head_high",
+        f"if({IS_DISPLACED}, owner, NULL) AS displaced",
+    )
+    is_swept = tree.displaced > MOST_LISTED
+    tiles = tree.grid.point_tiles(heads.where("displaced IS NULL") if is_swept else heads)
+    reaches = tiles.groupBy(*TILE, "rank", "displaced").agg(
+        F.expr("min(head_low) AS head_low"), F.expr("max(head_high) AS head_high")
     )
-    overhangs = (
-        tree.grid.pairs(ranked, as_heads, "head")
-        .where("head <> owner AND rank >= owner_rank AND (head_low < low OR head_high > high)")
-        .where("head_low <= head_high")
-        .selectExpr(
-            "owner",
-            """inline(array(
-                struct(head_low AS low, if(head_low < low, least(head_high, low - 1), NULL) AS high),
-                struct(if(head_high > high, greatest(head_low, high + 1), NULL) AS low, head_high AS high)))""",
-        )
+    parts = _parts_outside(tree.grid.gather(ranked, reaches).where("rank >= owner_rank"))
+    if is_swept:
+        parts = parts.union(_parts_outside(_sticking_out(tree, ranked, heads.where("displaced IS NOT NULL"))))
+        ordered = max_before(in_bands(parts, ["owner"], "low"), ["owner"], "low", "high", "reached")
+    else:
+        earlier = Window.partitionBy("owner").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+        ordered = parts.withColumn("reached", F.max("high").over(earlier))
+    beyond = ordered.where("reached IS NULL OR reached < high")
+    return materialize(beyond.selectExpr("owner", "greatest(low, reached + 1) AS low", "high"))
+
+
+def _sticking_out(tree: Tree, owners: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each owner with those of ``heads`` that are their heads and stick out of their interval, once for each side."""
+    sides = F.expr("explode(array(true, false))")
+    return dominated_pairs(
+        tree.grid.point_tiles(heads).withColumn("is_left", sides),
+        exact_tiles(owners).withColumn("is_left", sides),
+        [*TILE, "is_left"],
+        {"if(is_left, head_low, ~head_high)": "if(is_left, low, ~high)", "~rank": "~owner_rank + 1L"},
+        spread_by="owner",
     )
-    outside = tree.grid.pairs(overhangs, tree.children, "child", counted=False).select("owner", "child").distinct()
-    return inside.unionByName(outside)
 
 
-def _covers_without_head(tree: Tree, condition: str, carry: Sequence[str]) -> DataFrame:
-    """Each child with each ranked cover ``a`` that meets a condition which a head between the two rules out.
+def _parts_outside(heads: DataFrame) -> DataFrame:
+    """The parts of the heads' intervals before and after those of their owners."""
+    parts = """inline(array(
+        struct(head_low AS low, if(head_low < low, least(head_high, low - 1), NULL) AS high),
+        struct(if(head_high > high, greatest(head_low, high + 1), NULL) AS low, head_high AS high)))"""
+    return heads.where("head_low < low OR head_high > high").selectExpr("owner", parts).where("low <= high")
 
-    Such a cover is among the decisive ones, unless it lies outside its own interval. Those members are joined instead.
+
+def _covers_without_head(
+    tree: Tree, carry: Sequence[str], up_to_rank: str = "a.rank", may_block: str = "true"
+) -> DataFrame:
+    """Each child with each cover ``a``, ranked ``up_to_rank``, none of whose heads ``b`` that ``may_block`` covers it.
+
+    Such a cover is among the decisive ones, unless it is one of many that are displaced.
     """
-    children, is_regular = _decisive_covers(tree, carry), "a.position BETWEEN a.low AND a.high"
-    regular = children.selectExpr("*", f"explode(filter(covers, a -> {condition})) AS a").where(is_regular)
-    owners = tree.owners.where("owner_rank IS NOT NULL").selectExpr("low", "high", f"{_COVER} AS a")
-    irregular = tree.grid.pairs(owners.where(f"({is_regular}) IS NOT TRUE"), children, "child").where(condition)
-    return regular.unionByName(irregular.select(regular.columns))
+    children, is_wanted = _decisive_covers(tree, carry), f"a.rank <= {up_to_rank}"
+    is_clear = f"{is_wanted} AND exists(covers, b -> {may_block} AND {_IS_HEAD}) IS NOT TRUE"
+    listed = children.selectExpr("child", *carry, f"explode(filter(covers, a -> {is_clear})) AS a")
+    if tree.displaced <= MOST_LISTED:
+        return listed
+
+    # A displaced cover is clear if it stays between the nearest possible heads on either side of the child.
+    ranks = f"array_distinct(filter(covers, a -> {is_wanted} AND NOT {_IS_IN_PLACE}).rank)"
+    is_rival = f"{may_block} AND b.rank >= owner_rank"
+    bounded = children.selectExpr("*", f"explode({ranks}) AS owner_rank").selectExpr(
+        *("child", "position", "owner_rank", *carry),
+        f"array_max(filter(covers, b -> {is_rival} AND b.position <= position).position) AS floor",
+        f"array_min(filter(covers, b -> {is_rival} AND b.position >= position).position) AS ceiling",
+    )
+    displaced = tree.owners.where(f"owner_rank IS NOT NULL AND {IS_DISPLACED}")
+    swept = dominated_pairs(
+        exact_tiles(displaced).selectExpr(*TILE, "owner_rank", f"{_COVER} AS a"),
+        tree.grid.point_tiles(bounded),
+        [*TILE, "owner_rank"],
+        {"~a.low": "~floor", "a.high": "ceiling"},
+        spread_by="child",
+    )
+    return listed.where(_IS_IN_PLACE).unionByName(swept.select(listed.columns))
 
 
 def _decisive_covers(tree: Tree, carry: Sequence[str] = ()) -> DataFrame:
@@ -96,17 +161,22 @@ def _decisive_covers(tree: Tree, carry: Sequence[str] = ()) -> DataFrame:
 
     Of the members of one rank that cover a child from one side, only the three nearest matter. The nearer ones stand
     between the child and any farther one, so they are heads of everyone that it is a head of, and also its own heads if
-    it lies inside its interval. Two of the three may be ruled out as the owner or the child in question.
+    it is in place. Two of the three may be ruled out as the owner or the child in question.
+
+    The lists are materialized unless they will be read only once.
     """
+    is_swept = tree.displaced > MOST_LISTED
+    apart = "bigint(owner_position IS NULL)" if is_swept else "owner"
     owners = tree.owners.where("owner_rank IS NOT NULL")
-    owners = owners.selectExpr("*", f"{_COVER} AS cover", "owner_position IS NULL AS is_nowhere")
+    owners = owners.selectExpr("*", f"{_COVER} AS cover", f"if({IS_DISPLACED}, {apart}, NULL) AS kept_apart")
     nearest = tree.grid.first_covers(
         split_at(owners, "coalesce(owner_position, low)"),
         tree.children,
         "child",
         order=[F.expr("if(side > 0, ~owner_position, owner_position)"), "owner"],
         keep=3,
-        per=["owner_rank", "side", "is_nowhere"],
+        per=["owner_rank", "side", "kept_apart"],
     )
     own_columns = (F.expr(f"first({column}) AS {column}") for column in ("position", *carry))
-    return materialize(nearest.groupBy("child").agg(F.expr("collect_list(cover) AS covers"), *own_columns))
+    lists = nearest.groupBy("child").agg(F.expr("collect_list(cover) AS covers"), *own_columns)
+    return lists if tree.grid.is_broadcast_whole(lists) and not is_swept else materialize(lists)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.operators.frames import broadcast_limit, shuffle_partitions, union_all
+from branchwork.operators.frames import broadcast_limit, never_broadcast, shuffle_partitions, union_all
 from branchwork.operators.ranking import first_per_group, in_bands
 from branchwork.operators.skew import salted_join
 
@@ -44,27 +44,29 @@ class Grid:
     """The tile levels that a set of intervals needs. It serves these intervals, any subset and any parts of them.
 
     ``most_tiles[k]`` is an upper bound on the number of tiles of level ``k`` and above that the ``intervals`` take.
-    ``likely_pairs`` is about the most pairs that they form with as many points at different positions.
+    ``likely_pairs`` is about the most pairs that they form with as many points at different positions, and ``marked``
+    counts those that meet the condition that it was fitted with.
     """
 
     intervals: int
     most_tiles: tuple[int, ...]
     likely_pairs: int
+    marked: int
 
     @classmethod
-    def fit(cls, intervals: DataFrame) -> "Grid":
+    def fit(cls, intervals: DataFrame, is_marked: str = "false") -> "Grid":
         """Count the intervals by width, which takes one pass and returns a row per level."""
-        fitting = "shiftright(try_subtract(high, low), 4 * level)"
+        fitting = f"least(shiftright(try_subtract(high, low), 4 * level), {MOST_TILES_PER_LEVEL - 1})"
         census = (
             intervals.where("low <= high")
-            .selectExpr("low", "high", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
+            .selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
             .groupBy("level")
-            .agg(F.count("*"), F.expr(f"sum(1 + least({fitting}, {MOST_TILES_PER_LEVEL - 1}))"))
+            .agg(F.count("*"), F.expr(f"sum(1 + {fitting})"), F.expr(f"count_if({is_marked})"))
         )
-        levels, counts, tiles = zip(*sorted(census.collect() or [(0, 0, 0)]))
+        levels, counts, tiles, marked = zip(*sorted(census.collect() or [(0, 0, 0, 0)]))
         held = [0, *(min(16 ** (level + 1), counts[0]) for level in levels)]
         likely_pairs = sum(count * (held[level + 1] - held[level]) for level, count in enumerate(counts))
-        return cls(counts[0], tuple(sum(tiles[level:]) for level in levels), likely_pairs)
+        return cls(counts[0], tuple(sum(tiles[level:]) for level in levels), likely_pairs, marked[0])
 
     @property
     def is_wasteful(self) -> bool:
@@ -72,6 +74,10 @@ class Grid:
         has_gaps = 16 ** self._levels[-1] > self.intervals
         return has_gaps and self.most_tiles[0] > max(MOST_BROADCAST_TILES, WASTEFUL_TILES_PER_INTERVAL * self.intervals)
 
+    def is_broadcast_whole(self, points: DataFrame) -> bool:
+        """Whether the tiles of all levels are so few that a join reads the points once and shuffles none."""
+        return self._can_broadcast(points, from_level=0)
+
     def pairs(self, intervals: DataFrame, points: DataFrame, spread_by: str, counted: bool = True) -> DataFrame:
         """Every interval with every point inside it, each pair once.
 
@@ -100,7 +106,7 @@ class Grid:
         per: Sequence[str] = (),
     ) -> DataFrame:
         """Every point with some of the intervals around it: at least the first ``keep`` for each value of ``per``."""
-        tiles = first_per_group(_exact_tiles(intervals), [*TILE, *per], order, keep)
+        tiles = first_per_group(exact_tiles(intervals), [*TILE, *per], order, keep)
         sparse = [level for level in self._levels if self._can_broadcast(tiles, from_level=level)]
         return self._meet(tiles, points, spread_by, self._levels, sparse).drop(*TILE, "place")
 
@@ -112,7 +118,7 @@ class Grid:
         These are the intervals whose ``key`` is at most the point's. ``running`` is ``sum_before`` or ``max_before``,
         and the parts are ``covered``. Each tile is sorted by key and swept once, so nothing is paired.
         """
-        covers = _exact_tiles(intervals).selectExpr(*TILE, value, "struct(key, false AS is_point, 0 AS lane) AS turn")
+        covers = exact_tiles(intervals).selectExpr(*TILE, value, "struct(key, false AS is_point, 0 AS lane) AS turn")
         turn = f"struct(key, true AS is_point, hash({spread_by}) AS lane) AS turn"
         asking = self.point_tiles(points).selectExpr("*", turn)
         swept = running(in_bands(union_all([covers, asking]), TILE, "turn"), TILE, "turn", value, "covered")
@@ -124,10 +130,10 @@ class Grid:
 
     def gather(self, intervals: DataFrame, summaries: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Every interval with the summaries of the tiles that it is made of, which cover each of its points once."""
-        tiles = _exact_tiles(intervals)
+        tiles = exact_tiles(intervals)
         if self._can_broadcast(tiles, from_level=0):
             return summaries.join(F.broadcast(tiles), [*TILE, *on])
-        return salted_join(tiles, _never_broadcast(summaries), [*TILE, *on])
+        return salted_join(tiles, never_broadcast(summaries), [*TILE, *on])
 
     @property
     def _levels(self) -> range:
@@ -149,7 +155,7 @@ class Grid:
             few_tiles = F.broadcast(tiles.where(f"level >= {min(sparse)}"))
             parts.append(_point_tiles(points, sparse).join(few_tiles, list(TILE)))
         if dense := [level for level in levels if level not in sparse]:
-            many_tiles = _never_broadcast(tiles.where(f"level <= {max(dense)}"))
+            many_tiles = never_broadcast(tiles.where(f"level <= {max(dense)}"))
             parts.append(salted_join(_point_tiles(points, dense), many_tiles, TILE, salt=f"hash({spread_by})"))
         return union_all(parts)
 
@@ -163,20 +169,7 @@ def split_at(intervals: DataFrame, pivot: str) -> DataFrame:
     return intervals.where("low <= high").selectExpr("* EXCEPT (low, high)", parts)
 
 
-def _never_broadcast(rows: DataFrame) -> DataFrame:
-    """Spark's size estimates ignore that a row becomes many tiles, so it must not choose to broadcast them itself."""
-    return rows.hint("merge")
-
-
-def _point_tiles(points: DataFrame, levels: Sequence[int]) -> DataFrame:
-    return (
-        points.where("position IS NOT NULL")
-        .selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS level")
-        .selectExpr("*", "shiftright(position, 4 * level) AS tile")
-    )
-
-
-def _exact_tiles(intervals: DataFrame) -> DataFrame:
+def exact_tiles(intervals: DataFrame) -> DataFrame:
     """The largest tiles that fill each interval exactly.
 
     At each level, ``first_tile`` to ``last_tile`` lie wholly inside. Those that add up to a tile of the next level
@@ -197,3 +190,11 @@ def _exact_tiles(intervals: DataFrame) -> DataFrame:
         .where("first_tile <= last_tile")
         .selectExpr("* EXCEPT (first_tile, last_tile)", f"explode(concat({left_run}, {right_run})) AS tile")
     )
+
+
+def _point_tiles(points: DataFrame, levels: Sequence[int]) -> DataFrame:
+    return (
+        points.where("position IS NOT NULL")
+        .selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS level")
+        .selectExpr("*", "shiftright(position, 4 * level) AS tile")
+    )

@@ -16,10 +16,13 @@ from branchwork.operators.frames import union_all
 from branchwork.operators.intervals import TILE, Grid, split_at
 from branchwork.operators.ranking import first_per_group, in_bands, sum_before
 from branchwork.operators.skew import lookup_join
-from branchwork.sources.folders import materialize
+from branchwork.sources.folders import lasting, materialize
 
 NUMBERING = ("armadoini", "armadofin", "armadonum")
 
+# Whether an owner's own position is missing or outside their interval.
+IS_DISPLACED = "(owner_position BETWEEN low AND high) IS NOT TRUE"
+
 DEPTH_GAP = "try_subtract(depth, owner_depth)"
 
 # Sorts the members that cover a position from the innermost outwards. Unlike a minus sign, ~ can't overflow.
@@ -36,7 +39,7 @@ class Tree:
     def __init__(self, members: DataFrame):
         self.grid = _grid_of(members)
         if self.grid.is_wasteful:
-            members = materialize(_without_gaps(members))
+            members = lasting(materialize(_without_gaps(members)))
             self.grid = _grid_of(members)
         self.members = members
         self.owners = members.selectExpr(
@@ -56,6 +59,11 @@ class Tree:
             "vta_personal AS sales",
         )
 
+    @property
+    def displaced(self) -> int:
+        """The number of members who have an interval and don't lie in it."""
+        return self.grid.marked
+
     @property
     def leaders(self) -> DataFrame:
         return self.owners.where(is_leader("owner_rank"))
@@ -171,7 +179,8 @@ def nearest_above(tree: Tree, per: Sequence[str] = ()) -> DataFrame:
 
 
 def _grid_of(members: DataFrame) -> Grid:
-    return Grid.fit(members.selectExpr("armadoini AS low", "armadofin AS high"))
+    intervals = members.selectExpr("armadoini AS low", "armadofin AS high", "armadonum AS owner_position")
+    return Grid.fit(intervals, is_marked=IS_DISPLACED)
 
 
 def _without_gaps(members: DataFrame) -> DataFrame:

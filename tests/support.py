@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from branchwork.operators.tree import Tree
 from branchwork.sources.releases import PublishedTable
 from branchwork.sources.tables import TABLES
 
@@ -101,6 +102,21 @@ def frame(spark, rows, columns):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema))
 
 
+def tree_of(spark, size, low, high, position, rank):
+    """Members 1 to ``size``, whose numbering and rank are expressions of their ``id``."""
+    columns = {"armadoini": low, "armadofin": high, "armadonum": position}
+    return Tree(
+        spark.range(1, size + 1).selectExpr(
+            "id AS clave",
+            *(f"bigint({value}) AS {name}" for name, value in columns.items()),
+            "int(id) AS armadodeep",
+            f"int({rank}) AS nivel_ant",
+            "0 AS nivel",
+            "CAST(1 AS decimal(18,2)) AS vta_personal",
+        )
+    )
+
+
 def rows_per_task(rows):
     return [count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
 
@@ -110,6 +126,14 @@ def rows_stored(output, table):
     return sum(pq.read_metadata(file).num_rows for file in Path(output, table.name).rglob("*.parquet"))
 
 
+def files_read(rows):
+    """The files that are left to scan once Spark has ruled out slices."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    listings = [scan.selectedPartitions() for scan in scans if scan.getClass().getSimpleName() == "FileSourceScanExec"]
+    return sum(listing.totalNumberOfFiles() for listing in listings)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

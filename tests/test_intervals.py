@@ -16,7 +16,7 @@ from branchwork.operators.intervals import TILE, Grid, split_at
 from branchwork.operators.tree import Tree, totals_below
 from branchwork.sources.tables import LEDGER, MEMBERS, PERFORMANCE
 from tests.networks import LONG_MAX, LONG_MIN
-from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_per_task
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_per_task, tree_of
 
 EDGES = [LONG_MIN, LONG_MIN + 1, -257, -256, -17, -16, -1, 0, 1, 15, 16, 255, 256, 2**60, LONG_MAX - 1, LONG_MAX, None]
 NUMBERS = st.integers(-600, 600) | st.integers(LONG_MIN, LONG_MAX) | st.sampled_from(EDGES)
@@ -39,20 +39,6 @@ def check_against_brute_force(spark, bounds, positions):
     assert_same_rows(counts, Counter(owner for owner, _ in expected).items())
 
 
-def tree_of(spark, size, low, high, position, rank):
-    columns = {"armadoini": low, "armadofin": high, "armadonum": position}
-    return Tree(
-        spark.range(1, size + 1).selectExpr(
-            "id AS clave",
-            *(f"bigint({value}) AS {name}" for name, value in columns.items()),
-            "int(id) AS armadodeep",
-            f"int({rank}) AS nivel_ant",
-            "0 AS nivel",
-            "CAST(1 AS decimal(18,2)) AS vta_personal",
-        )
-    )
-
-
 def test_bounds_on_every_kind_of_tile_edge(either_spark):
     check_against_brute_force(either_spark, [(low, high) for low in EDGES for high in EDGES], EDGES)
 
