@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from branchwork.models import anomalies, demotion, forecast, lapse, segments
-from branchwork.plans import application, delivery, intake, maintenance, rebuild, refresh, steps
+from branchwork.plans import application, delivery, intake, maintenance, rebuild, refresh, safeguards, steps
 from branchwork.reports import (
     activity,
     commissions,
@@ -23,7 +23,7 @@ from branchwork.reports import (
 from branchwork.streaming import ledger, members, sales
 
 _MODULES = (
-    *(rebuild, refresh, maintenance, intake, delivery, application, steps),
+    *(rebuild, refresh, maintenance, safeguards, intake, delivery, application, steps),
     *(placement, downline, activity, lineage, groups, commissions, estimates),
     *(versions, tree_audits, ledger_audits, postings),
     *(members, ledger, sales),

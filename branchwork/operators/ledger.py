@@ -41,11 +41,8 @@ def generation_labels(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*PAIR).agg(F.expr("max(generation) AS label"))
 
 
-def label_live(descendants: DataFrame, pairs: DataFrame, repeats_in: DataFrame | None = None) -> DataFrame:
-    """Label the live rows of the descendants bridge from :func:`generation_pairs`. No row is added or removed.
-
-    If only some of the rows can be repeated, ``repeats_in`` names them, which spares searching all for hot pairs.
-    """
-    live = lookup_join(select_version(descendants), generation_labels(pairs), PAIR, "left", hot_in=repeats_in)
+def label_live(descendants: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Label the live rows of the descendants bridge from :func:`generation_pairs`. No row is added or removed."""
+    live = lookup_join(select_version(descendants), generation_labels(pairs), PAIR, "left")
     labelled = live.selectExpr(*PAIR, "coalesce(label, generation) AS generation", "status")
     return without_version(descendants, LIVE).unionByName(labelled)

@@ -1,31 +1,23 @@
-"""The five rebuilds as functions from inputs and the stored table to the next table.
+"""The new versions of the five tables, and the changes that make them live.
 
-Bridges are taken and returned under their plain column names.
+Stored tables are taken under their plain column names.
 
 Unplaced members all sit at position 0 and so cover one another, which yields pairs that mean nothing and whose
 number grows with the square of theirs. ``include_unplaced=False`` leaves them out, and is the choice to make at scale.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from branchwork.functions.members import COMPANY, LEADER_RANK, is_leader
 from branchwork.operators.family import family_pairs
-from branchwork.operators.ledger import generation_pairs, label_live
-from branchwork.operators.members import latest_period_groups, member_snapshot, sponsor_edges
+from branchwork.operators.frames import among
+from branchwork.operators.ledger import generation_labels, label_live
+from branchwork.operators.members import member_snapshot
 from branchwork.operators.metrics import with_metrics
+from branchwork.operators.skew import lookup_join
 from branchwork.operators.tree import Tree
-from branchwork.operators.versions import (
-    LIVE,
-    PAIR,
-    STAGED,
-    promote_staged,
-    purge_expired,
-    purge_previous,
-    replace_live,
-    select_version,
-    stage_version,
-    without_version,
-)
+from branchwork.operators.versions import LIVE, PAIR, STAGED, Change, retire_live, retire_snapshot, select_version
 from branchwork.sources.tables import PERFORMANCE
 
 
@@ -34,15 +26,15 @@ def live_members(performance: DataFrame, include_unplaced: bool = True) -> DataF
     return live if include_unplaced else live.where("armadonum IS DISTINCT FROM 0")
 
 
-def next_performance(members: DataFrame, stored: DataFrame, company: int = COMPANY) -> DataFrame:
+def performance_rebuild(members: DataFrame, company: int = COMPANY) -> Change:
     """Make a fresh snapshot of the members, with its metrics, the live version."""
-    return _with_live_snapshot(stored, member_snapshot(members, company))
+    return Change(retire_snapshot, with_metrics(member_snapshot(members, company)))
 
 
-def resumed_performance(stored: DataFrame) -> DataFrame:
+def performance_resumption(stored: DataFrame) -> Change:
     """Give the version that a stopped rebuild left staged its metrics and make it live. Without one, do nothing."""
-    staged = select_version(stored, STAGED, PERFORMANCE.status)
-    return stored if staged.isEmpty() else _with_live_snapshot(stored, staged)
+    staged = select_version(stored, STAGED)
+    return Change(lambda table: table) if staged.isEmpty() else Change(retire_snapshot, with_metrics(staged))
 
 
 def live_family(performance: DataFrame, include_unplaced: bool = True) -> DataFrame:
@@ -50,18 +42,6 @@ def live_family(performance: DataFrame, include_unplaced: bool = True) -> DataFr
     return family_pairs(Tree(live_members(performance, include_unplaced)))
 
 
-def next_family(tree: Tree, stored: DataFrame) -> DataFrame:
-    return replace_live(stored, family_pairs(tree))
-
-
-def next_groups(history: DataFrame, stored: DataFrame) -> DataFrame:
-    return replace_live(stored, latest_period_groups(history))
-
-
-def next_recruits(performance: DataFrame, stored: DataFrame) -> DataFrame:
-    return replace_live(stored, sponsor_edges(live_members(performance)))
-
-
 def leader_descendants(
     performance: DataFrame, tree: Tree, live_rank_only: bool = False, leader_rank: int = LEADER_RANK
 ) -> DataFrame:
@@ -78,16 +58,20 @@ def leader_descendants(
     return tree.pairs(leaders).selectExpr(*PAIR, "0 AS generation")
 
 
-def next_descendants(
-    performance: DataFrame, tree: Tree, ledger: DataFrame, stored: DataFrame, period: int, live_rank_only: bool = False
-) -> DataFrame:
-    """Rebuild the leaders' downlines and label them from the period's ledger, so that none goes out unlabelled."""
-    rebuilt = replace_live(stored, leader_descendants(performance, tree, live_rank_only))
-    strays = without_version(purge_expired(stored), LIVE)
-    return label_live(rebuilt, generation_pairs(ledger, period), repeats_in=strays)
+def labelled_descendants(descendants: DataFrame, paid: DataFrame) -> DataFrame:
+    """Label :func:`leader_descendants` from the ledger's ``paid`` pairs. No pair is repeated, so no key is hot."""
+    labelled = descendants.join(generation_labels(paid), PAIR, "left")
+    return labelled.selectExpr(*PAIR, "coalesce(label, generation) AS generation")
 
 
-def _with_live_snapshot(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
-    status = PERFORMANCE.status
-    retained = without_version(purge_previous(stored, status), STAGED, status)
-    return promote_staged(stage_version(retained, with_metrics(snapshot), status), status)
+def descendants_rebuild(labelled: DataFrame, paid: DataFrame, stored: DataFrame, are_copied: bool = False) -> Change:
+    """Make the ``labelled`` pairs live, and label the stray rows, of a null or negative status, that go live with them.
+
+    Strays of a status in which no label changes only switch. That is not looked for if all ``are_copied`` anyway.
+    """
+    rewritten = F.expr("coalesce(status, -1) < 0")
+    if not are_copied:
+        changing = lookup_join(stored.where(rewritten), generation_labels(paid), PAIR).where("NOT label <=> generation")
+        rewritten = among("status", [status for (status,) in changing.select("status").distinct().collect()])
+    strays = label_live(stored.where(rewritten).withColumn("status", F.lit(LIVE)), paid).drop("status")
+    return Change(lambda table: retire_live(table.where(~rewritten)), labelled.unionByName(strays))

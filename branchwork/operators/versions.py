@@ -1,9 +1,15 @@
 """The life cycle of a versioned table: rows are staged, go live, are superseded and are finally purged.
 
 ``status`` names the status column, and defaults to its plain name in a bridge.
+
+A *switch* drops rows or changes their status, and goes by nothing but the statuses. So it does the same to a list of a
+table's folders as to its rows, which is how published tables are switched without being rewritten.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwork.operators.frames import union_all
@@ -14,6 +20,30 @@ STAGED, LIVE, PREVIOUS = 0, 1, 2
 PAIR = ["owner", "child"]
 
 
+@dataclass(frozen=True)
+class Change:
+    """What a job does to a versioned table: a ``switch`` of the stored rows, and rows ``added`` to the live version."""
+
+    switch: Callable[[DataFrame], DataFrame]
+    added: DataFrame | None = None
+
+    @property
+    def live_rows(self) -> DataFrame | None:
+        return None if self.added is None else self.added.withColumn("status", F.lit(LIVE))
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        """The whole next table."""
+        return self.switch(table) if self.added is None else self.switch(table).unionByName(self.live_rows)
+
+    def of_statuses(self, spark: SparkSession, statuses: Collection[str | None]) -> dict[str | None, int | None]:
+        """What becomes of each of a table's statuses, given as text. Those whose rows are dropped are left out."""
+        if not statuses:
+            return {}
+        listed = ", ".join("(NULL)" if status is None else f"({int(status)})" for status in statuses)
+        versions = spark.sql(f"SELECT string(old) AS old, int(old) AS status FROM VALUES {listed} AS versions(old)")
+        return dict(self.switch(versions).collect())
+
+
 def select_version(table: DataFrame, version: int = LIVE, status: str = "status") -> DataFrame:
     return table.where(f"{status} = {version:d}")
 
@@ -52,12 +82,27 @@ def age_versions(table: DataFrame, status: str = "status") -> DataFrame:
     return table.withColumn(status, F.expr(f"if({status} >= {LIVE}, {status} + 1, {LIVE})"))
 
 
-def replace_live(bridge: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Make ``pairs`` the live version and keep the one that it replaces, even if there are no pairs.
+def retire_live(bridge: DataFrame) -> DataFrame:
+    """A bridge's whole switch in a rebuild, which keeps only the version that was live, as the previous one.
 
     Rows that a stopped run left staged are dropped first, or they would go live alongside the new ones.
     """
-    return age_versions(stage_version(without_version(purge_expired(bridge), STAGED), pairs))
+    return age_versions(without_version(purge_expired(bridge), STAGED))
+
+
+def retire_snapshot(performance: DataFrame) -> DataFrame:
+    """The same for the performance table."""
+    return promote_staged(without_version(purge_previous(performance), STAGED))
+
+
+def drop_live(table: DataFrame) -> DataFrame:
+    """The switch of a job that corrects the live version in place."""
+    return without_version(table, LIVE)
+
+
+def replace_live(bridge: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Make ``pairs`` the live version and keep the one that it replaces, even if there are no pairs."""
+    return Change(retire_live, pairs).applied_to(bridge)
 
 
 def missing_from_live(bridge: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -85,13 +130,17 @@ def upsert_live(bridge: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def live_delta(bridge: DataFrame, wanted: DataFrame) -> DataFrame:
     """The pairs to ``insert`` into and ``delete`` from the live version for it to hold exactly the wanted ones."""
-    stored = select_version(bridge).selectExpr(*PAIR, "false AS is_new")
-    return (
-        stored.unionByName(wanted.selectExpr(*PAIR, "true AS is_new"))
-        .groupBy(*PAIR)
-        .agg(F.expr("bool_or(is_new) AS wanted"), F.expr("bool_or(NOT is_new) AS stored"))
-        .where("wanted <> stored")
-        .selectExpr(*PAIR, "if(wanted, 'insert', 'delete') AS change_type")
+    differing = _stored_or_wanted(bridge, wanted).where("wanted <> stored")
+    return differing.selectExpr(*PAIR, "if(wanted, 'insert', 'delete') AS change_type")
+
+
+def compare_with_live(bridge: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row that counts the distinct pairs that are live, that are wanted, and that are only one of the two."""
+    return _stored_or_wanted(bridge, wanted).selectExpr(
+        "count_if(stored) AS live_pairs",
+        "count_if(wanted) AS new_pairs",
+        "count_if(NOT wanted) AS lost_pairs",
+        "count_if(NOT stored) AS gained_pairs",
     )
 
 
@@ -108,3 +157,9 @@ def roll_back(table: DataFrame, status: str = "status") -> DataFrame:
         return table
     younger = F.expr(f"if({status} > {LIVE}, {status} - 1, {status})")
     return without_version(table, LIVE, status).withColumn(status, younger)
+
+
+def _stored_or_wanted(bridge: DataFrame, wanted: DataFrame) -> DataFrame:
+    stored = select_version(bridge).selectExpr(*PAIR, "false AS is_new")
+    both = stored.unionByName(wanted.selectExpr(*PAIR, "true AS is_new"))
+    return both.groupBy(*PAIR).agg(F.expr("bool_or(is_new) AS wanted"), F.expr("bool_or(NOT is_new) AS stored"))

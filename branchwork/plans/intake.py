@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwork.functions.money import total
+from branchwork.operators.differences import differing_slices, surplus_rows
 from branchwork.operators.forest import Forest
-from branchwork.operators.frames import union_all
+from branchwork.operators.frames import among, union_all
 from branchwork.operators.members import member_links
 from branchwork.operators.netting import pair_reversals
 from branchwork.operators.skew import in_even_files
@@ -58,6 +59,40 @@ def land_source_tables(
     )
 
 
+def sync_changed_periods(
+    spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
+) -> DataFrame:
+    """Bring the landed history and ledger in the output up to date, rewriting only the periods that have changed.
+
+    Changed periods are found by digests of all their rows, so an edit shows even where counts and totals agree, and
+    only their rows are written or shuffled. Each table changes at once. Returns per table and period the rows added
+    and removed, of which an edited row is both, and control totals of the updated copy.
+    """
+    run = Run.start(spark, "sync_changed_periods", source, output, run_id)
+    inputs = {table: read_table(spark, source, table) for table in (HISTORY, LEDGER)}
+
+    def sync(table: Table) -> DataFrame:
+        if (before := run.previous(table)) is None:
+            before = table.empty(spark)
+        if not run.has_published(table):
+            periods = [period for (period,) in differing_slices(inputs[table], before, "periodo").collect()]
+            rows = inputs[table].where(among("periodo", periods)) if periods else None
+            run.replace_slices(table, periods, rows, note={"periods": periods})
+        replaced = before.where(among("periodo", run.note(table)["periods"]))
+        changes = surplus_rows(run.written(table), replaced).select("periodo", "surplus")
+        after = run.result(table).selectExpr("periodo", f"{CONTROL_COLUMNS[table][1]} AS amount")
+        return union_all([changes, after]).withColumn("table_name", F.lit(table.name))
+
+    synced = union_all(in_parallel(spark, *(partial(sync, table) for table in inputs)))
+    return synced.groupBy("table_name", "periodo").agg(
+        F.expr("sum(greatest(surplus, 0)) AS rows_added"),
+        F.expr("sum(greatest(-surplus, 0)) AS rows_removed"),
+        F.expr("count(surplus) > 0 AS rewritten"),
+        F.expr("count_if(surplus IS NULL) AS row_count"),
+        total("amount").alias("amount_total"),
+    )
+
+
 def validate_members(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:

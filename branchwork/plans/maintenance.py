@@ -9,13 +9,14 @@ from branchwork.operators import versions
 from branchwork.operators.bridges import stack_bridges
 from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import generation_pairs, label_live
-from branchwork.operators.rebuilds import live_family, resumed_performance
+from branchwork.operators.rebuilds import live_family, performance_resumption
 from branchwork.operators.skew import in_even_files, lookup_join
+from branchwork.operators.versions import Change
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.calendar import CLOSED_PERIOD
-from branchwork.sources.catalog import Source, read_table
-from branchwork.sources.folders import discard, materialize
+from branchwork.sources.catalog import Source, as_stored, read_table
+from branchwork.sources.folders import StoragePath, discard, materialize
 from branchwork.sources.products import FAMILY_DELTA, RETIRED_PAIRS, table_named
 from branchwork.sources.tables import (
     BRIDGES,
@@ -34,7 +35,7 @@ def resume_performance(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
     """Finish a performance rebuild that stopped after staging: compute the staged rows' metrics and make them live."""
-    return Run.start(spark, "resume_performance", source, output, run_id).rewrite(PERFORMANCE, resumed_performance)
+    return Run.start(spark, "resume_performance", source, output, run_id).change(PERFORMANCE, performance_resumption)
 
 
 def label_generations(
@@ -46,16 +47,15 @@ def label_generations(
 ) -> DataFrame:
     """Label the live descendant pairs from a period's ledger without rebuilding them, as after late payments."""
     run = Run.start(spark, "label_generations", source, output, run_id, closed_period=closed_period)
-    relabel(run, closed_period)
-    return run.published(DESCENDANTS)
+    return relabel(run, closed_period)
 
 
-def relabel(run: Run, closed_period: int) -> None:
+def relabel(run: Run, closed_period: int) -> DataFrame:
     """Replace the live descendants, and no other version, by the same pairs with the period's labels."""
-    if not run.has_published(DESCENDANTS):
-        live = versions.select_version(DESCENDANTS.to_plain(run.previous(DESCENDANTS)))
-        labelled = label_live(live, generation_pairs(run.read(LEDGER), closed_period))
-        run.replace_version(DESCENDANTS, versions.LIVE, DESCENDANTS.to_stored(labelled))
+    paid = generation_pairs(run.read(LEDGER), closed_period)
+    return run.change(
+        DESCENDANTS, lambda stored: Change(versions.drop_live, label_live(versions.select_version(stored), paid))
+    )
 
 
 def family_delta(
@@ -72,7 +72,7 @@ def family_delta(
     run = Run.start(spark, "family_delta", source, output, run_id, include_unplaced=include_unplaced)
     stored = FAMILY.to_plain(run.previous(FAMILY))
     delta = run.publish(FAMILY_DELTA, versions.live_delta(stored, live_family(run.read(PERFORMANCE), include_unplaced)))
-    run.replace_version(FAMILY, versions.LIVE, FAMILY.to_stored(versions.merge_delta(stored, delta)))
+    run.change(FAMILY, lambda _: Change(versions.drop_live, versions.merge_delta(stored, delta)))
     return delta
 
 
@@ -94,7 +94,8 @@ def retire_members(spark: SparkSession, source: Source, output: Output = None, r
         return marked.selectExpr("*", f"'{bridge.label}' AS bridge", f"CASE {reasons} END AS reason")
 
     def retire(bridge: Bridge) -> None:
-        run.replace_version(bridge, versions.LIVE, bridge.to_stored(judged[bridge].where("reason IS NULL")))
+        remaining = judged[bridge].where("reason IS NULL").select(*bridge.plain_columns)
+        run.change(bridge, lambda _: Change(versions.drop_live, remaining))
 
     judged = {bridge: with_reason(bridge) for bridge in (FAMILY, RECRUITS, DESCENDANTS)}
     deleted = union_all(rows.select(*RETIRED_PAIRS.columns) for rows in judged.values()).where("reason IS NOT NULL")
@@ -109,8 +110,7 @@ def purge_versions(spark: SparkSession, source: Source, output: Output = None, r
     run = Run.start(spark, "purge_versions", source, output, run_id)
 
     def purge_and_compare(table: VersionedTable) -> DataFrame:
-        purge(run, table)
-        before, after = run.previous(table), run.read(table)
+        after, before = purge(run, table), run.previous(table)
         labels = (f"'{table.name}' AS table_name", f"{table.status} AS status")
         return before.selectExpr(*labels, "false AS is_after").union(after.selectExpr(*labels, "true AS is_after"))
 
@@ -120,27 +120,22 @@ def purge_versions(spark: SparkSession, source: Source, output: Output = None, r
     )
 
 
-def purge(run: Run, table: VersionedTable) -> None:
+def purge(run: Run, table: VersionedTable) -> DataFrame:
     """Publish one table without its superseded versions. Once it is in the output, that writes no row."""
-    if not run.releases(table).exists():
-        clean_up = versions.purge_previous if table is PERFORMANCE else versions.purge_expired
-        run.publish(table, clean_up(run.previous(table), table.status))
-    elif table is PERFORMANCE:
-        run.drop_slices(table, lambda status: status == str(versions.PREVIOUS))
-    else:
-        run.drop_slices(table, lambda status: status is not None and int(status) > versions.LIVE)
+    clean_up = versions.purge_previous if table is PERFORMANCE else versions.purge_expired
+    return run.change(table, lambda _: Change(clean_up))
 
 
 def rollback_bridges(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
-    """Undo a bad rebuild by making each bridge's previous version live again. Returns the rows of all four bridges."""
-    run = Run.start(spark, "rollback_bridges", source, output, run_id)
-
-    def roll_back(bridge: VersionedTable) -> DataFrame:
-        return run.rewrite(bridge, partial(versions.roll_back, status=bridge.status))
+    """Undo a bad rebuild by making each bridge's previous version live again. Returns the rows of all four bridges.
 
-    return stack_bridges(dict(zip(BRIDGES, in_parallel(spark, *(partial(roll_back, bridge) for bridge in BRIDGES)))))
+    For a bridge that is in the output, this writes a manifest and no row.
+    """
+    run = Run.start(spark, "rollback_bridges", source, output, run_id)
+    rollbacks = (partial(run.change, bridge, lambda _: Change(versions.roll_back)) for bridge in BRIDGES)
+    return stack_bridges(dict(zip(BRIDGES, in_parallel(spark, *rollbacks))))
 
 
 def compact_table(
@@ -148,22 +143,26 @@ def compact_table(
 ) -> DataFrame:
     """Publish a table that refreshes or a stream have spread over many small releases as one, with its rows unchanged.
 
-    The table is taken from the source if the output lacks it. It fails if another job writes to the table meanwhile.
+    Every published column stays. The table is taken from the source if the output lacks it. It fails if another job
+    writes to the table meanwhile.
     """
     run, declared = Run.start(spark, "compact_table", source, output, run_id), table_named(table)
-    if run.has_published(declared):
-        return run.written(declared)
-    stored = run.previous(declared)
-    rows = read_table(spark, source, declared) if stored is None else stored
-    return run.publish(declared, in_even_files(rows, declared.split_by))
+    releases = run.releases(declared)
+    whole = releases.as_stored if releases.exists() else as_stored(spark, source, declared)
+    if run.has_published(whole):
+        return run.result(whole)
+    stored = run.previous(whole)
+    rows = read_table(spark, source, whole) if stored is None else stored
+    return run.publish(whole, in_even_files(rows, whole.split_by))
 
 
 def expire_releases(spark: SparkSession, source: Source, table: str, output: Output, keep: int = 2) -> DataFrame:
     """Close all but a table's newest releases to readers, and list each ``folder`` that no kept release needs.
 
-    The listed folders, those of stopped writes included, are safe to remove. Earlier runs made them, and jobs delete
-    only what they made themselves, so that is left to your storage's own tools. A stopped run needs the release before
-    its own to restart, so keep at least two.
+    The listed folders, those of stopped writes included, are safe to remove, which frees their ``bytes``. Earlier runs
+    made them, and jobs delete only what they made themselves, so that is left to your storage's own tools. A stopped
+    run needs the release before its own to restart, so keep at least two.
     """
     unneeded = Run.start(spark, "expire_releases", source, output).expire(table_named(table), keep)
-    return spark.createDataFrame([(folder,) for folder in unneeded], "folder string")
+    sizes = [(folder, StoragePath(spark, folder).size()) for folder in unneeded]
+    return spark.createDataFrame(sizes, "folder string, bytes bigint")

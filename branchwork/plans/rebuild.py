@@ -1,21 +1,24 @@
 """Full rebuilds of the five versioned tables.
 
 A rebuild purges superseded and leftover staged rows, stages the new version and makes it live. All of that is one
-plan and one release, so readers never see a staged or half-labelled version. The version that was live stays as the
-previous one.
+release, so readers never see a staged or half-labelled version. The version that was live stays as the previous one,
+in the files that it has: a rebuild of a published table writes only its new version.
 """
 
+import threading
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwork.operators import rebuilds
 from branchwork.operators.bridges import stack_bridges
-from branchwork.operators.ledger import generation_pairs, label_live
+from branchwork.operators.family import family_pairs
+from branchwork.operators.ledger import generation_pairs
 from branchwork.operators.members import latest_period_groups, sponsor_edges
 from branchwork.operators.tree import Tree
-from branchwork.operators.versions import LIVE
+from branchwork.operators.versions import Change, retire_live
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
 from branchwork.sources.calendar import CLOSED_PERIOD
@@ -51,19 +54,19 @@ def rebuild_family(
 ) -> DataFrame:
     """Publish each member's family: everyone below them, less the branches headed by an equal or higher paid rank."""
     run = Run.start(spark, "rebuild_family", source, output, run_id, include_unplaced=include_unplaced)
-    return publish_family(run, live_tree_of(run, include_unplaced))
+    return publish_bridge(run, FAMILY, NewVersions(run.read, include_unplaced=include_unplaced))
 
 
 def rebuild_groups(spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None) -> DataFrame:
     """Publish who was in which group in the latest period of the sales history."""
-    return publish_groups(Run.start(spark, "rebuild_groups", source, output, run_id))
+    return publish_bridge(Run.start(spark, "rebuild_groups", source, output, run_id), GROUPS)
 
 
 def rebuild_recruits(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
     """Publish whom each member sponsored directly, with the recruit's paid rank and upline."""
-    return publish_recruits(Run.start(spark, "rebuild_recruits", source, output, run_id))
+    return publish_bridge(Run.start(spark, "rebuild_recruits", source, output, run_id), RECRUITS)
 
 
 def rebuild_descendants(
@@ -76,9 +79,9 @@ def rebuild_descendants(
     live_rank_only: bool = False,
 ) -> DataFrame:
     """Publish every leader's whole downline, each pair labelled with the generation paid in the closed period."""
-    choices = {"closed_period": closed_period, "live_rank_only": live_rank_only}
-    run = Run.start(spark, "rebuild_descendants", source, output, run_id, include_unplaced=include_unplaced, **choices)
-    return publish_descendants(run, live_tree_of(run, include_unplaced), **choices)
+    choices = {"closed_period": closed_period, "include_unplaced": include_unplaced, "live_rank_only": live_rank_only}
+    run = Run.start(spark, "rebuild_descendants", source, output, run_id, **choices)
+    return publish_bridge(run, DESCENDANTS, NewVersions(run.read, **choices))
 
 
 def rebuild_network(
@@ -97,58 +100,61 @@ def rebuild_network(
     for table in (HISTORY, LEDGER, *BRIDGES):
         run.read(table)
     publish_performance(run)
-    tree = live_tree_of(run, include_unplaced=False)
-    bridges = in_parallel(
-        spark,
-        partial(publish_family, run, tree),
-        partial(publish_groups, run),
-        partial(publish_recruits, run),
-        partial(publish_descendants, run, tree, closed_period),
-    )
+    versions = NewVersions(run.read, closed_period, include_unplaced=False)
+    bridges = in_parallel(spark, *(partial(publish_bridge, run, bridge, versions) for bridge in BRIDGES))
     return stack_bridges(dict(zip(BRIDGES, bridges)))
 
 
-def live_tree_of(run: Run, include_unplaced: bool = True) -> Tree:
-    return Tree(rebuilds.live_members(run.read(PERFORMANCE), include_unplaced))
-
-
 def publish_performance(run: Run) -> DataFrame:
-    return run.rewrite(PERFORMANCE, partial(rebuilds.next_performance, run.read(MEMBERS)))
+    members = run.read(MEMBERS)
+    return run.change(PERFORMANCE, lambda _: rebuilds.performance_rebuild(members))
 
 
-def publish_family(run: Run, tree: Tree) -> DataFrame:
-    return _rewrite_bridge(run, FAMILY, partial(rebuilds.next_family, tree))
+def publish_bridge(run: Run, bridge: Bridge, versions: "NewVersions | None" = None) -> DataFrame:
+    """Rebuild one bridge, by default from the run's inputs with the usual choices, and return it."""
+    versions = versions or NewVersions(run.read)
+    return publish_version(run, bridge, partial(versions.of, bridge), versions.closed_period)
 
 
-def publish_groups(run: Run) -> DataFrame:
-    return _rewrite_bridge(run, GROUPS, partial(rebuilds.next_groups, run.read(HISTORY)))
+def publish_version(
+    run: Run, bridge: Bridge, pairs: Callable[[], DataFrame], closed_period: int, note: dict | None = None
+) -> DataFrame:
+    """Make a new version of a bridge live, and return the bridge. A restart doesn't ask for the ``pairs`` again."""
 
+    def plan(stored: DataFrame) -> Change:
+        if bridge is not DESCENDANTS:
+            return Change(retire_live, pairs())
+        paid = generation_pairs(run.read(LEDGER), closed_period)
+        return rebuilds.descendants_rebuild(pairs(), paid, stored, are_copied=not run.releases(bridge).exists())
 
-def publish_recruits(run: Run) -> DataFrame:
-    return _rewrite_bridge(run, RECRUITS, partial(rebuilds.next_recruits, run.read(PERFORMANCE)))
+    return run.change(bridge, plan, note)
 
 
-def publish_descendants(run: Run, tree: Tree, closed_period: int, live_rank_only: bool = False) -> DataFrame:
-    inputs = (run.read(PERFORMANCE), tree, run.read(LEDGER))
-    rebuild = partial(rebuilds.next_descendants, *inputs, period=closed_period, live_rank_only=live_rank_only)
-    return _rewrite_bridge(run, DESCENDANTS, rebuild)
+@dataclass
+class NewVersions:
+    """The pairs that rebuilds of the bridges add, with their payload, from the inputs that ``read`` supplies.
 
+    Family and descendants share one tree, also when they are built side by side.
+    """
 
-def new_version(
-    bridge: Bridge, read: Callable[[Table], DataFrame], closed_period: int, include_unplaced: bool = True
-) -> DataFrame:
-    """Only the pairs that a rebuild of the bridge adds, with their payload, from inputs that ``read`` supplies."""
-    if bridge is GROUPS:
-        return latest_period_groups(read(HISTORY))
-    performance = read(PERFORMANCE)
-    if bridge is RECRUITS:
-        return sponsor_edges(rebuilds.live_members(performance))
-    if bridge is FAMILY:
-        return rebuilds.live_family(performance, include_unplaced)
-    pairs = rebuilds.leader_descendants(performance, Tree(rebuilds.live_members(performance, include_unplaced)))
-    labelled = label_live(pairs.selectExpr("*", f"{LIVE} AS status"), generation_pairs(read(LEDGER), closed_period))
-    return labelled.drop("status")
-
-
-def _rewrite_bridge(run: Run, bridge: Bridge, rebuild: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return run.rewrite(bridge, lambda stored: bridge.to_stored(rebuild(bridge.to_plain(stored))))
+    read: Callable[[Table], DataFrame]
+    closed_period: int = CLOSED_PERIOD
+    include_unplaced: bool = True
+    live_rank_only: bool = False
+    _planting: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+
+    def of(self, bridge: Bridge) -> DataFrame:
+        if bridge is GROUPS:
+            return latest_period_groups(self.read(HISTORY))
+        if bridge is RECRUITS:
+            return sponsor_edges(rebuilds.live_members(self.read(PERFORMANCE)))
+        with self._planting:
+            tree = self._tree
+        if bridge is FAMILY:
+            return family_pairs(tree)
+        descendants = rebuilds.leader_descendants(self.read(PERFORMANCE), tree, self.live_rank_only)
+        return rebuilds.labelled_descendants(descendants, generation_pairs(self.read(LEDGER), self.closed_period))
+
+    @cached_property
+    def _tree(self) -> Tree:
+        return Tree(rebuilds.live_members(self.read(PERFORMANCE), self.include_unplaced))

@@ -2,16 +2,16 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchwork.operators.versions import without_version
+from branchwork.operators.versions import Change
 from branchwork.sources.catalog import Source, read_table, source_names
-from branchwork.sources.folders import StoragePath, scratch_folder
-from branchwork.sources.releases import Mode, PublishedTable, SliceFilter, Step
+from branchwork.sources.folders import StoragePath, scratch_folder, scratch_scope
+from branchwork.sources.releases import Mode, PublishedTable, Slice, Step, slice_named
 from branchwork.sources.tables import Table, VersionedTable
 
 Output = str | PathLike | None
@@ -84,38 +84,61 @@ class Run:
             return published
         return self.read(table) if isinstance(table, VersionedTable) else table.empty(self.spark)
 
+    def result(self, table: Table) -> DataFrame:
+        """A table of the output as this run left it, whatever later runs have done to it."""
+        return self.releases(table).read_after(self.step)
+
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this run wrote to a table."""
         return self.releases(table).read_step(self.step)
 
+    def note(self, table: Table) -> dict | None:
+        """What this run recorded when it published a table, also before a restart."""
+        return self.releases(table).note_of(self.step)
+
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows``, and return it."""
         self._release(table, rows, Mode.REPLACE)
         return self.written(table)
 
-    def rewrite(self, table: VersionedTable, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace a table by what ``change`` makes of it, and return it. A restart doesn't work that out again."""
-        return self.written(table) if self.has_published(table) else self.publish(table, change(self.previous(table)))
+    def adopt(self, table: VersionedTable) -> None:
+        """Copy a table from the source unchanged, unless the output has it. This comes before the run looks at it."""
+        adoption = self.phase("adopt")
+        if not adoption.releases(table).exists():
+            adoption.publish(table, adoption.read(table))
+
+    def change(self, table: VersionedTable, plan: Callable[[DataFrame], Change], note: dict | None = None) -> DataFrame:
+        """Publish the change that ``plan`` makes of a table under its plain names, and return the table.
+
+        Only the added rows are written: the stored ones change their status in the manifest. The exception is a table
+        that the output lacks so far, whose remaining rows are copied from the source. A restart plans nothing again.
+        """
+        if self.has_published(table):
+            return self.result(table)
+        with scratch_scope():
+            releases, stored = self.releases(table), table.to_plain(self.previous(table))
+            change = plan(stored)
+            rows = change.live_rows if releases.exists() else change.applied_to(stored)
+            staying = {old: slice_named(new) for old, new in change.of_statuses(self.spark, releases.slices).items()}
+            self._release(table, None if rows is None else table.to_stored(rows), Mode.APPEND, staying, note)
+        return self.result(table)
 
     def publish_slices(self, table: Table, rows: DataFrame) -> None:
         """Replace only those slices of a table for which there are ``rows``."""
         self._release(table, rows, Mode.REPLACE_SLICES)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def replace_slices(
+        self, table: Table, values: Collection, rows: DataFrame | None, note: dict | None = None
+    ) -> None:
+        """Replace the slices with the given values by ``rows``, even by none, and touch no other."""
+        staying = {value: value for value in self.releases(table).slices - set(map(slice_named, values))}
+        self._release(table, rows, Mode.APPEND, staying, note)
+
+    def append(self, table: Table, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows without rewriting the others. A versioned table is first copied over from the source."""
         if isinstance(table, VersionedTable) and not self.releases(table).exists():
             rows = self.read(table).unionByName(rows)
-        self._release(table, rows, Mode.APPEND)
-
-    def replace_version(self, table: VersionedTable, version: int, rows: DataFrame) -> None:
-        """Replace the rows of one status, even by none. The others are written only to copy them from the source."""
-        if not self.releases(table).exists():
-            rows = without_version(self.read(table), version, table.status).unionByName(rows)
-        self._release(table, rows, Mode.APPEND, lambda status: status == str(version))
-
-    def drop_slices(self, table: Table, dropping: SliceFilter) -> None:
-        """Publish a table that has a release without some of its slices, and write no row."""
-        self._release(table, None, Mode.APPEND, dropping)
+        self._release(table, rows, Mode.APPEND, None, note)
 
     def expire(self, table: Table, keep: int) -> list[str]:
         """Keep only the newest releases. Of the folders that this frees, delete this run's and return the others."""
@@ -126,6 +149,13 @@ class Run:
             self._opened.setdefault(table, PublishedTable(self.spark, self.output, table))
         return self._opened[table]
 
-    def _release(self, table: Table, rows: DataFrame | None, mode: Mode, dropping: SliceFilter | None = None) -> None:
-        if folder := self.releases(table).publish(rows, self.step, mode, dropping):
+    def _release(
+        self,
+        table: Table,
+        rows: DataFrame | None,
+        mode: Mode,
+        staying: Mapping[Slice, Slice] | None = None,
+        note: dict | None = None,
+    ) -> None:
+        if folder := self.releases(table).publish(rows, self.step, mode, staying, note):
             self._made.add(folder)

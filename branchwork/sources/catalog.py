@@ -40,6 +40,18 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     raise FileNotFoundError(f"No table {table.name} in {source}.")
 
 
+def as_stored(spark: SparkSession, source: Source, table: Table) -> Table:
+    """A table with every column that a job has published in it, if the place that supplies it is an output folder."""
+    for place in _places(source):
+        if isinstance(place, Database):
+            break
+        if (published := PublishedTable(spark, place, table)).exists():
+            return published.as_stored
+        if StoragePath(spark, f"{place}/{table.name}.parquet").exists():
+            break
+    return table
+
+
 def stream_table(spark: SparkSession, source: Source, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that arrive in ``<table>.parquet`` as a stream with the declared schema.
 

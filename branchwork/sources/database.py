@@ -2,12 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,11 @@ from branchwork.sources.tables import Table
 ROWS_PER_TRIP = 10_000
 RUN_LOG = "branchwork_runs"
 
+# A transaction that loses against another is tried so often. These are the classes of SQLSTATE that say it did: a key
+# that the other has just inserted, and a rollback by the database.
+ATTEMPTS = 8
+_LOST_A_RACE = ("23", "40")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -55,26 +61,56 @@ class Database:
         """Add rows to a table in parallel. Each connection commits on its own, and a retried task may commit twice."""
         self._send(rows, name, "append")
 
-    def insert_distinct(self, rows: DataFrame, table: Table) -> None:
-        """Add each distinct row once, and all of them at once, by way of a work table that is made here and dropped."""
+    def insert_missing(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> int:
+        """Add one row for each value of ``keys`` that the table lacks, all at once. Returns how many those were.
+
+        The rows travel to a work table that is made here and dropped, and no stored row travels back. The database
+        finds what is missing in the statement that inserts it, while it is this writer's turn, so the table needs no
+        unique key. A null matches a null, except in the table's scan key, which must be one of the keys and never null.
+        """
         spark, work = rows.sparkSession, f"branchwork_{uuid.uuid4().hex[:16]}"
-        self.write(rows, work)
+        self.write(rows.limit(0), work)
         try:
-            theirs, ours = (", ".join(self.quoted_columns(spark, table, name).values()) for name in (table.name, work))
-            self.execute(spark, f"INSERT INTO {table.name} ({theirs}) SELECT DISTINCT {ours} FROM {work}")
+            self.append(rows, work)
+            stored, offered = (self.quoted_columns(spark, table, name) for name in (table.name, work))
+            self.execute(spark, f"CREATE INDEX {work}_i ON {work} ({offered[table.scan_key]})")
+            return self.execute_in_turn(spark, table.name, _insert_missing(table, work, keys, stored, offered))
         finally:
             self.execute(spark, f"DROP TABLE {work}")
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Let the database run the statements as one transaction."""
-        with self._connection(spark) as (connection, _):
-            connection.setAutoCommit(False)
+        with self._transaction(spark) as run:
+            for statement in statements:
+                run(statement)
+
+    def execute_in_turn(self, spark: SparkSession, name: str, *statements: str) -> int:
+        """Like :meth:`execute`, after and before all other such transactions on a table. Returns the rows changed.
+
+        Whoever has changed the table's row in the run log has the turn until their transaction ends, also if their job
+        dies. That works in any database with transactions, and keeps no reader of the table waiting.
+        """
+        self.create_run_log(spark)
+        key, holder = _literal(f"{name.lower()}:turn"), _literal(uuid.uuid4().hex)
+        for attempts_left in reversed(range(ATTEMPTS)):
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
+                with self._transaction(spark) as run:
+                    if not run(f"UPDATE {RUN_LOG} SET called_with = {holder} WHERE run_key = {key}"):
+                        run(f"INSERT INTO {RUN_LOG} VALUES ({key}, {holder})")
+                    return sum(map(run, statements))
+            except Py4JJavaError as error:
+                if not attempts_left or not _sql_state(spark, error).startswith(_LOST_A_RACE):
+                    raise
+
+    def create_run_log(self, spark: SparkSession) -> None:
+        """Make the small table in which jobs record their runs, unless it is there or another job is faster."""
+        if not self.has_table(spark, RUN_LOG):
+            columns = "run_key VARCHAR(250) NOT NULL PRIMARY KEY, called_with VARCHAR(1000) NOT NULL"
+            try:
+                self.execute(spark, f"CREATE TABLE {RUN_LOG} ({columns})")
+            except Py4JJavaError:
+                if not self.has_table(spark, RUN_LOG):
+                    raise
 
     def has_table(self, spark: SparkSession, name: str) -> bool:
         with self._connection(spark, name) as (connection, options):
@@ -100,6 +136,17 @@ class Database:
     def _dialect(self, spark: SparkSession) -> JavaObject:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
+        """A function that runs a statement and returns the rows changed. An error undoes all of them."""
+        with self._connection(spark) as (connection, _):
+            connection.setAutoCommit(False)
+            try:
+                yield lambda statement: connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     @contextmanager
     def _connection(self, spark: SparkSession, name: str = RUN_LOG) -> Iterator[tuple[JavaObject, JavaObject]]:
         """A connection made the way that Spark's own readers make theirs, and its options."""
@@ -145,9 +192,7 @@ class RunLog:
         self._spark, self._database = spark, database
         self._step = Step(job, run_id or uuid.uuid4().hex, json.dumps(parameters, sort_keys=True))
         self._key = _literal(f"{target.lower()}:{self._step.name}")
-        if not database.has_table(spark, RUN_LOG):
-            columns = "run_key VARCHAR(250) NOT NULL PRIMARY KEY, called_with VARCHAR(1000) NOT NULL"
-            database.execute(spark, f"CREATE TABLE {RUN_LOG} ({columns})")
+        database.create_run_log(spark)
 
     def is_done(self) -> bool:
         query = f"SELECT called_with FROM {RUN_LOG} WHERE run_key = {self._key}"
@@ -162,5 +207,35 @@ class RunLog:
         return [] if self.is_done() else [insert]
 
 
+def _insert_missing(
+    table: Table, work: str, keys: Sequence[str], stored: Mapping[str, str], offered: Mapping[str, str]
+) -> str:
+    """A statement that inserts the work table's rows whose keys the table lacks. The mappings quote their columns.
+
+    It groups the offered rows with the stored ones that share their scan key. Unlike NOT EXISTS, that matches nulls and
+    takes a single pass over a table without an index.
+    """
+    names = {column: f"c{place}" for place, column in enumerate(table.columns)}
+    values = ", ".join(name if column in keys else f"MAX({name})" for column, name in names.items())
+    ours = ", ".join(f"{offered[column]} AS {name}" for column, name in names.items())
+    theirs = ", ".join(f"s.{stored[column]} AS {name}" for column, name in names.items())
+    return f"""
+        INSERT INTO {table.name} ({", ".join(stored.values())})
+        SELECT {values}
+        FROM (
+            SELECT {ours}, 0 AS is_stored FROM {work}
+            UNION ALL
+            SELECT {theirs}, 1 AS is_stored
+            FROM {table.name} s JOIN {work} w ON s.{stored[table.scan_key]} = w.{offered[table.scan_key]}
+        ) both_sides
+        GROUP BY {", ".join(names[key] for key in keys)}
+        HAVING MAX(is_stored) = 0"""
+
+
+def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str:
+    is_from_database = spark._jvm.Class.forName("java.sql.SQLException").isInstance(error.java_exception)
+    return (is_from_database and error.java_exception.getSQLState()) or ""
+
+
 def _literal(text: str) -> str:
     return "'{}'".format(text.replace("'", "''"))

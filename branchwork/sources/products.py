@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from branchwork.sources.tables import AMOUNT, HISTORY, LEDGER, MEMBERS, TABLES, TOTAL, MergedTable, Table
+from branchwork.sources.tables import AMOUNT, BRIDGES, HISTORY, LEDGER, MEMBERS, TABLES, TOTAL, MergedTable, Table
 
 # Source tables as the intake jobs publish them, with one more column that readers of the source table don't see.
 COUNTED_LEDGER = replace(LEDGER, columns={**LEDGER.columns, "copies": "bigint"})
@@ -10,6 +10,16 @@ ROOTED_MEMBERS = replace(MEMBERS, columns={**MEMBERS.columns, "root_id": "bigint
 
 QUARANTINE = Table("member_quarantine", {**MEMBERS.columns, "problems": "array<string>"})
 
+# For each bridge, the rebuilt versions that were held back, under the bridge's plain column names.
+HELD_VERSIONS = {
+    bridge: Table(
+        f"{bridge.name}_held",
+        {**dict(zip(bridge.plain_columns[:-1], bridge.columns.values())), "run_id": "string", "reason": "string"},
+        split_by="run_id",
+    )
+    for bridge in BRIDGES
+}
+
 FAMILY_DELTA = Table("family_delta", {"owner": "bigint", "child": "bigint", "change_type": "string"})
 
 SCORECARD = Table(
@@ -92,6 +102,7 @@ _BY_NAME = {
     table.name: table
     for table in (
         *TABLES,
+        *HELD_VERSIONS.values(),
         *(QUARANTINE, FAMILY_DELTA, SCORECARD, RETIRED_PAIRS, REVERSALS),
         *(LATEST_GROUPS, GENERATION_LABELS, EARNER_WEEKS, DOWNLINE_SALES, SALES_COMMISSIONS),
         *(EARNER_WEEKS_JOURNAL, DOWNLINE_SALES_JOURNAL, SALES_COMMISSIONS_JOURNAL),

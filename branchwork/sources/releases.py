@@ -5,36 +5,45 @@ then says which folders make up the table::
 
     <output>/<table>/release=00000007.<step>.<token>/<split column>=<value>/part-*.parquet
     <output>/<table>/_releases/00000007.json
+    <output>/<table>/_steps/<job>/<run id>.json
 
 A release counts from the moment that its manifest is there, so readers see all of a change or none of it, and the
 folder of a stopped write is never read. A writer takes the number after the release that it started from. If that
-number is gone, another writer came first, and it fails. The manifest also names recent steps, by which a restarted job
-sees that its work is done. Publishing overwrites nothing, so a job can safely read the table that it is replacing.
+number is gone, another writer came first, and it fails. Publishing overwrites nothing, so a job can safely read the
+table that it is replacing.
+
+The split column is not in the files, so a manifest can give a folder another value of it. That is how a version is
+retired or restored without writing a row.
+
+A manifest names its own step, and the next writer leaves a marker for that step before it publishes. So a restarted job
+finds that its work is done with one look at either, however long ago that was.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from branchwork.operators.frames import union_all
 from branchwork.operators.skew import in_even_files
 from branchwork.sources.folders import StoragePath
 from branchwork.sources.tables import MergedTable, Table
 
 log = logging.getLogger(__name__)
 
-# So many of each job's latest run ids can be restarted.
-REMEMBERED_RUNS = 50
-
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
-# Picks slices by their value as text, or None for null.
-SliceFilter = Callable[[str | None], bool]
+# A value of the split column as text, or None for null.
+Slice = str | None
+
+# Folders of a table, each with the slice that its rows belong to.
+Parts = dict[str, Slice]
 
 
 class ConflictError(RuntimeError):
@@ -76,11 +85,20 @@ class Step:
 
 @dataclass(frozen=True)
 class Manifest:
-    """A release: the ``folders`` that hold its rows, and per job and run id what the recent ``steps`` published."""
+    """A release: the ``folders`` that hold its rows, its ``columns``, and by job and run id what its step published.
+
+    ``relabelled`` has the folders whose rows now belong to another slice than the one in their name.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     steps: dict[str, dict[str, dict]] = field(default_factory=dict)
+    relabelled: Parts = field(default_factory=dict)
+    columns: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def parts(self) -> Parts:
+        return {folder: self.relabelled.get(folder, _slice_of(folder)) for folder in self.folders}
 
 
 class PublishedTable:
@@ -95,14 +113,33 @@ class PublishedTable:
     def exists(self) -> bool:
         return self._latest.number > 0
 
+    @property
+    def slices(self) -> set[Slice]:
+        return set(self._latest.parts.values())
+
+    @property
+    def as_stored(self) -> Table:
+        """The table with every column that was published, also those that its declared schema lacks."""
+        columns = {**self.table.columns, **self._latest.columns}
+        return self.table if columns == self.table.columns else replace(self.table, columns=columns)
+
     def has_step(self, step: Step) -> bool:
         return self._record(step) is not None
 
+    def note_of(self, step: Step) -> dict | None:
+        return (self._record(step) or {}).get("note")
+
     def read(self, before: Step | None = None) -> DataFrame | None:
         """The table as it stands, or as it stood before the given step. None if nothing was published by then."""
         if before and (own := self._record(before)):
             return self.read_release(own["number"] - 1) if own["number"] > 1 else None
-        return self._scan(self._latest.folders) if self.exists() else None
+        return self._scan(self._latest.parts) if self.exists() else None
+
+    def read_after(self, step: Step) -> DataFrame | None:
+        """The table as the given step left it. If it published nothing, or that release has expired, as it stands."""
+        own = self._record(step)
+        is_superseded = own and own["number"] < self._latest.number and own["number"] in self.kept_releases()
+        return self.read_release(own["number"]) if is_superseded else self.read()
 
     def kept_releases(self) -> range:
         return range(max(self._numbers("expired"), default=0) + 1, self._latest.number + 1)
@@ -111,32 +148,36 @@ class PublishedTable:
         """The table as the release with this number left it."""
         if number not in self.kept_releases():
             raise ExpiredError(f"{self._folder} keeps no release {number}.")
-        return self._scan(self._manifest(number).folders)
+        return self._scan(self._manifest(number).parts)
 
     def read_step(self, step: Step) -> DataFrame:
-        """Only the rows that the given step wrote."""
+        """Only the rows that the given step wrote, as it wrote them."""
         if (own := self._record(step)) is None:
             raise LookupError(f"Step {step.name} has published nothing in {self._folder}.")
-        return self._scan([own["folder"]] if own["folder"] else [])
+        return self._scan(self._parts_in(own["folder"]) if own["folder"] else {})
 
     def publish(
-        self, rows: DataFrame | None, step: Step, mode: Mode = Mode.REPLACE, dropping: SliceFilter | None = None
+        self,
+        rows: DataFrame | None,
+        step: Step,
+        mode: Mode = Mode.REPLACE,
+        staying: Mapping[Slice, Slice] | None = None,
+        note: dict | None = None,
     ) -> str | None:
         """Publish ``rows`` as the next release, unless this step already has one. Returns the folder made for them.
 
-        Earlier slices that ``dropping`` picks are left out of the release, which costs no rewriting of the others.
+        With ``staying``, only those earlier slices remain, each under the value that it maps to, and none is rewritten.
+        A ``note`` is recorded along with the step.
         """
         if self.has_step(step):
             log.info("Skipping %s of %s, which is already published", step.name, self._folder)
             return None
-        folder, written = (None, []) if rows is None else self._write(rows, step)
-        replaced = set(map(_slice_of, written)) if mode is Mode.REPLACE_SLICES else ()
-        kept = [
-            old
-            for old in ([] if mode is Mode.REPLACE else self._latest.folders)
-            if _slice_of(old) not in replaced and not (dropping and dropping(_slice_of(old)))
-        ]
-        self._commit(step, folder, kept + written)
+        folder, written = (None, {}) if rows is None else self._write(rows, step)
+        replaced = {Mode.REPLACE: self.slices, Mode.REPLACE_SLICES: set(written.values()), Mode.APPEND: set()}[mode]
+        staying = {value: value for value in self.slices} if staying is None else staying
+        remaining = staying.keys() - replaced
+        kept = {old: staying[value] for old, value in self._latest.parts.items() if value in remaining}
+        self._commit(step, folder, kept, written, note)
         return folder
 
     def merge_small_parts(self, step: Step, most_parts: int) -> None:
@@ -145,16 +186,16 @@ class PublishedTable:
         An older part is left alone if it is larger than all newer ones together, so a row is rewritten only a few
         times.
         """
-        slices, merged = {}, []
-        for folder in self._latest.folders:
-            slices.setdefault(_slice_of(folder), []).append(folder)
+        slices, kept, merged = {}, self._latest.parts, {}
+        for folder, value in kept.items():
+            slices.setdefault(value, []).append(folder)
         for parts in (parts for parts in slices.values() if len(parts) > most_parts):
             sizes = [StoragePath(self._spark, f"{self._folder}/{part}").size() for part in parts]
             small = (first for first, size in enumerate(sizes) if size <= sum(sizes[first + 1 :]))
-            merged += parts[next(small, -2) :]
+            merged.update({part: kept.pop(part) for part in parts[next(small, -2) :]})
         if merged and not self.has_step(step):
             folder, written = self._write(in_even_files(self._scan(merged), self.table.split_by), step)
-            self._commit(step, folder, [old for old in self._latest.folders if old not in merged] + written)
+            self._commit(step, folder, kept, written)
 
     def expire(self, keep: int, made_here: Collection[str] = ()) -> list[str]:
         """Close all but the newest ``keep`` releases to readers, and free the folders that only those needed.
@@ -171,23 +212,31 @@ class PublishedTable:
         for release in StoragePath(self._spark, self._folder).names():
             if not (match := re.match(r"release=(\d+)\.", release)) or int(match[1]) > self._latest.number:
                 continue
-            for folder in set(self._slices_in(release)) - needed if release in needed_releases else [release]:
+            for folder in set(self._parts_in(release)) - needed if release in needed_releases else [release]:
                 if release in made_here:
                     StoragePath(self._spark, f"{self._folder}/{folder}").delete()
                 else:
                     left.append(f"{self._folder}/{folder}")
         return sorted(left)
 
-    def _write(self, rows: DataFrame, step: Step) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame, step: Step) -> tuple[str, Parts]:
         folder = f"release={self._latest.number + 1:08d}.{step.name}.{uuid.uuid4().hex[:12]}"
         self.table.conform(rows).write.parquet(f"{self._folder}/{folder}", partitionBy=self.table.split_by)
-        return folder, self._slices_in(folder)
+        return folder, self._parts_in(folder)
 
-    def _commit(self, step: Step, folder: str | None, folders: list[str]) -> None:
+    def _commit(self, step: Step, folder: str | None, kept: Parts, written: Parts, note: dict | None = None) -> None:
+        for job, runs in self._latest.steps.items():
+            for run_id, record in runs.items():
+                self._marker(job, run_id).create(json.dumps(record))
         number = self._latest.number + 1
-        runs = dict(list(self._latest.steps.get(step.job, {}).items())[1 - REMEMBERED_RUNS :])
-        runs[step.run_id] = {"number": number, "folder": folder, "parameters": step.parameters}
-        manifest = Manifest(number, folders, {**self._latest.steps, step.job: runs})
+        record = {"number": number, "folder": folder, "parameters": step.parameters, "note": note}
+        manifest = Manifest(
+            number,
+            folders=[*kept, *written],
+            steps={step.job: {step.run_id: record}},
+            relabelled={old: value for old, value in kept.items() if value != _slice_of(old)},
+            columns=(self.as_stored if kept else self.table).columns,
+        )
         if not self._log_entry(number, "json").create(json.dumps(asdict(manifest))):
             raise ConflictError(f"Another writer has published release {number} of {self._folder} meanwhile.")
         self._latest = manifest
@@ -195,10 +244,17 @@ class PublishedTable:
 
     def _record(self, step: Step) -> dict | None:
         record = self._latest.steps.get(step.job, {}).get(step.run_id)
-        if record and record["parameters"] != step.parameters:
+        if not record and self._latest.number > 1 and (marker := self._marker(step.job, step.run_id)).exists():
+            record = json.loads(marker.text())
+        if not record or record["number"] > self._latest.number:
+            return None
+        if record["parameters"] != step.parameters:
             raise RunIdError(f"{step.name} ran with {record['parameters']}, not {step.parameters}; use a new run id.")
         return record
 
+    def _marker(self, job: str, run_id: str) -> StoragePath:
+        return StoragePath(self._spark, f"{self._folder}/_steps/{job}/{run_id}.json")
+
     def _numbers(self, kind: str) -> list[int]:
         names = StoragePath(self._spark, f"{self._folder}/_releases").names()
         return [int(match[1]) for name in names if (match := re.fullmatch(rf"(\d+)\.{kind}", name))]
@@ -209,21 +265,36 @@ class PublishedTable:
     def _manifest(self, number: int) -> Manifest:
         return Manifest(**json.loads(self._log_entry(number, "json").text())) if number else Manifest()
 
-    def _slices_in(self, release: str) -> list[str]:
-        if not self.table.split_by:
-            return [release]
-        names = StoragePath(self._spark, f"{self._folder}/{release}").names()
-        return [f"{release}/{name}" for name in names if name.startswith(f"{self.table.split_by}=")]
+    def _parts_in(self, release: str) -> Parts:
+        folders = [release]
+        if self.table.split_by:
+            names = StoragePath(self._spark, f"{self._folder}/{release}").names()
+            folders = [f"{release}/{name}" for name in names if name.startswith(f"{self.table.split_by}=")]
+        return {folder: _slice_of(folder) for folder in folders}
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, parts: Parts) -> DataFrame:
+        """Relabelled folders get their value as a constant, so a filter on it skips them like any other slice."""
+        if not parts:
             return self.table.empty(self._spark)
-        reader = self._spark.read.schema(self.table.ddl).option("basePath", self._folder)
-        rows = reader.parquet(*(f"{self._folder}/{folder}" for folder in folders)).selectExpr(*self.table.columns)
-        in_parts = len(set(map(_slice_of, folders))) < len(folders)
+        as_named, relabelled = [], {}
+        for folder, value in parts.items():
+            (as_named if value == _slice_of(folder) else relabelled.setdefault(value, [])).append(folder)
+        scans = [self._files_in(as_named)] if as_named else []
+        for value, folders in relabelled.items():
+            constant = F.lit(value).cast(self.table.columns[self.table.split_by])
+            scans.append(self._files_in(folders).withColumn(self.table.split_by, constant))
+        rows, in_parts = union_all(scans), len(set(parts.values())) < len(parts)
         return self.table.merge(rows) if in_parts and isinstance(self.table, MergedTable) else rows
 
+    def _files_in(self, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self.table.ddl).option("basePath", self._folder)
+        return reader.parquet(*(f"{self._folder}/{folder}" for folder in folders)).selectExpr(*self.table.columns)
+
+
+def slice_named(value: object) -> Slice:
+    return None if value is None else str(value)
+
 
-def _slice_of(folder: str) -> str | None:
+def _slice_of(folder: str) -> Slice:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value == _NULL_SLICE else value

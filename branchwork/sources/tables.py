@@ -80,6 +80,13 @@ class VersionedTable(Table):
     def status(self) -> str:
         return self.split_by
 
+    def to_plain(self, stored: DataFrame) -> DataFrame:
+        """The rows under the names that operators use, where the status column is ``status``."""
+        return stored.withColumnRenamed(self.status, "status")
+
+    def to_stored(self, plain: DataFrame) -> DataFrame:
+        return plain.withColumnRenamed("status", self.status)
+
 
 @dataclass(frozen=True, eq=False)
 class Bridge(VersionedTable):

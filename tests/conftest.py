@@ -1,6 +1,10 @@
+import os
+import uuid
+
 import pytest
 
 from branchwork.session import build_session
+from branchwork.sources.database import Database
 from tests.networks import small_network, unruly_network
 from tests.support import write_tables
 
@@ -61,3 +65,10 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def database(spark):
+    """An empty Derby database inside Spark's own process, which needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)

@@ -55,7 +55,8 @@ def checks(request, spark, shuffling_spark, unruly, empty, guarded_writes):
 
 def test_cross_join_in_a_rebuild_would_be_noticed(shuffling_spark, unruly, guarded_writes):
     with pytest.raises(AssertionError, match="CartesianProduct"):
-        Run.start(shuffling_spark, "test", unruly).rewrite(GROUPS, lambda rows: rows.join(shuffling_spark.range(2)))
+        run = Run.start(shuffling_spark, "test", unruly)
+        run.publish(GROUPS, run.read(GROUPS).join(shuffling_spark.range(2)))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

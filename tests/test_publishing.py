@@ -1,7 +1,9 @@
 """Tables are published at once, and a restarted run changes none of them twice."""
 
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -9,8 +11,8 @@ from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.plans import intake, maintenance, rebuild, refresh
 from branchwork.plans.run import Run
-from branchwork.sources.catalog import read_table
-from branchwork.sources.products import QUARANTINE
+from branchwork.sources.catalog import as_stored, read_table
+from branchwork.sources.products import QUARANTINE, table_named
 from branchwork.sources.releases import ConflictError, ExpiredError, PublishedTable, RunIdError
 from branchwork.sources.tables import DESCENDANTS, FAMILY, GROUPS, HISTORY, LEDGER, MEMBERS, PERFORMANCE, Table
 from tests.support import (
@@ -224,6 +226,43 @@ def test_expiry_deletes_only_the_runs_own_folders_and_lists_the_others(spark, em
         table.read_release(2)
 
 
+def test_after_a_restart_every_folder_is_either_needed_or_listed(spark, empty, output):
+    def publish_three(run):
+        for phase in "123":
+            run.phase(phase).publish(NUMBERS, numbers(spark, int(phase), 10 * int(phase)))
+
+    with mock.patch.object(PublishedTable, "_commit", side_effect=Stopped), pytest.raises(Stopped):
+        publish_three(Run.start(spark, "test", empty, output, "monday"))
+    with stopping_at(NUMBERS.name, "2.monday"), pytest.raises(Stopped):
+        publish_three(Run.start(spark, "test", empty, output, "monday"))
+    publish_three(restarted := Run.start(spark, "test", empty, output, "monday"))
+    listed = restarted.expire(NUMBERS, keep=1)
+    needed = {file.removeprefix("file://") for file in read_table(spark, output, NUMBERS).inputFiles()}
+    unneeded = {str(file) for folder in listed for file in Path(folder).rglob("*.parquet")}
+    assert len(listed) == 2 and not needed & unneeded
+    assert needed | unneeded == set(map(str, Path(output).rglob("*.parquet")))
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["repeated_payments", "renumber_tree", "validate_members", "net_ledger", "family_delta", "stream_earner_weeks"],
+)
+def test_compaction_keeps_every_stored_column(spark, unruly, output, job):
+    JOBS[job](spark, unruly, output)
+    for folder in Path(output).glob("[!_]*"):
+        table = as_stored(spark, output, table_named(folder.name))
+        in_files = {name for file in folder.rglob("*.parquet") for name in pq.read_schema(file).names}
+        assert in_files <= set(table.columns)
+        before = read_table(spark, output, table).collect()
+        assert_same_rows(maintenance.compact_table(spark, unruly, table.name, output), before)
+        assert_same_rows(read_table(spark, output, as_stored(spark, output, table_named(folder.name))), before)
+
+
+def test_export_keeps_every_stored_column(spark, small, output, database):
+    intake.renumber_tree(spark, small, output)
+    assert JOBS["export_table"](spark, [output, small], MEMBERS.name, database).where("root_id IS NOT NULL").count()
+
+
 def test_retiring_removes_only_the_listed_pairs_and_then_no_more(spark, unruly, output):
     retired = maintenance.retire_members(spark, unruly, output).where("bridge = 'descendants'").collect()
     gone = {(row.owner, row.child, 1) for row in retired}

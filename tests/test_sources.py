@@ -1,7 +1,5 @@
 """Reading tables with their declared schemas from files and from a database, and the calendar and scratch space."""
 
-import os
-import uuid
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -21,13 +19,6 @@ from tests.networks import rows_of
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, rows_per_task, write_rows
 
 
-@pytest.fixture
-def database(spark):
-    """An empty Derby database inside Spark's own process, which needs no server."""
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
-
-
 def store_history(spark, folder, *columns):
     spark.sql(f"SELECT {', '.join(columns)}").write.parquet(f"{folder}/{HISTORY.name}.parquet")
 
