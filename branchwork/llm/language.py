@@ -2,6 +2,9 @@
 
 This is the HeLI method of Jauhiainen, Lindén and Jauhiainen (2016). A word that any language knows is scored by its log
 frequency in each language. Any other word gets the mean score of its longest n-grams that some language knows.
+
+Every word and n-gram that was seen is kept. The most frequent, up to a measured size, are broadcast and score most of a
+text where it lies. The others are looked up by a join. Scores are whole numbers, so it makes no difference which are.
 """
 
 from dataclasses import dataclass
@@ -13,112 +16,200 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.llm.arrays import fits, from_lists, offsets_of, owners, ranges, sums
+from branchwork.llm.arrays import as_lists, fits, from_lists, offsets_of, owners, ranges, sums
 from branchwork.llm.corpus import ids_and_texts, valid_text
 from branchwork.llm.tasks import Columns, map_batches, stored, stored_with
 from branchwork.llm.texts import Spans, Texts
-from branchwork.operators.skew import lookup_join
+from branchwork.operators.frames import never_broadcast
+from branchwork.operators.skew import salted_join
 from branchwork.sources.folders import discard
 
 UNDETERMINED = "und"
+MOST_LANGUAGES = 2_000
 
 _WHOLE_WORD = 0
 _BATCH_BYTES = 2**22
 
-# A language that lacks a feature is scored as if it had it this many times less often than the rarest that is kept.
-_PENALTY = 4
+# A language that lacks a feature is scored as if it had it this many times less often than the rarest there can be in
+# the largest language, which is taken to have at least so many.
+_PENALTY, _LEAST_TOTAL = 4, 100_000
+
+# Gains are natural logarithms, in units of one over this.
+_GAIN_UNIT = 2**16
 
 
 @dataclass(frozen=True)
-class Frequencies:
-    """Features of one size. Each lists the languages that have it, and their gain in log frequency over the rest."""
+class Frequent:
+    """The broadcast features of one size, and whether they are all that there are.
+
+    Each lists by number the languages that have it, and their gain in log frequency over the rest.
+    """
 
     features: pa.Array
     offsets: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
+    are_all: bool
 
-    def mean_gains(self, items: pa.Array, offsets: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each sequence of items, the mean gain per language of those that are known, and whether any is."""
+    def look_up(self, items: pa.Array, languages: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each language with the gains of the items, and whether each item is known."""
         places = pc.index_in(items, self.features).fill_null(-1).to_numpy()
-        known = sums(places >= 0, offsets)
-        sequences, places = owners(offsets)[places >= 0], places[places >= 0]
-        lengths = self.offsets[places + 1] - self.offsets[places]
-        entries = ranges(self.offsets[places], lengths)
-        cells = np.repeat(sequences, lengths) * languages + self.languages[entries]
-        totals = np.bincount(cells, self.gains[entries], len(known) * languages).reshape(len(known), languages)
-        return totals / np.maximum(known, 1)[:, None], known > 0
+        known = np.flatnonzero(places >= 0)
+        starts = self.offsets[places[known]]
+        lengths = self.offsets[places[known] + 1] - starts
+        entries, gains = ranges(starts, lengths), np.zeros((languages, len(items)), np.int64)
+        gains[self.languages[entries], np.repeat(known, lengths)] = self.gains[entries]
+        return gains, places >= 0
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """What was learned: the sorted ``languages``, their ``words``, and their ``ngrams`` of 1, 2, ... characters."""
+    """What was learned of the sorted ``languages``.
 
-    languages: list[str]
-    words: Frequencies
-    ngrams: list[Frequencies]
+    ``frequent`` has the words first, and then the n-grams of 1, 2, ... characters. ``rare`` is a stored table of all
+    other features, each with its ``size`` and a map of its ``gains``.
+    """
 
-    def word_gains(self, words: pa.Array) -> np.ndarray:
-        count = len(self.languages)
-        gains, known = self.words.mean_gains(words.cast(pa.binary()), np.arange(len(words) + 1), count)
-        unseen = np.flatnonzero(~known)
-        for size in range(len(self.ngrams), 0, -1):
-            grams = _ngrams(words.take(unseen), size)
-            gains[unseen], known = self.ngrams[size - 1].mean_gains(grams.texts().to_arrow(), grams.offsets, count)
-            unseen = unseen[~known]
-        return gains
+    languages: list[str]
+    frequent: list[Frequent]
+    rare: DataFrame
 
 
-def learn_languages(examples: DataFrame, longest_ngram: int = 4, most_entries: int = 2_000_000) -> LanguageProfiles:
+def learn_languages(examples: DataFrame, longest_ngram: int = 4, broadcast_bytes: int = 2**23) -> LanguageProfiles:
     """Count the words and n-grams of every row that has a ``text`` and a ``lang``. Repeated rows count each time.
 
-    Words are runs of letters and marks, in lower case. The profiles are broadcast, so they hold the features above the
-    relative frequency at which there can be no more than ``most_entries``. Rarer words are scored by their n-grams.
+    Words are runs of letters and marks, in lower case. Of the words, and of the n-grams of each length, at most
+    ``broadcast_bytes`` are broadcast. That bounds memory and changes no prediction.
     """
     labelled = examples.select(F.col("lang").cast("string").alias("lang"), valid_text()).where("lang IS NOT NULL")
     counts = "size int, lang string, feature binary, count long"
     words = _totalled(map_batches(labelled, _count_words, counts, batch_bytes=_BATCH_BYTES))
     ngrams = _totalled(map_batches(words, partial(_count_ngrams, longest=longest_ngram), counts, batch_bytes=2**20))
-    features = words.union(ngrams)
-    totals, profiles = stored_with(features.groupBy("size", "lang").agg(F.sum("count").alias("total")))
-    if profiles["rows"] > most_entries // 100:
-        raise ValueError(f"{most_entries} entries are too few for so many languages.")
-    languages = sorted(row.lang for row in totals.where(F.col("size") == _WHOLE_WORD).collect())
-
-    rarest = max(profiles["rows"], 1) / most_entries
-    frequent = lookup_join(features, totals, ["size", "lang"]).where(F.col("count") >= F.col("total") * rarest)
-    entry = F.struct("lang", F.log(F.col("count") / F.col("total") / rarest * _PENALTY).alias("gain"))
-    listed = frequent.groupBy("size", "feature").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    table = listed.select("size", "feature", "entries.lang", "entries.gain").toArrow()
-    discard(words, ngrams, totals)
-    by_size = [_frequencies(table.filter(pc.field("size") == size), languages) for size in range(longest_ngram + 1)]
-    return LanguageProfiles(languages, by_size[_WHOLE_WORD], by_size[1:])
+    features, sizes = words.union(ngrams), range(longest_ngram + 1)
+    totals = features.groupBy("size", "lang").agg(F.sum("count").alias("total")).head(len(sizes) * MOST_LANGUAGES + 1)
+    if len(languages := sorted({row.lang for row in totals})) > MOST_LANGUAGES:
+        raise ValueError(f"There are more than {MOST_LANGUAGES} languages.")
+
+    listed = stored(_with_gains(features, totals, languages))
+    least = _least_bands(listed, broadcast_bytes)
+    is_rare = F.expr(" OR ".join([*(f"size = {size} AND band < {band}" for size, band in least.items()), "false"]))
+    sent = listed.where(~is_rare).selectExpr("size", "feature", "map_keys(gains) AS lang", "map_values(gains) AS gain")
+    table = sent.toArrow()
+    discard(words, ngrams)
+    frequent = [_frequent(table.filter(pc.field("size") == size), are_all=size not in least) for size in sizes]
+    return LanguageProfiles(languages, frequent, listed.where(is_rare).drop("band"))
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Each row's ``doc_id``, the language ``lang_pred`` that scores best over all its words, and a ``score``.
 
     The score is the winner's share of the evidence, up to 1. A text that is null or has no letter is ``und`` with score
-    0, as is every text if no language was learned. A tie goes to the first language in alphabetical order. Rows are
-    judged one by one, so repeated rows and null ids come back as they are. Further columns are ignored.
+    0, as is every text if no language was learned. A tie goes to the first language in alphabetical order. Texts are
+    used whole. Rows are judged one by one, so repeated rows and null ids come back as they are. Further columns are
+    ignored, and no documents give no rows.
     """
-    schema = "doc_id long, lang_pred string, score double"
-    batch_bytes = _BATCH_BYTES // (1 + len(profiles.languages) // 16)
-    return map_batches(ids_and_texts(documents), _identify, schema, model=profiles, batch_bytes=batch_bytes)
-
-
-def _identify(batch: pa.RecordBatch, profiles: LanguageProfiles) -> Columns:
-    names, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
-    if profiles.languages:
-        words, places, offsets = _words(batch["text"])
-        by_language = np.ascontiguousarray(profiles.word_gains(words).T)
-        totals = np.stack([sums(gains[places], offsets) for gains in by_language], axis=1)
-        # Words are far from independent, so confidence grows only with the root of their number.
-        evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(np.diff(offsets), 1))[:, None]
-        lettered = _has(batch["text"], r"\pL")
-        names[lettered] = np.array(profiles.languages, object)[totals.argmax(axis=1)][lettered]
-        scores[lettered] = 1 / np.exp(evidence).sum(axis=1)[lettered]
-    return {"doc_id": batch["doc_id"], "lang_pred": names, "score": scores}
+    texts = ids_and_texts(documents)
+    if not profiles.languages:
+        return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    best = F.array_max("totals")
+    winner = F.element_at(F.lit(profiles.languages), F.array_position("totals", best).cast("int"))
+    # Words are far from independent, so confidence grows only with the root of their number.
+    unit = _GAIN_UNIT * F.sqrt(F.greatest("items", F.lit(1)))
+    evidence = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp((total - best) / unit))
+    return _summed_gains(texts, _WHOLE_WORD, profiles).select(
+        "doc_id",
+        F.when(F.col("has_letter"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), 1 / evidence).otherwise(0.0).alias("score"),
+    )
+
+
+def _with_gains(features: DataFrame, totals: list, languages: list[str]) -> DataFrame:
+    """Each feature with its ``gains`` by language, and the ``band`` of its count, which rises by 4 as that doubles."""
+    greatest = {row.size: max(row.total, _LEAST_TOTAL) for row in sorted(totals, key=lambda row: row.total)}
+    numbers = {language: number for number, language in enumerate(languages)}
+    scales = [(size, lang, numbers[lang], _PENALTY * greatest[size] / total) for size, lang, total in totals]
+    fields = pa.schema({"size": pa.int32(), "lang": pa.string(), "number": pa.int32(), "scale": pa.float64()})
+    scales = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in scales], fields)
+    entry = f"struct(number, bigint(ln(count * scale) * {_GAIN_UNIT}))"
+    return (
+        features.join(F.broadcast(features.sparkSession.createDataFrame(scales)), ["size", "lang"])
+        .groupBy("size", "feature")
+        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS gains"), F.expr("int(4 * log2(sum(count))) AS band"))
+    )
+
+
+def _least_bands(listed: DataFrame, most_bytes: int) -> dict[int, int]:
+    """For each size whose features don't all fit, the least band from which on they do."""
+    weights = listed.groupBy("size", "band").agg(F.expr("sum(length(feature) + 12 + 12 * size(gains))")).collect()
+    used, least = {}, {}
+    for size, band, weight in sorted(weights, reverse=True):
+        used[size] = used.get(size, 0) + weight
+        if used[size] > most_bytes:
+            least.setdefault(size, band + 1)
+    return least
+
+
+def _summed_gains(texts: DataFrame, size: int, profiles: LanguageProfiles) -> DataFrame:
+    """Rows of a key and a ``text``, with its number of ``items`` of a size, of ``known`` ones, and their ``totals``."""
+    count, key = len(profiles.languages), texts.schema[0]
+    schema = f"""{key.name} {key.dataType.simpleString()}, has_letter boolean, items long, known long,
+        totals array<long>, pending array<binary>"""
+    work, batch_bytes = partial(_sum_frequent, size=size, languages=count), _BATCH_BYTES // (1 + count // 16)
+    summed = map_batches(texts, work, schema, model=profiles.frequent[size], batch_bytes=batch_bytes)
+    numbered = summed.withColumn("row", F.monotonically_increasing_id())
+    summed, found = stored_with(numbered, asked=F.sum(F.size("pending")))
+    if not found["asked"]:
+        return summed
+
+    asked = summed.selectExpr("row", "explode(pending) AS feature")
+    answers = guessed = profiles.rare.where(F.col("size") == size).drop("size")
+    if size == _WHOLE_WORD:
+        unseen = asked.select("feature").distinct().join(never_broadcast(answers), "feature", "left_anti")
+        answers = answers.union(guessed := _backed_off(unseen, profiles))
+    totals = F.array(*(F.expr(f"sum(coalesce(gains[{number}], 0))") for number in range(count))).alias("more_totals")
+    joined = salted_join(asked, never_broadcast(answers), ["feature"])
+    more = joined.groupBy("row").agg(F.expr("count(*) AS more_known"), totals)
+    completed = summed.join(never_broadcast(more), "row", "left").selectExpr(
+        *(key.name, "has_letter", "items", "known + coalesce(more_known, 0) AS known"),
+        "coalesce(zip_with(totals, more_totals, (total, more) -> total + more), totals) AS totals",
+    )
+    completed = stored(completed)
+    discard(summed, guessed)
+    return completed
+
+
+def _backed_off(unseen: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Each word ``feature`` that has a known n-gram, with the mean ``gains`` of the longest such ones."""
+    numbers = f"sequence(0, {len(profiles.languages) - 1})"
+    means = f"map_from_arrays({numbers}, transform(totals, total -> total div known)) AS gains"
+    guessed, passes = profiles.rare.drop("size").limit(0), []
+    for size in range(len(profiles.frequent) - 1, 0, -1):
+        passes.append(summed := _summed_gains(unseen.selectExpr("feature", "string(feature) AS text"), size, profiles))
+        guessed = guessed.union(summed.where("known > 0").selectExpr("feature", means))
+        if (unseen := summed.where("known = 0")).isEmpty():
+            break
+    guessed = stored(guessed)
+    discard(*passes)
+    return guessed
+
+
+def _sum_frequent(batch: pa.RecordBatch, frequent: Frequent, size: int, languages: int) -> Columns:
+    if size == _WHOLE_WORD:
+        items, places, offsets = _words(batch["text"])
+    else:
+        grams = _ngrams(batch["text"], size)
+        (items, places), offsets = grams.distinct(), grams.offsets
+    gains, is_known = frequent.look_up(items := items.cast(pa.binary()), languages)
+    totals = np.stack([sums(of_language[places], offsets) for of_language in gains], axis=1)
+    is_pending = ~is_known[places] & (size == _WHOLE_WORD or not frequent.are_all)
+    return {
+        batch.column_names[0]: batch[0],
+        "has_letter": _has(batch["text"], r"\pL"),
+        "items": np.diff(offsets),
+        "known": sums(is_known[places], offsets),
+        "totals": as_lists(totals.ravel(), np.arange(len(batch) + 1) * languages),
+        "pending": as_lists(items.take(places[is_pending]), offsets_of(sums(is_pending, offsets))),
+    }
 
 
 def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -182,7 +273,6 @@ def _totalled(counts: DataFrame) -> DataFrame:
     return stored(counts.groupBy("size", "lang", "feature").agg(F.sum("count").alias("count")))
 
 
-def _frequencies(table: pa.Table, languages: list[str]) -> Frequencies:
-    gains, offsets = from_lists(table["gain"].combine_chunks())
-    numbers = pc.index_in(table["lang"].combine_chunks().flatten(), pa.array(languages, pa.string()))
-    return Frequencies(table["feature"].combine_chunks().cast(pa.binary()), offsets, numbers.to_numpy(), gains)
+def _frequent(table: pa.Table, are_all: bool) -> Frequent:
+    (languages, offsets), (gains, _) = (from_lists(table[name].combine_chunks()) for name in ("lang", "gain"))
+    return Frequent(table["feature"].combine_chunks().cast(pa.binary()), offsets, languages, gains, are_all)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from branchwork.llm.arrays import pack, run_offsets
-from branchwork.operators.frames import broadcast_limit
+from branchwork.operators.frames import broadcast_limit, never_broadcast
 from branchwork.operators.skew import salted_join
 from branchwork.sources.folders import materialize, materialize_and_measure
 
@@ -52,7 +52,7 @@ def stored_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per key, and the ``size`` of its rows when written out as text."""
+    """A stored table to look keys up in, and the ``size`` of its rows when written out as text."""
 
     table: DataFrame
     size: int
@@ -70,7 +70,7 @@ class Lookup:
         """
         if self.size <= MOST_BROADCAST_BYTES and broadcast_limit(rows) > 0:
             return rows.join(F.broadcast(self.table), on, how)
-        table = self.table.hint("merge")
+        table = never_broadcast(self.table)
         return salted_join(rows, table, [on], how) if may_be_hot else rows.join(table, on, how)
 
 

@@ -97,6 +97,18 @@ def smallest_reachable(nodes, is_linked):
     return labels
 
 
+def is_held_out(doc_id):
+    """Whether the classifiers may not learn from this document."""
+    return zlib.crc32(b"%d" % doc_id) % 4 == 2
+
+
+def write_corpus(folder, **tables):
+    folder.mkdir(exist_ok=True)
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def read_rows(folder, name="documents"):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

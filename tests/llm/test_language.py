@@ -1,4 +1,8 @@
-"""Language identification: held-out accuracy, the backoff, and odd rows."""
+"""Language identification: against plain Python, held-out accuracy, the backoff, and odd rows."""
+
+import math
+import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -6,6 +10,7 @@ import pytest
 from branchwork.llm.language import identify_languages, learn_languages
 from branchwork.llm.queries import document_languages
 from tests.llm import corpora
+from tests.support import assert_same_rows
 
 EXAMPLES = [
     ("en", "the weather and the thinking within nothing both"),
@@ -31,6 +36,46 @@ def test_known_words_come_first_and_unseen_ones_back_off_to_shorter_ngrams(spark
     assert [row.lang_pred for row in sorted(found)] == list(expected.values())
 
 
+def identify_plainly(examples, texts, longest):
+    def features(word, size):
+        padded = word if size == 1 else f" {word} "
+        return [padded[start : start + size] for start in range(len(padded) - size + 1)] if size else [word]
+
+    counts = [
+        [Counter(item for word in text.split() for item in features(word, size)) for text in examples.values()]
+        for size in range(longest + 1)
+    ]
+
+    def gain(item, own):
+        return int(math.log(own[item] * (400_000 / own.total())) * 2**16) if item in own else 0
+
+    def gains(word):
+        for size in (0, *range(longest, 0, -1)):
+            if known := [item for item in features(word, size) if any(item in own for own in counts[size])]:
+                return [sum(gain(item, own) for item in known) // len(known) for own in counts[size]]
+        return [0] * len(examples)
+
+    for doc_id, text in enumerate(texts):
+        totals = [sum(column) for column in zip(*map(gains, text.split()))]
+        evidence = sum(math.exp((total - max(totals)) / 2**16 / math.sqrt(len(text.split()))) for total in totals)
+        yield doc_id, list(examples)[totals.index(max(totals))], 1 / evidence
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2_000, 10**6], ids=["nothing", "a part", "everything"])
+def test_every_learned_word_is_scored_as_a_word_whatever_is_broadcast(spark, broadcast_bytes):
+    draw = random.Random(1)
+
+    def babble(letters, count):
+        return " ".join("".join(draw.choices(letters, k=draw.randint(1, 5))) for _ in range(count))
+
+    examples = {"one": babble("aabcde", 300), "three": babble("cdéffg", 200), "two": babble("abbcfh", 250)}
+    texts = [*sorted(set(" ".join(examples.values()).split())), *(babble("abcdéfghxy", 1 + n % 6) for n in range(200))]
+    labelled = corpora.documents(spark, corpora.numbered(examples.values()), lang=pa.array(list(examples)))
+    learned = learn_languages(labelled, longest_ngram=3, broadcast_bytes=broadcast_bytes)
+    found = identify_languages(corpora.documents(spark, corpora.numbered(texts)), learned)
+    assert_same_rows(found, identify_plainly(examples, texts, 3))
+
+
 def test_tie_goes_to_the_first_language(spark, profiles):
     tied = corpora.documents(spark, [(0, "ქართული"), (1, "both")])
     unknown, shared = sorted(identify_languages(tied, profiles).collect())
@@ -65,3 +110,13 @@ def test_held_out_accuracy(spark, sample):
     assert len(found) == len(languages)
     assert 0.2 < len(right) / len(found) < 0.3
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_held_out_labels_have_no_influence(spark, tmp_path):
+    def predictions(folder, held_out_label):
+        labels = [held_out_label if corpora.is_held_out(doc_id) else "ab"[doc_id % 2] for doc_id in range(40)]
+        texts = [corpora.prose(doc_id) for doc_id in range(40)]
+        corpora.write_corpus(folder, documents={"doc_id": range(40), "text": texts, "lang": labels})
+        return document_languages(spark, str(folder))
+
+    assert_same_rows(predictions(tmp_path / "one", "a"), predictions(tmp_path / "other", "c"))
