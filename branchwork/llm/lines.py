@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.llm.arrays import mix, offsets_of, owners, pack, sums
+from branchwork.llm.arrays import mix, offsets_of, owners, pack
 from branchwork.llm.corpus import ids_and_texts, one_row_per_id
 from branchwork.llm.linking import Similarity, link_within_lists
 from branchwork.llm.postings import shared_lists
 from branchwork.llm.shingles import Shingles, coordinate_seeds
 from branchwork.llm.tasks import Columns, join_notes, map_batches, stored, stored_with
-from branchwork.llm.texts import Spans, Texts
+from branchwork.llm.texts import PIECE_BYTES, Spans, Texts
 from branchwork.sources.folders import discard
 
 # ``id`` and ``check`` are together a 128-bit digest of a line. The first half names it in the search for similar ones.
@@ -97,10 +97,11 @@ def _split(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
 def _sketch(batch: pa.RecordBatch, width: int, bands: int, band_rows: int) -> Columns:
     column, offsets = _split(batch)
     lines = Texts.of(column).lower()
-    used = np.flatnonzero(sums(~lines.is_space(), lines.offsets))
+    used = np.flatnonzero(np.diff(lines.offsets))
+    used = used[~np.logical_and.reduceat(lines.is_space(), lines.offsets[used])]
     documents = owners(offsets)[used]
     whole = Spans(lines.data, lines.offsets[used], lines.offsets[used + 1], np.searchsorted(used, offsets))
-    signatures = Shingles.of(*lines.code_points(), width).signatures(bands * band_rows, np.uint32)[used]
+    signatures = _signatures(lines, width, bands * band_rows)[used]
     rows = mix(signatures + coordinate_seeds(bands * band_rows)).reshape(len(used), bands, band_rows)
     return {
         "doc_id": batch["doc_id"].to_numpy()[documents],
@@ -111,6 +112,20 @@ def _sketch(batch: pa.RecordBatch, width: int, bands: int, band_rows: int) -> Co
     }
 
 
+def _signatures(lines: Texts, width: int, coordinates: int) -> np.ndarray:
+    """The lines' MinHash signatures, taken a piece at a time. Pieces overlap, so that each shingle is whole in one."""
+    signatures = np.full((len(lines.offsets) - 1, coordinates), ~np.uint32(0))
+    for start in range(0, len(lines.data), PIECE_BYTES):
+        start, end = (lines.next_character(place) for place in (start, start + PIECE_BYTES + 4 * width))
+        first, piece = lines.part(start, end)
+        points, offsets = piece.code_points()
+        is_whole = np.diff(piece.offsets) == np.diff(lines.offsets[first : first + len(offsets)])
+        own = np.flatnonzero(is_whole | (np.diff(offsets) >= width))
+        found = Shingles.of(points, offsets, width).signatures(coordinates, np.uint32)[own]
+        signatures[first + own] = np.minimum(signatures[first + own], found)
+    return signatures
+
+
 def _pick_lines(batch: pa.RecordBatch) -> Columns:
     lines, offsets = _split(batch)
     wanted = batch["wanted"].flatten()

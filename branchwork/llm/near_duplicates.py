@@ -84,8 +84,7 @@ def collisions_needed(coordinates: int, threshold: float, miss_chance: float) ->
 
 
 def _word_shingles(texts: pa.Array, width: int) -> Shingles:
-    words = Texts.of(texts).lower().words()
-    return Shingles.of(words.hashes(), words.offsets, width).as_sets()
+    return Shingles.of(*Texts.of(texts).word_hashes(lambda piece: ~piece.is_space()), width).as_sets()
 
 
 def _sketch(batch: pa.RecordBatch, width: int, coordinates: int) -> Columns:

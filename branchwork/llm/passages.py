@@ -7,6 +7,7 @@ and a piece whose anchor occurs nowhere else need not travel at all. Anchors and
 shuffled, and are joined only as stored tables, whose hot keys adaptive execution splits.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ from branchwork.llm import arrays
 from branchwork.llm.burrows_wheeler import repeated_windows
 from branchwork.llm.corpus import one_row_per_id
 from branchwork.llm.tasks import Columns, map_batches, map_groups, stored, stored_with
-from branchwork.llm.texts import Texts
+from branchwork.llm.texts import PIECE_BYTES, Texts
 from branchwork.operators.frames import shuffle_partitions
 from branchwork.sources.folders import discard
 
@@ -95,12 +96,25 @@ def _repeats(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> D
     return repeats
 
 
+def _hashed(texts: Texts, length: int, choices: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Stretches of the bytes that overlap so that each window is whole in just one, which bounds the memory for hashes.
+
+    Each comes with its start, the hashes of its shorter strings, and flags for the places at which a window begins.
+    """
+    for start in range(0, max(len(texts.data), 1), PIECE_BYTES):
+        _, part = texts.part(start, min(start + PIECE_BYTES + length - 1, len(texts.data)))
+        yield start, arrays.window_hashes(part.data, length - choices + 1), arrays.fits(part.offsets, length)
+
+
 def _list_anchors(batch: pa.RecordBatch, length: int, choices: int) -> Columns:
     """Each text's anchors, with the number ``n`` of places in it at which they are chosen."""
-    texts = Texts.of(batch["text"])
-    hashes = arrays.window_hashes(texts.data, length - choices + 1)
-    at = arrays.minimizers(hashes, choices, arrays.fits(texts.offsets, length))
-    rows, anchors = arrays.owners_at(texts.offsets, at), hashes[at].view(np.int64)
+    texts, chosen, anchors = Texts.of(batch["text"]), [], []
+    for start, hashes, is_window in _hashed(texts, length, choices):
+        at = arrays.minimizers(hashes, choices, is_window)
+        chosen.append(start + at)
+        anchors.append(hashes[at].view(np.int64))
+    at, once = np.unique(np.concatenate(chosen), return_index=True)
+    rows, anchors = arrays.owners_at(texts.offsets, at), np.concatenate(anchors)[once]
     order = np.lexsort([anchors, rows])
     offsets = arrays.run_offsets(rows[order], anchors[order])
     firsts = order[offsets[:-1]]
@@ -109,14 +123,16 @@ def _list_anchors(batch: pa.RecordBatch, length: int, choices: int) -> Columns:
 
 def _cut_pieces(batch: pa.RecordBatch, length: int, choices: int) -> Columns:
     """The pieces of each text, or only those with its listed ``anchors``. None has more than ``choices`` windows."""
-    texts = Texts.of(batch["text"])
-    anchors = arrays.window_minima(arrays.window_hashes(texts.data, length - choices + 1), choices).view(np.int64)
-    is_window = arrays.fits(texts.offsets, length)
-    bounds = np.union1d(arrays.run_offsets(anchors, is_window), texts.offsets)
-    used = is_window[bounds[:-1]]
+    texts, runs = Texts.of(batch["text"]), []
+    for start, hashes, is_window in _hashed(texts, length, choices):
+        anchors = arrays.window_minima(hashes, choices).view(np.int64)
+        bounds = np.union1d(arrays.run_offsets(anchors, is_window), (texts.offsets - start).clip(0, len(hashes)))
+        used = np.flatnonzero(is_window[bounds[:-1]])
+        runs.append([start + bounds[used], start + bounds[used + 1], anchors[bounds[used]]])
+    runs = np.hstack(runs)
     if "anchors" in batch.column_names:
-        used &= np.isin(anchors[bounds[:-1]], batch["anchors"].flatten().to_numpy())
-    firsts, lasts = bounds[:-1][used], bounds[1:][used]
+        runs = runs[:, np.isin(runs[2], batch["anchors"].flatten().to_numpy())]
+    firsts, lasts, anchors = runs
     counts = -((firsts - lasts) // choices)
     starts = np.repeat(firsts, counts) + choices * arrays.ranges(np.zeros_like(counts), counts)
     ends = np.minimum(starts + choices, np.repeat(lasts, counts)) + length - 1
@@ -124,7 +140,7 @@ def _cut_pieces(batch: pa.RecordBatch, length: int, choices: int) -> Columns:
     return {
         "id": batch["id"].take(rows),
         "offset": starts - texts.offsets[rows],
-        "anchor": anchors[starts],
+        "anchor": np.repeat(anchors, counts),
         "text": [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())],
         "copies": batch["copies"].take(rows),
     }

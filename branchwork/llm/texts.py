@@ -8,6 +8,9 @@ import pyarrow as pa
 
 from branchwork.llm.arrays import GOLDEN, mix, offsets_of, pack, ranges, true_runs, unpack
 
+# Longer texts are hashed a piece at a time.
+PIECE_BYTES = 2**19
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -68,12 +71,25 @@ class Texts:
             while len(ahead := in_word(Texts(self.data[end : end + 4096], self.offsets[:1]))) and ahead.all():
                 end += len(ahead)
             end += int(ahead.argmin()) if len(ahead) else 0
-            first = int(np.searchsorted(self.offsets, start, "right")) - 1
-            offsets = self.offsets[first : max(np.searchsorted(self.offsets, end), first) + 1]
-            yield first, Texts(self.data[start:end], offsets.clip(start, end) - start)
+            yield self.part(start, end)
             if (start := end) == len(self.data):
                 return
 
+    def part(self, start: int, end: int) -> tuple[int, "Texts"]:
+        """The number of the text in which a stretch of the bytes begins, and the parts of all texts in that stretch."""
+        first = int(np.searchsorted(self.offsets, start, "right")) - 1
+        offsets = self.offsets[first : max(np.searchsorted(self.offsets, end), first) + 1]
+        return first, Texts(self.data[start:end], offsets.clip(start, end) - start)
+
+    def word_hashes(self, in_word: Callable[["Texts"], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words, with A to Z in lower case, and the offsets of the texts among them."""
+        hashes, counts = [], np.zeros(len(self.offsets) - 1, np.int64)
+        for first, piece in self.pieces(PIECE_BYTES, in_word):
+            words = piece.lower().runs(in_word(piece))
+            hashes.append(words.hashes())
+            counts[first : first + len(words.offsets) - 1] += np.diff(words.offsets)
+        return np.concatenate(hashes), offsets_of(counts)
+
     def between(self, first: str, last: str) -> np.ndarray:
         """Flags for the bytes within a range of ASCII characters."""
         return self.data - np.uint8(ord(first)) <= ord(last) - ord(first)
@@ -100,6 +116,12 @@ class Texts:
         """What stands between ASCII white space."""
         return self.runs(~self.is_space())
 
+    def next_character(self, place: int) -> int:
+        """The first place from the given one on at which a character begins, or else the end of the bytes."""
+        while place < len(self.data) and self.data[place] & 0xC0 == 0x80:
+            place += 1
+        return min(place, len(self.data))
+
     def character_starts(self) -> np.ndarray:
         return np.flatnonzero(self.data & 0xC0 != 0x80)
 
