@@ -2,7 +2,10 @@
 
 Following Schleimer, Wilkerson and Aiken (2003), both sides keep as fingerprints only the least k-gram hash of each
 sliding window. Which k-gram that is depends on the window's words alone, so two texts that share a window are certain
-to share a fingerprint within it. The fingerprints are joined, and each hit is extended word by word in both directions.
+to share a fingerprint within it. The fingerprints are joined, and each hit is extended to the few windows around it.
+
+Many items can share a stem, and many documents too. So fingerprints and windows are joined as distinct values, and the
+items come in last, once for each set of them that a document has met.
 """
 
 from collections.abc import Sequence
@@ -10,19 +13,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.llm.arrays import as_lists, fits, minimizers, offsets_of, owners_at, ranges, window_hashes
 from branchwork.llm.corpus import ids_and_texts, valid_text
-from branchwork.llm.tasks import Columns, map_batches, stored, stored_with
+from branchwork.llm.tasks import Columns, Lookup, map_batches, stored, stored_with
 from branchwork.llm.texts import Texts
-from branchwork.operators.skew import lookup_join
+from branchwork.operators.frames import never_broadcast, union_all
 from branchwork.sources.folders import discard
 
-# A fingerprint for windows of ``size`` words, where its k-gram starts, and the words within reach on either side of
-# that place: those ``behind`` it, nearest first, and those ``ahead``, which begin with the k-gram.
-_PRINTS = "prints array<struct<size int, fingerprint long, position long, behind array<long>, ahead array<long>>>"
+# A fingerprint, and the hashes of the ``windows`` that hold its k-gram. They have ``size`` words each, and the first
+# begins at the word ``first``.
+_PRINTS = "prints array<struct<size int, fingerprint long, first long, windows array<long>>>"
 
 # The sieve has about this many 64-bit cells for each fingerprint of the benchmark, and never more than 16 MB of them.
 _CELLS_PER_FINGERPRINT = 64
@@ -40,7 +43,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not listed, and
     repeated items are listed once. Texts of any length are searched whole. Rows are searched one by one, so repeated
-    rows and null ids come back as they are. Further columns are ignored, and an empty benchmark hits nothing.
+    rows and null ids come back as they are. Further columns are ignored, an empty benchmark hits nothing, and no
+    documents give no rows.
     """
     prints, found = stored_with(_item_prints(benchmark, window_words, gram_words))
     sizes = sorted(row.size for row in prints.select("size").distinct().collect())
@@ -50,19 +54,18 @@ def find_contamination(
     )
     searched = stored(searched.withColumn("row", F.monotonically_increasing_id()))
 
-    theirs = prints.selectExpr("size", "fingerprint", "item_id", "behind AS item_behind", "ahead AS item_ahead")
-    hits = lookup_join(searched.select("row", F.inline("prints")), theirs, ["size", "fingerprint"])
-    start = F.col("position") - _agreement("behind", "item_behind")
-    end = F.col("position") + _agreement("ahead", "item_ahead")
-    spans = hits.select("row", "item_id", "size", start.alias("start"), end.alias("end")).where("end - start >= size")
-    positions = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
-    per_row = spans.groupBy("row").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.sort_array(F.array_distinct(positions)).alias("hit_words"),
+    fingerprints, windows, item_sets = _lookups(prints)
+    hits = fingerprints.join(searched.select("row", F.inline("prints")), "fingerprint", "left_semi", may_be_hot=True)
+    extended = hits.selectExpr("row", "size", "first", "posexplode(windows) AS (step, window)")
+    occurrences = stored(windows.join(extended, "window", "inner", may_be_hot=True))
+    items = item_sets.join(occurrences.select("row", "item_set").distinct(), "item_set", "inner", may_be_hot=True)
+    words = occurrences.selectExpr("row", "explode(sequence(first + step, first + step + size - 1)) AS word")
+    per_row = union_all([items.select("row", "item_id"), words]).groupBy("row").agg(
+        F.expr("sort_array(collect_set(item_id)) AS item_ids"), F.expr("sort_array(collect_set(word)) AS hit_words")
     )
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "hit_words"))
-    result = stored(searched.join(per_row, "row", "left").select("doc_id", "n_words", *lists))
-    discard(prints, searched)
+    result = stored(searched.join(never_broadcast(per_row), "row", "left").select("doc_id", "n_words", *lists))
+    discard(prints, searched, occurrences, fingerprints.table, windows.table, item_sets.table)
     return result
 
 
@@ -76,7 +79,15 @@ def _item_prints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
 
     items = benchmark.select("item_id", valid_text())
     prints = map_batches(items, fingerprint, f"item_id {items.schema[0].dataType.simpleString()}, {_PRINTS}")
-    return prints.select("item_id", F.inline("prints")).drop("position").distinct()
+    return prints.select("item_id", F.inline("prints"))
+
+
+def _lookups(prints: DataFrame) -> tuple[Lookup, Lookup, Lookup]:
+    """The distinct fingerprints, each distinct window with a digest of its ``item_set``, and the items of each set."""
+    held = prints.selectExpr("item_id", "explode(windows) AS window").distinct()
+    windows = Lookup.of(held.groupBy("window").agg(F.expr("bit_xor(xxhash64(item_id)) AS item_set")))
+    members = windows.join(held, "window", "inner", may_be_hot=True).select("item_set", "item_id")
+    return Lookup.of(prints.select("fingerprint").distinct()), windows, Lookup.of(members.distinct())
 
 
 def _sieve(prints: DataFrame, count: int) -> np.ndarray:
@@ -91,12 +102,6 @@ def _sieve(prints: DataFrame, count: int) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
-def _agreement(ours: str, theirs: str) -> Column:
-    """The number of leading words in which two arrays agree."""
-    same = F.zip_with(ours, theirs, lambda left, right: F.coalesce(left == right, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1
-
-
 def _document_prints(batch: pa.RecordBatch, sieve: np.ndarray, sizes: Sequence[int], gram: int) -> Columns:
     words, offsets = _words(batch)
     prints = _winnow(words, offsets, {size: fits(offsets, size) for size in sizes}, gram, sieve)
@@ -104,16 +109,14 @@ def _document_prints(batch: pa.RecordBatch, sieve: np.ndarray, sizes: Sequence[i
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    texts = Texts.of(batch["text"]).lower()
-    words = texts.runs(texts.is_alphanumeric())
-    return words.hashes(), words.offsets
+    return Texts.of(batch["text"]).word_hashes(Texts.is_alphanumeric)
 
 
 def _winnow(
     words: np.ndarray, offsets: np.ndarray, windows: dict[int, np.ndarray], gram: int, sieve: np.ndarray | None = None
 ) -> pa.Array:
     """Each text's list of fingerprints, from the windows of each size that start at the flagged words."""
-    parts, signed = [], words.view(np.int64)
+    parts = []
     for size, flags in windows.items():
         reach = size - min(gram, size)
         hashes = window_hashes(words, size - reach)
@@ -121,14 +124,16 @@ def _winnow(
         if sieve is not None:
             at = at[(sieve[(hashes[at] >> 6) & (len(sieve) - 1)] >> (hashes[at] & 63)) & 1 == 1]
         texts = owners_at(offsets, at)
-        behind, ahead = np.minimum(at - offsets[texts], reach), np.minimum(offsets[texts + 1] - at, size)
+        firsts = np.maximum(at - reach, offsets[texts])
+        counts = np.minimum(at, offsets[texts + 1] - size) - firsts + 1
+        around = window_hashes(words[ranges(firsts, counts + size - 1)], size)
+        whole = around[fits(offsets_of(counts + size - 1), size)].view(np.int64)
         fields = {
             "text": texts,
             "size": np.full(len(at), size, np.int32),
             "fingerprint": hashes[at].view(np.int64),
-            "position": at - offsets[texts],
-            "behind": as_lists(signed[-ranges(1 - at, behind)], offsets_of(behind)),
-            "ahead": as_lists(signed[ranges(at, ahead)], offsets_of(ahead)),
+            "first": firsts - offsets[texts],
+            "windows": as_lists(whole, offsets_of(counts)),
         }
         parts.append(pa.record_batch(fields))
     prints = pa.concat_batches(parts).sort_by("text")

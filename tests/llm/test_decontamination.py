@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from branchwork.definitions import definition
 from branchwork.llm.decontamination import find_contamination
 from branchwork.llm.queries import benchmark_overlap
+from branchwork.llm.tasks import Lookup
 from tests.llm import corpora
 from tests.support import assert_same_rows
 
@@ -54,6 +56,21 @@ def test_every_shared_window_is_found_and_nothing_else(request, session, gram_wo
     assert_same_rows(found, list(brute_force(rows, items)))
 
 
+def test_a_shared_stem_joins_rows_in_proportion_to_documents_plus_items(spark):
+    count, stem, joined, join = 1_000, " ".join(corpora.some_words("stem", 9)), [], Lookup.join
+    rows = [(number, f"before{number} {stem} after{number}") for number in range(count)]
+    items = [(str(number), f"{stem} after{number * count}") for number in range(count)]
+
+    def join_and_count(*arguments, **options):
+        joined.append((result := join(*arguments, **options)).count())
+        return result
+
+    with mock.patch.object(Lookup, "join", join_and_count):
+        found = find_contamination(corpora.documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found, list(brute_force(rows, items)))
+    assert count / 2 < max(joined) <= 2 * count
+
+
 def test_empty_tables(spark):
     assert find_contamination(corpora.documents(spark, []), benchmark(spark, [("a", "some item")])).collect() == []
     found = find_contamination(corpora.documents(spark, [(1, "a b")]), benchmark(spark, []))
