@@ -3,7 +3,8 @@
 Similar items meet in many lists, so lists are taken together by their *home*, the smallest id in them. An item's text
 travels once to each of its homes, and there tasks of bounded size merge the lists, compare full shingle sets and keep
 only a spanning forest. Items that are already connected are skipped, so a crowd of near copies costs about one
-comparison each.
+comparison each. Items that are alike but not enough, such as lines from one template, are told apart by a bound on
+their overlap that takes a few machine words, and not by their sets.
 
 A home that is too large for one task is cut into lanes. Every lane first meets a few pivot lanes, which joins a crowd
 into one component. Only the items left outside that component then meet the other lanes. No link is lost.
@@ -12,14 +13,14 @@ into one component. Only the items left outside that component then meet the oth
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.llm.arrays import factorize, from_lists, offsets_of, owners, ranges, run_offsets, sums
+from branchwork.llm.arrays import factorize, from_lists, mix, offsets_of, owners, ranges, run_offsets, sums
 from branchwork.llm.components import connected_components
 from branchwork.llm.shingles import Shingles
 from branchwork.llm.tasks import BATCH_BYTES, Columns, map_groups, split, stored, stored_with
@@ -35,6 +36,8 @@ _SMALL_HOME = 1 / 16
 # So many of an item's best candidates are compared first, as a link with one of them often settles the rest.
 _FIRST_TRIES = 4
 
+_MOST_PARITY_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -118,8 +121,12 @@ class _Block:
         return np.argsort(-self._shared_sizes / self._sizes, kind="stable")
 
     def matches(self, item: int, others: np.ndarray) -> np.ndarray:
-        """Those of the others that have enough shared shingles and enough collisions, the most collisions first."""
+        """Those of the others that can still overlap enough and have enough collisions, the most collisions first."""
         others = others[self._suffices(np.minimum(self._shared_sizes[others], self._shared_sizes[item]), item, others)]
+        if len(others) > _FIRST_TRIES:
+            differing = np.bitwise_count(self._parities[:, others] ^ self._parities[:, item, None]).sum(0, np.int64)
+            most_common = (self._shared_sizes[others] + self._shared_sizes[item] - differing) // 2
+            others = others[self._suffices(most_common, item, others)]
         if not self._collisions:
             return others
         collisions = np.count_nonzero(self._signatures[others] == self._signatures[item], axis=1)
@@ -136,6 +143,20 @@ class _Block:
         numerator, denominator = self._least
         return common * (numerator + denominator) >= (self._sizes[others] + self._sizes[item]) * numerator
 
+    @cached_property
+    def _parities(self) -> np.ndarray:
+        """A column of bits for each item, in which each of its shared shingles has flipped one.
+
+        Two sets differ in at least as many shingles as their columns do in bits, as in Sandes, Teodoro and Melo,
+        "Bitmap Filter" (2020). There are about three bits for each shingle of a typical set.
+        """
+        items = len(self._sizes)
+        words = min(1 + 3 * len(self._shared) // (64 * items), _MOST_PARITY_WORDS)
+        bits, parities = mix(self._shared.astype(np.uint64)) >> 32, np.zeros(words * items, np.uint64)
+        cells = (bits * words >> 32).view(np.int64) * items + owners(self._offsets)
+        np.bitwise_xor.at(parities, cells, 1 << (bits & 63))
+        return parities.reshape(words, items)
+
 
 def _spanning_forest(task: pa.Table, similarity: Similarity) -> Columns:
     """Take the items in turn, and compare each with the earlier ones on its lists that are not yet in its component."""

@@ -1,6 +1,14 @@
 """Line deduplication against comparing every line with every other."""
 
-from branchwork.llm.lines import deduplicate_lines
+import random
+from collections import Counter, defaultdict
+from functools import partial
+from unittest import mock
+
+import pyarrow as pa
+
+from branchwork.llm import linking
+from branchwork.llm.lines import _character_shingles, deduplicate_lines
 from branchwork.llm.queries import deduplicated_lines
 from tests.llm import corpora
 from tests.support import assert_same_rows
@@ -31,6 +39,47 @@ def test_exact_fuzzy_and_chained_lines_among_odd_rows(shuffling_spark):
     assert_same_rows(deduplicate_lines(corpora.documents(shuffling_spark, rows)), expected)
 
 
+def templated_lines(count, words=40):
+    """Lines of 24 words from one template with four gaps. Most are alike, but not enough to be linked."""
+    draw, template, fillers = random.Random(1), corpora.some_words("template", 24), corpora.some_words("gaps", words)
+    template[3::6] = ["{}"] * 4
+    return [" ".join(template).format(*draw.choices(fillers, k=4)) for _ in range(count)]
+
+
+def test_crowd_of_templated_lines_loses_no_link(spark):
+    rows = corpora.numbered(templated_lines(400, words=12))
+    expected = list(brute_force(rows))
+    assert 10 < sum(len(removed) for *_, removed in expected) < 200
+    assert_same_rows(deduplicate_lines(corpora.documents(spark, rows), lane_bytes=5_000).drop("original"), expected)
+
+
+def test_few_pairs_of_a_templated_crowd_have_their_sets_compared():
+    crowd, similarity = templated_lines(2_000), linking.Similarity(partial(_character_shingles, width=10), 0.8)
+    task = pa.table({"component": range(len(crowd)), "text": crowd, "keys": [[1]] * len(crowd)})
+    with mock.patch.object(linking._Block, "similar", autospec=True, side_effect=linking._Block.similar) as similar:
+        linking._spanning_forest(task, similarity)
+    assert sum(len(call.args[2]) for call in similar.call_args_list) < len(crowd) ** 2 / 2 / 100
+
+
+def test_recall_on_the_sample_against_all_exact_pairs(spark, sample):
+    """Similar sets share one of the rarest fifth of their shingles, so comparing only those finds every pair."""
+    places = {}
+    for row in sorted(corpora.read_rows(sample), key=lambda row: row["doc_id"]):
+        for number, line in enumerate(row["text"].split("\n")):
+            places.setdefault(corpora.lower(line), (row["doc_id"], number))
+    sets = {place: corpora.shingle_set(line, 10) for line, place in places.items() if line.strip()}
+    counts, earlier, later_copies = Counter(item for own in sets.values() for item in own), defaultdict(list), set()
+    for place, own in sets.items():
+        rarest = sorted(own, key=lambda item: (counts[item], item))[: len(own) // 5 + 1]
+        others = {other for item in rarest if counts[item] > 1 for other in earlier[item]}
+        if any(5 * len(own & sets[other]) >= 4 * len(own | sets[other]) for other in others):
+            later_copies.add(place)
+        for item in rarest:
+            earlier[item].append(place)
+    removed = {(row.doc_id, line) for row in deduplicated_lines(spark, sample).collect() for line in row.removed_lines}
+    assert len(later_copies) >= 20 and len(later_copies & removed) >= 0.98 * len(later_copies)
+
+
 def test_no_documents(spark):
     assert deduplicate_lines(corpora.documents(spark, [])).collect() == []
 
