@@ -6,20 +6,26 @@ use each configuration. The actual lengths then take their groups' places, and t
 The work and the plan are bounded by the capacity of a sequence, however many pieces there are.
 """
 
+import logging
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 # The shares of the capacity up to which lengths are tried as small. The greater leaves more pieces to fill gaps with,
 # and the lesser lets the programme foresee more of them.
 SMALL_SHARES = (1 / 4, 1 / 8)
 
 # The programme counts as solved once it is proven to be within this share of its optimum.
 _TOLERANCE = 2e-4
-_MOST_PRICINGS = 200
+
+# Proving that can take thousands of searches for better configurations, long after the last one that saved much.
+MOST_PRICINGS = 200
 
 
 class Filling(NamedTuple):
@@ -29,18 +35,33 @@ class Filling(NamedTuple):
     sequences: int
 
 
-def plan_fillings(histogram: Mapping[int, int], capacity: int, groups: int = 400) -> list[Filling]:
-    """Fillings that use every length as often as ``histogram`` says, in as few sequences as were found."""
-    plans = (_plan(histogram, capacity, groups, small) for small in SMALL_SHARES)
-    return min(plans, key=lambda plan: sum(filling.sequences for filling in plan))
+def plan_fillings(
+    histogram: Mapping[int, int], capacity: int, groups: int = 400, most_pricings: int | None = MOST_PRICINGS
+) -> list[Filling]:
+    """Fillings that use every length as often as ``histogram`` says, in as few sequences as were found.
+
+    A programme ends after ``most_pricings`` searches, or with None only once it is solved. Every piece is placed either
+    way, and the log says how many sequences the best possible plan could at most save.
+    """
+
+    def sequences(plan: list[Filling]) -> int:
+        return sum(filling.sequences for filling in plan)
+
+    best = min((_plan(histogram, capacity, groups, small, most_pricings) for small in SMALL_SHARES), key=sequences)
+    least = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    log.info("Planned %d sequences, where the tokens alone would fill %d", sequences(best), least)
+    return best
 
 
-def _plan(histogram: Mapping[int, int], capacity: int, groups: int, small: float) -> list[Filling]:
+def _plan(
+    histogram: Mapping[int, int], capacity: int, groups: int, small: float, most_pricings: int | None
+) -> list[Filling]:
     full = [Filling(Counter([capacity]), histogram[capacity])] if histogram.get(capacity) else []
     large = {length: count for length, count in histogram.items() if small * capacity < length < capacity}
     queues = linear_groups(large, groups)
     demands = {size: sum(count for _, count in queue) for size, queue in queues.items()}
-    fillings = [filling for used in optimise_configurations(demands, capacity) for filling in _substitute(used, queues)]
+    configurations = optimise_configurations(demands, capacity, most_pricings)
+    fillings = [filling for used in configurations for filling in _substitute(used, queues)]
 
     rest = Counter({length: count for length, count in histogram.items() if length not in large and length < capacity})
     for queue in queues.values():
@@ -63,7 +84,7 @@ def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque]
     return dict(queues)
 
 
-def optimise_configurations(demands: Mapping[int, int], capacity: int) -> list[Filling]:
+def optimise_configurations(demands: Mapping[int, int], capacity: int, most_pricings: int | None) -> list[Filling]:
     """The whole part of the best fractional packing of the given sizes, by the simplex method with generated columns.
 
     What the fractions leave unpacked is less than one sequence per size.
@@ -75,7 +96,7 @@ def optimise_configurations(demands: Mapping[int, int], capacity: int) -> list[F
     inverse = np.diag(1 / basis.diagonal())
     usage = inverse @ np.array(list(demands.values()), float)
     lower_bound = sum(size * count for size, count in demands.items()) / capacity
-    for _ in range(_MOST_PRICINGS):
+    for _ in islice(repeat(None), most_pricings):
         prices = inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
         lower_bound = max(lower_bound, usage.sum() / max((offers @ prices).max(), 1))
@@ -95,6 +116,9 @@ def optimise_configurations(demands: Mapping[int, int], capacity: int) -> list[F
             inverse[changed] -= np.outer(direction[changed], pivot_row)
             inverse[leaving], usage[leaving], basis[leaving] = pivot_row, steps[leaving], entering
             prices += (1 - values.max()) * pivot_row
+    else:
+        gap = usage.sum() / lower_bound - 1
+        log.warning("Ended a programme after %d pricings, at most %.3f%% above its optimum", most_pricings, 100 * gap)
     return [
         Filling(+Counter(dict(zip(sizes.tolist(), configuration.astype(int).tolist()))), int(count))
         for configuration, count in zip(basis, np.floor(usage + 1e-6))

@@ -8,22 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwork.llm.arrays import offsets_of, owners_at
-from branchwork.llm.bin_plan import Filling, plan_fillings
+from branchwork.llm.bin_plan import MOST_PRICINGS, Filling, plan_fillings
 from branchwork.llm.tasks import stored, stored_with
 
 PIECES_PER_LANE = 10_000
 _FEWEST_LANES = 16
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    keys: Sequence[str] = ("doc_id", "piece"),
+    most_pricings: int | None = MOST_PRICINGS,
+) -> DataFrame:
     """Add to every row the ``sequence_id`` that it goes to and its ``offset`` there. Sequences have no gaps.
 
     ``pieces`` has a ``length`` from 1 to ``capacity``; any other is an error. One plan is made for the whole corpus
     from the number of pieces of each length. The pieces are then numbered within their length, in lanes so that a
     common length is spread over many tasks, and each takes the place in the plan that has its number.
+    ``most_pricings`` limits the search for a tighter plan, as in :func:`plan_fillings`.
 
     Pieces of equal length are ordered by their ``keys``, which may be null or repeated, so the result does not depend
     on the partitioning. Further columns are carried along, except that the two new ones replace any of their names.
+    No pieces give no rows.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.col("length").alias("length"), F.struct("*").alias("row"))
     rows, found = stored_with(rows, misfits=F.count_if(~F.coalesce(F.col("length").between(1, capacity), F.lit(False))))
@@ -33,7 +40,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = (
     lanes = max(_FEWEST_LANES, found["rows"] // PIECES_PER_LANE)
     rows = rows.withColumn("lane", F.pmod(F.xxhash64(*order), F.lit(lanes)))
     counts = stored(rows.groupBy("length", "lane").count())
-    fillings = plan_fillings(dict(counts.groupBy("length").sum("count").collect()), capacity)
+    histogram = dict(counts.groupBy("length").sum("count").collect())
+    fillings = plan_fillings(histogram, capacity, most_pricings=most_pricings)
 
     earlier_lanes = Window.partitionBy("length").orderBy("lane")
     firsts = counts.select("length", "lane", (F.sum("count").over(earlier_lanes) - F.col("count")).alias("first"))

@@ -66,6 +66,31 @@ def test_plans_place_every_piece(histogram, groups):
     sequences_of(plan_fillings(histogram, 100, groups), histogram, 100)
 
 
+def fewest_sequences(lengths, rooms=()):
+    """By trying every piece in every sequence."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    tried = [[*rooms[:place], room - first, *rooms[place + 1 :]] for place, room in enumerate([*rooms, 100])]
+    return min(fewest_sequences(rest, after) for after in {tuple(sorted(after)) for after in tried} if after[0] >= 0)
+
+
+def test_small_plans_against_an_exhaustive_search():
+    draw, excess = np.random.default_rng(1), Counter()
+    for _ in range(300):
+        histogram = Counter(lengths := sorted(draw.integers(5, 70, 8).tolist(), reverse=True))
+        excess[sequences_of(plan_fillings(histogram, 100), histogram, 100) - fewest_sequences(lengths)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 290
+
+
+def test_search_that_ends_early_says_so_and_still_places_every_piece(caplog):
+    histogram = {length: 1_000 + length for length in range(14, 60, 3)}
+    solved = sequences_of(plan_fillings(histogram, 100, most_pricings=None), histogram, 100)
+    assert not caplog.text
+    assert sequences_of(plan_fillings(histogram, 100, most_pricings=1), histogram, 100) >= solved
+    assert "above its optimum" in caplog.text
+
+
 def test_groups_are_equally_large_and_round_up():
     groups = linear_groups({90: 1, 80: 4, 70: 1, 60: 3}, 3)
     assert {size: list(queue) for size, queue in groups.items()} == {
