@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,13 +87,15 @@ def learn_neighbourhood(
 def score_quality(documents: DataFrame, neighbourhood: Neighbourhood, neighbours: int = 7) -> DataFrame:
     """Each row's ``doc_id`` and its ``score`` from 0 to 1: the weighted share of its neighbours that have label 1.
 
-    Examples that tie with the last neighbour vote too. A text that resembles no example, such as a null or empty one,
-    gets the share of label 1 among all examples, and without examples every text gets 1. Texts are used whole. Rows
-    are judged one by one, so repeated rows and null ids come back as they are. Further columns are ignored.
+    Examples that tie with the last neighbour vote too. A null, empty or blank text gets 0. Any other that resembles no
+    example gets the share of label 1 among all examples, or 1 if there are none. Texts are used whole. Rows are judged
+    one by one, so repeated rows and null ids come back as they are. Further columns are ignored, and no documents give
+    no rows.
     """
 
     def score(batch: pa.RecordBatch, model: Neighbourhood) -> Columns:
-        return {"doc_id": batch["doc_id"], "score": model.vote(model.embed(batch["text"]), neighbours)}
+        has_words = pc.match_substring_regex(batch["text"], r"[^\x20\x09-\x0D]").to_numpy(zero_copy_only=False)
+        return {"doc_id": batch["doc_id"], "score": model.vote(model.embed(batch["text"]), neighbours) * has_words}
 
     return map_batches(ids_and_texts(documents), score, "doc_id long, score double", model=neighbourhood)
 

@@ -1,13 +1,15 @@
 """The quality classifier: its vote against plain loops, its held-out accuracy, and odd rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from branchwork.llm import neighbours
 from branchwork.llm.neighbours import Neighbourhood, learn_neighbourhood, score_quality
 from branchwork.llm.queries import quality_scores
+from branchwork.llm.texts import Texts
 from tests.llm import corpora
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 
 def junk(seed):
@@ -29,6 +31,47 @@ def test_blocked_vote_equals_the_plain_one_ties_included(monkeypatch):
     assert Neighbourhood(None, examples, labels).vote(queries, 5) == pytest.approx(list(map(plain_vote, queries)))
 
 
+def plain_terms(text):
+    words, counts = corpora.words_of(text), np.zeros(neighbours.TERMS)
+    small = [corpora.lower(word) for word in words]
+    phrases = [small[start : start + 4] for start in range(len(words) - 3)]
+    for place, word in enumerate(words):
+        ends = (word.encode()[0], word.encode()[-2:][0], word.encode()[-1])
+        form = sum(neighbours._KIND_OF[byte] * 6**power for power, byte in enumerate(reversed(ends)))
+        form = neighbours._ECHO if phrases.count(small[place : place + 4]) > 1 else form
+        counts[neighbours._STUTTER if place and small[place - 1] == small[place] else form] += 1
+        (digest,) = Texts.of(pa.array([small[place]])).words().hashes().tolist()
+        counts[neighbours._FIRST_WORD + digest % (neighbours.TERMS - neighbours._FIRST_WORD)] += 1
+    return np.sqrt(counts)
+
+
+def test_scores_equal_those_of_plain_latent_semantic_analysis(spark):
+    def unit(matrix):
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    texts = [f"{corpora.prose(n, 5 + n)} {junk(n)[: n % 7 * 60]} {'la ' * (n % 6)}" for n in range(70)]
+    labels = np.array([int(seed % 7 < 4) for seed in range(40)])
+    terms = np.array(list(map(plain_terms, texts)))
+    weighted = terms * (1 + np.log(41 / (1 + (terms[:40] > 0).sum(axis=0))))
+    vectors = unit(weighted @ np.linalg.svd(unit(weighted[:40]))[2][:6].T)
+    nearest = [(cosines, np.argsort(-cosines)[:7]) for cosines in vectors @ vectors[:40].T]
+
+    table = corpora.documents(spark, corpora.numbered(texts))
+    model = learn_neighbourhood(table, frame(spark, enumerate(labels.tolist()), "doc_id label"), dimensions=6)
+    scores = [row.score for row in sorted(score_quality(table, model).collect())]
+    assert scores == pytest.approx([np.average(labels[near], weights=own[near]) for own, near in nearest], abs=1e-3)
+
+
+def test_held_out_labels_have_no_influence(spark, tmp_path):
+    def scores(folder, held_out_label):
+        labels = [held_out_label if corpora.is_held_out(doc_id) else doc_id % 2 for doc_id in range(40)]
+        documents = {"doc_id": range(40), "text": [corpora.prose(doc_id) for doc_id in range(40)]}
+        corpora.write_corpus(folder, documents=documents, labels={"doc_id": range(40), "quality": labels})
+        return quality_scores(spark, str(folder))
+
+    assert_same_rows(scores(tmp_path / "one", 0), scores(tmp_path / "other", 1))
+
+
 def test_odd_rows_and_odd_labels(spark):
     examples = [(100 + seed, junk(seed) if seed % 4 == 0 else corpora.prose(seed)) for seed in range(60)]
     odd_labels = [(100, 1), (None, 1), (3, None), (4, 7), (999, 0)]
@@ -41,7 +84,7 @@ def test_odd_rows_and_odd_labels(spark):
     assert len(model.labels) == 50
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     assert all(0 <= row.score <= 1 for row in found)
-    assert scores[0] == scores[1] == scores[2] == model.labels.mean()
+    assert scores[0] == scores[1] == scores[2] == 0
     assert scores[50] < 0.1 < 0.9 < scores[10] == scores[11]
 
 
