@@ -18,11 +18,11 @@ from branchwork.llm.neighbours import score_quality
 from branchwork.llm.packing import pack_pieces
 from branchwork.llm.queries import LEAST_QUALITY, TRAINING_TOKENIZER, quality_examples
 from branchwork.llm.tasks import join_notes, stored
-from branchwork.sources.folders import discard
+from branchwork.sources.folders import discard, lasting, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. It learns from the folder's labelled documents."""
+    """Drop the documents that the classifier rejects, blank ones too. It learns from the folder's labelled ones."""
     docs = one_row_per_id(docs)
     return _without(docs, score_quality(docs, quality_examples(spark, sf_dir)).where(F.col("score") < LEAST_QUALITY))
 
@@ -39,9 +39,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the smallest id. Texts without words are no one's copies."""
+    """Keep of each group of near copies the document with the smallest id. Texts without words are no one's copies.
+
+    Line dedup strips a near copy of all that it shares with its original, and leaves a scrap that resembles nothing. So
+    the documents that stay are compared once more, with the lines that they have in the folder's documents.
+    """
     docs = one_row_per_id(docs)
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    as_given = near_duplicates(docs).where("NOT kept")
+    as_written = near_duplicates(_with_all_lines(_without(docs, as_given), read_corpus_table(spark, sf_dir)))
+    return _without(docs, as_given.union(as_written.where("NOT kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        given, docs = docs, stored(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            given, docs = docs, lasting(stored(stage(spark, docs, sf_dir)))
         discard(given)
     return docs
 
 
+def _with_all_lines(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The corpus's documents that are among ``docs``: those with the id of one of them, and with its first line."""
+    first_lines = docs.selectExpr("doc_id", r"xxhash64(regexp_extract(text, r'([^\n]+)')) AS first_line")
+    same_ids = join_notes(one_row_per_id(corpus.select("doc_id", "text")), first_lines, "doc_id", "inner")
+    return same_ids.where(r"exists(split(text, '\n'), line -> xxhash64(line) = first_line)")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_notes(docs, rejected.select("doc_id"), "doc_id", "left_anti").select(*all_columns(docs))
