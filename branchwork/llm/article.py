@@ -101,7 +101,7 @@ def _heaviest_box(slots: list[_Place], headlines: list[_Place]) -> _Place:
 
 
 def _slots_of(body: _Place, slots: list[_Place]) -> list[_Place]:
-    """The slots in the body's box and in its like: those that match the same node, and its siblings of the same name."""
+    """The slots in the body's box and its like: those that match the same node, and siblings of the same name."""
     if body.parent is None:
         return [slot for slot in slots if slot.box is body and not slot.in_header]
     label = body.node.label

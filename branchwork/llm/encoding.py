@@ -120,7 +120,8 @@ def token_pieces(documents: DataFrame, tokenizer: str | PathLike, capacity: int
     and its ``ids`` as little-endian unsigned 32-bit numbers. All pieces of a document but the first are full.
 
     A null or empty text is one piece with just the end id, and texts of any length are encoded whole. Rows are encoded
-    one by one, so repeated rows and null ids give pieces like any other. Further columns are ignored.
+    one by one, so repeated rows and null ids give pieces like any other. Further columns are ignored, and no documents
+    give no rows.
     """
     encoder = WordEncoder(Path(tokenizer).read_text(encoding="utf-8"))
     cut = partial(_cut, capacity=capacity, end_id=end_id)

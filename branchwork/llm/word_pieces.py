@@ -99,7 +99,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     Words stand between ASCII white space, and every other ASCII character that is no letter or digit is a word of its
     own. A word that the vocabulary can't cover is one unknown token. Words and texts of any length are counted in
     full, and null and empty texts have none. Rows are counted one by one, so repeated rows and null ids come back as
-    they are. Further columns are ignored.
+    they are. Further columns are ignored, and no documents give no rows.
     """
     schema = "doc_id long, n_words long, n_tokens long, n_unknown long"
     return map_batches(ids_and_texts(documents), _count, schema, model=PieceAutomaton(vocabulary), batch_bytes=2**22)

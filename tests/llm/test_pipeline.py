@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,6 +22,10 @@ CLEAN = {seed: corpora.prose(seed, 90) for seed in range(100, 160)}
 # Deliberately corrupted text, made up for the test.
 JUNK = {seed: "*** ".join(corpora.some_words(seed, 90)) for seed in range(200, 220)}
 
+# A text of many lines, and its near copies, which have one or two of them rewritten.
+LINES = [corpora.prose(f"line {number}", 14) for number in range(25)]
+ORIGINAL = "\n".join(LINES)
+
 PLANTED = {
     300: f"{corpora.prose(300)}\n{FOOTER}",
     301: f"{corpora.prose(301)}\n{FOOTER}",
@@ -30,10 +33,18 @@ PLANTED = {
     303: CLEAN[101].replace(". ", ".\n"),
     304: f"{corpora.prose(304)} {QUESTION}",
     305: "*** ".join(corpora.some_words(305, 90)),
+    306: ORIGINAL,
+    307: ORIGINAL.replace(LINES[7], corpora.prose(307, 14)),
+    308: ORIGINAL.replace(LINES[0], corpora.prose(308, 14)).replace(LINES[-1], corpora.prose(309, 14)),
 }
 
 # The planted documents that each stage drops when it is given all of them.
-DROPPED = {"quality_classifier": {305}, "line_dedup": {302}, "near_dedup": {302, 303}, "decontamination": {304}}
+DROPPED = {
+    "quality_classifier": {305},
+    "line_dedup": {302},
+    "near_dedup": {302, 303, 307, 308},
+    "decontamination": {304},
+}
 
 
 @pytest.fixture(scope="module")
@@ -44,16 +55,14 @@ def folder(tmp_path_factory):
         "labels": {"doc_id": [*CLEAN, *JUNK], "quality": [1] * len(CLEAN) + [0] * len(JUNK)},
         "benchmark": {"item_id": [1], "text": [QUESTION]},
     }
-    for name, columns in tables.items():
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
-    return str(folder)
+    return corpora.write_corpus(folder, **tables)
 
 
 def assert_packs_exactly_the_clean_texts(spark, folder):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(TRAINING_TOKENIZER)))
     packed = corpus_pipeline.run(spark, folder).collect()
     texts = {row.doc_id: tokenizer.decode(np.frombuffer(row.ids, TOKEN_ID)[:-1].tolist()) for row in packed}
-    assert texts == CLEAN | {300: PLANTED[300], 301: corpora.prose(301)}
+    assert texts == CLEAN | {300: PLANTED[300], 301: corpora.prose(301), 306: ORIGINAL}
 
 
 def test_sequences_hold_exactly_the_clean_texts(spark, folder):
@@ -74,7 +83,7 @@ def test_stage_on_odd_rows(spark, folder, name, stage):
     found = result.collect()
     ids = {row.doc_id for row in found}
     assert {doc_id for doc_id in ids if doc_id >= 100} == {*CLEAN, *PLANTED} - DROPPED.get(name, set())
-    assert name == "quality_classifier" or {0, 1, 2} < ids
+    assert ids & {0, 1, 2} == (set() if name == "quality_classifier" else {0, 1, 2})
     if name in DROPPED:
         assert result.dtypes == given.dtypes
         assert len(found) == len(ids)

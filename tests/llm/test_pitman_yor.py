@@ -90,6 +90,7 @@ def test_probabilities_of_all_texts_add_up_to_one_and_agree_with_the_textbook_sa
     assert sum(chances) == pytest.approx(1, abs=1e-4)
     expected = chances_by_plain_gibbs([text for _, text in training], texts[:13], SHORT_CHAIN)
     assert chances[:13] == pytest.approx(expected, rel=0.03, abs=0.01)
+    assert np.log(chances[:13]) == pytest.approx(np.log(expected), abs=0.5)
 
 
 def test_odd_rows_score_the_same_in_one_block_or_many(spark, monkeypatch):
