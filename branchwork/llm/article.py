@@ -1,9 +1,10 @@
 """Which places of a wrapper hold a page's article.
 
 A page is aligned with its host's wrapper, which knows of each place what stands there on all the host's pages.
-Constants are the template and places full of links are menus. Of the rest, the article is in the element whose slots
-hold the most text on average, so that a short article still wins against long comments. What elements say of themselves
-is used too. A part of the page that the wrapper doesn't know is judged by what it holds on this page.
+Stock texts are the template and places full of links are menus. Of the rest, the article is in the element whose slots
+hold the most text on average, so that a short article still wins against long comments. Records that repeat after it
+are comments or teasers. What elements say of themselves is used too. A part of the page that the wrapper doesn't know
+is judged by what it holds on this page.
 """
 
 from collections import Counter
@@ -28,6 +29,7 @@ class _Place:
     article: "_Place | None" = None
     in_main: bool = False
     in_header: bool = False
+    record: "_Place | None" = None
 
     def lies_in(self, region: set["_Place"]) -> bool:
         return self in region or (self.parent is not None and self.parent.lies_in(region))
@@ -45,7 +47,19 @@ def article_blocks(page: Node, wrapper: Node) -> list[int]:
         chosen = [slot for slot in slots if slot.article is body.article]
     else:
         chosen = _with_opening(_slots_of(body, slots), slots, headlines, body)
-    return sorted(block for slot in chosen for block in slot.node.blocks)
+    return _blocks_of(chosen, body)
+
+
+def _blocks_of(chosen: list[_Place], body: _Place) -> list[int]:
+    """The slots' texts, without the records after the body and the stock headings that head nothing of the article."""
+    end = max((max(slot.node.blocks) for slot in chosen if slot.box.known is body.known), default=0)
+    slots, kept = {block: slot for slot in chosen for block in slot.node.blocks}, []
+    for block in sorted(slots, reverse=True):
+        record = slots[block].record
+        is_afterword = block > end and record and not body.lies_in({record})
+        if not is_afterword and (not _is_stock(slots[block]) or kept[-1:] == [block + 1]):
+            kept.append(block)
+    return kept[::-1]
 
 
 def _text_places(place: _Place) -> Iterator[_Place]:
@@ -58,6 +72,7 @@ def _text_places(place: _Place) -> Iterator[_Place]:
                 continue
             in_main, in_header = place.in_main or label.mark in (MAIN, ARTICLE), place.in_header or label.mark == HEADER
             child = _Place(node, known.nodes.get(label, node), place, place.box, place.article, in_main, in_header)
+            child.record = place.record or (child if known.repeated and _is_record(child) else None)
             if label == TEXT:
                 yield child
                 continue
@@ -72,6 +87,18 @@ def _holds_article(node: Node) -> bool:
     return any(inner.label.mark in (ARTICLE, MAIN) or inner.label.tag == "h1" for inner in nodes_of(node))
 
 
+def _is_record(place: _Place) -> bool:
+    """Whether an element is made like a comment: of several fields, and without a heading of the article's own rank."""
+    tags = [child.label.tag for child in place.known.children()] if place.node.label.tag == "div" else []
+    return len(tags) > 1 and {"h1", "h2", "h3"}.isdisjoint(tags)
+
+
+def _is_stock(slot: _Place) -> bool:
+    """Cells and list items of an article may well draw on a few texts, so they count only if there is just one."""
+    tag, name, _ = slot.parent.node.label
+    return slot.known.is_stock and (slot.known.is_constant or bool(name) or tag in ("div", "p"))
+
+
 def _is_paragraph(place: _Place, is_repeated: bool) -> bool:
     """Whether a box only stands in for a paragraph or is a table's cell: it holds just text, and is one of many."""
     if any(child.label != TEXT for child in place.known.children()):
@@ -82,8 +109,8 @@ def _is_paragraph(place: _Place, is_repeated: bool) -> bool:
 def _may_be_content(slot: _Place) -> bool:
     tag, name, _ = slot.parent.node.label
     if tag in HEADINGS:
-        return not slot.known.is_template or slot.article is not None
-    if slot.in_header or slot.known.is_template:
+        return tag != "h1" or slot.article is not None or not _is_stock(slot)
+    if slot.in_header or _is_stock(slot):
         return False
     return not slot.known.is_links or (tag == "p" and not name)
 

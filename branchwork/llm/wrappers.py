@@ -17,8 +17,9 @@ from branchwork.llm.markup import BOXES, Block, Label, Token
 
 TEXT, PAGE = Label("#text"), Label("#page")
 
-# A text belongs to the template once so many different articles have shown it, and none has shown another.
-WITNESSES = 3
+# A place shows stock texts, such as a notice or adverts in rotation, if it has shown at most so many different ones,
+# and was seen with so many times as many different articles.
+_MOST_STOCK_TEXTS, _ARTICLES_PER_TEXT = 16, 3
 
 # More factors than this in one element are taken as one repeated group, which keeps alignments small.
 _MOST_FACTORS = 48
@@ -33,8 +34,8 @@ class Node:
     """An element with the ``factors`` that match its content, or a place for text.
 
     ``count`` says how often it was seen. A place for text also knows the total ``characters``, those of them that are
-    ``linked``, and the digest of its ``constant`` text, which is None in a slot. ``witnesses`` are a few of the
-    articles that showed that constant. In the wrapper of a single page, ``blocks`` number the texts that stand here.
+    ``linked``, and, while its texts are few, the digests of these ``texts`` and of some ``articles`` that came with
+    them. In the wrapper of a single page, ``blocks`` number the texts that stand here.
     """
 
     label: Label
@@ -42,13 +43,17 @@ class Node:
     count: int = 1
     characters: int = 0
     linked: int = 0
-    constant: int | None = None
-    witnesses: tuple[int, ...] = ()
+    texts: frozenset[int] = frozenset()
+    articles: frozenset[int] = frozenset()
     blocks: list[int] = field(default_factory=list)
 
     @property
-    def is_template(self) -> bool:
-        return len(self.witnesses) >= WITNESSES
+    def is_constant(self) -> bool:
+        return len(self.texts) == 1
+
+    @property
+    def is_stock(self) -> bool:
+        return 0 < _ARTICLES_PER_TEXT * len(self.texts) <= len(self.articles)
 
     @property
     def is_links(self) -> bool:
@@ -71,7 +76,7 @@ def page_wrapper(tokens: list[Token], title: str) -> tuple[Node, list[str]]:
     """The wrapper of one page, in which runs of like neighbours are already repeats, and the page's texts."""
     texts = [token.text for token in tokens if type(token) is Block]
     # Copies of an article, which agree in both of these, must not pass for a template.
-    article = (zlib.crc32((title + max(texts, key=len, default="")).encode()),)
+    article = _digest(title + max(texts, key=len, default=""))
     path, number = [Node(PAGE)], 0
     for token in tokens:
         if type(token) is Label:
@@ -81,7 +86,7 @@ def page_wrapper(tokens: list[Token], title: str) -> tuple[Node, list[str]]:
             node = path.pop()
             node.factors = _within_bound(node.factors)
         else:
-            node = Node(TEXT, [], 1, len(token.text), token.linked, zlib.crc32(token.text.encode()), article, [number])
+            node = Node(TEXT, [], 1, len(token.text), token.linked, _digest(token.text), article, [number])
             number += 1
         siblings = path[-1].factors
         if siblings and node.label in siblings[-1].nodes and node.label not in _LAYOUT:
@@ -100,10 +105,11 @@ def generalise(ours: Node, theirs: Node) -> None:
         ours.characters += theirs.characters
         ours.linked += theirs.linked
         ours.blocks += theirs.blocks
-        if ours.constant != theirs.constant:
-            ours.constant, ours.witnesses = None, ()
-        elif ours.witnesses != theirs.witnesses:
-            ours.witnesses = tuple(sorted({*ours.witnesses, *theirs.witnesses})[:WITNESSES])
+        if ours.texts and theirs.texts and len(texts := ours.texts | theirs.texts) <= _MOST_STOCK_TEXTS:
+            has_enough = len(ours.articles) >= _ARTICLES_PER_TEXT * _MOST_STOCK_TEXTS
+            ours.texts, ours.articles = texts, ours.articles if has_enough else ours.articles | theirs.articles
+        else:
+            ours.texts = ours.articles = frozenset()
     elif _run_parallel(ours.factors, theirs.factors):
         for own, other in zip(ours.factors, theirs.factors):
             _absorb(own, other)
@@ -148,7 +154,7 @@ def forget_rarest(wrapper: Node, most_nodes: int) -> None:
 def expression(node: Node) -> str:
     """The wrapper for people to read, such as ``<nav>#constant</nav><article>(<p>#text</p>)+</article>``."""
     if node.label == TEXT:
-        return "#text" if node.constant is None else "#constant"
+        return "#constant" if node.is_constant else "#text"
     content = ""
     for factor in node.factors:
         members = [expression(member) for member in factor.nodes.values()]
@@ -162,14 +168,14 @@ def expression(node: Node) -> str:
 def to_json(wrapper: Node) -> str:
     def plain(node: Node) -> list:
         factors = [[f.repeated, f.optional, *map(plain, f.nodes.values())] for f in node.factors]
-        return [node.label, factors, node.count, node.characters, node.linked, node.constant, node.witnesses]
+        return [node.label, factors, node.count, node.characters, node.linked, [*node.texts], [*node.articles]]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:
-    def node(label: list, factors: list, *statistics: object) -> Node:
-        return Node(Label(*label), [factor(*parts) for parts in factors], *statistics[:-1], tuple(statistics[-1]))
+    def node(label: list, factors: list, *seen: object) -> Node:
+        return Node(Label(*label), [factor(*parts) for parts in factors], *seen[:3], *map(frozenset, seen[3:]))
 
     def factor(repeated: bool, optional: bool, *members: list) -> Factor:
         return Factor({Label(*member[0]): node(*member) for member in members}, repeated, optional)
@@ -177,6 +183,10 @@ def from_json(text: str) -> Node:
     return node(*json.loads(text))
 
 
+def _digest(text: str) -> frozenset[int]:
+    return frozenset([zlib.crc32(text.encode())])
+
+
 def _run_parallel(ours: list[Factor], theirs: list[Factor]) -> bool:
     if len(ours) != len(theirs):
         return False

@@ -33,6 +33,8 @@ LAYOUTS = {
         <div>{advert}</div>""",
     "headline apart": """<form><div id="a">{menu}</div><div id="b" class="has-sidebar"><h1>{title}</h1>
         <div id="c">{body}</div><div id="d">{comments}</div></div><div id="e">{teaser}</div></form>""",
+    "all in one": """<div class="r">{menu}</div><article><h1>{title}</h1><div class="u">{stock_advert}</div>{body}
+        <h5>More to read</h5><div class="y">{menu}</div><h5>What readers say</h5>{comments}</article>""",
     "table": """<table><tr><td>The Site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>""",
 }
 
@@ -52,6 +54,7 @@ def made_up_page(layout, seed):
         "body": re.sub("(<li>.*?</li>)", r"<ul>\1</ul>", body, flags=re.DOTALL),
         "menu": "<ul>" + "".join(f"<li><a href='/x?a>b'>{say(1)}</a>" for _ in range(draw.randint(3, 7))) + "</ul>",
         "advert": say(12),
+        "stock_advert": corpora.prose(seed % 4, 12),
         "teaser": f"<h3>{say(3)}</h3><p>{say(20)}</p>",
         "comments": "".join(f"<div><h4>{say(1)}</h4><p>{say(25)}</p></div>" for _ in range(draw.randint(0, 6))),
         "maybe_notice": draw.choice(["", "<div>The site is closed on Sunday.</div>"]),
