@@ -35,12 +35,12 @@ class Change:
         """The whole next table."""
         return self.switch(table) if self.added is None else self.switch(table).unionByName(self.live_rows)
 
-    def of_statuses(self, spark: SparkSession, statuses: Collection[str | None]) -> dict[str | None, int | None]:
-        """What becomes of each of a table's statuses, given as text. Those whose rows are dropped are left out."""
+    def of_statuses(self, spark: SparkSession, statuses: Collection[int | None]) -> dict[int | None, int | None]:
+        """What becomes of each of a table's statuses. Those whose rows are dropped are left out."""
         if not statuses:
             return {}
-        listed = ", ".join("(NULL)" if status is None else f"({int(status)})" for status in statuses)
-        versions = spark.sql(f"SELECT string(old) AS old, int(old) AS status FROM VALUES {listed} AS versions(old)")
+        listed = ", ".join("(NULL)" if status is None else f"({status:d})" for status in statuses)
+        versions = spark.sql(f"SELECT int(old) AS old, int(old) AS status FROM VALUES {listed} AS versions(old)")
         return dict(self.switch(versions).collect())
 
 

@@ -119,7 +119,8 @@ class Run:
             releases, stored = self.releases(table), table.to_plain(self.previous(table))
             change = plan(stored)
             rows = change.live_rows if releases.exists() else change.applied_to(stored)
-            staying = {old: slice_named(new) for old, new in change.of_statuses(self.spark, releases.slices).items()}
+            moves = change.of_statuses(self.spark, [status and int(status) for status in releases.slices])
+            staying = {slice_named(old): slice_named(new) for old, new in moves.items()}
             self._release(table, None if rows is None else table.to_stored(rows), Mode.APPEND, staying, note)
         return self.result(table)
 

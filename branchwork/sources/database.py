@@ -201,10 +201,14 @@ class RunLog:
             raise RunIdError(f"{self._step.name} ran with {record[0]}, not {self._step.parameters}; use a new run id.")
         return record is not None
 
+    @property
+    def entry(self) -> str:
+        """The statement that records the step. It fails if that was done, and with it the step's transaction."""
+        return f"INSERT INTO {RUN_LOG} VALUES ({self._key}, {_literal(self._step.parameters)})"
+
     def statements(self) -> list[str]:
-        """What records the step, to be run in the transaction that does it."""
-        insert = f"INSERT INTO {RUN_LOG} VALUES ({self._key}, {_literal(self._step.parameters)})"
-        return [] if self.is_done() else [insert]
+        """What records a step that may be repeated."""
+        return [] if self.is_done() else [self.entry]
 
 
 def _insert_missing(

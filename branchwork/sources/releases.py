@@ -225,6 +225,7 @@ class PublishedTable:
         return folder, self._parts_in(folder)
 
     def _commit(self, step: Step, folder: str | None, kept: Parts, written: Parts, note: dict | None = None) -> None:
+        """Publish the parts. If another writer came first, the ``folder`` just written for them is removed again."""
         for job, runs in self._latest.steps.items():
             for run_id, record in runs.items():
                 self._marker(job, run_id).create(json.dumps(record))
@@ -238,6 +239,8 @@ class PublishedTable:
             columns=(self.as_stored if kept else self.table).columns,
         )
         if not self._log_entry(number, "json").create(json.dumps(asdict(manifest))):
+            if folder:
+                StoragePath(self._spark, f"{self._folder}/{folder}").delete()
             raise ConflictError(f"Another writer has published release {number} of {self._folder} meanwhile.")
         self._latest = manifest
         log.info("Published release %d of %s", number, self._folder)

@@ -185,7 +185,7 @@ def test_of_two_writers_from_one_state_the_second_fails_and_can_run_again(spark,
     first.append(NUMBERS, numbers(spark, 1))
     with pytest.raises(ConflictError):
         second.append(NUMBERS, numbers(spark, 2))
-    assert published_ids(spark, output) == [1]
+    assert published_ids(spark, output) == [1] and rows_stored(output, NUMBERS) == 1
     for job in ("second", "first"):
         Run.start(spark, job, empty, output, "monday").append(NUMBERS, numbers(spark, 2))
     assert published_ids(spark, output) == [1, 2]

@@ -7,8 +7,9 @@ import pytest
 
 from branchwork.definitions import definition
 from branchwork.jobs import JOBS
-from branchwork.operators.versions import Change, age_versions
+from branchwork.operators.versions import Change, age_versions, roll_back
 from branchwork.plans import maintenance, rebuild, refresh
+from branchwork.plans.application import publish_to_database, rollback_in_database
 from branchwork.plans.run import Run
 from branchwork.plans.safeguards import hold_suspect_versions, switch_without_copy
 from branchwork.sources.catalog import read_table
@@ -107,6 +108,25 @@ def test_rehearsal_reports_the_rows_that_reached_the_files(spark, unruly, output
     assert rows_stored(output, FAMILY) == read_table(spark, unruly, FAMILY).count() + written
 
 
+def test_performance_is_rebuilt_and_rolled_back_in_a_database_with_a_unique_key(spark, unruly, database):
+    stored = read_table(spark, unruly, PERFORMANCE)
+    database.write(stored, PERFORMANCE.name)
+    database.execute(spark, f'CREATE UNIQUE INDEX one_per_version ON {PERFORMANCE.name} ("clave", "registro_activo")')
+    rebuilt = publish_to_database(spark, unruly, PERFORMANCE.name, database)
+    assert_matches_sql(rebuilt, unruly, definition("rebuild_performance"))
+    expected = roll_back(rebuilt, PERFORMANCE.status).collect()
+    for _ in range(2):
+        assert_same_rows(rollback_in_database(spark, unruly, PERFORMANCE.name, database, "monday"), expected)
+    assert_same_rows([row for row in expected if row.registro_activo == 1], stored.where("registro_activo = 1"))
+
+
+def test_rebuild_frees_its_scratch_space_once_it_has_published(shuffling_spark, unruly, output):
+    shared = Path(shuffling_spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    rebuild.rebuild_family(shuffling_spark, unruly, output)
+    assert set(shared.iterdir()) <= before
+
+
 def age(spark, source, output, run_id):
     return Run.start(spark, "age", source, output, run_id).change(GROUPS, lambda _: Change(age_versions))
 
