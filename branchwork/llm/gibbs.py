@@ -61,6 +61,15 @@ class Chain:
         """Draws are fixed by their place in the chain, so a task that is run again repeats them."""
         return np.random.default_rng([self.prior.seed, *place])
 
+    def base_draws(self, sweep: int, tables: int) -> tuple[float, float]:
+        """The rate at which a word opens tables in a parent that has so many, and the weight there of the unseen word.
+
+        That word is in no shard, so the shards' total mass lacks it.
+        """
+        random, discount = self.random(sweep), self.prior.parent_discount
+        rate = discount * random.gamma(self.prior.parent_strength / discount + tables) * self.uniform
+        return rate, random.gamma(rate)
+
 
 @dataclass(frozen=True)
 class Seating:
@@ -89,10 +98,11 @@ def sample_seatings(chain: Chain, pairs: DataFrame, words: DataFrame) -> list[Se
             of_pairs = stored(map_cogroups(pairs, replies, "shard", reseat, _FROM_PAIRS))
         else:
             of_pairs = stored(map_groups(pairs, "shard", partial(_seat_first, chain), _FROM_PAIRS))
-        opening = chain.random(sweep).gamma(prior.parent_strength / prior.parent_discount + parent["tables"])
-        reseat = partial(_reseat_parent, chain, sweep, prior.parent_discount * opening * chain.uniform)
+        rate, unseen = chain.base_draws(sweep, parent["tables"])
+        reseat = partial(_reseat_parent, chain, sweep, rate)
         reports = of_pairs.where("shard IS NOT NULL").drop("tables")
         of_words, parent = stored_with(map_cogroups(words, reports, "shard", reseat, _FROM_WORDS), **totals)
+        parent["mass"] += unseen
         if 0 < sweep <= prior.burn_in + 1:
             burnt = seatings.pop()
             discard(burnt.of_pairs, burnt.of_words)
@@ -112,7 +122,7 @@ def _seat_first(chain: Chain, pairs: pa.Table) -> Columns:
     return _report(chain, pairs, tables, *_pair_words(pairs))
 
 
-def _reseat_pairs(chain: Chain, sweep: int, mass: int, pairs: pa.Table, replies: pa.Table) -> Columns:
+def _reseat_pairs(chain: Chain, sweep: int, mass: float, pairs: pa.Table, replies: pa.Table) -> Columns:
     hashes, contexts, words = _pair_words(pairs)
     openings, dishes = values_of(replies.sort_by("origin"), "weights", np.float32).reshape(-1, 2).astype(np.float64).T
     rates = chain.prior.discount * openings[contexts] * dishes[words] / max(mass, 1)

@@ -54,6 +54,18 @@ def test_lengths_around_the_minimum_and_odd_rows(spark):
     assert_same_rows(found, list(brute_force(corpora.settled(rows), 400)))
 
 
+def test_planted_passages_are_counted_as_removed_from_the_minimum_length_on(spark, tmp_path):
+    """Each passage has over fifty words and stands in two documents, between digits that differ."""
+    lengths = [None, 270, 399, 400, 900]
+    passages = [" ".join(corpora.some_words(n, 400)).encode("ascii", "ignore").decode() for n in lengths]
+    passages = [" ".join(word[:4] for word in text.split())[: n or 0] for text, n in zip(passages, lengths)]
+    texts = [f"{corpora.prose(n)} {n}{passages[n // 2]}{n} {corpora.prose(100 + n)}" for n in range(2 * len(lengths))]
+    assert all(len(passage.split()) > 50 for passage in passages[1:])
+    folder = corpora.write_corpus(tmp_path, documents={"doc_id": range(len(texts)), "text": texts})
+    found = sorted(repeated_passages(spark, folder).collect())
+    assert [row.n_removed for row in found] == [0] * 6 + [400] * 2 + [900] * 2
+
+
 @pytest.mark.parametrize("length, shard_bytes", [(1, 10**6), (20, 1_000)])
 def test_crowded_anchors_are_dealt_again_without_losing_a_match(shuffling_spark, length, shard_bytes):
     draw = random.Random(1)

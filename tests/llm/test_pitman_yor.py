@@ -5,15 +5,18 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from branchwork.definitions import definition
-from branchwork.llm import token_blocks
+from branchwork.llm import gibbs, token_blocks
+from branchwork.llm.arrays import pack
 from branchwork.llm.gibbs import PitmanYor
 from branchwork.llm.pitman_yor import score_texts
 from branchwork.llm.queries import language_model_scores
 from branchwork.llm.seating import draw_tables, log_stirling
+from branchwork.llm.token_blocks import values_of
 from tests.llm import corpora
 from tests.support import assert_same_rows
 
@@ -49,8 +52,8 @@ def chances_by_plain_gibbs(training, texts, prior, sweeps=150):
         for pair in customers:
             for step in (-1, 1) if sweep else (1,):
                 move(*pair, step)
-        samples.append([np.prod([sum(weights(*pair)) for pair in pairwise([" ", *text, " "])]) for text in texts])
-    return np.mean(samples[sweeps // 5 :], axis=0)
+        samples.append([[sum(weights(*pair)) for pair in pairwise([" ", *text, " "])] for text in texts])
+    return [np.mean(of_text, axis=0).prod() for of_text in zip(*samples[sweeps // 5 :])]
 
 
 def test_stirling_numbers_add_up_the_seatings_of_the_chinese_restaurant():
@@ -90,7 +93,44 @@ def test_probabilities_of_all_texts_add_up_to_one_and_agree_with_the_textbook_sa
     assert sum(chances) == pytest.approx(1, abs=1e-4)
     expected = chances_by_plain_gibbs([text for _, text in training], texts[:13], SHORT_CHAIN)
     assert chances[:13] == pytest.approx(expected, rel=0.03, abs=0.01)
-    assert np.log(chances[:13]) == pytest.approx(np.log(expected), abs=0.5)
+
+
+def chances_by_blocked_gibbs(training, texts, prior, sweeps):
+    """The library's sweeps on a single shard and without Spark, which allows for a long chain."""
+    pairs = Counter(pair for text in training for pair in pairwise([" ", *text.split(), " "]))
+    counts = Counter(word for _, word in pairs.elements())
+    number = {word: place for place, word in enumerate(counts)}
+    repeated = np.array([(number[context], number[word], n) for (context, word), n in pairs.items() if n > 1])
+    pair_shard = pa.table({"shard": [0], **dict(zip(("contexts", "words", "counts"), map(pack, repeated.T)))})
+    numbered = np.array(list(enumerate(counts.values())))
+    word_shard = pa.table({"shard": [0], **dict(zip(("words", "counts"), map(pack, numbered.T)))})
+    chain = gibbs.Chain(prior, 1, counts.total(), len(counts))
+
+    def chance(context, word):
+        state = values_of(parent, "state", np.float32).reshape(2, -1)
+        own_tables, discounted = (dict(zip(counts, row)) for row in state)
+        from_base = (prior.parent_strength + prior.parent_discount * totals["tables"]) * chain.uniform
+        in_parent = (discounted.get(word, 0) + from_base) / (prior.parent_strength + totals["customers"])
+        tables = dict(zip(map(tuple, repeated[:, :2]), values_of(seated, "tables")))
+        here = tables.get((number.get(context), number.get(word)), pairs[context, word])
+        left = prior.strength + prior.discount * own_tables.get(context, 0)
+        return (pairs[context, word] - prior.discount * here + left * in_parent) / (prior.strength + counts[context])
+
+    seated, totals, samples = pa.table(gibbs._seat_first(chain, pair_shard)), {"tables": len(counts)}, []
+    for sweep in range(sweeps):
+        rate, unseen = chain.base_draws(sweep, totals["tables"])
+        parent = pa.table(gibbs._reseat_parent(chain, sweep, rate, word_shard, seated[:1]))
+        (totals,) = parent[1:].to_pylist()
+        samples.append([[chance(*pair) for pair in pairwise([" ", *text, " "])] for text in texts])
+        seated = pa.table(gibbs._reseat_pairs(chain, sweep + 1, totals["mass"] + unseen, pair_shard, parent[:1]))
+    return [np.mean(of_text, axis=0).prod() for of_text in zip(*samples[sweeps // 5 :])]
+
+
+def test_long_chain_agrees_with_the_textbook_sampler_also_on_small_chances():
+    training, texts = ["a b"] * 12 + ["a", "b", "", "b a b"] * 2, [[], ["a", "b"], ["a", "a"], ["b", "b"], ["unseen"]]
+    expected = chances_by_plain_gibbs(training, texts, SHORT_CHAIN, sweeps=1_000)
+    found = chances_by_blocked_gibbs(training, texts, SHORT_CHAIN, sweeps=1_500)
+    assert min(expected) < 0.02 and found == pytest.approx(expected, rel=0.1)
 
 
 def test_odd_rows_score_the_same_in_one_block_or_many(spark, monkeypatch):
