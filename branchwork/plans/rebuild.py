@@ -38,6 +38,36 @@ from branchwork.sources.tables import (
 )
 
 
+@dataclass
+class NewVersions:
+    """The pairs that rebuilds of the bridges add, with their payload, from the inputs that ``read`` supplies.
+
+    Family and descendants share one tree, also when they are built side by side.
+    """
+
+    read: Callable[[Table], DataFrame]
+    closed_period: int = CLOSED_PERIOD
+    include_unplaced: bool = True
+    live_rank_only: bool = False
+    _planting: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+
+    def of(self, bridge: Bridge) -> DataFrame:
+        if bridge is GROUPS:
+            return latest_period_groups(self.read(HISTORY))
+        if bridge is RECRUITS:
+            return sponsor_edges(rebuilds.live_members(self.read(PERFORMANCE)))
+        with self._planting:
+            tree = self._tree
+        if bridge is FAMILY:
+            return family_pairs(tree)
+        descendants = rebuilds.leader_descendants(self.read(PERFORMANCE), tree, self.live_rank_only)
+        return rebuilds.labelled_descendants(descendants, generation_pairs(self.read(LEDGER), self.closed_period))
+
+    @cached_property
+    def _tree(self) -> Tree:
+        return Tree(rebuilds.live_members(self.read(PERFORMANCE), self.include_unplaced))
+
+
 def rebuild_performance(
     spark: SparkSession, source: Source, output: Output = None, run_id: str | None = None
 ) -> DataFrame:
@@ -110,7 +140,7 @@ def publish_performance(run: Run) -> DataFrame:
     return run.change(PERFORMANCE, lambda _: rebuilds.performance_rebuild(members))
 
 
-def publish_bridge(run: Run, bridge: Bridge, versions: "NewVersions | None" = None) -> DataFrame:
+def publish_bridge(run: Run, bridge: Bridge, versions: NewVersions | None = None) -> DataFrame:
     """Rebuild one bridge, by default from the run's inputs with the usual choices, and return it."""
     versions = versions or NewVersions(run.read)
     return publish_version(run, bridge, partial(versions.of, bridge), versions.closed_period)
@@ -128,33 +158,3 @@ def publish_version(
         return rebuilds.descendants_rebuild(pairs(), paid, stored, are_copied=not run.releases(bridge).exists())
 
     return run.change(bridge, plan, note)
-
-
-@dataclass
-class NewVersions:
-    """The pairs that rebuilds of the bridges add, with their payload, from the inputs that ``read`` supplies.
-
-    Family and descendants share one tree, also when they are built side by side.
-    """
-
-    read: Callable[[Table], DataFrame]
-    closed_period: int = CLOSED_PERIOD
-    include_unplaced: bool = True
-    live_rank_only: bool = False
-    _planting: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
-
-    def of(self, bridge: Bridge) -> DataFrame:
-        if bridge is GROUPS:
-            return latest_period_groups(self.read(HISTORY))
-        if bridge is RECRUITS:
-            return sponsor_edges(rebuilds.live_members(self.read(PERFORMANCE)))
-        with self._planting:
-            tree = self._tree
-        if bridge is FAMILY:
-            return family_pairs(tree)
-        descendants = rebuilds.leader_descendants(self.read(PERFORMANCE), tree, self.live_rank_only)
-        return rebuilds.labelled_descendants(descendants, generation_pairs(self.read(LEDGER), self.closed_period))
-
-    @cached_property
-    def _tree(self) -> Tree:
-        return Tree(rebuilds.live_members(self.read(PERFORMANCE), self.include_unplaced))
