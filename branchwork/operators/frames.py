@@ -25,7 +25,7 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """For a join in which a row has become many. Spark's size estimates ignore that, so it must not go by them."""
+    """For a join with rows that can be far larger than the files that they come from, by which Spark would go."""
     return rows.hint("merge")
 
 
