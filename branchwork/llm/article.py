@@ -10,6 +10,7 @@ is judged by what it holds on this page.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from branchwork.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, RUNNING_TEXT, SUSPECT
 from branchwork.llm.wrappers import TEXT, Node, align, nodes_of
@@ -35,19 +36,42 @@ class _Place:
         return self in region or (self.parent is not None and self.parent.lies_in(region))
 
 
-def article_blocks(page: Node, wrapper: Node) -> list[int]:
-    """The numbers of the page's texts that make up its article, in order."""
-    root = _Place(page, wrapper)
-    root.box = root
-    if not (slots := [place for place in _text_places(root) if _may_be_content(place)]):
-        return []
-    headlines = [slot for slot in slots if slot.parent.node.label.tag == "h1"]
-    body = _heaviest_box(slots, headlines)
-    if body.article:
-        chosen = [slot for slot in slots if slot.article is body.article]
-    else:
-        chosen = _with_opening(_slots_of(body, slots), slots, headlines, body)
-    return _blocks_of(chosen, body)
+@dataclass
+class Template:
+    """A host's wrapper, as a reader of its pages."""
+
+    wrapper: Node
+
+    def article_blocks(self, page: Node) -> list[int]:
+        """The numbers of the page's texts that make up its article, in order."""
+        slots, headlines = self._slots(page)
+        if not slots:
+            return []
+        body = _heaviest_box(slots, headlines)
+        if body.article:
+            return _blocks_of([slot for slot in slots if slot.article is body.article], body)
+        if not body.in_main and self._lacks_article(slots, body.known):
+            return []
+        return _blocks_of(_with_opening(_slots_of(body, slots), slots, headlines, body), body)
+
+    def _slots(self, page: Node) -> tuple[list[_Place], list[_Place]]:
+        """The page's places that may hold content, and the headlines among them."""
+        root = _Place(page, self.wrapper)
+        root.box = root
+        slots = [place for place in _text_places(root) if _may_be_content(place)]
+        return slots, [slot for slot in slots if slot.parent.node.label.tag == "h1"]
+
+    def _lacks_article(self, slots: list[_Place], heaviest: Node) -> bool:
+        """Whether the box that holds the article on nearly all pages is empty, and one of its usual neighbours won."""
+        pages, usual = self.wrapper.count, self._usual_body
+        if usual is None or any(slot.box.known is usual for slot in slots):
+            return False
+        return 2 * heaviest.count > pages and 5 * usual.count >= 4 * pages
+
+    @cached_property
+    def _usual_body(self) -> Node | None:
+        slots, headlines = self._slots(self.wrapper)
+        return _heaviest_box(slots, headlines).known if slots else None
 
 
 def _blocks_of(chosen: list[_Place], body: _Place) -> list[int]:
@@ -122,11 +146,16 @@ def _heaviest_box(slots: list[_Place], headlines: list[_Place]) -> _Place:
     following = (slot for before, slot in zip(slots, slots[1:]) if before in headlines and not before.in_header)
     opened = {slot.box for slot in (*following, *(headline for headline in headlines if headline.in_main))}
     for box in weights:
-        is_reply = box.article and box.article.parent.article
-        weights[box] *= (_MARKED if box.in_main and not is_reply else 1) * (_UNDER_HEADLINE if box in opened else 1)
+        is_marked = box.in_main and not (box.article and _is_minor(box.article))
+        weights[box] *= (_MARKED if is_marked else 1) * (_UNDER_HEADLINE if box in opened else 1)
     return max(weights, key=weights.get)
 
 
+def _is_minor(article: _Place) -> bool:
+    """Whether an article element is a reply within another, or one of a list of teasers."""
+    return article.parent.article is not None or article.known.count > article.parent.known.count
+
+
 def _slots_of(body: _Place, slots: list[_Place]) -> list[_Place]:
     """The slots in the body's box and its like: those that match the same node, and siblings of the same name."""
     if body.parent is None:
@@ -141,14 +170,16 @@ def _slots_of(body: _Place, slots: list[_Place]) -> list[_Place]:
 
 
 def _with_opening(chosen: list[_Place], slots: list[_Place], headlines: list[_Place], body: _Place) -> list[_Place]:
-    """Add the headline before a body that has none, and what stands between the two if one element holds just them."""
+    """Add the headline before a body that has none, and what stands between the two if one element holds both.
+
+    A lesser heading will do if it stands in that element, right before the body.
+    """
     if not chosen or any(headline in chosen for headline in headlines):
         return chosen
     before = slots[: slots.index(chosen[0])]
-    shares_element = {body.parent} if body.parent and body.parent.parent else set()
-    for place, slot in reversed(list(enumerate(before))):
-        if slot in headlines and slot.lies_in(shares_element):
-            return before[place:] + chosen
-        if slot in headlines and (slot.in_main or not slot.in_header):
-            return [slot, *chosen]
-    return chosen
+    near = [slot for slot in before if body.parent and body.parent.parent and slot.lies_in({body.parent})]
+    if places := [place for place, slot in enumerate(near) if slot in headlines]:
+        return near[places[-1] :] + chosen
+    lesser = [slot for slot in near[-1:] if slot.parent.node.label.tag in HEADINGS]
+    farther = [slot for slot in before if slot in headlines and (slot.in_main or not slot.in_header)]
+    return (lesser or farther[-1:]) + chosen

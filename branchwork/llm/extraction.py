@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwork.llm.article import article_blocks
+from branchwork.llm.article import Template
 from branchwork.llm.markup import label_of, tokenize
 from branchwork.llm.tasks import Columns, Lookup, map_batches, split, stored, stored_with
 from branchwork.llm.wrappers import Node, expression, forget_rarest, from_json, generalise, page_wrapper, to_json
@@ -107,8 +107,8 @@ def _generalised(wrappers: Iterator[Node], most_nodes: int, trim_every: int) ->
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    parsed, articles = lru_cache(_CACHED_WRAPPERS)(from_json), []
+    template_of, articles = lru_cache(_CACHED_WRAPPERS)(lambda wrapper: Template(from_json(wrapper))), []
     for wrapper, (page, texts) in zip(batch["wrapper"].to_pylist(), _read_pages(batch)):
-        blocks = article_blocks(page, page if wrapper is None else parsed(wrapper))
+        blocks = (Template(page) if wrapper is None else template_of(wrapper)).article_blocks(page)
         articles.append("\n".join([texts[block] for block in blocks]))
     return {"page_id": batch["page_id"], "url": batch["url"], "text": articles}

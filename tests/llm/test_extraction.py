@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from branchwork.llm import extraction
-from branchwork.llm.article import article_blocks
+from branchwork.llm.article import Template
 from branchwork.llm.extraction import extract_main_text, infer_wrappers
 from branchwork.llm.markup import Block, label_of, tokenize
 from branchwork.llm.queries import page_texts
@@ -35,6 +35,8 @@ LAYOUTS = {
         <div id="c">{body}</div><div id="d">{comments}</div></div><div id="e">{teaser}</div></form>""",
     "all in one": """<div class="r">{menu}</div><article><h1>{title}</h1><div class="u">{stock_advert}</div>{body}
         <h5>More to read</h5><div class="y">{menu}</div><h5>What readers say</h5>{comments}</article>""",
+    "lesser headline": """<div id="header"><h1>The Site</h1></div><div class="post"><h2>{title}</h2>
+        <div class="entry">{body}</div></div><div><article>{teaser}</article><article>{teaser}</article></div>""",
     "table": """<table><tr><td>The Site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>""",
 }
 
@@ -77,7 +79,7 @@ def wrapper_of(sources):
 
 def text_of(source, wrapper=None):
     page, texts = read(source)
-    return "\n".join(texts[block] for block in article_blocks(page, wrapper or page))
+    return "\n".join(texts[block] for block in Template(wrapper or page).article_blocks(page))
 
 
 def matches(wrapper, source):
@@ -147,6 +149,12 @@ def test_wrapper_finds_the_articles_of_held_out_pages(layout):
         assert text_of(source, wrapper) == article
 
 
+def test_page_whose_article_is_empty_gives_neither_advert_nor_comments():
+    wrapper = wrapper_of(made_up_page("meaningless names", seed)[0] for seed in range(30))
+    emptied = re.sub('<h1>.*(?=<p class="m">)', "", made_up_page("meaningless names", 31)[0], flags=re.DOTALL)
+    assert text_of(emptied) and not text_of(emptied, wrapper)
+
+
 def test_only_the_wrapper_tells_an_unmarked_notice_from_the_article():
     source, article = made_up_page("meaningless names", 1)
     assert text_of(source) == article + "\nPlease tell your friends about this site."
