@@ -15,8 +15,8 @@ from functools import cached_property
 from branchwork.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, RUNNING_TEXT, SUSPECT
 from branchwork.llm.wrappers import TEXT, Node, align, nodes_of
 
-# How many times its text counts for an element that is marked as the main content, and for one that follows a headline.
-_MARKED, _UNDER_HEADLINE = 20, 4
+# How many times its text counts for marked main content, for a reply or teaser, and for what follows a headline.
+_MARKED, _MINOR, _UNDER_HEADLINE = 20, 1 / 4, 4
 
 
 @dataclass(eq=False, slots=True)
@@ -146,14 +146,14 @@ def _heaviest_box(slots: list[_Place], headlines: list[_Place]) -> _Place:
     following = (slot for before, slot in zip(slots, slots[1:]) if before in headlines and not before.in_header)
     opened = {slot.box for slot in (*following, *(headline for headline in headlines if headline.in_main))}
     for box in weights:
-        is_marked = box.in_main and not (box.article and _is_minor(box.article))
-        weights[box] *= (_MARKED if is_marked else 1) * (_UNDER_HEADLINE if box in opened else 1)
+        by_mark = _MINOR if box.article and _is_minor(box.article) else _MARKED if box.in_main else 1
+        weights[box] *= by_mark * (_UNDER_HEADLINE if box in opened else 1)
     return max(weights, key=weights.get)
 
 
 def _is_minor(article: _Place) -> bool:
     """Whether an article element is a reply within another, or one of a list of teasers."""
-    return article.parent.article is not None or article.known.count > article.parent.known.count
+    return article.parent.article is not None or 2 * article.known.count > 3 * article.parent.known.count
 
 
 def _slots_of(body: _Place, slots: list[_Place]) -> list[_Place]:

@@ -5,6 +5,6 @@ from tests.llm import corpora
 
 
 def test_every_operator_is_a_job_and_saves_its_result(spark, sample, output):
-    assert len(JOBS) == 10
+    assert len(JOBS) == 13
     main(["benchmark_overlap", "--source", sample, "--save-to", output], spark)
     assert spark.read.parquet(output).count() == len(corpora.read_rows(sample))

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from branchwork.llm.conversations import repair_conversations, repair_report
+from branchwork.llm.extraction import extract_main_text
 from branchwork.llm.passages import remove_repeated_passages
 from branchwork.llm.pitman_yor import score_texts
+from branchwork.llm.search import search
 from tests.llm import corpora
 from tests.losses import losing_shuffle_output
 from tests.support import assert_same_rows
@@ -18,7 +21,20 @@ def removed_spans(documents):
     return remove_repeated_passages(documents).select("doc_id", "removed")
 
 
-@pytest.mark.parametrize("operator", [sampled_scores, removed_spans])
+def best_matches(documents):
+    return search(documents, documents.withColumnRenamed("doc_id", "item_id"), top=3, block_bytes=5_000)
+
+
+def repairs(documents):
+    turns = documents.selectExpr("doc_id div 16 AS conv_id", "doc_id AS turn", "'user' AS role", "text")
+    return repair_report(repair_conversations(turns, chunk_turns=8))
+
+
+def articles(documents):
+    return extract_main_text(documents.selectExpr("doc_id AS page_id", "'//a.example' AS url", "text AS html"))
+
+
+@pytest.mark.parametrize("operator", [sampled_scores, removed_spans, best_matches, repairs, articles])
 def test_operator_survives_lost_shuffle_output(shuffling_spark, operator):
     texts = [f"{corpora.prose(seed)} {corpora.prose(-1 - seed % 15, 90)}" for seed in range(20)]
     documents = corpora.documents(shuffling_spark, corpora.numbered(texts))
