@@ -126,7 +126,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | PathLike, capacity: int
     encoder = WordEncoder(Path(tokenizer).read_text(encoding="utf-8"))
     cut = partial(_cut, capacity=capacity, end_id=end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(ids_and_texts(documents), cut, schema, model=encoder, batch_bytes=14 * 2**20)
+    return map_batches(ids_and_texts(documents), cut, schema, model=encoder, batch_bytes=6 * 2**20)
 
 
 def _cut(batch: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id: int) -> Columns:

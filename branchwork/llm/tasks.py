@@ -1,6 +1,8 @@
 """Running numpy work inside Spark tasks on bounded batches, and keeping what passes between jobs in shared storage."""
 
+import ctypes
 import pickle
+import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -93,7 +95,8 @@ def map_batches(
         for batch in batches:
             for part in split(batch, batch_bytes):
                 yield from _apply(work, fields, part, *models).to_batches()
-        pa.default_memory_pool().release_unused()
+        del models
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -150,6 +153,13 @@ def _shared(spark: SparkSession, model: object) -> Callable[[], tuple]:
     return lambda: (pickle.loads(sent.value),)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each keep their greatest need."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
