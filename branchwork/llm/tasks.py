@@ -34,20 +34,37 @@ MOST_BROADCAST_BYTES = 2**24
 # A stored result is all that later jobs read, so the shuffles behind it can go as soon as it is written.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# For each session with writes under way: their number, and what that setting was before the first.
-_STORING: dict[SparkSession, tuple[int, str]] = {}
-_STORING_LOCK = threading.Lock()
+# For each session and setting: the number of blocks under way that rely on it, and what it was before the first.
+_RELIED_ON: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_SETTING_LOCK = threading.Lock()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change something that Spark has only as a setting of the session. Of overlapping blocks, the last restores it."""
+    with _SETTING_LOCK:
+        blocks, before = _RELIED_ON.get((spark, name)) or (0, spark.conf.get(name))
+        _RELIED_ON[spark, name] = (blocks + 1, before)
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            if (blocks := _RELIED_ON.pop((spark, name))[0]) > 1:
+                _RELIED_ON[spark, name] = (blocks - 1, before)
+            else:
+                spark.conf.set(name, before)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder, where it outlives any executor, and read it back."""
-    with _freeing_shuffles(rows.sparkSession):
+    with session_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(rows, "zstd")
 
 
 def stored_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Like :func:`stored`, and also return the number of ``rows`` and the named totals, which are 0 without rows."""
-    with _freeing_shuffles(rows.sparkSession):
+    with session_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         written, measured = materialize_and_measure(rows, "zstd", rows=F.count("*"), **totals)
     return written, {name: value or 0 for name, value in measured.items()}
 
@@ -168,20 +185,3 @@ def _apply(work: Callable[..., Columns], fields: pa.Schema, *inputs: object) ->
     # Once a block this large has been freed, the C allocator reuses freed memory instead of mapping every array anew.
     np.empty(24 * 2**20, np.uint8)
     return pa.Table.from_pydict(dict(work(*inputs)), schema=fields)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark has this only as a setting of the session, so of writes that overlap, the last one restores it."""
-    with _STORING_LOCK:
-        writes, before = _STORING.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
-        _STORING[spark] = (writes + 1, before)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        with _STORING_LOCK:
-            if (writes := _STORING.pop(spark)[0]) > 1:
-                _STORING[spark] = (writes - 1, before)
-            else:
-                spark.conf.set(_FREE_SHUFFLES, before)

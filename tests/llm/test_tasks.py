@@ -14,7 +14,7 @@ def test_notes_are_broadcast_by_their_measure_however_well_they_compress(spark,
 
 
 def test_writes_that_overlap_restore_the_setting_once_both_have_ended(spark):
-    first, second = tasks._freeing_shuffles(spark), tasks._freeing_shuffles(spark)
+    first, second = (tasks.session_setting(spark, tasks._FREE_SHUFFLES, "true") for _ in range(2))
     before = spark.conf.get(tasks._FREE_SHUFFLES)
     first.__enter__()
     with second:
