@@ -6,6 +6,9 @@ their names. In every stage a row without an id is not a document, and of rows t
 greatest text stands for all. Texts of any length are used whole, null is the empty text, and no documents give no rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +20,33 @@ from branchwork.llm.near_duplicates import near_duplicates
 from branchwork.llm.neighbours import score_quality
 from branchwork.llm.packing import pack_pieces
 from branchwork.llm.queries import LEAST_QUALITY, TRAINING_TOKENIZER, quality_examples
-from branchwork.llm.tasks import join_notes, stored
+from branchwork.llm.tasks import join_notes, session_setting, stored
 from branchwork.operators.frames import never_broadcast
 from branchwork.sources.folders import discard, lasting, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# An executor holds several copies of a batch on its way to Python, all outside its heap. Spark's own limit is 64 MB.
+_ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "5m")
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with session_setting(spark, *_ARROW_BATCH):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@_in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects, blank ones too. It learns from the folder's labelled ones."""
     docs = one_row_per_id(docs)
     return _without(docs, score_quality(docs, quality_examples(spark, sf_dir)).where(F.col("score") < LEAST_QUALITY))
 
 
+@_in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each set of similar lines, and correct ``n_chars``. A document that loses all words goes."""
     untouched = F.size("removed_lines") == 0
@@ -39,6 +58,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.select(row.alias("row")).select("row.*")
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each group of near copies the document with the smallest id. Texts without words are no one's copies.
 
@@ -55,6 +75,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _without(docs, as_given.where("NOT kept").unionByName(scraps))
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
     docs = one_row_per_id(docs)
@@ -62,6 +83,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _without(docs, found.where("size(hit_words) > 0"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a training sequence."""
     pieces = token_pieces(one_row_per_id(docs), tokenizer_file(TRAINING_TOKENIZER))
