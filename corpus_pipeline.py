@@ -66,13 +66,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     the documents that stay are also grouped by the texts that they have in the folder, with all their lines.
     """
     docs = one_row_per_id(docs)
-    as_given = near_duplicates(docs)
-    corpus = one_row_per_id(read_corpus_table(spark, sf_dir).select("doc_id", "text"))
-    staying = _found_in(corpus, docs).join(never_broadcast(as_given.where("kept")), "doc_id", "left_semi")
-    as_written = stored(near_duplicates(corpus).join(never_broadcast(staying), "doc_id", "left_semi"))
-    firsts = as_written.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
-    scraps = as_written.join(never_broadcast(firsts), "doc_id", "left_anti")
-    return _without(docs, as_given.where("NOT kept").unionByName(scraps))
+    as_given = near_duplicates(docs).where("NOT kept")
+    restored = stored(_with_all_lines(_without(docs, as_given), read_corpus_table(spark, sf_dir)))
+    as_written = near_duplicates(restored).where("NOT kept")
+    discard(restored)
+    return _without(docs, as_given.union(as_written))
 
 
 @_in_small_batches
@@ -109,12 +107,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _found_in(corpus: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ids of those ``docs`` whose first line is in the corpus's document of that id. No text is shuffled."""
+def _with_all_lines(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The corpus's documents that are among ``docs``: those with the id of one of them, and with its first line."""
     first_lines = docs.selectExpr("doc_id", r"xxhash64(regexp_extract(text, r'([^\n]+)')) AS first_line")
-    lines = corpus.selectExpr("doc_id", r"transform(split(text, '\n'), line -> xxhash64(line)) AS lines")
-    same_ids = first_lines.join(never_broadcast(lines), "doc_id")
-    return same_ids.where("array_contains(lines, first_line)").select("doc_id")
+    same_ids = one_row_per_id(corpus.select("doc_id", "text")).join(never_broadcast(first_lines), "doc_id")
+    return same_ids.where(r"exists(split(text, '\n'), line -> xxhash64(line) = first_line)").drop("first_line")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
