@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.llm.arrays import factorize, pack, unpack
+from branchwork.llm.messages import Relays, signed, values_of, with_own_row
 from branchwork.llm.seating import draw_tables
 from branchwork.llm.tasks import Columns, map_cogroups, map_groups, parcels, stored, stored_with
-from branchwork.llm.token_blocks import signed, values_of, with_own_row, word_shards
+from branchwork.llm.token_blocks import word_shards
 from branchwork.sources.folders import discard
 
 # In a sweep, the shard ``origin`` writes a message to each ``shard`` of the other kind, and one row of its own state.
@@ -85,28 +86,30 @@ class Seating:
     tables: int
 
 
-def sample_seatings(chain: Chain, pairs: DataFrame, words: DataFrame) -> list[Seating]:
-    """Run the chain from a typical seating, and return those of the sweeps after the burn-in."""
+def sample_seatings(chain: Chain, pairs: DataFrame, words: DataFrame, most_messages: int) -> list[Seating]:
+    """Run the chain from a typical seating, and return those of the sweeps after the burn-in.
+
+    A frequent word has pairs in every shard. Reports go through relays where a word shard has over ``most_messages``.
+    """
     pairs = pairs.where("block IS NULL").select("shard", "contexts", "words", "counts")
     words = words.where("block IS NULL").select("shard", "words", "counts")
     totals = {name: F.sum(name) for name in ("customers", "tables", "mass")}
-    prior, seatings, parent = chain.prior, [], {"tables": chain.vocabulary}
-    for sweep in range(1 + prior.burn_in + prior.samples):
-        if sweep:
-            replies = seatings[-1].of_words.where("shard IS NOT NULL").select("shard", "origin", "weights")
-            reseat = partial(_reseat_pairs, chain, sweep, parent["mass"])
-            of_pairs = stored(map_cogroups(pairs, replies, "shard", reseat, _FROM_PAIRS))
-        else:
-            of_pairs = stored(map_groups(pairs, "shard", partial(_seat_first, chain), _FROM_PAIRS))
-        rate, unseen = chain.base_draws(sweep, parent["tables"])
+    seatings, parent, last = [], {"tables": chain.vocabulary}, chain.prior.burn_in + chain.prior.samples
+    of_pairs = stored(map_groups(pairs, "shard", partial(_seat_first, chain), _FROM_PAIRS))
+    for sweep in range(last + 1):
+        relays, (rate, unseen) = Relays(chain.shards, most_messages), chain.base_draws(sweep, parent["tables"])
+        reports = relays.pass_on(of_pairs.where("shard IS NOT NULL").select("shard", "origin", "words", "joiners"))
         reseat = partial(_reseat_parent, chain, sweep, rate)
-        reports = of_pairs.where("shard IS NOT NULL").drop("tables")
         of_words, parent = stored_with(map_cogroups(words, reports, "shard", reseat, _FROM_WORDS), **totals)
-        parent["mass"] += unseen
-        if 0 < sweep <= prior.burn_in + 1:
+        seatings.append(Seating(of_pairs, of_words, parent["customers"], parent["tables"]))
+        if sweep < last:
+            replies = relays.pass_back(of_words.where("shard IS NOT NULL").select("origin", "shard", "weights"))
+            reseat = partial(_reseat_pairs, chain, sweep + 1, parent["mass"] + unseen)
+            of_pairs = stored(map_cogroups(pairs, replies, "shard", reseat, _FROM_PAIRS))
+        relays.close()
+        if sweep <= chain.prior.burn_in:
             burnt = seatings.pop()
             discard(burnt.of_pairs, burnt.of_words)
-        seatings.append(Seating(of_pairs, of_words, parent["customers"], parent["tables"]))
     return seatings
 
 

@@ -3,7 +3,7 @@
 As in Teh (2006), every word is the context of a restaurant whose customers are the words that follow it. Each table
 there sends one customer to a parent restaurant that all contexts share, which in turn draws from the uniform
 distribution. Nothing that grows with the corpus is broadcast or collected: counts and seatings stay in their shards,
-which send every block of the corpus just the values that its own tokens need.
+which send every block of the corpus just the values that its own tokens need, through relays where the blocks are many.
 """
 
 from functools import partial
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from branchwork.llm.arrays import offsets_of, pack, sums, unpack
 from branchwork.llm.corpus import ids_and_texts
 from branchwork.llm.gibbs import Chain, PitmanYor, Seating, sample_seatings
+from branchwork.llm.messages import MOST_MESSAGES, Relays, values_of
 from branchwork.llm.tasks import Columns, in_shard_order, map_cogroups, stored
-from branchwork.llm.token_blocks import block_pairs, count_pairs, count_words, encode_blocks, values_of
+from branchwork.llm.token_blocks import block_pairs, count_pairs, count_words, encode_blocks
 from branchwork.operators.frames import union_all
 from branchwork.sources.folders import discard
 
@@ -27,11 +28,13 @@ _BASE_SMOOTHING = 0.1
 # Blocks are scored in waves, so that only a part of them lies in shuffle files at a time.
 _WAVES = 2
 
-_ANSWERS = "block long, shard long, is_pair boolean, values binary"
+_ANSWERS = "shard long, block long, values binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def score_texts(documents: DataFrame, is_training: Column, prior: PitmanYor = PitmanYor()) -> DataFrame:
+def score_texts(
+    documents: DataFrame, is_training: Column, prior: PitmanYor = PitmanYor(), most_messages: int = MOST_MESSAGES
+) -> DataFrame:
     """Learn from all rows for which ``is_training`` is true, and score every row.
 
     Tokens are the words between white space, with A to Z in lower case, and then one end token. Returns ``doc_id``,
@@ -41,16 +44,22 @@ def score_texts(documents: DataFrame, is_training: Column, prior: PitmanYor = Pi
 
     A null or empty text is just the end token, and texts of any length are used whole. Without training rows every
     token is the one unseen word, and scores are 0. Repeated rows count each time and, like null ids, come back as they
-    are. Further columns are ignored, and no documents give no rows. The result does not depend on the partitioning.
+    are. Further columns are ignored, and no documents give no rows. The result does not depend on the partitioning,
+    nor on ``most_messages``, the number of blocks or other shards that one shard hears from.
     """
     rows = ids_and_texts(documents, F.coalesce(is_training, F.lit(False)).alias("is_training"))
-    blocks, shards = encode_blocks(rows)
-    pairs = count_pairs(blocks, shards)
-    words, tokens, vocabulary = count_words(blocks, shards)
+    blocks, senders, shards = encode_blocks(rows)
+    pair_relays, word_relays = Relays(senders, most_messages), Relays(senders, most_messages)
+    pairs = count_pairs(blocks, shards, pair_relays)
+    words, tokens, vocabulary = count_words(blocks, shards, word_relays)
     chain = Chain(prior, shards, tokens, vocabulary)
-    seatings = sample_seatings(chain, pairs, words)
-    answers = stored(_pair_answers(chain, pairs, seatings).union(_word_answers(chain, words, seatings)))
+    seatings = sample_seatings(chain, pairs, words, most_messages)
+    for_pairs = pair_relays.pass_back(_pair_answers(chain, pairs, seatings)).withColumn("is_pair", F.lit(True))
+    for_words = word_relays.pass_back(_word_answers(chain, words, seatings)).withColumn("is_pair", F.lit(False))
+    answers = stored(for_pairs.union(for_words))
     discard(pairs, words, *(written for seating in seatings for written in (seating.of_pairs, seating.of_words)))
+    pair_relays.close()
+    word_relays.close()
 
     waves = (F.expr(f"pmod(xxhash64(block), {_WAVES}) = {wave}") for wave in range(_WAVES))
     score = partial(map_cogroups, key="block", work=partial(_score, chain), schema=_SCORES)
@@ -65,7 +74,7 @@ def _pair_answers(chain: Chain, pairs: DataFrame, seatings: list[Seating]) -> Da
     def answer(shard: pa.Table, states: pa.Table) -> Columns:
         counts, discount = values_of(shard, "counts"), chain.prior.discount
         tables = values_of(states, "tables").reshape(len(states), len(counts)).mean(axis=0)
-        return _by_slot(shard, True, np.concatenate([[0, 1 - discount], counts - discount * tables]).astype(np.float32))
+        return _by_slot(shard, np.concatenate([[0, 1 - discount], counts - discount * tables]).astype(np.float32))
 
     own = union_all(seating.of_pairs for seating in seatings).where("shard IS NULL")
     asked = pairs.select("shard", "block", "counts", "slots")
@@ -85,7 +94,7 @@ def _word_answers(chain: Chain, words: DataFrame, seatings: list[Seating]) -> Da
             from_base = (prior.parent_strength + prior.parent_discount * tables) * chain.uniform
             values["left"][:, sample] = prior.strength + prior.discount * own_tables
             values["chance"][:, sample] = (discounted + from_base) / (prior.parent_strength + customers)
-        return _by_slot(shard, False, values)
+        return _by_slot(shard, values)
 
     own = union_all(seating.of_words for seating in seatings).where("shard IS NULL")
     asked = words.select("shard", "block", "counts", "slots")
@@ -98,11 +107,10 @@ def _word_values(chain: Chain) -> np.dtype:
     return np.dtype([("count", np.int64), ("left", np.float32, per_sample), ("chance", np.float32, per_sample)])
 
 
-def _by_slot(shard: pa.Table, is_pair: bool, values: np.ndarray) -> Columns:
+def _by_slot(shard: pa.Table, values: np.ndarray) -> Columns:
     asking = shard.filter(shard["block"].is_valid())
     slots, offsets = unpack(asking["slots"], np.int32)
-    kind = np.full(len(asking), is_pair)
-    return {"block": asking["block"], "shard": asking["shard"], "is_pair": kind, "values": pack(values[slots], offsets)}
+    return {"shard": asking["shard"], "block": asking["block"], "values": pack(values[slots], offsets)}
 
 
 def _score(chain: Chain, block: pa.Table, answers: pa.Table) -> Columns:

@@ -24,6 +24,7 @@ from branchwork.operators.skew import salted_join
 from branchwork.sources.folders import materialize, materialize_and_measure
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
+Key = str | list[str]
 
 # Batches this small keep the arrays that are made of them in the processor's cache.
 BATCH_BYTES = 2**17
@@ -118,14 +119,14 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, key: Key, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group, whose size the caller has bounded, into the columns of ``schema``."""
     fields = _arrow_schema(schema)
     return rows.groupBy(key).applyInArrow(lambda group: _apply(work, fields, group), schema)
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: str, work: Callable[..., Columns], schema: str, *, model: object = None
+    left: DataFrame, right: DataFrame, key: Key, work: Callable[..., Columns], schema: str, *, model: object = None
 ) -> DataFrame:
     """Like :func:`map_groups`, for the groups of two tables that have the same key, and with a ``model`` if given."""
     fields, own_copy = _arrow_schema(schema), _shared(left.sparkSession, model)

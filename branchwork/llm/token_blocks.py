@@ -1,8 +1,9 @@
 """A corpus as blocks of tokens, and the counts of its words and word pairs in shards, all of bounded size.
 
 Blocks and shards send each other packed arrays, one row for each sender and receiver. A block counts its words and
-pairs before it sends them, and a context's pairs lie in many shards, so no key is hot. Each shard notes the *slots* of
-what it was sent, through which it can later answer the block without seeing any key again.
+pairs before it sends them, a context's pairs lie in many shards, and the rows for a shard that too many blocks write to
+are merged by relays, so no key is hot. Each shard notes the *slots* of what it was sent, through which it can later
+answer without seeing any key again.
 """
 
 from functools import partial
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.llm.arrays import GOLDEN, factorize, mix, pack, unpack
+from branchwork.llm.messages import Relays, Rows, signed, values_of, with_own_row
 from branchwork.llm.tasks import BATCH_BYTES, Columns, map_batches, map_groups, parcels, split, stored, stored_with
 from branchwork.llm.texts import Texts
 
@@ -27,38 +29,33 @@ _END = GOLDEN
 _FIRST_REPEATED = 2
 
 _BLOCKS = "doc_ids array<long>, is_training binary, lengths binary, words binary, tokens binary, size long"
-_COUNTS = "shard long, block long, words binary, counts binary"
+_WORDS = "shard long, block long, words binary, counts binary"
+_PAIRS = "shard long, block long, contexts binary, words binary, counts binary"
 
-Rows = pa.RecordBatch | pa.Table
 
-
-def encode_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Rows of ``doc_id``, ``text`` and ``is_training`` as numbered blocks, and the number of shards that they need."""
+def encode_blocks(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """Rows of ``doc_id``, ``text`` and ``is_training`` as numbered blocks, with their number and that of the shards."""
     encoded = map_batches(rows, _encode, _BLOCKS, batch_bytes=BLOCK_BYTES)
     blocks, corpus = stored_with(encoded.withColumn("block", F.monotonically_increasing_id()), tokens=F.sum("size"))
-    return blocks, max(_FEWEST_SHARDS, -(-corpus["tokens"] // TOKENS_PER_SHARD))
+    return blocks, corpus["rows"], max(_FEWEST_SHARDS, -(-corpus["tokens"] // TOKENS_PER_SHARD))
 
 
-def count_words(blocks: DataFrame, shards: int) -> tuple[DataFrame, int, int]:
+def count_words(blocks: DataFrame, shards: int, relays: Relays) -> tuple[DataFrame, int, int]:
     """The word shards, and the number of all and of distinct training tokens.
 
-    A shard has one row with its ``words`` and their ``counts``, and one with the ``slots`` of each ``block``.
+    A shard has one row with its ``words`` and their ``counts``, and one with the ``slots`` of each ``block`` or relay.
     """
-    sent = map_batches(blocks.drop("doc_ids"), partial(_send_words, shards=shards), _COUNTS, batch_bytes=1)
-    tallies = map_groups(sent, "shard", _tally_words, f"{_COUNTS}, slots binary, tokens long, vocabulary long")
+    sent = map_batches(blocks.drop("doc_ids"), partial(_send_words, shards=shards), _WORDS, batch_bytes=1)
+    schema = f"{_WORDS}, slots binary, tokens long, vocabulary long"
+    tallies = map_groups(relays.pass_on(sent, np.int32), "shard", _tally_words, schema)
     words, seen = stored_with(tallies, tokens=F.sum("tokens"), vocabulary=F.sum("vocabulary"))
     return words, seen["tokens"], seen["vocabulary"]
 
 
-def count_pairs(blocks: DataFrame, shards: int) -> DataFrame:
+def count_pairs(blocks: DataFrame, shards: int, relays: Relays) -> DataFrame:
     """The pair shards, which are like those of words but have ``contexts`` too, and list only the repeated pairs."""
-    schema = f"{_COUNTS}, contexts binary"
-    sent = map_batches(blocks.drop("doc_ids"), partial(_send_pairs, shards=shards), schema, batch_bytes=1)
-    return stored(map_groups(sent, "shard", _tally_pairs, f"{schema}, slots binary"))
-
-
-def values_of(rows: Rows, name: str, dtype: type | np.dtype = np.int64) -> np.ndarray:
-    return unpack(rows[name], dtype)[0]
+    sent = map_batches(blocks.drop("doc_ids"), partial(_send_pairs, shards=shards), _PAIRS, batch_bytes=1)
+    return stored(map_groups(relays.pass_on(sent, np.int32), "shard", _tally_pairs, f"{_PAIRS}, slots binary"))
 
 
 def word_shards(words: np.ndarray, shards: int) -> np.ndarray:
@@ -79,17 +76,6 @@ def block_pairs(block: Rows, shards: int) -> tuple[np.ndarray, ...]:
     return contexts, words, homes, places
 
 
-def signed(sender: str, number: int, messages: dict) -> dict:
-    return {sender: np.full(len(messages["shard"]), number), **messages}
-
-
-def with_own_row(messages: dict, **own: object) -> dict:
-    """Rows of ``messages`` and one more for a shard's own values. Either is null in the columns of the other."""
-    values = {name: pack(value) if isinstance(value, np.ndarray) else pa.array([value]) for name, value in own.items()}
-    rows = pa.concat_tables([pa.table(messages), pa.table(values)], promote_options="default")
-    return dict(zip(rows.column_names, rows.columns))
-
-
 def _encode(batch: pa.RecordBatch) -> Columns:
     """One block: its distinct ``words`` as sorted hashes, and the ``tokens`` of its texts as places among them."""
     hashes, lengths = [], []
@@ -126,10 +112,15 @@ def _send_pairs(block: Rows, shards: int) -> Columns:
     return signed("block", block["block"][0].as_py(), parcels(homes, contexts=contexts, words=words, counts=counts))
 
 
+def _counts_in(sent: Rows) -> np.ndarray:
+    is_relayed = sent["block"][0].as_py() < 0
+    return values_of(sent, "counts", np.int64 if is_relayed else np.int32)
+
+
 def _tally_words(sent: Rows) -> Columns:
     words, offsets = unpack(sent["words"], np.uint64)
     positions, slots = factorize(words)
-    counts = np.bincount(slots, values_of(sent, "counts", np.int32)).astype(np.int64)
+    counts = np.bincount(slots, _counts_in(sent)).astype(np.int64)
     return with_own_row(
         {"shard": sent["shard"], "block": sent["block"], "slots": pack(slots, offsets)},
         shard=sent["shard"][0].as_py(),
@@ -143,7 +134,7 @@ def _tally_words(sent: Rows) -> Columns:
 def _tally_pairs(sent: Rows) -> Columns:
     contexts, (words, offsets) = values_of(sent, "contexts", np.uint64), unpack(sent["words"], np.uint64)
     positions, places = factorize(mix(contexts) + words)
-    counts = np.bincount(places, values_of(sent, "counts", np.int32)).astype(np.int64)
+    counts = np.bincount(places, _counts_in(sent)).astype(np.int64)
     repeated, slots = np.flatnonzero(counts > 1), np.minimum(counts, 1).astype(np.int32)
     slots[repeated] = _FIRST_REPEATED + np.arange(len(repeated))
     return with_own_row(

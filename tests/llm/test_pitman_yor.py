@@ -7,16 +7,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from branchwork.definitions import definition
-from branchwork.llm import gibbs, token_blocks
+from branchwork.llm import gibbs, tasks, token_blocks
 from branchwork.llm.arrays import pack
 from branchwork.llm.gibbs import PitmanYor
+from branchwork.llm.messages import values_of
 from branchwork.llm.pitman_yor import score_texts
 from branchwork.llm.queries import language_model_scores
 from branchwork.llm.seating import draw_tables, log_stirling
-from branchwork.llm.token_blocks import values_of
 from tests.llm import corpora
 from tests.support import assert_same_rows
 
@@ -146,6 +147,24 @@ def test_odd_rows_score_the_same_in_one_block_or_many(spark, monkeypatch):
     assert_same_rows(score_texts(table.repartition(3), is_training, SHORTEST_CHAIN), whole)
 
 
+def test_no_group_hears_from_every_block_and_relays_change_no_score(spark, monkeypatch):
+    """Each of the 150 blocks has the pair "of the" and the end token."""
+    texts = [f"of the kind{number % 7} and size{number % 40} is piece{number}" for number in range(150)]
+    table, is_training = corpora.documents(spark, corpora.numbered(texts)), F.col("doc_id") % 4 != 2
+    direct, apply = score_texts(table, is_training, SHORTEST_CHAIN).collect(), tasks._apply
+
+    def on_small_groups(work, fields, *groups):
+        if max(map(len, groups)) > 30:
+            raise ValueError("crowded group")
+        return apply(work, fields, *groups)
+
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(tasks, "_apply", on_small_groups)
+    assert sorted(score_texts(table, is_training, SHORTEST_CHAIN, most_messages=8).collect()) == sorted(direct)
+    with pytest.raises(PythonException, match="crowded group"):
+        score_texts(table, is_training, SHORTEST_CHAIN, most_messages=150)
+
+
 def test_no_documents_and_no_training(spark):
     assert score_texts(corpora.documents(spark, []), F.lit(True), SHORTEST_CHAIN).collect() == []
     untrained = score_texts(corpora.documents(spark, [(1, "two words")]), F.lit(False), SHORTEST_CHAIN)
