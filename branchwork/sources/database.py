@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from branchwork.sources.releases import RunIdError, Step
+from branchwork.sources.releases import ConflictError, RunIdError, Step
 from branchwork.sources.tables import Table
 
 ROWS_PER_TRIP = 10_000
@@ -23,6 +24,10 @@ RUN_LOG = "branchwork_runs"
 ATTEMPTS = 8
 _LOST_A_RACE = ("23", "40")
 
+# Runs a statement within a transaction, and returns the number of rows changed.
+Execute = Callable[[str], int]
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -85,19 +90,21 @@ class Database:
                 run(statement)
 
     def execute_in_turn(self, spark: SparkSession, name: str, *statements: str) -> int:
-        """Like :meth:`execute`, after and before all other such transactions on a table. Returns the rows changed.
+        """Run the statements :meth:`in_turn`, and return the number of rows changed."""
+        return self.in_turn(spark, name, lambda run: sum(map(run, statements)))
+
+    def in_turn(self, spark: SparkSession, name: str, work: Callable[[Execute], Result]) -> Result:
+        """Let ``work`` run one transaction, after and before all other such on a table. An error of its undoes it.
 
         Whoever has changed the table's row in the run log has the turn until their transaction ends, also if their job
         dies. That works in any database with transactions, and keeps no reader of the table waiting.
         """
         self.create_run_log(spark)
-        key, holder = _literal(f"{name.lower()}:turn"), _literal(uuid.uuid4().hex)
         for attempts_left in reversed(range(ATTEMPTS)):
             try:
                 with self._transaction(spark) as run:
-                    if not run(f"UPDATE {RUN_LOG} SET called_with = {holder} WHERE run_key = {key}"):
-                        run(f"INSERT INTO {RUN_LOG} VALUES ({key}, {holder})")
-                    return sum(map(run, statements))
+                    Claim(name, "turn").take(run)
+                    return work(run)
             except Py4JJavaError as error:
                 if not attempts_left or not _sql_state(spark, error).startswith(_LOST_A_RACE):
                     raise
@@ -137,8 +144,8 @@ class Database:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     @contextmanager
-    def _transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
-        """A function that runs a statement and returns the rows changed. An error undoes all of them."""
+    def _transaction(self, spark: SparkSession) -> Iterator[Execute]:
+        """The statements run within this block count together. An error undoes all of them."""
         with self._connection(spark) as (connection, _):
             connection.setAutoCommit(False)
             try:
@@ -183,6 +190,26 @@ class Database:
         ]
 
 
+class Claim:
+    """A row of the run log that says which writer has the use of something of a table's.
+
+    A later writer takes a claim over without asking, so one that has died holds up nobody.
+    """
+
+    def __init__(self, table: str, use: str):
+        self._name = f"{table.lower()}:{use}"
+        self._key, self._holder = _literal(self._name), _literal(uuid.uuid4().hex)
+
+    def take(self, run: Execute) -> None:
+        if not run(f"UPDATE {RUN_LOG} SET called_with = {self._holder} WHERE run_key = {self._key}"):
+            run(f"INSERT INTO {RUN_LOG} VALUES ({self._key}, {self._holder})")
+
+    def redeem(self, run: Execute) -> None:
+        """Give the claim up, and fail if another writer has taken it over meanwhile."""
+        if not run(f"DELETE FROM {RUN_LOG} WHERE run_key = {self._key} AND called_with = {self._holder}"):
+            raise ConflictError(f"Another writer has taken over {self._name} meanwhile.")
+
+
 class RunLog:
     """The record, in the database itself, that one run of a job has done its step on one table."""
 
