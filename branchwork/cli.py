@@ -38,6 +38,8 @@ HELP = {
     "database": "JDBC URL of the members' application's database",
     "run_date": "day whose period is open, such as 2022-07-31",
     "loss_percent": "share of the live pairs that a new version may lack and still be published",
+    "held_by": "id of the run that held the versions back",
+    "despite_changes": "publish a held version although its table has changed since",
     "keep": "number of newest releases that stay readable",
     "every": "keep running and look for new files this often, such as '5 minutes'",
 }

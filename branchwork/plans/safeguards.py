@@ -1,10 +1,11 @@
-"""Protection against a bad rebuild: holding it back before anyone sees it, and rehearsing the way back from one."""
+"""Protection against a bad rebuild: holding it back until it is approved, and rehearsing the way back from one."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwork.operators.bridges import stack_bridges
 from branchwork.operators.frames import union_all
 from branchwork.operators.versions import Change, compare_with_live, roll_back, select_version
 from branchwork.plans.rebuild import NewVersions, publish_bridge, publish_version
@@ -14,7 +15,8 @@ from branchwork.sources.calendar import CLOSED_PERIOD
 from branchwork.sources.catalog import Source
 from branchwork.sources.folders import discard, materialize
 from branchwork.sources.products import HELD_VERSIONS
-from branchwork.sources.tables import BRIDGES, FAMILY, Bridge
+from branchwork.sources.releases import ConflictError
+from branchwork.sources.tables import BRIDGES, FAMILY, Bridge, Table
 
 _COUNTS = ("live_pairs", "new_pairs", "lost_pairs", "gained_pairs")
 
@@ -47,7 +49,8 @@ def hold_suspect_versions(
         counts = compare_with_live(bridge.to_plain(run.previous(bridge)), pairs).first().asDict()
         if reason := _objection(loss_percent, **counts):
             held = pairs.withColumns({"run_id": F.lit(run.step.run_id), "reason": F.lit(reason)})
-            run.append(HELD_VERSIONS[bridge], held, note={**counts, "outcome": "held"})
+            basis = {"closed_period": closed_period, "compared_with": run.releases(bridge).number}
+            run.append(HELD_VERSIONS[bridge], held, note={**counts, **basis, "outcome": "held"})
         else:
             publish_version(run, bridge, lambda: pairs, closed_period, note={**counts, "outcome": "published"})
         discard(pairs)
@@ -69,6 +72,44 @@ def hold_suspect_versions(
     return union_all(in_parallel(spark, *(partial(check, bridge) for bridge in BRIDGES)))
 
 
+def approve_held_versions(
+    spark: SparkSession,
+    source: Source,
+    held_by: str,
+    output: Output,
+    run_id: str | None = None,
+    table: str | None = None,
+    despite_changes: bool = False,
+) -> DataFrame:
+    """Publish the versions that the run ``held_by`` held back, or that of one ``table``, accepting their losses.
+
+    The very rows that were held go live, whatever has become of the inputs since, and the bridge ends as if they had
+    passed at once. If a bridge has had another release since, the held version may be older than the live one. Then the
+    job fails before it publishes anything, unless told to go ahead ``despite_changes``. It also fails for an unknown
+    run. The held rows stay where they are, as a record. Returns the rows of the bridges, held or not.
+    """
+    run = Run.start(spark, "approve_held_versions", source, output, run_id, held_by=held_by, table=table)
+    bridges = [bridge for bridge in BRIDGES if table in (None, bridge.name)]
+
+    def verdict_in(published: Table) -> dict | None:
+        return run.releases(published).note_by("hold_suspect_versions", held_by)
+
+    def approve(bridge: Bridge) -> DataFrame:
+        if bridge not in held:
+            return run.read(bridge)
+        rows = run.releases(HELD_VERSIONS[bridge]).read().where(F.col("run_id") == held_by)
+        return publish_version(run, bridge, lambda: rows.drop("run_id", "reason"), held[bridge]["closed_period"])
+
+    held = {bridge: verdict for bridge in bridges if (verdict := verdict_in(HELD_VERSIONS[bridge]))}
+    if not held and not any(map(verdict_in, bridges)):
+        raise LookupError(f"No run {held_by} has checked a version of {table or 'a bridge'} in {run.output}.")
+    for bridge, verdict in held.items():
+        has_changed = run.releases(bridge).number != verdict["compared_with"]
+        if has_changed and not despite_changes and not run.has_published(bridge):
+            raise ConflictError(f"{bridge.name} has changed since run {held_by} held a version back.")
+    return stack_bridges(dict(zip(bridges, in_parallel(spark, *(partial(approve, bridge) for bridge in bridges)))))
+
+
 def switch_without_copy(
     spark: SparkSession,
     source: Source,

@@ -113,6 +113,11 @@ class PublishedTable:
     def exists(self) -> bool:
         return self._latest.number > 0
 
+    @property
+    def number(self) -> int:
+        """The number of the newest release; 0 if there is none."""
+        return self._latest.number
+
     @property
     def slices(self) -> set[Slice]:
         return set(self._latest.parts.values())
@@ -129,6 +134,10 @@ class PublishedTable:
     def note_of(self, step: Step) -> dict | None:
         return (self._record(step) or {}).get("note")
 
+    def note_by(self, job: str, run_id: str) -> dict | None:
+        """What another run recorded, whatever its parameters were."""
+        return (self._any_record(Step(job, run_id)) or {}).get("note")
+
     def read(self, before: Step | None = None) -> DataFrame | None:
         """The table as it stands, or as it stood before the given step. None if nothing was published by then."""
         if before and (own := self._record(before)):
@@ -246,14 +255,15 @@ class PublishedTable:
         log.info("Published release %d of %s", number, self._folder)
 
     def _record(self, step: Step) -> dict | None:
+        if (record := self._any_record(step)) and record["parameters"] != step.parameters:
+            raise RunIdError(f"{step.name} ran with {record['parameters']}, not {step.parameters}; use a new run id.")
+        return record
+
+    def _any_record(self, step: Step) -> dict | None:
         record = self._latest.steps.get(step.job, {}).get(step.run_id)
         if not record and self._latest.number > 1 and (marker := self._marker(step.job, step.run_id)).exists():
             record = json.loads(marker.text())
-        if not record or record["number"] > self._latest.number:
-            return None
-        if record["parameters"] != step.parameters:
-            raise RunIdError(f"{step.name} ran with {record['parameters']}, not {step.parameters}; use a new run id.")
-        return record
+        return record if record and record["number"] <= self._latest.number else None
 
     def _marker(self, job: str, run_id: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._folder}/_steps/{job}/{run_id}.json")

@@ -5,15 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from branchwork.cli import main
 from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.operators.versions import Change, age_versions, roll_back
 from branchwork.plans import maintenance, rebuild, refresh
 from branchwork.plans.application import publish_to_database, rollback_in_database
 from branchwork.plans.run import Run
-from branchwork.plans.safeguards import hold_suspect_versions, switch_without_copy
+from branchwork.plans.safeguards import approve_held_versions, hold_suspect_versions, switch_without_copy
 from branchwork.sources.catalog import read_table
 from branchwork.sources.products import HELD_VERSIONS
+from branchwork.sources.releases import ConflictError
 from branchwork.sources.tables import BRIDGES, DESCENDANTS, FAMILY, GROUPS, HISTORY, LEDGER, PERFORMANCE, RECRUITS
 from tests.networks import rows_of
 from tests.support import (
@@ -196,3 +198,20 @@ def test_versions_that_pass_equal_their_rebuilds(spark, unruly, output):
     hold_suspect_versions(spark, unruly, output, loss_percent=100)
     for bridge in BRIDGES:
         assert_matches_sql(read_table(spark, output, bridge), unruly, definition(f"rebuild_{bridge.label}"))
+
+
+def test_approval_publishes_the_rows_that_were_held_and_only_once(spark, tmp_path, output):
+    source = groups_source(tmp_path / "source", [1, 2], [1])
+    hold_suspect_versions(spark, source, output, "007")
+    groups_source(tmp_path / "source", [1, 2], [3])
+    hold_suspect_versions(spark, source, output, "008")
+    for _ in range(2):
+        main(["approve_held_versions", "--source", source, "--output", output, "--held-by=007", "--run-id=1"], spark)
+        assert_same_rows(read_table(spark, output, GROUPS), [(None, 1, 1), (None, 1, 2), (None, 2, 2)])
+    for held_by in ("007", "008"):
+        with pytest.raises(ConflictError, match="has changed since"):
+            approve_held_versions(spark, source, held_by, output)
+    with pytest.raises(LookupError, match="No run 009"):
+        approve_held_versions(spark, source, "009", output)
+    forced = approve_held_versions(spark, source, "008", output, table=GROUPS.name, despite_changes=True)
+    assert_same_rows(forced.select("bridge", "child", "status"), [("groups", 3, 1), ("groups", 1, 2)])
