@@ -54,9 +54,13 @@ def dominated_pairs(
 
     starts = f"explode(sequence(0, place - 1, {_PLACES_PER_RUN})) AS start"
     places = f"explode(sequence(start, least(start + {_PLACES_PER_RUN}, place) - 1)) AS place"
-    wanted = swept.where("probe IS NOT NULL").selectExpr("*", starts).selectExpr("group", "probe", places)
+    # Probes are unpacked before their places are listed, since Spark can lose a struct's fields across two explodes.
+    unpacked = (f"probe.{name} AS probe_{name}" for name in probes.columns)
+    asking = swept.where("probe IS NOT NULL").selectExpr("group", "place", *unpacked)
+    wanted = asking.selectExpr("*", starts).selectExpr("* EXCEPT (start, place)", places)
     placed = swept.where(f"probe IS NULL AND place < {most}").select("group", "place", "item")
-    return salted_join(wanted, never_broadcast(placed), ["group", "place"]).select("probe.*", "item.*")
+    pairs = salted_join(wanted, never_broadcast(placed), ["group", "place"])
+    return pairs.selectExpr(*(f"probe_{name} AS {name}" for name in probes.columns), "item.*")
 
 
 def _extremes(rows: DataFrame, keys: Sequence[str], aggregate: str, terms: list[str]) -> DataFrame:

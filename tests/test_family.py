@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from branchwork.operators import family
+from branchwork.operators import family, skew
 from branchwork.operators.dominance import dominated_pairs
 from branchwork.operators.family import breakaway_members, family_pairs, topmost_heads
 from branchwork.operators.tree import Tree
@@ -87,6 +87,16 @@ def test_overhangs_of_a_long_line_are_found_without_its_pairs(spark, low):
     assert_same_rows(family._overhangs(tree, tree.owners), [(owner, LINE + 1, LINE + 5) for owner in range(1, 10)])
 
 
+def test_swept_heads_stick_out_where_no_key_is_hot(spark, monkeypatch):
+    """In a large network, faults are spread so evenly that their join is not salted."""
+    monkeypatch.setattr(family, "MOST_LISTED", 0)
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 1)
+    members = [(1, 10, 20, 10, 1), (2, 18, 30, 12, 1), (3, 25, 25, 25, 0), (4, 2, 5, 13, 2), (5, 3, 3, 3, 0)]
+    rows = frame(spark, members, "clave armadoini armadofin armadonum nivel_ant")
+    tree = Tree(rows.selectExpr("*", "0 AS armadodeep", "0 AS nivel", "0 AS vta_personal"))
+    assert_same_rows(breakaway_members(tree), [(1, 3), (1, 5)])
+
+
 def test_sound_tree_writes_no_lists_and_joins_no_overhangs(spark):
     tree = tree_of(spark, 50, low="id", high=50, position="id", rank="id % 3")
     assert family_pairs(tree).inputFiles() == breakaway_members(tree).inputFiles() == []
