@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from branchwork.operators.frames import union_all
 from branchwork.operators.ranking import in_bands, sum_before
-from branchwork.operators.skew import lookup_join
-from branchwork.sources.folders import materialize
+from branchwork.operators.skew import has_hot_key, in_bounded_tasks
+from branchwork.sources.folders import discard, materialize
+
+_PARTIES = ("destino", "fuente", "periodo")
 
 # Within a struct, null equals null.
 _CODE = f"translate(codigo, '{ascii_lowercase}', '{ascii_uppercase}')"
@@ -19,18 +21,36 @@ def pair_reversals(ledger: DataFrame) -> DataFrame:
     """Each distinct ledger row, with whether it is ``matched`` with one of the opposite sign, and that ``partner_at``.
 
     Rows are alike if they agree in earner, seller, period, code in any case, and absolute amount. Among alike rows, the
-    n-th reversal cancels the n-th payment in order of posting. Only rows that are like some reversal are numbered, and
-    in bands, since any number of them may be alike.
+    n-th reversal cancels the n-th payment in order of posting. Only rows that may be like some reversal are numbered,
+    and in bands, since any number of them may be alike.
     """
-    rows = materialize(ledger.distinct()).selectExpr("*", _SET)
-    reversed_sets = materialize(rows.where("importe < 0").selectExpr("alike", "true AS has_reversal").distinct())
-    marked = lookup_join(rows, reversed_sets, ["alike"], "left")
-
+    rows = materialize(_distinct_and_marked(ledger))
     keys = ["alike", "is_reversal"]
-    contested = marked.where("has_reversal").selectExpr("*", "importe < 0 AS is_reversal", _POSTING_ORDER, "1L AS one")
-    numbered = sum_before(in_bands(contested, keys, "posting"), keys, "posting", "one", "earlier")
-    partners = numbered.selectExpr(
-        "alike", "NOT is_reversal AS is_reversal", "earlier", "true AS matched", "registrado AS partner_at"
+    contested = rows.where("is_contested").selectExpr(
+        *ledger.columns, _SET, "importe < 0 AS is_reversal", _POSTING_ORDER, "1L AS one"
+    )
+    banded = in_bands(contested, keys, "posting")
+    couple = "OVER (PARTITION BY alike, earlier ORDER BY is_reversal)"
+    paired = sum_before(banded, keys, "posting", "one", "earlier").selectExpr(
+        *ledger.columns,
+        f"coalesce(lag(is_reversal) {couple}, lead(is_reversal) {couple}) IS NOT NULL AS matched",
+        f"coalesce(lag(registrado) {couple}, lead(registrado) {couple}) AS partner_at",
+    )
+    paired = materialize(paired)
+    discard(banded)
+    return union_all([paired, rows.where("NOT is_contested").selectExpr(*ledger.columns, "false AS matched")])
+
+
+def _distinct_and_marked(ledger: DataFrame) -> DataFrame:
+    """Each distinct row, and whether it ``is_contested``, which holds at least for all that are like some reversal.
+
+    One shuffle brings together both the copies of a row and the rows that are like it. Where an earner and a seller
+    have too many rows in a period for one task, these are spread out instead, and all count as contested.
+    """
+    is_crowded = has_hot_key(ledger, _PARTIES)
+    ordinary = in_bounded_tasks(ledger.where(~is_crowded), _PARTIES).distinct()
+    crowded = in_bounded_tasks(ledger.where(is_crowded)).distinct()
+    has_reversal = f"min(importe) OVER (PARTITION BY {', '.join(_PARTIES)}, abs(importe)) < 0"
+    return ordinary.selectExpr("*", f"({has_reversal}) IS TRUE AS is_contested").unionByName(
+        crowded.selectExpr("*", "(importe <> 0) IS TRUE AS is_contested")
     )
-    paired = union_all([numbered.join(partners, [*keys, "earlier"], "left"), marked.where("has_reversal IS NULL")])
-    return paired.selectExpr(*ledger.columns, "matched IS TRUE AS matched", "partner_at")
