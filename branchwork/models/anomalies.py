@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from branchwork.functions.members import IS_PLACED, is_leader
 from branchwork.functions.money import total
 from branchwork.models.fitting import fit_estimate
+from branchwork.operators.frames import never_broadcast
 from branchwork.operators.ledger import distinct_payments
 from branchwork.operators.ranking import with_standing
 from branchwork.operators.rebuilds import live_members
-from branchwork.operators.skew import lookup_join
+from branchwork.operators.skew import has_hot_key, lookup_join
 from branchwork.operators.tree import Tree, sums_below, totals_below
 from branchwork.session import in_parallel
 from branchwork.sources.catalog import Source, read_table
@@ -98,21 +99,32 @@ def _judged_payments(ledger: DataFrame, sales: DataFrame) -> DataFrame:
 
     A payment is held against the seller's sale of that period. Where the history has none, as in the open period, it is
     held against the seller's usual sale, and failing that against the other amounts of its code.
+
+    The ledger is shuffled once, by seller, and meets one row per seller that holds the sales of all periods. The few
+    sellers with too many payments for one task are spread out instead, and their sales are broadcast.
     """
     ledger = ledger.where("destino IS NOT NULL")
-    amounts = (
-        distinct_payments(ledger)
-        .groupBy("destino", "periodo", "fuente", F.expr("upper(codigo) AS code"), "importe")
-        .agg(F.expr("count(*) AS copies"), F.expr("sum(importe) AS amount"))
+    sellers = sales.groupBy(F.expr("clave AS fuente")).agg(
+        F.expr("avg(points) AS usual_points"),
+        F.expr("map_from_entries(collect_list(struct(periodo, points)) FILTER (WHERE periodo IS NOT NULL)) AS sold"),
+    )
+    is_hot = has_hot_key(ledger, ["fuente"])
+    ordinary = _amounts(distinct_payments(ledger.where(~is_hot), together=["fuente"]))
+    crowded = _amounts(distinct_payments(ledger.where(is_hot)))
+    backed = ordinary.join(never_broadcast(sellers), "fuente", "left").unionByName(
+        crowded.join(F.broadcast(sellers.where(is_hot)), "fuente", "left")
     )
-    backed = lookup_join(amounts, sales.toDF("fuente", "periodo", "points"), ["fuente", "periodo"], "left", ledger)
-    usual = materialize(sales.groupBy(F.expr("clave AS fuente")).agg(F.expr("avg(points) AS usual_points")))
-    based = materialize(lookup_join(backed, usual, ["fuente"], "left", hot_in=ledger))
+    based = materialize(backed.selectExpr("* EXCEPT (sold)", "try_element_at(sold, periodo) AS points"))
     share = "if(importe > 0, ln(double(importe) / coalesce(points, usual_points, 1)), NULL)"
     peers = "code, points IS NULL AS is_unbacked, usual_points IS NULL AS is_unknown"
     return _standardized(based, share, peers, "payment_score")
 
 
+def _amounts(payments: DataFrame) -> DataFrame:
+    alike = payments.groupBy("destino", "periodo", "fuente", F.expr("upper(codigo) AS code"), "importe")
+    return alike.agg(F.expr("count(*) AS copies"), F.expr("sum(importe) AS amount"))
+
+
 def _downlines(members: DataFrame, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each earner's live rank and downline size, and the points that this downline sold in each period."""
     tree = Tree(members.where(IS_PLACED))

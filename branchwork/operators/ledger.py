@@ -1,12 +1,12 @@
 """Reading payments and commission generations out of the ledger."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwork.functions.codes import GENERATION_CODES, generation
-from branchwork.operators.skew import lookup_join
+from branchwork.operators.skew import in_bounded_tasks, lookup_join
 from branchwork.operators.versions import LIVE, PAIR, select_version, without_version
 
 
@@ -15,9 +15,13 @@ def with_remark_digest(ledger: DataFrame) -> DataFrame:
     return ledger.selectExpr("* EXCEPT (concepto)", "unhex(sha2(concepto, 256)) AS remark_digest")
 
 
-def distinct_payments(ledger: DataFrame) -> DataFrame:
-    """The ledger without remarks, where rows that were equal in every column appear once."""
-    return with_remark_digest(ledger).distinct().drop("remark_digest")
+def distinct_payments(ledger: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """The ledger without remarks, where rows that were equal in every column appear once.
+
+    A large ledger can then be grouped or joined by the columns ``together`` without another shuffle. They must have no
+    hot key.
+    """
+    return in_bounded_tasks(with_remark_digest(ledger), together).distinct().drop("remark_digest")
 
 
 def generation_payments(ledger: DataFrame, codes: Mapping[str, int] = GENERATION_CODES) -> DataFrame:

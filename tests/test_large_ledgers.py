@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from branchwork.definitions import definition
 from branchwork.jobs import JOBS
+from branchwork.models import anomalies
 from branchwork.operators import skew
 from branchwork.sources.catalog import read_table
 from branchwork.sources.tables import HISTORY, LEDGER
@@ -80,3 +81,21 @@ def test_netting_finds_its_contested_rows_in_one_shuffle(large_spark, source, ou
     assert netted.exceptAll(distinct).isEmpty()
     assert plans[0].count("Exchange") == plans[0].count("FileScan")
     assert not any("Join" in plan for plan in (plans[0], *plans[-2:]))
+
+
+def test_payments_meet_their_sales_in_one_shuffle_of_the_ledger(large_spark, source):
+    history = read_table(large_spark, source, HISTORY).distinct()
+    sales = history.selectExpr("clave", "periodo", "double(puntos) AS points")
+    with written_plans() as plans:
+        judged = anomalies._judged_payments(read_table(large_spark, source, LEDGER), sales)
+    expected = f"""
+        WITH sales AS (SELECT DISTINCT clave AS fuente, periodo, puntos::DOUBLE AS points FROM {HISTORY.name})
+        SELECT destino, periodo, fuente, upper(codigo) AS code, importe, count(*) AS copies, points, usual_points
+        FROM (SELECT DISTINCT * FROM {LEDGER.name})
+        LEFT JOIN sales USING (fuente, periodo)
+        LEFT JOIN (SELECT fuente, avg(points) AS usual_points FROM sales GROUP BY ALL) USING (fuente)
+        GROUP BY ALL"""
+    columns = "destino periodo fuente code importe copies points usual_points".split()
+    assert_matches_sql(judged.select(columns), source, expected)
+    of_ordinary_sellers = plans[0].partition("FileScan")[0]
+    assert len(re.findall(r"\bExchange", of_ordinary_sellers)) == 1
