@@ -14,7 +14,7 @@ from branchwork.operators.forest import Forest
 from branchwork.operators.frames import among, union_all
 from branchwork.operators.members import member_links
 from branchwork.operators.netting import pair_reversals
-from branchwork.operators.skew import in_even_files
+from branchwork.operators.skew import in_bounded_tasks, in_even_files
 from branchwork.operators.validation import with_problems
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
@@ -115,7 +115,7 @@ def repeated_payments(
     Published rows record their number of ``copies``. ``excess_amount`` is what the repeats would have overpaid.
     """
     run = Run.start(spark, "repeated_payments", source, output, run_id)
-    distinct = run.read(LEDGER).groupBy(*LEDGER.columns).agg(F.expr("count(*) AS copies"))
+    distinct = in_bounded_tasks(run.read(LEDGER)).groupBy(*LEDGER.columns).agg(F.expr("count(*) AS copies"))
     repeated = run.publish(COUNTED_LEDGER, in_even_files(distinct, LEDGER.split_by)).where("copies > 1")
     return repeated.selectExpr("*", f"CAST(importe * (copies - 1) AS {TOTAL}) AS excess_amount")
 

@@ -63,6 +63,13 @@ def written_plans():
     plans.extend(physical_plan(call.args[0]._df) for call in write.call_args_list)
 
 
+def assert_groups_in_bounded_tasks(plan):
+    """The first shuffle has more tasks than the session's eight, and nothing is grouped before it."""
+    first_shuffle = plan.rpartition("Exchange")[2]
+    assert "Aggregate" not in first_shuffle
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[1]) > 8
+
+
 def test_tasks_grow_in_number_and_not_in_size(large_spark):
     for count in (5_000, 20_000):
         sizes = rows_per_task(skew.in_bounded_tasks(large_spark.range(count, numPartitions=1)))
@@ -99,3 +106,11 @@ def test_payments_meet_their_sales_in_one_shuffle_of_the_ledger(large_spark, sou
     assert_matches_sql(judged.select(columns), source, expected)
     of_ordinary_sellers = plans[0].partition("FileScan")[0]
     assert len(re.findall(r"\bExchange", of_ordinary_sellers)) == 1
+
+
+def test_repeats_are_counted_in_bounded_tasks(large_spark, source, output):
+    with written_plans() as plans:
+        repeated = JOBS["repeated_payments"](large_spark, source, output)
+    assert_matches_sql(repeated, source, definition("repeated_payments"))
+    assert_matches_sql(read_table(large_spark, output, LEDGER), source, f"SELECT DISTINCT * FROM {LEDGER.name}")
+    assert_groups_in_bounded_tasks(plans[0])
