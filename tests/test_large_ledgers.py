@@ -114,3 +114,10 @@ def test_repeats_are_counted_in_bounded_tasks(large_spark, source, output):
     assert_matches_sql(repeated, source, definition("repeated_payments"))
     assert_matches_sql(read_table(large_spark, output, LEDGER), source, f"SELECT DISTINCT * FROM {LEDGER.name}")
     assert_groups_in_bounded_tasks(plans[0])
+
+
+def test_large_batch_is_freed_of_repeats_in_bounded_tasks(large_spark, source):
+    with written_plans() as plans:
+        weeks = JOBS["stream_earner_weeks"](large_spark, source)
+    assert_matches_sql(weeks, source, definition("stream_earner_weeks"))
+    assert_groups_in_bounded_tasks(plans[0])
