@@ -121,3 +121,10 @@ def test_large_batch_is_freed_of_repeats_in_bounded_tasks(large_spark, source):
         weeks = JOBS["stream_earner_weeks"](large_spark, source)
     assert_matches_sql(weeks, source, definition("stream_earner_weeks"))
     assert_groups_in_bounded_tasks(plans[0])
+
+
+def test_large_batch_of_two_streams_is_freed_of_repeats_in_bounded_tasks(large_spark, source):
+    with written_plans() as plans:
+        outcomes = JOBS["stream_sales_commissions"](large_spark, source)
+    assert_matches_sql(outcomes, source, definition("stream_sales_commissions"))
+    assert_groups_in_bounded_tasks(plans[0])
