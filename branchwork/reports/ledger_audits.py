@@ -15,7 +15,7 @@ from branchwork.operators.ledger import (
 )
 from branchwork.operators.ranking import first_per_group, sum_before
 from branchwork.operators.rings import ARROWS_PER_TASK, find_rings
-from branchwork.operators.skew import lookup_join
+from branchwork.operators.skew import in_bounded_tasks, lookup_join
 from branchwork.operators.versions import LIVE, PAIR
 from branchwork.reports.inputs import placed_tree
 from branchwork.sources.calendar import CLOSED_PERIOD
@@ -126,7 +126,7 @@ def ledger_audit_sample(spark: SparkSession, source: Source, units: int = 50) ->
     unit = ["periodo", "generation", "destino", "fuente"]
     payments = generation_payments(identified(read_table(spark, source, LEDGER)))
     ticket = f"sha2(concat_ws('|', {', '.join(f'string({column})' for column in unit)}), 256) AS ticket"
-    candidates = payments.select(*unit).distinct().selectExpr("*", ticket)
+    candidates = in_bounded_tasks(payments.select(*unit)).distinct().selectExpr("*", ticket)
     drawn = materialize(first_per_group(candidates, ["periodo", "generation"], ["ticket"], units).drop("place"))
     return _payment_totals(lookup_join(payments, drawn, unit), [*unit, "ticket"])
 

@@ -128,3 +128,10 @@ def test_large_batch_of_two_streams_is_freed_of_repeats_in_bounded_tasks(large_s
         outcomes = JOBS["stream_sales_commissions"](large_spark, source)
     assert_matches_sql(outcomes, source, definition("stream_sales_commissions"))
     assert_groups_in_bounded_tasks(plans[0])
+
+
+def test_audit_sample_is_drawn_in_bounded_tasks(large_spark, source):
+    with written_plans() as plans:
+        sample = JOBS["ledger_audit_sample"](large_spark, source)
+    assert_matches_sql(sample, source, definition("ledger_audit_sample"))
+    assert_groups_in_bounded_tasks(plans[0])
