@@ -14,7 +14,7 @@ from branchwork.operators.forest import Forest
 from branchwork.operators.frames import among, union_all
 from branchwork.operators.members import member_links
 from branchwork.operators.netting import pair_reversals
-from branchwork.operators.skew import in_bounded_tasks, in_even_files
+from branchwork.operators.skew import in_bounded_files, in_bounded_tasks, in_even_files
 from branchwork.operators.validation import with_problems
 from branchwork.plans.run import Output, Run
 from branchwork.session import in_parallel
@@ -44,7 +44,7 @@ def land_source_tables(
 
     def land(table: Table) -> DataFrame:
         member, amount = CONTROL_COLUMNS[table]
-        return run.publish(table, inputs[table]).selectExpr(
+        return run.publish(table, in_bounded_files(inputs[table], table.split_by)).selectExpr(
             f"'{table.name}' AS table_name",
             f"CAST({table.split_by or 'NULL'} AS int) AS slice",
             f"{member} AS member",
@@ -76,7 +76,7 @@ def sync_changed_periods(
             before = table.empty(spark)
         if not run.has_published(table):
             periods = [period for (period,) in differing_slices(inputs[table], before, "periodo").collect()]
-            rows = inputs[table].where(among("periodo", periods)) if periods else None
+            rows = in_bounded_files(inputs[table].where(among("periodo", periods)), "periodo") if periods else None
             run.replace_slices(table, periods, rows, note={"periods": periods})
         replaced = before.where(among("periodo", run.note(table)["periods"]))
         changes = surplus_rows(run.written(table), replaced).select("periodo", "surplus")

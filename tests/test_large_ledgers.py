@@ -135,3 +135,19 @@ def test_audit_sample_is_drawn_in_bounded_tasks(large_spark, source):
         sample = JOBS["ledger_audit_sample"](large_spark, source)
     assert_matches_sql(sample, source, definition("ledger_audit_sample"))
     assert_groups_in_bounded_tasks(plans[0])
+
+
+@pytest.mark.parametrize("job", ["sync_changed_periods", "land_source_tables"])
+def test_copies_are_written_in_bounded_tasks(large_spark, source, output, job):
+    JOBS[job](large_spark, source, output)
+    for table in (HISTORY, LEDGER):
+        copy = read_table(large_spark, output, table)
+        assert_matches_sql(copy, source, f"SELECT * FROM {table.name}")
+        files = copy.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+        assert max(count for _, count in files) < 1.5 * ROWS_PER_TASK
+
+
+def test_changed_rows_are_counted_in_bounded_tasks(large_spark, source):
+    changes = JOBS["sync_changed_periods"](large_spark, source)
+    assert_groups_in_bounded_tasks(physical_plan(changes).rpartition("FileScan")[0])
+    assert all(row.rows_added == row.row_count and row.rows_removed == 0 for row in changes.collect())
