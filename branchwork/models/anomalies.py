@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from branchwork.functions.members import IS_PLACED, is_leader
 from branchwork.functions.money import total
 from branchwork.models.fitting import fit_estimate
-from branchwork.operators.frames import never_broadcast
+from branchwork.operators.frames import is_small, never_broadcast
 from branchwork.operators.ledger import distinct_payments
 from branchwork.operators.ranking import with_standing
 from branchwork.operators.rebuilds import live_members
@@ -111,7 +111,7 @@ def _judged_payments(ledger: DataFrame, sales: DataFrame) -> DataFrame:
     is_hot = has_hot_key(ledger, ["fuente"])
     ordinary = _amounts(distinct_payments(ledger.where(~is_hot), together=["fuente"]))
     crowded = _amounts(distinct_payments(ledger.where(is_hot)))
-    backed = ordinary.join(never_broadcast(sellers), "fuente", "left").unionByName(
+    backed = ordinary.join(sellers if is_small(sales) else never_broadcast(sellers), "fuente", "left").unionByName(
         crowded.join(F.broadcast(sellers.where(is_hot)), "fuente", "left")
     )
     based = materialize(backed.selectExpr("* EXCEPT (sold)", "try_element_at(sold, periodo) AS points"))

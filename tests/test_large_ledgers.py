@@ -32,7 +32,8 @@ def payment(number):
 
 
 def reversal(earner, seller, period, code, amount, posted, _):
-    return earner, seller, period, code and code.lower(), -amount, posted if posted and posted.minute else None, "returned"
+    posted = posted if posted and posted.minute else None
+    return earner, seller, period, code and code.lower(), -amount, posted, "returned"
 
 
 @pytest.fixture(scope="module")
