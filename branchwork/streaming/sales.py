@@ -12,6 +12,7 @@ from branchwork.operators.rebuilds import live_members
 from branchwork.operators.tree import Tree, sums_below
 from branchwork.plans.run import Output, Run
 from branchwork.sources.catalog import Source, stream_table
+from branchwork.sources.folders import discard, materialize
 from branchwork.sources.products import (
     DOWNLINE_SALES,
     DOWNLINE_SALES_JOURNAL,
@@ -70,8 +71,9 @@ def stream_downline_sales(
         per_seller = sales.groupBy(F.expr("clave AS child"), "periodo").agg(
             F.expr("count(*) AS sale_rows"), total("puntos").alias("points")
         )
-        credited = sums_below(tree, tree.leaders, per_seller, by=["periodo"]).where("sale_rows > 0")
+        credited = materialize(sums_below(tree, tree.leaders, per_seller, by=["periodo"]).where("sale_rows > 0"))
         accumulate(batch, DOWNLINE_SALES, credited)
+        discard(credited)
 
     history = stream_table(spark, source, HISTORY, files_per_batch)
     process(run, [HISTORY], history.where("periodo IS NOT NULL"), apply, every)

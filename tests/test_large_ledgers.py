@@ -4,8 +4,10 @@ import re
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -13,10 +15,13 @@ from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.models import anomalies
 from branchwork.operators import skew
-from branchwork.sources.catalog import read_table
+from branchwork.plans.run import Run
+from branchwork.sources.catalog import read_table, stream_table
+from branchwork.sources.products import SALES_COMMISSIONS, SALES_COMMISSIONS_JOURNAL
 from branchwork.sources.tables import HISTORY, LEDGER
+from branchwork.streaming import batches
 from tests.networks import rows_of
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_per_task, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_per_task, write_rows, write_tables
 
 ROWS_PER_TASK = 400
 START = datetime(2022, 5, 2)
@@ -71,6 +76,10 @@ def assert_groups_in_bounded_tasks(plan):
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[1]) > 8
 
 
+def file_sizes(output, table):
+    return [pq.read_metadata(file).num_rows for file in Path(output, table.name).rglob("*.parquet")]
+
+
 def test_tasks_grow_in_number_and_not_in_size(large_spark):
     for count in (5_000, 20_000):
         sizes = rows_per_task(skew.in_bounded_tasks(large_spark.range(count, numPartitions=1)))
@@ -131,6 +140,40 @@ def test_large_batch_of_two_streams_is_freed_of_repeats_in_bounded_tasks(large_s
     assert_groups_in_bounded_tasks(plans[0])
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1], ids=["at once", "with repeats in a later batch"])
+def test_large_batches_are_summed_and_written_in_bounded_tasks(large_spark, source, tmp_path, output, files_per_batch):
+    inbox = tmp_path / "inbox"
+    for table in (HISTORY, LEDGER):
+        rows = pq.read_table(f"{source}/{table.name}.parquet").to_pylist()
+        for number, part in enumerate([rows[:2000], rows[1000:]]):
+            write_rows(inbox / f"{table.name}.parquet" / f"part-{number}.parquet", table, part)
+    with written_plans() as plans:
+        outcomes = JOBS["stream_sales_commissions"](large_spark, str(inbox), output, files_per_batch)
+    assert_matches_sql(outcomes, source, definition("stream_sales_commissions"))
+    for table in (SALES_COMMISSIONS_JOURNAL, SALES_COMMISSIONS):
+        assert max(file_sizes(output, table)) < 1.5 * ROWS_PER_TASK
+    assert_groups_in_bounded_tasks(plans[-1].partition("FileScan")[0])
+
+
+def test_rows_of_a_hot_key_are_summed_before_they_travel(large_spark, source, output):
+    columns = "if(id % 2 = 0, 0, id) AS clave", "202206 AS periodo", "1 AS points", "2 AS commission"
+    run = Run.start(large_spark, "sums", source, output)
+    with mock.patch.object(batches, "grouped_for_writing", wraps=skew.grouped_for_writing) as grouped:
+        batches.accumulate(run, SALES_COMMISSIONS, large_spark.range(6000).selectExpr(*columns))
+    expected = [(0, 202206, 3000, 6000, "ok"), *((member, 202206, 1, 2, "ok") for member in range(1, 6000, 2))]
+    assert_same_rows(run.published(SALES_COMMISSIONS), expected)
+    assert grouped.call_args.args[0].count() == 3000
+
+
+def test_stream_reads_small_splits_and_leaves_the_session_as_it_was(spark, source, output, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_SPLIT_BYTES", 10_000, raising=False)
+    before, splits = spark._jconf.filesMaxPartitionBytes(), []
+    run, ledger = Run.start(spark, "splits", source, output), stream_table(spark, source, LEDGER)
+    batches.process(run, [LEDGER], ledger, lambda _, rows: splits.append(rows.rdd.getNumPartitions()))
+    assert sum(splits) >= Path(source, f"{LEDGER.name}.parquet").stat().st_size / 10_000 > 1
+    assert spark._jconf.filesMaxPartitionBytes() == before
+
+
 def test_audit_sample_is_drawn_in_bounded_tasks(large_spark, source):
     with written_plans() as plans:
         sample = JOBS["ledger_audit_sample"](large_spark, source)
