@@ -75,11 +75,16 @@ def sync_changed_periods(
         if (before := run.previous(table)) is None:
             before = table.empty(spark)
         if not run.has_published(table):
-            periods = [period for (period,) in differing_slices(inputs[table], before, "periodo").collect()]
-            rows = in_bounded_files(inputs[table].where(among("periodo", periods)), "periodo") if periods else None
-            run.replace_slices(table, periods, rows, note={"periods": periods})
-        replaced = before.where(among("periodo", run.note(table)["periods"]))
-        changes = surplus_rows(run.written(table), replaced).select("periodo", "surplus")
+            changed = differing_slices(inputs[table], before, "periodo").collect()
+            periods = [row.periodo for row in changed]
+            sizes = {row.periodo: row.new_rows for row in changed}
+            compared = sum(row.new_rows + row.old_rows for row in changed)
+            current = inputs[table].where(among("periodo", periods))
+            rows = in_bounded_files(current, "periodo", sizes) if periods else None
+            run.replace_slices(table, periods, rows, note={"periods": periods, "compared": compared})
+        note = run.note(table)
+        replaced = before.where(among("periodo", note["periods"]))
+        changes = surplus_rows(run.written(table), replaced, note.get("compared")).select("periodo", "surplus")
         after = run.result(table).selectExpr("periodo", f"{CONTROL_COLUMNS[table][1]} AS amount")
         return union_all([changes, after]).withColumn("table_name", F.lit(table.name))
 

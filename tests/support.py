@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from branchwork.operators.tree import Tree
 from branchwork.sources.releases import PublishedTable
@@ -121,6 +122,16 @@ def rows_per_task(rows):
     return [count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
 
 
+def counted(rows, reads):
+    """The same rows, each of which adds 1 to the accumulator ``reads`` whenever Spark computes it."""
+
+    def note_read():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note_read, "boolean").asNondeterministic()())
+
+
 def rows_stored(output, table):
     """The rows in all files of a table, whether or not a release still shows them."""
     return sum(pq.read_metadata(file).num_rows for file in Path(output, table.name).rglob("*.parquet"))

@@ -1,6 +1,7 @@
 """Ledger jobs give the same rows on the paths for large tables, where tasks stay small and rows travel seldom."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -15,13 +16,22 @@ from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.models import anomalies
 from branchwork.operators import skew
+from branchwork.plans import intake
 from branchwork.plans.run import Run
 from branchwork.sources.catalog import read_table, stream_table
 from branchwork.sources.products import SALES_COMMISSIONS, SALES_COMMISSIONS_JOURNAL
 from branchwork.sources.tables import HISTORY, LEDGER
 from branchwork.streaming import batches
 from tests.networks import rows_of
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_per_task, write_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    counted,
+    physical_plan,
+    rows_per_task,
+    write_rows,
+    write_tables,
+)
 
 ROWS_PER_TASK = 400
 START = datetime(2022, 5, 2)
@@ -69,6 +79,14 @@ def written_plans():
     plans.extend(physical_plan(call.args[0]._df) for call in write.call_args_list)
 
 
+@contextmanager
+def reads_of(spark, owner, name):
+    """An accumulator of the rows that Spark computes of whatever the named function returns within the block."""
+    reads, function = spark.sparkContext.accumulator(0), getattr(owner, name)
+    with mock.patch.object(owner, name, lambda *arguments: counted(function(*arguments), reads)):
+        yield reads
+
+
 def assert_groups_in_bounded_tasks(plan):
     """The first shuffle has more tasks than the session's eight, and nothing is grouped before it."""
     first_shuffle = plan.rpartition("Exchange")[2]
@@ -195,3 +213,52 @@ def test_changed_rows_are_counted_in_bounded_tasks(large_spark, source):
     changes = JOBS["sync_changed_periods"](large_spark, source)
     assert_groups_in_bounded_tasks(physical_plan(changes).rpartition("FileScan")[0])
     assert all(row.rows_added == row.row_count and row.rows_removed == 0 for row in changes.collect())
+
+
+def test_sync_reads_its_source_only_to_compare_and_to_copy_it(large_spark, source):
+    with reads_of(large_spark, intake, "read_table") as of_source, reads_of(large_spark, Run, "written") as of_copy:
+        changes = JOBS["sync_changed_periods"](large_spark, source).collect()
+    rows = sum(row.row_count for row in changes)
+    assert (of_source.value, of_copy.value) == (2 * rows, rows)
+
+
+def test_large_sync_counts_repeats_and_rows_of_null_or_vanished_periods(large_spark, tmp_path, output):
+    def sync(name, rows):
+        folder = write_tables(tmp_path / name, {LEDGER: rows_of(LEDGER, *rows)})
+        changes = JOBS["sync_changed_periods"](large_spark, folder, output)
+        assert_matches_sql(read_table(large_spark, output, LEDGER), folder, f"SELECT * FROM {LEDGER.name}")
+        return changes.select("periodo", "rows_added", "rows_removed", "row_count")
+
+    undated, dated = [(2, seller, None) for seller in range(900)], [(None, None, 202206)] * 500
+    assert_same_rows(sync("first", undated + dated), [(None, 900, 0, 900), (202206, 500, 0, 500)])
+    assert_same_rows(sync("second", undated[1:] * 2), [(None, 899, 1, 1798), (202206, 0, 500, 0)])
+    assert_same_rows(sync("empty", []), [(None, 0, 1798, 0)])
+
+
+@pytest.mark.parametrize(
+    "period",
+    ["nullif(id % 3, 0)", "CAST(NULL AS int)", "if(id % 5 = 0, 0, id % 40)", "date_from_unix_date(int(id % 2))"],
+    ids=["some null", "all null", "one large", "dates"],
+)
+def test_rows_reach_bounded_tasks_of_one_slice_in_two_scans(large_spark, output, period):
+    columns = f"{period} AS period", "if(id % 7 = 0, NULL, id) AS member"
+    large_spark.range(6000).selectExpr(*columns).write.parquet(output)
+    rows, reads = large_spark.read.parquet(output), large_spark.sparkContext.accumulator(0)
+    dealt = skew.in_bounded_files(counted(rows, reads), "period").selectExpr("*", "spark_partition_id()").collect()
+    assert reads.value == 2 * 6000
+    assert_same_rows([row[:2] for row in dealt], rows)
+    tasks = Counter(task for _, _, task in dealt)
+    assert max(tasks.values()) < 1.5 * ROWS_PER_TASK and len({(value, task) for value, _, task in dealt}) == len(tasks)
+
+
+def test_neighbours_in_a_file_are_written_together(large_spark, output, monkeypatch):
+    monkeypatch.setattr(skew, "RUNS_PER_TASK", ROWS_PER_TASK // 10)
+    large_spark.range(3000, numPartitions=1).selectExpr("id", "0 AS period").write.parquet(output)
+    dealt = skew.in_bounded_files(large_spark.read.parquet(output), "period")
+    assert len(rows_per_task(dealt)) > 5
+    assert dealt.selectExpr("id div 10", "spark_partition_id()").distinct().count() == 300
+
+
+def test_rows_of_a_slice_that_came_after_the_count_are_kept(large_spark):
+    rows = large_spark.range(3000).selectExpr("id", "id % 3 AS period")
+    assert_same_rows(skew.in_bounded_files(rows, "period", {0: 1000, 1: 0}), rows)
