Count each batch of stream_sales_commissions once for both of its shuffles

Symptom: stream_sales_commissions computed every large batch three times and then read the batch's journal four times.
Evidence: Of 64.3 million rows read, 31.5 million went to a count and a range sample before each of the two shuffles. The sample of the batch alone took 5 s of task time, against 9 s for writing its shuffle.
Fix: The batch is counted once by period. grouped_for_writing gives each period its own tasks from these sizes instead of sampling ranges, and the totals reuse them as upper bounds. Hot keys are still summed before they travel.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 831 -> 733 s, shuffle 3.76 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 3846 -> 3244 s, shuffle 23.08 -> 18.68 GB, spill 0.00 -> 0.00 GB, read 28.74 -> 19.74 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 1 GB of input CPU 868 -> 788 s, shuffle 3.53 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.78 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -107,22 +107,26 @@ def in_bounded_files(rows: DataFrame, split_by: str | None, sizes: SliceSizes |
 
 
 def grouped_for_writing(
-    rows: DataFrame, split_by: str | None, keys: Sequence[str], aggregates: Sequence[str] = ()
+    rows: DataFrame,
+    split_by: str | None,
+    keys: Sequence[str],
+    aggregates: Sequence[str] = (),
+    sizes: SliceSizes | None = None,
 ) -> DataFrame:
     """One row per value of ``keys``, which include ``split_by``, with its SQL ``aggregates``, ready to be written.
 
-    Many rows take a single shuffle, after which a task groups about ``ROWS_PER_TASK`` of them and sorts the result into
-    few slices. Tasks that Spark sizes by compressed bytes would hold millions. All rows of a key pass through one task.
+    Many rows take a single shuffle, after which a task groups up to about ``ROWS_PER_TASK`` of them, all of one slice.
+    Tasks that Spark sizes by compressed bytes would hold millions. All rows of a key pass through one task. A caller
+    that knows the ``sizes`` of the slices, or upper bounds of them, spares a scan.
     """
 
     def grouped(frame: DataFrame, *by: str) -> DataFrame:
         return frame.groupBy(*by).agg(*map(F.expr, aggregates)) if aggregates else frame.select(*by).distinct()
 
-    if (tasks := _tasks_for(rows)) <= 1:
+    sizes = slice_sizes(rows, split_by) if sizes is None else sizes
+    if _tasks_for(rows, sum(sizes.values())) <= 1:
         return in_even_files(grouped(rows, *keys), split_by)
-    order = [split_by, "lane"] if split_by else ["lane"]
-    spread = rows.withColumn("lane", F.hash(*keys)).repartitionByRange(tasks, *order)
-    return grouped(spread, *keys, "lane").drop("lane")
+    return grouped(_in_tasks_by_slice(rows, split_by, sizes, F.hash(*keys)), *keys, "task").drop("task")
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -131,9 +135,14 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(key).isin([] if is_small(rows) else _hot_values(rows, key))
 
 
-def slice_sizes(rows: DataFrame, split_by: str) -> SliceSizes:
-    """Count the rows of each slice, null included."""
-    return dict(rows.groupBy(split_by).count().collect())
+def slice_sizes(rows: DataFrame, split_by: str | None) -> SliceSizes:
+    """Count the rows of each slice, null included. A small table needs no sizes, and is not read."""
+    return {} if is_small(rows) else dict(rows.groupBy(_slice(split_by)).count().collect())
+
+
+def _slice(split_by: str | None) -> Column:
+    """A table that is not split has only the null slice."""
+    return F.col(split_by) if split_by else F.lit(None).cast("int")
 
 
 def _tasks_for(rows: DataFrame, count: int | None = None) -> int:
@@ -141,7 +150,7 @@ def _tasks_for(rows: DataFrame, count: int | None = None) -> int:
     return 1 if is_small(rows) else math.ceil((rows.count() if count is None else count) / ROWS_PER_TASK)
 
 
-def _in_tasks_by_slice(rows: DataFrame, split_by: str, sizes: SliceSizes, spread: Column) -> DataFrame:
+def _in_tasks_by_slice(rows: DataFrame, split_by: str | None, sizes: SliceSizes, spread: Column) -> DataFrame:
     """Give each slice as many tasks as its size needs, and shuffle each row to the ``task`` that ``spread`` picks.
 
     A shuffle by ranges would compute all rows once more, only to sample where the slices begin and end. Rows of a slice
@@ -150,7 +159,7 @@ def _in_tasks_by_slice(rows: DataFrame, split_by: str, sizes: SliceSizes, spread
     values = [value for value in sizes if value is not None]
     shares = [max(1, math.ceil(sizes.get(value, 0) / ROWS_PER_TASK)) for value in (None, *values)]
     firsts = list(accumulate(shares[:-1], initial=0))
-    place = F.coalesce(F.array_position(F.lit(values), F.col(split_by)), F.lit(0))
+    place = F.coalesce(F.array_position(F.lit(values), _slice(split_by)), F.lit(0))
     task = F.get(F.lit(firsts), place) + F.pmod(spread, F.get(F.lit(shares), place))
     return rows.withColumn("task", task).repartitionById(sum(shares), "task")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwork.operators.frames import is_small, union_all
-from branchwork.operators.skew import grouped_for_writing, has_hot_key, in_even_files
+from branchwork.operators.skew import SliceSizes, grouped_for_writing, has_hot_key, in_even_files
 from branchwork.plans.run import Run
 from branchwork.sources.catalog import arrival_check
 from branchwork.sources.folders import discard, materialize
@@ -71,10 +71,13 @@ def process(
             query.stop()
 
 
-def first_arrivals(run: Run, journal: Table, rows: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that no earlier batch held. They are added to the stream's journal of seen rows."""
+def first_arrivals(run: Run, journal: Table, rows: DataFrame, sizes: SliceSizes | None = None) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch held. They are added to the stream's journal of seen rows.
+
+    The batch's slices are counted unless their ``sizes`` are given.
+    """
     compact_fragments(run, journal)
-    new = distinct = grouped_for_writing(rows, journal.split_by, rows.columns)
+    new = distinct = grouped_for_writing(rows, journal.split_by, rows.columns, sizes=sizes)
     if (seen := run.previous(journal)) is not None:
         distinct = materialize(distinct)
         slices = [value for (value,) in distinct.select(journal.split_by).distinct().head(MOST_LISTED_SLICES + 1)]
@@ -86,15 +89,16 @@ def first_arrivals(run: Run, journal: Table, rows: DataFrame) -> DataFrame:
     return run.written(journal)
 
 
-def accumulate(run: Run, table: MergedTable, rows: DataFrame) -> None:
+def accumulate(run: Run, table: MergedTable, rows: DataFrame, sizes: SliceSizes | None = None) -> None:
     """Add a batch's rows to a table, at the cost of the batch and not of the table.
 
     The few hot keys are merged where their rows are read, so that none fills a task. A large batch is scanned several
-    times, so rows that are costly to compute should be materialized first.
+    times, so rows that are costly to compute should be materialized first. Upper bounds of the slices' ``sizes`` spare
+    one of these scans.
     """
     compact_fragments(run, table)
     is_hot = has_hot_key(rows, table.keys)
-    ordinary = grouped_for_writing(rows.where(~is_hot), table.split_by, table.keys, table.merges)
+    ordinary = grouped_for_writing(rows.where(~is_hot), table.split_by, table.keys, table.merges, sizes)
     run.append(table, union_all([table.conform(ordinary), table.merge(rows.where(is_hot))]))
 
 

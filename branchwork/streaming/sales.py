@@ -9,6 +9,7 @@ from branchwork.operators.frames import union_all
 from branchwork.operators.ledger import with_remark_digest
 from branchwork.operators.members import latest_period
 from branchwork.operators.rebuilds import live_members
+from branchwork.operators.skew import slice_sizes
 from branchwork.operators.tree import Tree, sums_below
 from branchwork.plans.run import Output, Run
 from branchwork.sources.catalog import Source, stream_table
@@ -94,9 +95,11 @@ def stream_sales_commissions(
     member = "coalesce(clave, fuente)"
 
     def apply(batch: Run, rows: DataFrame) -> None:
-        new = first_arrivals(batch, SALES_COMMISSIONS_JOURNAL, rows)
+        # No period has more new rows than the batch brought, so one count serves both tables.
+        sizes = slice_sizes(rows, "periodo")
+        new = first_arrivals(batch, SALES_COMMISSIONS_JOURNAL, rows, sizes)
         amounts = new.selectExpr(f"{member} AS clave", "periodo", "puntos AS points", "importe AS commission")
-        accumulate(batch, SALES_COMMISSIONS, amounts)
+        accumulate(batch, SALES_COMMISSIONS, amounts, sizes)
 
     run = Run.start(spark, "stream_sales_commissions", source, output)
     sales = stream_table(spark, source, HISTORY, files_per_batch)

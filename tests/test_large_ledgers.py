@@ -22,6 +22,7 @@ from branchwork.sources.catalog import read_table, stream_table
 from branchwork.sources.products import SALES_COMMISSIONS, SALES_COMMISSIONS_JOURNAL
 from branchwork.sources.tables import HISTORY, LEDGER
 from branchwork.streaming import batches
+from branchwork.streaming import sales as sales_streams
 from tests.networks import rows_of
 from tests.support import (
     assert_matches_sql,
@@ -29,6 +30,7 @@ from tests.support import (
     counted,
     physical_plan,
     rows_per_task,
+    rows_stored,
     write_rows,
     write_tables,
 )
@@ -173,6 +175,37 @@ def test_large_batches_are_summed_and_written_in_bounded_tasks(large_spark, sour
     assert_groups_in_bounded_tasks(plans[-1].partition("FileScan")[0])
 
 
+def test_large_batch_and_its_journal_are_each_read_twice(large_spark, source, output, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 1)
+    with (
+        reads_of(large_spark, sales_streams, "stream_table") as of_batch,
+        reads_of(large_spark, Run, "written") as of_journal,
+    ):
+        JOBS["stream_sales_commissions"](large_spark, source, output)
+    arrived = sum(read_table(large_spark, source, table).count() for table in (HISTORY, LEDGER))
+    assert (of_batch.value, of_journal.value) == (2 * arrived, 2 * rows_stored(output, SALES_COMMISSIONS_JOURNAL))
+
+
+def test_large_batches_of_repeats_and_nulls_count_each_row_once(large_spark, tmp_path, output):
+    members = range(1, 600)
+    sales = rows_of(HISTORY, *((None, member, 202206, None) for member in members), (2, 0, 202206, 5), (2, 3, None, 5))
+    payments = rows_of(LEDGER, *((None, member, 202206, None, 2) for member in members), (2, None, 202206, "FONDO", 9))
+    for number, (history, ledger) in enumerate([(sales * 2, payments * 2), (sales, payments), ([], [])]):
+        write_rows(tmp_path / "inbox" / f"{HISTORY.name}.parquet" / f"part-{number}.parquet", HISTORY, history)
+        write_rows(tmp_path / "inbox" / f"{LEDGER.name}.parquet" / f"part-{number}.parquet", LEDGER, ledger)
+        outcomes = JOBS["stream_sales_commissions"](large_spark, str(tmp_path / "inbox"), output)
+        assert_same_rows(outcomes, [(member, 202206, 0, 2, "unbacked") for member in members])
+
+
+@pytest.mark.parametrize("split_by", ["period", None])
+def test_null_keys_are_grouped_for_writing_in_one_shuffle(large_spark, split_by):
+    rows = large_spark.range(6000).selectExpr("nullif(id % 3, 0) AS period", "nullif(id % 1000, 0) AS member")
+    grouped = skew.grouped_for_writing(rows, split_by, rows.columns, ["count(*) AS copies"])
+    assert physical_plan(grouped).count("Exchange") == 1
+    assert_groups_in_bounded_tasks(physical_plan(grouped))
+    assert_same_rows(grouped, rows.groupBy(*rows.columns).count())
+
+
 def test_rows_of_a_hot_key_are_summed_before_they_travel(large_spark, source, output):
     columns = "if(id % 2 = 0, 0, id) AS clave", "202206 AS periodo", "1 AS points", "2 AS commission"
     run = Run.start(large_spark, "sums", source, output)
