Stop net_ledger from scanning the whole ledger for its few contested rows

Symptom: net_ledger read its 6.5 million ledger rows about eight times over.
Evidence: Of 53.1 million rows read, 19.4 million went to three full scans of the stored distinct rows for the 248,726 that a reversal may cancel, and 6.5 million to a count that the search for hot keys had already made.
Fix: Contested rows are stored together so that Parquet skips the others, reversals are read from the pairs alone, and the search for hot keys hands on its counts. Repeats are dropped in the sort that marks contested rows, so ordering them for storage replaces a hash table instead of adding to it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 876 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 2.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3552 -> 3484 s, shuffle 23.76 -> 23.76 GB, spill 0.00 -> 0.00 GB, read 34.86 -> 16.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 970 -> 866 s, shuffle 3.75 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 3.27 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from branchwork.operators.frames import union_all
 from branchwork.operators.ranking import in_bands, sum_before
-from branchwork.operators.skew import has_hot_key, in_bounded_tasks
+from branchwork.operators.skew import has_hot_key, in_bounded_tasks, key_counts
 from branchwork.sources.folders import discard, materialize
 
 _PARTIES = ("destino", "fuente", "periodo")
@@ -22,7 +22,7 @@ def pair_reversals(ledger: DataFrame) -> DataFrame:
 
     Rows are alike if they agree in earner, seller, period, code in any case, and absolute amount. Among alike rows, the
     n-th reversal cancels the n-th payment in order of posting. Only rows that may be like some reversal are numbered,
-    and in bands, since any number of them may be alike.
+    and in bands, since any number of them may be alike. A filter on ``is_reversal`` reads only those rows.
     """
     rows = materialize(_distinct_and_marked(ledger))
     keys = ["alike", "is_reversal"]
@@ -33,24 +33,33 @@ def pair_reversals(ledger: DataFrame) -> DataFrame:
     couple = "OVER (PARTITION BY alike, earlier ORDER BY is_reversal)"
     paired = sum_before(banded, keys, "posting", "one", "earlier").selectExpr(
         *ledger.columns,
+        "is_reversal",
         f"coalesce(lag(is_reversal) {couple}, lead(is_reversal) {couple}) IS NOT NULL AS matched",
         f"coalesce(lag(registrado) {couple}, lead(registrado) {couple}) AS partner_at",
     )
     paired = materialize(paired)
     discard(banded)
-    return union_all([paired, rows.where("NOT is_contested").selectExpr(*ledger.columns, "false AS matched")])
+    uncontested = rows.where("NOT is_contested").selectExpr(*ledger.columns, "false AS is_reversal", "false AS matched")
+    return union_all([paired, uncontested])
 
 
 def _distinct_and_marked(ledger: DataFrame) -> DataFrame:
     """Each distinct row, and whether it ``is_contested``, which holds at least for all that are like some reversal.
 
-    One shuffle brings together both the copies of a row and the rows that are like it. Where an earner and a seller
-    have too many rows in a period for one task, these are spread out instead, and all count as contested.
+    One shuffle and one sort bring together both the copies of a row and the rows that are like it. Each task puts its
+    contested rows last, so that once they are stored, Parquet skips the others when only these are read. Where an
+    earner and a seller have too many rows in a period for one task, these are spread out, and all count as contested.
     """
-    is_crowded = has_hot_key(ledger, _PARTIES)
-    ordinary = in_bounded_tasks(ledger.where(~is_crowded), _PARTIES).distinct()
-    crowded = in_bounded_tasks(ledger.where(is_crowded)).distinct()
-    has_reversal = f"min(importe) OVER (PARTITION BY {', '.join(_PARTIES)}, abs(importe)) < 0"
-    return ordinary.selectExpr("*", f"({has_reversal}) IS TRUE AS is_contested").unionByName(
-        crowded.selectExpr("*", "(importe <> 0) IS TRUE AS is_contested")
+    counts = key_counts(ledger, _PARTIES)
+    is_crowded = has_hot_key(ledger, _PARTIES, counts)
+    ordinary = in_bounded_tasks(ledger.where(~is_crowded), _PARTIES, counts.total)
+    crowded = in_bounded_tasks(ledger.where(is_crowded), count=sum(counts.hot.values())).distinct()
+    details = ", ".join(column for column in ledger.columns if column not in (*_PARTIES, "importe"))
+    alike = f"OVER (PARTITION BY {', '.join(_PARTIES)}, abs(importe) ORDER BY importe, {details})"
+    marked = ordinary.selectExpr(
+        "*",
+        f"rank() {alike} = row_number() {alike} AS is_first_copy",
+        f"(min(importe) {alike} < 0) IS TRUE AS is_contested",
     )
+    distinct = marked.where("is_first_copy").drop("is_first_copy").sortWithinPartitions("is_contested")
+    return distinct.unionByName(crowded.selectExpr("*", "(importe <> 0) IS TRUE AS is_contested"))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,13 @@ RUNS_PER_TASK = 2_000
 SliceSizes = Mapping[object, int]
 
 
+class KeyCounts(NamedTuple):
+    """The ``total`` number of rows, and by the hash of each ``hot`` key an estimate of how many of them it has."""
+
+    total: int
+    hot: dict[int, int]
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hot_in: DataFrame | None = None
 ) -> DataFrame:
@@ -54,8 +62,8 @@ def salted_join(
     scan that they come from, to take that pass instead. By default rows are salted by the partition that they are in,
     which also separates exact copies and, unlike a random number, is the same when a lost task is run again.
     """
-    key = f"xxhash64({', '.join(on)})"
-    hot_keys = _hot_values(rows if hot_in is None else hot_in, key)
+    key = _key_hash(on)
+    hot_keys = _hot_values(rows if hot_in is None else hot_in, key).hot
     if not hot_keys:
         return rows.join(table, list(on), how)
     is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in hot_keys)})"
@@ -129,10 +137,18 @@ def grouped_for_writing(
     return grouped(_in_tasks_by_slice(rows, split_by, sizes, F.hash(*keys)), *keys, "task").drop("task")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether the ``keys`` hold a value that is hot in ``rows``, null included. In a small table none is."""
-    key = f"xxhash64({', '.join(keys)})"
-    return F.expr(key).isin([] if is_small(rows) else _hot_values(rows, key))
+def has_hot_key(rows: DataFrame, keys: Sequence[str], counts: KeyCounts | None = None) -> Column:
+    """Whether the ``keys`` hold a value that is hot in ``rows``, null included. In a small table none is.
+
+    A caller that already has the ``counts`` of these keys spares a scan.
+    """
+    counts = key_counts(rows, keys) if counts is None else counts
+    return F.expr(_key_hash(keys)).isin(list(counts.hot))
+
+
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Count the rows and find their hot keys in one scan. A small table needs no counts, and is not read."""
+    return KeyCounts(0, {}) if is_small(rows) else _hot_values(rows, _key_hash(keys))
 
 
 def slice_sizes(rows: DataFrame, split_by: str | None) -> SliceSizes:
@@ -176,7 +192,11 @@ def _run_hash(rows: DataFrame) -> Column:
     return F.hash(origin["file_path"], F.floor(origin["row_index"] / math.ceil(ROWS_PER_TASK / RUNS_PER_TASK)))
 
 
-def _hot_values(rows: DataFrame, key: str) -> list[int]:
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_values(rows: DataFrame, key: str) -> KeyCounts:
     """The hot values of a non-null expression, from sketches whose counts are off by a fraction of the threshold.
 
     The sketches of a large scan are too many for one task, so they are merged in groups. Their row counts travel along
@@ -191,4 +211,4 @@ def _hot_values(rows: DataFrame, key: str) -> list[int]:
     summed = per_group.groupBy("item").agg(F.expr("sum(count) AS count"))
     counts = dict(summed.orderBy(F.desc("count")).head(MOST_HOT_KEYS + 1))
     total = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count * MOST_HOT_KEYS > total]
+    return KeyCounts(total, {value: count for value, count in counts.items() if count * MOST_HOT_KEYS > total})

@@ -133,7 +133,7 @@ def net_ledger(spark: SparkSession, source: Source, output: Output = None, run_i
     """
     run = Run.start(spark, "net_ledger", source, output, run_id)
     paired = pair_reversals(run.read(LEDGER)).withColumnRenamed("partner_at", "paid_at")
-    reversals = run.publish(REVERSALS, paired.where("importe < 0"))
+    reversals = run.publish(REVERSALS, paired.where("is_reversal"))
     run.publish(LEDGER, in_even_files(paired.where("NOT matched"), LEDGER.split_by))
     return reversals
 

@@ -5,8 +5,10 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,10 +17,11 @@ from pyspark.sql import DataFrameWriter
 from branchwork.definitions import definition
 from branchwork.jobs import JOBS
 from branchwork.models import anomalies
-from branchwork.operators import skew
+from branchwork.operators import netting, skew
 from branchwork.plans import intake
 from branchwork.plans.run import Run
 from branchwork.sources.catalog import read_table, stream_table
+from branchwork.sources.folders import materialize
 from branchwork.sources.products import SALES_COMMISSIONS, SALES_COMMISSIONS_JOURNAL
 from branchwork.sources.tables import HISTORY, LEDGER
 from branchwork.streaming import batches
@@ -120,6 +123,39 @@ def test_netting_finds_its_contested_rows_in_one_shuffle(large_spark, source, ou
     assert not any("Join" in plan for plan in (plans[0], *plans[-2:]))
 
 
+def test_netting_reads_the_ledger_twice_and_its_reversals_from_the_pairs_alone(large_spark, source, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 1)
+    with written_plans() as plans, reads_of(large_spark, Run, "read") as reads:
+        JOBS["net_ledger"](large_spark, source)
+    assert reads.value == 2 * read_table(large_spark, source, LEDGER).count()
+    assert plans[-2].count("FileScan") == 1
+
+
+def test_contested_rows_are_stored_together(large_spark, source, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 1)
+    stored = materialize(netting._distinct_and_marked(read_table(large_spark, source, LEDGER)))
+    marks = [pq.read_table(urlparse(file).path)["is_contested"].to_pylist() for file in stored.inputFiles()]
+    assert any(map(any, marks)) and all(in_file == sorted(in_file) for in_file in marks)
+
+
+@pytest.mark.parametrize("most_hot_keys", [1, 1_000], ids=["even", "crowded"])
+def test_netting_tells_copies_from_rows_that_differ_by_a_null(
+    large_spark, tmp_path, output, monkeypatch, most_hot_keys
+):
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", most_hot_keys)
+    amounts = [None, *map(Decimal, (-5, 0, 5))]
+    rows = list(product([None, 2], [None, 3], [None, 202206], [None, "a", "A"], amounts, [None, START], [None, ""]))
+    unpaid = (2, 3, 202206, "b", Decimal(-5), None, None)
+    source = write_tables(tmp_path / "source", {LEDGER: rows_of(LEDGER, *rows * 3, unpaid, unpaid)})
+    assert_matches_sql(JOBS["net_ledger"](large_spark, source, output), source, definition("net_ledger"))
+    assert_same_rows(read_table(large_spark, output, LEDGER), [unpaid, *(row for row in rows if not row[4])])
+
+
+def test_netting_an_empty_ledger_leaves_it_empty(large_spark, empty, output):
+    assert JOBS["net_ledger"](large_spark, empty, output).isEmpty()
+    assert read_table(large_spark, output, LEDGER).isEmpty()
+
+
 def test_payments_meet_their_sales_in_one_shuffle_of_the_ledger(large_spark, source):
     history = read_table(large_spark, source, HISTORY).distinct()
     sales = history.selectExpr("clave", "periodo", "double(puntos) AS points")
